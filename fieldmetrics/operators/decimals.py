@@ -1,0 +1,20 @@
+"""Changing the type of every decimal column of a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DecimalType
+
+
+def _scales(rows: DataFrame) -> dict[str, int]:
+    return {field.name: field.dataType.scale for field in rows.schema if isinstance(field.dataType, DecimalType)}
+
+
+def as_doubles(rows: DataFrame) -> DataFrame:
+    """Hand finished figures over as doubles, which is what charts and notebooks expect."""
+    return rows.withColumns({name: rows[name].cast("double") for name in _scales(rows)})
+
+
+def widen(rows: DataFrame) -> DataFrame:
+    """Give decimals all 38 digits, so that a stored total keeps one type however often it was added up."""
+    return rows.withColumns({name: rows[name].cast(f"decimal(38,{scale})") for name, scale in _scales(rows).items()})
