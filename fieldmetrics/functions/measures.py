@@ -109,8 +109,8 @@ def band_number(value: Column, edges: Sequence[float] = RAINFALL_EDGES) -> Colum
 
 
 def band_label(number: Column, labels: Sequence[str] = RAINFALL_LABELS) -> Column:
-    """The label of a band number."""
-    return F.element_at(F.lit(list(labels)), number)
+    """The label of a band number. ``get`` keeps a null number null, which ``element_at`` does not in ANSI mode."""
+    return F.get(F.lit(list(labels)), number - 1)
 
 
 def short_label(farm: Column | str) -> Column:

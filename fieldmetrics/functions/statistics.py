@@ -56,18 +56,19 @@ def centred_sum(n: Column, sum_x: Column, sum_y: Column, sum_xy: Column) -> Colu
 def correlation_p_value(r: Column, n: Column) -> Column:
     """The two-sided probability of so strong a correlation under Student's t; null below three rows.
 
-    It is an incomplete beta function, taken from the mathematics library that ships with Spark. Each tail is
-    evaluated on the side that keeps its digits.
+    It is an incomplete beta function, evaluated on the side that keeps its digits. That loses accuracy on very many
+    rows, where a normalising transformation with an error of order 1 / n^2 takes over.
     """
     explained, half_freedom, half = r * r, (n - 2) / 2, F.lit(0.5)
     return (
         F.when(r.isNull() | (n < 3), None)
         .when(explained >= 1, 0.0)
-        .when(explained * n < 1, 1 - _incomplete_beta(explained, half, half_freedom))
-        .otherwise(_incomplete_beta(1 - explained, half_freedom, half))
+        .when(n > 100_000, _special("Erf", "erfc", F.sqrt((0.25 - half_freedom) * F.log1p(-explained))))
+        .when(explained * n < 1, 1 - _special("Beta", "regularizedBeta", explained, half, half_freedom))
+        .otherwise(_special("Beta", "regularizedBeta", 1 - explained, half_freedom, half))
     )
 
 
-def _incomplete_beta(x: Column, a: Column, b: Column) -> Column:
-    beta = F.lit("org.apache.commons.math3.special.Beta")
-    return F.reflect(beta, F.lit("regularizedBeta"), x, a, b).cast("double")
+def _special(family: str, function: str, *arguments: Column) -> Column:
+    """A special function from the mathematics library that ships with Spark."""
+    return F.reflect(F.lit(f"org.apache.commons.math3.special.{family}"), F.lit(function), *arguments).cast("double")

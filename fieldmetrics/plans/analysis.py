@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics.operators.numbering import number_rows
-from fieldmetrics.plans.outputs import row_counts, write_reports
+from fieldmetrics.plans.outputs import publish, row_counts, write_reports
 from fieldmetrics.reports import forecasts, observations, responses, yield_model
 from fieldmetrics.session import materialise, run_together
 from fieldmetrics.sources.panel import RECORD_COLUMNS, parse_uploads
@@ -19,13 +19,6 @@ KPI_EXPORT, FORECAST_EXPORT = "monthly_kpi_export", "trend_forecast_export"
 MODEL = "yield_model"
 
 
-def publish(store: Store, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-    """Replace one table or export, and return it as read back. Sorted rows give files that are in order."""
-    with store.transaction() as changes:
-        changes.replace(name, rows, file_format=file_format)
-    return changes.read(name)
-
-
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the CSV files in a folder, with a ``line_id`` that rises within each file."""
     lines = spark.read.text(folder, pathGlobFilter="*.csv").select(

@@ -12,6 +12,7 @@ from fieldmetrics.functions.dates import quarter_days
 from fieldmetrics.operators.decimals import as_doubles
 from fieldmetrics.plans import analysis, build, cleanup, loads, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard
+from fieldmetrics.plans.outputs import publish
 from fieldmetrics.queries import CLOCK, QUARTER, REFRESH_CLOCKS
 from fieldmetrics.reports import forecasts, observations
 from fieldmetrics.reports.lookups import Lookup, answer_lookups
@@ -125,7 +126,7 @@ def fact_layout_lookup(
 def warehouse_to_panel(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Derive and store the monthly observation table from the warehouse facts."""
     rows = observations.observations_from_warehouse(Warehouse.from_folder(spark, source))
-    return analysis.publish(output_store(spark, output), "warehouse_observations", rows)
+    return publish(output_store(spark, output), "warehouse_observations", rows)
 
 
 def panel_csv_load(spark: SparkSession, source: str, output: str | None = None, uploads: str | None = None) -> DataFrame:
@@ -136,13 +137,13 @@ def panel_csv_load(spark: SparkSession, source: str, output: str | None = None,
 def monthly_kpi_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the monthly KPI table as CSV, and give it as read back."""
     table = observations.monthly_kpis(load_panel(spark, source))
-    return analysis.publish(output_store(spark, output), analysis.KPI_EXPORT, table, "csv")
+    return publish(output_store(spark, output), analysis.KPI_EXPORT, table, "csv")
 
 
 def trend_forecast_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export six months of trend forecast for every farm and crop as CSV, and give it as read back."""
     table = forecasts.trend_forecast(forecasts.monthly_points(load_panel(spark, source)))
-    return analysis.publish(output_store(spark, output), analysis.FORECAST_EXPORT, table, "csv")
+    return publish(output_store(spark, output), analysis.FORECAST_EXPORT, table, "csv")
 
 
 def yield_model_scoring(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -14,13 +14,14 @@ from fieldmetrics.functions.measures import derived_columns
 from fieldmetrics.session import broadcast_if_small, is_auto_broadcast
 from fieldmetrics.sources.layout import select_facts
 from fieldmetrics.sources.schemas import FACT_INPUTS, FACT_YIELD, TABLES, Table
+from fieldmetrics.sources.store import Store
 from fieldmetrics.sources.tables import FIRST_DAY, LAST_DAY, date_dimension, read_table
 
 
 class Warehouse:
     """Dimensions and facts, opened on first use by a function from table name to DataFrame.
 
-    ``Warehouse(store.snapshot().read)`` reads a built warehouse and ``Warehouse(spark.table)`` catalog tables.
+    Besides :meth:`from_folder`, ``Warehouse(spark.table)`` reads them from the session's catalog.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
@@ -30,9 +31,12 @@ class Warehouse:
     def from_folder(
         cls, spark: SparkSession, folder: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
     ) -> Warehouse:
-        """The source tables in ``folder``, with a generated calendar."""
+        """The tables last committed to ``folder``, or else its source tables with a generated calendar."""
+        committed = Store(spark, folder).snapshot()
 
         def open_table(name: str) -> DataFrame:
+            if name in committed:
+                return committed.read(name)
             if name == "dim_date":
                 return date_dimension(spark, first_day, last_day)
             return read_table(spark, folder, TABLES[name])
