@@ -12,6 +12,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fieldmetrics.functions.statistics import co_moment, steady_mean
+
 # A feature that earlier features explain up to this share of its variance depends on them.
 DEPENDENT = 1e-11
 
@@ -20,22 +22,21 @@ def _array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
-def vector(values: Iterable[float], kind: str = "double") -> Column:
+def vector(values: Iterable, kind: str = "double") -> Column:
     """A long array literal. It reaches the JVM in one call and is parsed once, when the plan is optimized."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
 
 
-def moments(columns: Sequence[str]) -> Column:
-    """Aggregate: the moments of ``columns``, which must be null together. Constants come out free of noise."""
-    names = [f"`{name}`" for name in columns]
+def dot(left: Column, right: Column) -> Column:
+    """The inner product of two arrays."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
-    def scatter(a: str, b: str) -> str:
-        a, b = sorted((a, b))
-        return f"if(min({a}) < max({a}) and min({b}) < max({b}), covar_pop({a}, {b}) * count({names[0]}), 0)"
 
-    means = _array(f"if(min({a}) < max({a}), avg({a}), min({a}))" for a in names)
-    matrix = _array(_array(scatter(a, b) for b in names) for a in names)
-    return F.expr(f"named_struct('n', count({names[0]}), 'means', {means}, 'scatter', {matrix})")
+def moments(columns: Sequence[str]) -> Column:
+    """Aggregate: the moments of ``columns``, which must be null together."""
+    means = _array(steady_mean(name) for name in columns)
+    scatter = _array(_array(co_moment(x, y) for y in columns) for x in columns)
+    return F.expr(f"struct(count(`{columns[0]}`) AS n, {means} AS means, {scatter} AS scatter)")
 
 
 def matrix_sum(column: str, size: int) -> Column:

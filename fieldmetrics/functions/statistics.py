@@ -15,21 +15,36 @@ SIGNIFICANCE = 0.05
 PERFECT_FIT = 4e-15
 
 
-def pair_moments(x: str, y: str) -> list[Column]:
-    """Aggregates over rows that have both values: ``n``, means, the range of x and ``sxx``, ``syy``, ``sxy``.
+def varies(name: str) -> str:
+    """Aggregate, as SQL: whether a column has two different values.
 
-    Merging partial means leaves noise on a constant column, so its sums of squares are set to exactly zero.
+    Merging partial means leaves noise on a constant column, so its variance cannot be trusted to be zero.
     """
-    x_varies, y_varies = f"min(`{x}`) < max(`{x}`)", f"min(`{y}`) < max(`{y}`)"
+    return f"min(`{name}`) < max(`{name}`)"
+
+
+def steady_mean(name: str) -> str:
+    """Aggregate, as SQL: a column's mean, which for a constant is that very value."""
+    return f"if({varies(name)}, avg(`{name}`), min(`{name}`))"
+
+
+def co_moment(x: str, y: str) -> str:
+    """Aggregate, as SQL: the sum of ``(x - mean x)(y - mean y)``, which with a constant is exactly 0."""
+    x, y = sorted((x, y))
+    return f"if({varies(x)} AND {varies(y)}, covar_pop(`{x}`, `{y}`) * count(`{x}`), 0)"
+
+
+def pair_moments(x: str, y: str) -> list[Column]:
+    """Aggregates over rows that have both values: ``n``, means, the range of x and ``sxx``, ``syy``, ``sxy``."""
     aggregates = {
         "n": "count(*)",
-        "mean_x": f"avg(`{x}`)",
-        "mean_y": f"avg(`{y}`)",
+        "mean_x": steady_mean(x),
+        "mean_y": steady_mean(y),
         "min_x": f"min(`{x}`)",
         "max_x": f"max(`{x}`)",
-        "sxx": f"if({x_varies}, var_pop(`{x}`) * count(*), 0)",
-        "syy": f"if({y_varies}, var_pop(`{y}`) * count(*), 0)",
-        "sxy": f"if({x_varies} and {y_varies}, covar_pop(`{x}`, `{y}`) * count(*), 0)",
+        "sxx": co_moment(x, x),
+        "syy": co_moment(y, y),
+        "sxy": co_moment(x, y),
     }
     return [F.expr(f"{formula} AS {name}") for name, formula in aggregates.items()]
 

@@ -34,11 +34,13 @@ def assign_ids(
 ) -> tuple[DataFrame, int]:
     """Give new rows of a stored table the next ids, rising with ``order``, and also return how many there are.
 
-    The last id is committed with the table, so only the first load has to look for it.
+    The last id is committed with the table and never goes back. The table is searched for a higher one only if
+    something else has written to it since.
     """
-    if table not in changes.last_ids:
-        highest = changes.read(table).agg(F.max(id_column)).first()[0] if table in changes else None
-        changes.last_ids[table] = highest or 0
-    numbered, added = number_rows(rows, order, id_column, start=changes.last_ids[table] + 1)
-    changes.last_ids[table] += added
+    last_id, as_of = f"{table}_last_id", f"{table}_last_id_commit"
+    highest = changes.progress.get(last_id, 0)
+    if changes.last_write(table) > changes.progress.get(as_of, 0):
+        highest = max(highest, changes.read(table).agg(F.max(id_column)).first()[0] or 0)
+    numbered, added = number_rows(rows, order, id_column, start=highest + 1)
+    changes.progress |= {last_id: highest + added, as_of: changes.version + 1}
     return numbered, added

@@ -1,8 +1,12 @@
 """Least squares on a few numeric features and one category.
 
-The category's indicators are never built for fitting. Slopes come from the moments within each category, and each
-category's effect from its means (the Frisch-Waugh-Lovell theorem). One aggregation therefore does the work for any
-number of rows and categories, and only matrices of the features' size leave the cluster.
+The category's indicators are never built for fitting. Slopes come from the moments within each level of the category,
+and each level's effect from its means (the Frisch-Waugh-Lovell theorem). One aggregation therefore does the work for
+any number of rows and levels, and only matrices of the features' size leave the cluster.
+
+A fitted model is itself a table, with one row per ``feature``: the ``level`` that it indicates, if any, its ``mean``
+and ``std``, its ``weight`` in its own units and its standardized ``coefficient``. The intercept and the baseline
+level, which is the first in code-point order, have no coefficient.
 """
 
 from __future__ import annotations
@@ -11,15 +15,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.matrices import matrix_sum, moments, outer, pooled, row_reduce, vector
+from fieldmetrics.functions.matrices import dot, matrix_sum, moments, outer, pooled, row_reduce, vector
+from fieldmetrics.functions.statistics import PERFECT_FIT, steady_mean, varies
 from fieldmetrics.session import lookup_table, materialise
 from fieldmetrics.sources.tables import literal_table
 
 INTERCEPT = "intercept"
-MAX_DENSE_INDICATORS = 10_000
+MAX_SPELLED_OUT_LEVELS = 100_000
 
 
 @dataclass(frozen=True)
@@ -36,108 +41,139 @@ class Design:
         return [*self.features, self.label]
 
 
-def _scaling(rows: DataFrame, design: Design) -> Row:
-    """The row count ``n``, the ``baseline`` category, and ``means`` and population ``stds`` of numeric columns."""
-    means = ", ".join(f"if(min({x}) < max({x}), avg({x}), min({x}))" for x in design.numeric)
-    stds = ", ".join(f"if(min({x}) < max({x}), stddev_pop({x}), 0)" for x in design.numeric)
-    columns = ("count(*) AS n", f"min({design.category}) AS baseline", f"array({means}) AS means", f"array({stds}) AS stds")
-    return rows.selectExpr(*columns).first()
+@dataclass(frozen=True)
+class _Scaling:
+    """The row count, the baseline level, and the means and population deviations of the numeric columns."""
+
+    n: int
+    baseline: str | None
+    means: list[float]
+    stds: list[float]
+
+    @classmethod
+    def of(cls, rows: DataFrame, design: Design) -> _Scaling:
+        means = ", ".join(steady_mean(name) for name in design.numeric)
+        stds = ", ".join(f"if({varies(name)}, stddev_pop({name}), 0)" for name in design.numeric)
+        return cls(*rows.selectExpr("count(*)", f"min({design.category})", f"array({means})", f"array({stds})").first())
 
 
 def standardized_features(rows: DataFrame, design: Design, id_column: str) -> DataFrame:
     """The dense feature matrix in long form: ``feature``, ``raw_value`` and ``z_value`` for every row.
 
-    Every category but the first gets an indicator. A constant feature has the z-value 0.
+    Every level but the baseline gets an indicator. A constant feature has the z-value 0.
     """
-    scaling = _scaling(rows, design)
-    levels = rows.groupBy(design.category).count().take(MAX_DENSE_INDICATORS + 1)
-    if len(levels) > MAX_DENSE_INDICATORS:
-        raise ValueError(f"{design.category} has too many values to spell out; fit() does not need them spelled out.")
-
-    terms = [(name, F.col(name), scaling.means[i], scaling.stds[i]) for i, name in enumerate(design.features)]
+    scaling = _Scaling.of(rows, design)
+    levels = rows.groupBy(design.category).count().take(MAX_SPELLED_OUT_LEVELS + 1)
+    if len(levels) > MAX_SPELLED_OUT_LEVELS:
+        raise ValueError(f"{design.category} has too many levels to spell out; fit() does not need that.")
+
+    terms = [
+        {"feature": name, "position": position, "mean": scaling.means[position], "std": scaling.stds[position]}
+        for position, name in enumerate(design.features)
+    ]
     for level, size in sorted(levels)[1:]:
         share = size / scaling.n
-        terms.append((f"{design.category}_{level}", F.col(design.category) == level, share, (share * (1 - share)) ** 0.5))
-    cells = [cell for name, value, mean, std in terms for cell in (F.lit(name), value.cast("double"), F.lit(mean), F.lit(std))]
-    stacked = rows.select(id_column, F.stack(F.lit(len(terms)), *cells).alias("feature", "raw_value", "mean", "std"))
-    return stacked.selectExpr(id_column, "feature", "raw_value", "if(std > 0, (raw_value - mean) / std, 0) AS z_value")
+        std = (share * (1 - share)) ** 0.5
+        terms.append({"feature": f"{design.category}_{level}", "level": level, "mean": share, "std": std})
+    every_term = F.inline(vector(terms, "struct<feature:string, position:int, level:string, mean:double, std:double>"))
+    raw_value = f"nvl(get(array({', '.join(design.features)}), position), double({design.category} = level))"
+    return (
+        rows.select("*", every_term)
+        .selectExpr("*", f"{raw_value} AS raw_value")
+        .selectExpr(id_column, "feature", "raw_value", "if(std > 0, (raw_value - mean) / std, 0) AS z_value")
+    )
 
 
 def fit(rows: DataFrame, design: Design, is_training: Column | None = None) -> DataFrame:
-    """Fit ordinary least squares on the training rows, scaling features over all ``rows``.
+    """Fit ordinary least squares on the training rows, with features scaled over all ``rows``.
 
-    The model is a table with one row per ``feature``: the ``level`` that it indicates, if any, its ``mean`` and
-    ``std``, its ``weight`` in its own units and its standardized ``coefficient``. The intercept and the baseline
-    level have no coefficient. Among equally good fits the one with the smallest coefficients is chosen. Without
-    training rows the table is empty.
+    Among equally good fits the one with the smallest coefficients is chosen. Without training rows the model is empty.
     """
-    scaling, k = _scaling(rows, design), len(design.features)
+    scaling, k = _Scaling.of(rows, design), len(design.features)
+    levels = materialise(_level_moments(rows, design, scaling, is_training))
+    solution = _solve(levels, scaling)
+    slopes, anchor = solution or (np.zeros(k), np.zeros(k + 1))
+
+    # Applied to a row of features and label, these weights give what the slopes leave unexplained.
+    unexplained = np.append(-slopes, 1.0)
+    effect = dot(F.col("centre"), vector(unexplained)) - float(anchor @ unexplained)
+    indicators = levels.withColumns(
+        {
+            "feature": F.concat(F.lit(f"{design.category}_"), "level"),
+            "weight": F.when(F.expr("training.n > 0 AND NOT is_baseline"), effect).otherwise(0.0),
+        }
+    )
+    if solution is None:
+        terms = indicators.limit(0)
+    else:
+        others = literal_table(
+            rows.sparkSession,
+            feature=[*design.features, INTERCEPT],
+            mean=[*scaling.means[:k], None],
+            std=[*scaling.stds[:k], None],
+            weight=[*slopes, (anchor + scaling.means) @ unexplained],
+        )
+        terms = indicators.unionByName(others, allowMissingColumns=True)
+    coefficient = "if(is_baseline, NULL, weight * std) AS coefficient"
+    return terms.selectExpr("feature", "level", "mean", "std", "weight", coefficient)
+
+
+def _level_moments(rows: DataFrame, design: Design, scaling: _Scaling, is_training: Column | None) -> DataFrame:
+    """Per level: its indicator's scaling, its ``training`` moments and their ``centre`` relative to all rows."""
     if is_training is not None:
         rows = rows.withColumns({name: F.when(is_training, F.col(name)) for name in design.numeric})
-    levels = materialise(
-        rows.groupBy(F.col(design.category).alias("level"))
-        .agg((F.count("*") / scaling.n).alias("mean"), moments(design.numeric).alias("training"))
-        .withColumns(
-            {
-                "std": F.expr("sqrt(mean * (1 - mean))"),
-                "is_baseline": F.col("level") == F.lit(scaling.baseline),
-                "centre": F.zip_with("training.means", vector(scaling.means), lambda own, overall: own - overall),
-            }
-        )
+    levels = rows.groupBy(F.col(design.category).alias("level")).agg(
+        (F.count("*") / scaling.n).alias("mean"), moments(design.numeric).alias("training")
     )
+    return levels.withColumns(
+        {
+            "std": F.expr("sqrt(mean * (1 - mean))"),
+            "is_baseline": F.col("level") == F.lit(scaling.baseline),
+            "centre": F.zip_with("training.means", vector(scaling.means), lambda own, overall: own - overall),
+        }
+    )
+
+
+def _solve(levels: DataFrame, scaling: _Scaling) -> tuple[np.ndarray, np.ndarray] | None:
+    """The slopes, and the centre against which level effects are measured; ``None`` without training rows.
+
+    That anchor is the baseline's centre. If the baseline has no training rows the intercept is free, and the effects
+    are smallest against the weighted centre of the other levels.
+    """
+    k = len(scaling.means) - 1
     sums = (
         levels.where("training.n > 0")
-        .withColumn("spread", outer(F.array_append("centre", 1.0), F.expr("std * std")))
+        .withColumn("between", outer(F.array_append("centre", 1.0), F.expr("std * std")))
         .agg(
             F.count("*").alias("levels"),
             F.expr("max(if(is_baseline, centre, NULL)) AS baseline"),
             matrix_sum("training.scatter", k + 1).alias("within"),
-            matrix_sum("spread", k + 2).alias("spread"),
+            matrix_sum("between", k + 2).alias("between"),
         )
         .withColumn("solved", row_reduce(F.col("within"), k))
         .first()
     )
-    residual, anchor = _smallest_solution(sums, scaling) if sums.levels else (np.zeros(k + 1), np.zeros(k + 1))
-
-    offset = F.aggregate(F.zip_with("centre", vector(residual), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    effect = F.when(F.expr("training.n > 0 AND NOT is_baseline"), offset - float(anchor @ residual)).otherwise(0.0)
-    feature = F.concat(F.lit(f"{design.category}_"), "level")
-    model = levels.select(feature.alias("feature"), "level", "mean", "std", effect.alias("weight"), "is_baseline")
-    if sums.levels:
-        numeric = literal_table(
-            rows.sparkSession,
-            feature=[*design.features, INTERCEPT],
-            mean=[*scaling.means[:k], None],
-            std=[*scaling.stds[:k], None],
-            weight=[*(0.0 - residual[:k]), (anchor + scaling.means) @ residual],
-        )
-        model = model.unionByName(numeric, allowMissingColumns=True)
-    model = model.withColumn("coefficient", F.expr("if(is_baseline, NULL, weight * std)")).drop("is_baseline")
-    return model.where(F.lit(sums.levels > 0))
-
-
-def _smallest_solution(sums: Row, scaling: Row) -> tuple[np.ndarray, np.ndarray]:
-    """Return ``(-slopes, 1)`` and the centre against which the categories' effects are measured.
-
-    Dependent features leave directions along which the fit stays equally good. The sum of squared standardized
-    coefficients is a quadratic form in the slopes, and is minimised along them. If the baseline category has no
-    training rows the intercept is free as well, and settles on the weighted centre of the others.
-    """
-    solved, spread = np.array(sums.solved), np.array(sums.spread)
-    k = len(solved) - 1
-    anchor = np.array(sums.baseline) if sums.baseline else spread[-1, :-1] / spread[-1, -1]
-    residual = np.append(-solved[:k, k], 1.0)
+    if not sums.levels:
+        return None
+    solved, between = np.array(sums.solved), np.array(sums.between)
+    anchor = np.array(sums.baseline) if sums.baseline else between[-1, :-1] / between[-1, -1]
+    slopes = solved[:k, k]
+
+    # Dependent features leave directions in which the fit stays equally good. The sum of squared coefficients, the
+    # levels' included, is a quadratic form in the slopes, and is minimised along them.
     dependent = [j for j in range(k) if solved[j, j] < 0.5 and scaling.stds[j] > 0]
     if dependent:
-        free = np.vstack([(np.eye(k) - solved[:k, :k])[:, dependent], np.zeros(len(dependent))])
+        free = (np.eye(k) - solved[:k, :k])[:, dependent]
         from_anchor = np.column_stack([np.eye(k + 1), -anchor])
-        size = from_anchor @ spread @ from_anchor.T + np.diag(np.square([*scaling.stds[:k], 0.0]))
-        residual -= free @ np.linalg.solve(free.T @ size @ free, free.T @ size @ residual)
-    return residual, anchor
+        effects = from_anchor @ between @ from_anchor.T
+        curvature = effects[:k, :k] + np.diag(np.square(scaling.stds[:k]))
+        gradient = curvature @ slopes - effects[:k, k]
+        slopes = slopes - free @ np.linalg.solve(free.T @ curvature @ free, free.T @ gradient)
+    return slopes, anchor
 
 
 def predict(rows: DataFrame, design: Design, model: DataFrame) -> DataFrame:
-    """Add ``predicted``; it is null for a category that the model has never seen."""
+    """Add ``predicted``; it is null for a level that the model has never seen."""
     weights = dict(model.where("level IS NULL").select("feature", "weight").collect())
     effects = model.where("level IS NOT NULL").selectExpr(f"level AS {design.category}", "weight AS _effect")
     predicted = F.col("_effect") + weights.get(INTERCEPT, 0.0)
@@ -156,11 +192,12 @@ def strongest_features(model: DataFrame, count: int) -> DataFrame:
 
 def accuracy(actual: str, predicted: str) -> list[Column]:
     """Aggregates over rows with a prediction: ``r2`` against their own mean, ``mae`` and ``rmse``."""
-    error, scored = f"({predicted} - {actual})", f"if({predicted} IS NOT NULL, {actual}, NULL)"
+    error, scored = F.col(predicted) - F.col(actual), F.when(F.isnotnull(predicted), F.col(actual))
+    mean_square = F.avg(error * error)
     return [
-        F.expr(f"if(min({scored}) < max({scored}), 1 - try_divide(avg({error} * {error}), var_pop({scored})), NULL) AS r2"),
-        F.expr(f"avg(abs({error})) AS mae"),
-        F.expr(f"sqrt(avg({error} * {error})) AS rmse"),
+        F.when(F.min(scored) < F.max(scored), 1 - F.try_divide(mean_square, F.var_pop(scored))).alias("r2"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(mean_square).alias("rmse"),
     ]
 
 
@@ -171,45 +208,31 @@ def fit_per_group(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
     """
     k = len(features)
     groups = rows.groupBy(*keys).agg(moments([*features, label]).alias("moments")).select(*keys, "moments.*")
-    independent = " AND ".join(f"solved[{j}][{j}] > 0.5" for j in range(k))
-    explained = " + ".join(f"solved[{j}][{k}] * means[{j}]" for j in range(k))
-    return (
-        groups.withColumn("solved", row_reduce(F.col("scatter"), k))
-        .withColumn("solved", F.expr(f"if(n > {k + 1} AND {independent}, solved, NULL)"))
-        .selectExpr(
-            *keys,
-            "n",
-            f"means[{k}] - ({explained}) AS intercept",
-            f"transform(slice(solved, 1, {k}), equation -> equation[{k}]) AS slopes",
-            f"sqrt(if(solved[{k}][{k}] < 1e-14 * scatter[{k}][{k}], 0, solved[{k}][{k}]) / n) AS rmse",
-            f"1 - try_divide(solved[{k}][{k}], scatter[{k}][{k}]) AS r2",
-        )
+    determined = " AND ".join([f"n > {k + 1}", *(f"solved[{j}][{j}] > 0.5" for j in range(k))])
+    solved = groups.withColumn("solved", row_reduce(F.col("scatter"), k)).selectExpr(
+        "*",
+        f"if({determined}, transform(slice(solved, 1, {k}), equation -> equation[{k}]), NULL) AS slopes",
+        f"if({determined}, solved[{k}][{k}], NULL) AS residual_ss",
+        f"scatter[{k}][{k}] AS total_ss",
+    )
+    residual_ss = F.expr(f"if(residual_ss < {k * PERFECT_FIT}D * total_ss, 0, residual_ss)")
+    return solved.select(
+        *keys,
+        "n",
+        (F.col("means")[k] - dot(F.col("slopes"), F.slice("means", 1, k))).alias("intercept"),
+        "slopes",
+        F.sqrt(residual_ss / F.col("n")).alias("rmse"),
+        (1 - F.try_divide(residual_ss, "total_ss")).alias("r2"),
     )
 
 
 def cross_validate(rows: DataFrame, design: Design, fold: str) -> DataFrame:
-    """Score each value of the integer column ``fold`` with a model fitted on all the others.
+    """Score each of the few values of the integer column ``fold`` with a model fitted on all the others.
 
-    Gives ``n_train``, ``n_test``, ``n_unseen`` (rows of a category absent from training) and the accuracy, which
-    is null if equally good fits would predict differently. Every fold's training moments are pooled from one
-    aggregation, so the rows are read twice however many folds there are.
+    Gives ``n_train``, ``n_test``, ``n_unseen`` (rows of a level absent from training) and the accuracy. That is null
+    if equally good fits would predict differently, which happens when a scored row breaks a dependence between
+    features that held throughout training.
     """
-    k, keys = len(design.features), [design.category, fold]
-    cells = materialise(rows.groupBy(*keys).agg(moments(design.numeric).alias("moments")))
-    folds = vector((row[fold] for row in cells.select(fold).distinct().collect()), "int")
-    others = F.filter("cells", lambda cell: cell[fold] != F.col(fold))["moments"]
-    training = (
-        cells.groupBy(design.category)
-        .agg(F.collect_list(F.struct(fold, "moments")).alias("cells"))
-        .withColumn(fold, F.explode(folds))
-        .select(*keys, pooled(others, k + 1).alias("training"))
-    )
-    models = (
-        training.groupBy(fold)
-        .agg(F.sum("training.n").alias("n_train"), matrix_sum("training.scatter", k + 1).alias("within"))
-        .select(fold, "n_train", row_reduce(F.col("within"), k).alias("solved"))
-    )
-    centres = training.selectExpr(*keys, "training.n > 0 AS seen", "training.means AS means")
 
     def implied(column: int) -> str:
         terms = (f"({name} - means[{j}]) * solved[{j}][{column}]" for j, name in enumerate(design.features))
@@ -219,8 +242,8 @@ def cross_validate(rows: DataFrame, design: Design, fold: str) -> DataFrame:
         f"solved[{j}][{j}] < 0.5 AND abs({name} - {implied(j)}) > 1e-9 * (1 + abs({name}) + abs(means[{j}]))"
         for j, name in enumerate(design.features)
     )
-    scored = rows.join(lookup_table(centres.join(models, fold)), keys).selectExpr(
-        "*", f"if(seen, {implied(k)}, NULL) AS predicted", f"seen AND ({breaks_dependence}) AS is_open"
+    scored = rows.join(lookup_table(_fold_models(rows, design, fold)), [design.category, fold]).selectExpr(
+        "*", f"if(seen, {implied(len(design.features))}, NULL) AS predicted", f"seen AND ({breaks_dependence}) AS is_open"
     )
     results = scored.groupBy(fold, "n_train").agg(
         F.count_if("seen").alias("n_test"),
@@ -230,3 +253,26 @@ def cross_validate(rows: DataFrame, design: Design, fold: str) -> DataFrame:
     )
     metrics = (f"if(is_open, NULL, {name}) AS {name}" for name in ("mae", "rmse", "r2"))
     return results.selectExpr(fold, "n_train", "n_test", "n_unseen", *metrics)
+
+
+def _fold_models(rows: DataFrame, design: Design, fold: str) -> DataFrame:
+    """Per fold and level: whether training has ``seen`` the level, its ``means`` there, and the ``solved`` equations.
+
+    Every fold's training moments are pooled from one aggregation, however many folds there are.
+    """
+    k, keys = len(design.features), [design.category, fold]
+    cells = materialise(rows.groupBy(*keys).agg(moments(design.numeric).alias("moments")))
+    folds = vector(cells.agg(F.collect_set(fold)).first()[0], "int")
+    other_folds = F.filter("cells", lambda cell: cell[fold] != F.col(fold))["moments"]
+    training = (
+        cells.groupBy(design.category)
+        .agg(F.collect_list(F.struct(fold, "moments")).alias("cells"))
+        .withColumn(fold, F.explode(folds))
+        .select(*keys, pooled(other_folds, k + 1).alias("training"))
+    )
+    equations = (
+        training.groupBy(fold)
+        .agg(F.sum("training.n").alias("n_train"), matrix_sum("training.scatter", k + 1).alias("within"))
+        .select(fold, "n_train", row_reduce(F.col("within"), k).alias("solved"))
+    )
+    return training.selectExpr(*keys, "training.n > 0 AS seen", "training.means AS means").join(equations, fold)

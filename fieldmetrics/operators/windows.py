@@ -69,6 +69,7 @@ def with_history(
     own_block, last_block = (F.floor((F.col("_position") + ahead) / block_rows) for ahead in (0, depth))
     in_blocks = (
         large.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block")
         .select("*", *previous(*keys, "_block"))
         .where(F.col("_block") == own_block)
         .drop("_block", "_position")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.operators.windows import superseded_rows
-from fieldmetrics.plans.build import as_stored
+from fieldmetrics.plans.tables import replace_rows
 from fieldmetrics.session import broadcast_if_small, materialise, run_together
-from fieldmetrics.sources.layout import folder_columns
 from fieldmetrics.sources.schemas import FACT_YIELD
 from fieldmetrics.sources.store import Store
 
@@ -45,9 +44,6 @@ def remove_resent_reports(store: Store, facts: DataFrame) -> DataFrame:
     )
     kept = facts.join(broadcast_if_small(removed.select("yield_id"), removed.count()), "yield_id", "left_anti")
     with store.transaction() as changes:
-        writes = [
-            partial(changes.replace, FACT_YIELD.name, as_stored(kept, FACT_YIELD), folder_columns(FACT_YIELD)),
-            partial(changes.append, ARCHIVE, removed),
-        ]
+        writes = [partial(replace_rows, changes, FACT_YIELD, kept), partial(changes.append, ARCHIVE, removed)]
         run_together(store.spark, writes)
     return removed

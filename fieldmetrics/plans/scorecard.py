@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldmetrics.functions.dates import quarter_of
 from fieldmetrics.operators.decimals import widen
 from fieldmetrics.operators.merging import upsert
-from fieldmetrics.reports.performance import scorecard_rows
+from fieldmetrics.reports.performance import scorecard_figures, scorecard_totals
 from fieldmetrics.reports.views import with_quarter
 from fieldmetrics.session import materialise
 from fieldmetrics.sources.store import Store
@@ -16,12 +16,13 @@ from fieldmetrics.sources.warehouse import Warehouse
 
 SCORECARD = "current_scorecard"
 KEYS = ["quarter_str", "farm_name", "state", "crop_name"]
+GROUP = ["quarter_start", "farm_name", "state", "crop_name"]
 PARTITION = "quarter_str"
 
 
 def write_scorecard(store: Store, warehouse: Warehouse) -> None:
     """Store the scorecard of all monthly reports."""
-    rows = widen(scorecard_rows(warehouse, warehouse.reports()))
+    rows = widen(scorecard_figures(scorecard_totals(warehouse, warehouse.reports())))
     with store.transaction() as changes:
         changes.replace(SCORECARD, rows.hint("rebalance", PARTITION), [PARTITION])
 
@@ -33,16 +34,16 @@ def refresh_scorecard(store: Store, warehouse: Warehouse, arrivals: DataFrame) -
     arrivals again changes nothing. Returns the table with a ``merge_action``: ``kept``, ``updated`` or ``inserted``.
     """
     arrived = warehouse.with_tables(fact_yield=arrivals)
-    groups = arrived.totals(arrived.reports(), ["quarter_start", *KEYS[1:]], arrivals=F.count("*"))
+    groups = arrived.totals(arrived.reports(), GROUP, arrivals=F.count("*"))
     touched = materialise(with_quarter(groups))
     quarters = touched.agg(F.collect_set("quarter_start")).first()[0]
     with store.transaction() as changes:
         before = changes.read(SCORECARD).select(*KEYS, F.lit(True).alias("was_stored"))
         if quarters:
-            reports = warehouse.reports(first=min(quarters), last=quarter_of(max(quarters))[1])
-            farms = warehouse.table("dim_farm").join(touched, "farm_name", "left_semi")
-            fresh = scorecard_rows(warehouse.with_tables(dim_farm=farms), reports.where(F.col("quarter_start").isin(quarters)))
-            upsert(changes, SCORECARD, materialise(widen(fresh.join(touched, KEYS, "left_semi"))), KEYS, PARTITION)
+            span = warehouse.reports(first=min(quarters), last=quarter_of(max(quarters))[1])
+            totals = scorecard_totals(warehouse, span.where(F.col("quarter_start").isin(quarters)))
+            fresh = scorecard_figures(totals.join(touched, GROUP, "left_semi"))
+            upsert(changes, SCORECARD, materialise(widen(fresh)), KEYS, PARTITION)
     after = changes.read(SCORECARD)
     action = F.when(F.isnull("arrivals"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     compared = after.join(touched.select(*KEYS, "arrivals"), KEYS, "left").join(before, KEYS, "left")

@@ -13,6 +13,7 @@ from fieldmetrics.operators.decimals import as_doubles
 from fieldmetrics.plans import analysis, build, cleanup, loads, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard
 from fieldmetrics.plans.outputs import publish
+from fieldmetrics.plans.tables import copy_tables
 from fieldmetrics.queries import CLOCK, QUARTER, REFRESH_CLOCKS
 from fieldmetrics.reports import forecasts, observations
 from fieldmetrics.reports.lookups import Lookup, answer_lookups
@@ -38,7 +39,7 @@ def _load(spark: SparkSession, source: str, output: str | None, table: Table) ->
     """Load a table's inbox, first storing a copy of the source table if the output has none yet."""
     store, warehouse = output_store(spark, output), Warehouse.from_folder(spark, source)
     if table.name not in store.snapshot():
-        build.copy_tables(store, warehouse, [table])
+        copy_tables(store, warehouse, [table])
     loads.load_inbox(store, table, read_table(spark, source, INBOX_OF[table.name]), warehouse)
     return store.snapshot()
 
@@ -47,7 +48,7 @@ def farm_load(spark: SparkSession, source: str, output: str | None = None) -> Da
     """Load new farm registrations, and give each one's outcome."""
     stored, shown = _load(spark, source, output, DIM_FARM), ("submission_id", "farm_code", "outcome")
     loaded = loads.loaded_rows(stored, DIM_FARM).select(*shown, "farm_id", "area_ha", "is_active")
-    rejected = stored.read(loads.quarantine_of(DIM_FARM)).select(*shown)
+    rejected = stored.read(DIM_FARM.quarantine).select(*shown)
     return as_doubles(loaded.unionByName(rejected, allowMissingColumns=True))
 
 
@@ -64,7 +65,7 @@ def input_load(spark: SparkSession, source: str, output: str | None = None) -> D
     stored, shown = _load(spark, source, output, FACT_INPUTS), ("submission_id", "outcome")
     values = ("input_usage_id", "planned_qty", "actual_qty", "unit_cost_ngn", *FACT_INPUTS.derived)
     loaded = loads.loaded_rows(stored, FACT_INPUTS).select(*shown, *values)
-    rejected = stored.read(loads.quarantine_of(FACT_INPUTS)).select(*shown)
+    rejected = stored.read(FACT_INPUTS.quarantine).select(*shown)
     return as_doubles(loaded.unionByName(rejected, allowMissingColumns=True))
 
 
@@ -107,7 +108,7 @@ def fact_layout_lookup(
 ) -> DataFrame:
     """Store both facts in the lookup layout, and total them by date, period, crop and the farm with the last code."""
     store, warehouse, days = output_store(spark, output), Warehouse.from_folder(spark, source), quarter_days(quarter)
-    build.copy_tables(store, warehouse, FACTS)
+    copy_tables(store, warehouse, FACTS)
     farm_ids = [farm.farm_id for farm in warehouse.farms.orderBy(F.desc("farm_code")).take(1)]
     crop_ids = warehouse.table("dim_crop").where(F.col("crop_name") == crop).agg(F.collect_set("crop_id")).first()[0]
     lookups = {

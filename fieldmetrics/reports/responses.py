@@ -9,6 +9,7 @@ from fieldmetrics.functions.arithmetic import round_double, round_root_even, rou
 from fieldmetrics.functions.measures import ALL_CROPS, RAINFALL_LABELS, band_label
 from fieldmetrics.functions.statistics import SIGNIFICANCE, pair_moments
 from fieldmetrics.operators import lines
+from fieldmetrics.operators.huber import huber_fit
 from fieldmetrics.operators.sampling import sample_per_group
 
 YIELD, FERTILIZER = "yield_mt", "fertilizer_kg_ha"
@@ -45,7 +46,7 @@ def fertilizer_fit_by_farm(panel: DataFrame) -> DataFrame:
 
 def robust_fertilizer_fit(panel: DataFrame, min_rows: int = 30) -> DataFrame:
     """Each crop's response to fertilizer under the Huber loss, which mistyped yields cannot pull far."""
-    return lines.huber_fit(panel, FERTILIZER, YIELD, ["crop"], min_rows)
+    return huber_fit(panel, FERTILIZER, YIELD, ["crop"], min_rows)
 
 
 def fertilizer_scatter_sample(panel: DataFrame, size: int = 200) -> DataFrame:
@@ -82,23 +83,22 @@ def rainfall_response(panel: DataFrame) -> DataFrame:
 
 
 def rainfall_peak_by_crop(panel: DataFrame) -> DataFrame:
-    """Each crop's best rainfall band, the driest on a tie, and how its mean yield there compares with its overall one."""
-    bands = (
+    """Each crop's best rainfall band, the driest on a tie, and how its mean yield there compares with all bands."""
+    means = (
         panel.dropna(subset=["crop", "band_order", YIELD])
-        .groupBy("crop", "band_order")
-        .agg(F.count("*").alias("n"), F.sum(YIELD).alias("total"), written_mean(YIELD).alias("mean"))
+        .groupingSets([["crop", "band_order"], ["crop"]], "crop", "band_order")
+        .agg(F.count("*").alias("n"), written_mean(YIELD).alias("mean"))
     )
-    crops = bands.groupBy("crop").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(total) / sum(n) AS crop_mean"),
-        F.expr("max(struct(mean, -band_order, band_order, n)) AS peak"),
+    crops = means.groupBy("crop").agg(
+        F.expr("max(struct(n, mean)) FILTER (WHERE band_order IS NULL) AS overall"),
+        F.expr("max(struct(mean, -band_order, band_order, n)) FILTER (WHERE band_order IS NOT NULL) AS peak"),
     )
     return crops.select(
         "crop",
-        "n",
-        "crop_mean",
+        "overall.n",
+        F.col("overall.mean").alias("crop_mean"),
         band_label(F.col("peak.band_order")).alias("peak_bin"),
         F.col("peak.n").alias("peak_n"),
         F.col("peak.mean").alias("peak_mean"),
-        F.try_divide("peak.mean", "crop_mean").alias("peak_ratio"),
+        F.try_divide("peak.mean", "overall.mean").alias("peak_ratio"),
     )

@@ -16,7 +16,7 @@ WRITE_OPTIONS = {
 }
 
 # Unquoted empty fields always read as null. A null marker that never occurs keeps "" an empty string.
-READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "nullValue": "\uffff", "mode": "FAILFAST"}
+READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "nullValue": "\uffffnull\uffff", "mode": "FAILFAST"}
 
 # Enough optional places for the smallest double.
 PLAIN_DIGITS = "0.0" + "#" * 340

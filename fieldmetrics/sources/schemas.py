@@ -35,6 +35,16 @@ class Table:
         """The delivered columns followed by the derived ones."""
         return {**self.columns, **self.derived}
 
+    @property
+    def quarantine(self) -> str:
+        """The name of the table that holds the submissions which were turned away from this one."""
+        return f"{self.name}_quarantine"
+
+    @property
+    def receipts(self) -> str:
+        """The name of the table that holds each submission's outcome and the id that it was given."""
+        return f"{self.name}_receipts"
+
     @property
     def ddl(self) -> str:
         """The delivered columns as a schema string."""
@@ -145,6 +155,8 @@ FACT_INPUTS = Table(
 CROP_PRICES = Table("crop_prices", {"crop_id": "bigint", "price_ngn_mt": "decimal(12,2)"})
 
 FARM_INBOX = _inbox("farm_inbox", DIM_FARM)
+CROP_INBOX = _inbox("crop_inbox", DIM_CROP)
+INPUT_TYPE_INBOX = _inbox("input_type_inbox", DIM_INPUT_TYPE)
 YIELD_INBOX = _inbox("yield_inbox", FACT_YIELD)
 INPUT_INBOX = _inbox("input_inbox", FACT_INPUTS)
 
@@ -168,5 +180,17 @@ PANEL_UPLOADS = Table("panel_uploads", {"line_id": "bigint", "file_name": "strin
 
 DIMENSIONS = (DIM_FARM, DIM_CROP, DIM_INPUT_TYPE)
 FACTS = (FACT_YIELD, FACT_INPUTS)
-INBOX_OF = {DIM_FARM.name: FARM_INBOX, FACT_YIELD.name: YIELD_INBOX, FACT_INPUTS.name: INPUT_INBOX}
-TABLES = {t.name: t for t in (*DIMENSIONS, *FACTS, *INBOX_OF.values(), CROP_PRICES, FARM_PANEL, PANEL_UPLOADS)}
+STAR_SCHEMA = (*DIMENSION_OF.values(), FACT_YIELD.name, FACT_INPUTS.name)
+INBOX_OF = {
+    DIM_FARM.name: FARM_INBOX,
+    DIM_CROP.name: CROP_INBOX,
+    DIM_INPUT_TYPE.name: INPUT_TYPE_INBOX,
+    FACT_YIELD.name: YIELD_INBOX,
+    FACT_INPUTS.name: INPUT_INBOX,
+}
+
+# The tables of a source folder, by name.
+TABLES = {
+    table.name: table
+    for table in (*DIMENSIONS, *FACTS, FARM_INBOX, YIELD_INBOX, INPUT_INBOX, CROP_PRICES, FARM_PANEL, PANEL_UPLOADS)
+}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -85,7 +86,7 @@ class Store:
     def _newest_commit(self) -> dict:
         commits = self._files.globStatus(self._path(f"{self.root}/_commits/*.json"))
         if not commits:
-            return {"version": 0, "tables": {}, "last_ids": {}, "progress": {}}
+            return {"version": 0, "tables": {}, "progress": {}}
         stream = self._files.open(commits[len(commits) - 1].getPath())
         try:
             return json.loads(stream.readAllBytes())
@@ -94,13 +95,12 @@ class Store:
 
 
 class Snapshot:
-    """The tables of one commit, the ``last_ids`` given out for them and the ``progress`` counters of jobs."""
+    """The tables of one commit, and the ``progress`` counters that jobs committed with them."""
 
     def __init__(self, store: Store, commit: dict) -> None:
         self.store = store
         self.version: int = commit["version"]
         self.tables = {name: StoredTable(**entry) for name, entry in commit["tables"].items()}
-        self.last_ids: dict[str, int] = commit["last_ids"]
         self.progress: dict[str, int] = commit["progress"]
 
     def __contains__(self, name: str) -> bool:
@@ -112,9 +112,16 @@ class Snapshot:
             raise LookupError(f"{self.store.root} holds no table {name!r}.")
         return [f"{self.store.root}/{name}/{folder}" for folder in self.tables[name].folders]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows, with the schema that they were written with."""
-        spark, folders, table = self.store.spark, self.folders(name), self.tables[name]
+    def scattered_folders(self, name: str) -> list[str]:
+        """The folders of those partitions that consist of more than one."""
+        folders, partitions = self.folders(name), [_partition(folder) for folder in self.tables[name].folders]
+        pieces = Counter(partitions)
+        return [folder for folder, partition in zip(folders, partitions) if pieces[partition] > 1]
+
+    def read(self, name: str, only: Sequence[str] | None = None) -> DataFrame:
+        """A table's rows, or those in some of its folders ``only``, with the schema that they were written with."""
+        folders = self.folders(name) if only is None else list(only)
+        spark, table = self.store.spark, self.tables[name]
         schema = StructType.fromJson(table.schema)
         if not folders:
             return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
@@ -123,13 +130,19 @@ class Snapshot:
         reader = spark.read.format(table.file_format).options(basePath=f"{self.store.root}/{name}", **options)
         return reader.schema(schema.add(WRITE_ID, "string")).load(folders).select(*columns)
 
+    def last_write(self, name: str) -> int:
+        """The number of the newest commit whose files a table still uses; 0 without any."""
+        folders = self.tables[name].folders if name in self else []
+        return max((int(folder.removeprefix(f"{WRITE_ID}=").partition("-")[0]) for folder in folders), default=0)
+
     def unused_folders(self) -> list[str]:
-        """Folders of these tables that were replaced or never committed. Ask only while no job is writing."""
-        unused = []
-        for name, table in self.tables.items():
-            found = self.store.glob("/".join([name, *(f"{column}=*" for column in (WRITE_ID, *table.partition_by))]))
-            unused += sorted({f"{self.store.root}/{folder}" for folder in found} - set(self.folders(name)))
-        return unused
+        """The folders that were replaced, dropped or never committed. Ask only while no job is writing."""
+        found = set()
+        for name in {write.partition("/")[0] for write in self.store.glob(f"*/{WRITE_ID}=*")}:
+            levels = (WRITE_ID, *(self.tables[name].partition_by if name in self else ()))
+            found.update(self.store.glob("/".join([name, *(f"{column}=*" for column in levels)])))
+        used = {f"{name}/{folder}" for name, table in self.tables.items() for folder in table.folders}
+        return [f"{self.store.root}/{folder}" for folder in sorted(found - used)]
 
 
 class Transaction(Snapshot):
@@ -140,7 +153,6 @@ class Transaction(Snapshot):
     ) -> None:
         """Make ``rows`` the whole table."""
         self.tables[name] = self._write(name, rows, partition_by, file_format)
-        self.last_ids.pop(name, None)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows``, creating the table if it is absent."""
@@ -150,10 +162,14 @@ class Transaction(Snapshot):
         """Replace the partitions that ``rows`` has and keep all others, creating the table if it is absent."""
         self._add(name, rows, partition_by, keep_touched=False)
 
+    def drop(self, name: str) -> None:
+        """Forget a table, if there is one. Its files stay."""
+        self.tables.pop(name, None)
+
     def describe(self) -> dict:
         """The state as a commit records it."""
         tables = {name: asdict(table) for name, table in self.tables.items()}
-        return {"tables": tables, "last_ids": dict(self.last_ids), "progress": dict(self.progress)}
+        return {"tables": tables, "progress": dict(self.progress)}
 
     def _add(self, name: str, rows: DataFrame, partition_by: Sequence[str], keep_touched: bool) -> None:
         if name not in self:

@@ -19,7 +19,7 @@ from fieldmetrics.functions.measures import LOOK_BACK_DAYS, input_cost, performa
 from fieldmetrics.operators.merging import accumulate
 from fieldmetrics.operators.windows import first_rows
 from fieldmetrics.plans import weekly
-from fieldmetrics.plans.loads import load_submissions, loaded_rows, quarantine_of
+from fieldmetrics.plans.loads import load_submissions, loaded_rows
 from fieldmetrics.sources.layout import QUARTER_FOLDER, quarter_folder
 from fieldmetrics.sources.schemas import FACT_INPUTS, FACT_YIELD
 from fieldmetrics.sources.store import Snapshot, Store, Transaction
@@ -46,7 +46,7 @@ def take_in_yields(store: Store, inbox: DataFrame, dimensions: Dimensions, every
 def hourly_intake(snapshot: Snapshot) -> DataFrame:
     """The harvest submissions accepted and rejected so far, and the accepted yield, per UTC hour of receipt."""
     accepted = loaded_rows(snapshot, FACT_YIELD).select("received_at", "yield_mt")
-    rejected = snapshot.read(quarantine_of(FACT_YIELD)).select("received_at")
+    rejected = snapshot.read(FACT_YIELD.quarantine).select("received_at")
     return (
         accepted.unionByName(rejected, allowMissingColumns=True)
         .groupBy(utc_hour("received_at").alias("hour_start"))

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 
 from fieldmetrics import Warehouse
-from fieldmetrics.plans import analysis, build, cleanup, loads, scorecard, weekly
+from fieldmetrics.plans import analysis, build, cleanup, loads, scorecard, tables, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard
 from fieldmetrics.plans.sql_access import SqlAccess
 from fieldmetrics.reports import performance
@@ -24,7 +24,7 @@ def submissions(spark, yields, first_id=1):
 
 def test_a_load_appends_typed_rows_and_quarantines_raw_ones(spark, store):
     warehouse = warehouse_of(spark, fact_yield=[{"yield_id": 40, "yield_mt": 1, "date_id": 7}])
-    build.copy_tables(store, warehouse, [FACT_YIELD])
+    tables.copy_tables(store, warehouse, [FACT_YIELD])
     before = store.read("fact_yield").collect()
     inbox = submissions(spark, [" 1.005 ", "n/a", "7"])
 
@@ -35,7 +35,7 @@ def test_a_load_appends_typed_rows_and_quarantines_raw_ones(spark, store):
     assert facts.take(1) == before
     new = facts.where((facts.created_at == NOON) & (facts.updated_at == NOON))
     assert values(new, "yield_id", "yield_mt", "is_verified") == [(41, 7, False), (42, 1.01, False)]
-    quarantined = values(store.read(loads.quarantine_of(FACT_YIELD)), "yield_mt", "broken_rules")
+    quarantined = values(store.read(FACT_YIELD.quarantine), "yield_mt", "broken_rules")
     assert quarantined == [("n/a", [("yield_mt", "not_number")])]
 
 
@@ -50,7 +50,7 @@ def test_each_submission_is_stored_once_across_stops_and_reruns(spark, store):
     assert load(store, 4) == loads.LoadResult(0, 0, 4)
     assert store.snapshot().version == 2
     assert sorted(values(store.read("fact_yield"), "yield_id", "yield_mt")) == [(1, 1), (2, 3)]
-    assert sorted(values(store.read(loads.quarantine_of(FACT_YIELD)), "submission_id")) == [2, 4]
+    assert sorted(values(store.read(FACT_YIELD.quarantine), "submission_id")) == [2, 4]
 
 
 def test_farm_codes_stay_unique_across_loads(spark, store):
@@ -60,7 +60,7 @@ def test_farm_codes_stay_unique_across_loads(spark, store):
 
     register(["N1", "N1", "n1"], 1)
     register(["N1", "N2"], 4)
-    outcomes = values(store.read(loads.receipts_of(DIM_FARM)).orderBy("submission_id"), "outcome")
+    outcomes = values(store.read(DIM_FARM.receipts).orderBy("submission_id"), "outcome")
     assert outcomes == ["loaded", "code_repeated", "loaded", "code_exists", "loaded"]
     farms = sorted(values(store.read("dim_farm"), "farm_id", "farm_code", "is_active"))
     assert farms == [(1, "N1", True), (2, "n1", True), (3, "N2", True)]
@@ -128,7 +128,7 @@ def test_cleanup_loses_no_row_and_is_done_after_one_run(spark, store, odd_folder
 def test_a_rebuild_after_a_stop_leaves_nothing_stale_and_views_see_later_loads(spark, store):
     reports = [{"yield_mt": 5}, {"yield_mt": 100, "target_yield_mt": 1}, {"yield_mt": 5, "period_type": "YEARLY"}]
     source = warehouse_of(spark, fact_yield=reports, fact_inputs=[{"actual_qty": 2, "unit_cost_ngn": 3}])
-    build.copy_tables(store, warehouse_of(spark, fact_yield=[{"yield_mt": 9}] * 4), [FACT_YIELD])
+    tables.copy_tables(store, warehouse_of(spark, fact_yield=[{"yield_mt": 9}] * 4), [FACT_YIELD])
     stop_midway(store, lambda target: build.build_warehouse(target, source))
     built = {name: counts for name, _, *counts in values(build.build_warehouse(store, source))}
     assert (built["fact_yield"], built["quarterly_scorecard"]) == ([1, 2], [1, 0])

@@ -8,8 +8,8 @@ import pytest
 
 from fieldmetrics import Warehouse
 from fieldmetrics.operators.numbering import number_rows
-from fieldmetrics.plans.build import copy_tables
 from fieldmetrics.plans.outputs import publish
+from fieldmetrics.plans.tables import copy_tables
 from fieldmetrics.reports.lookups import Lookup
 from fieldmetrics.sources.schemas import FACT_YIELD
 from fieldmetrics.sources.store import ConcurrentWriteError
