@@ -9,7 +9,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldmetrics.plans import analysis, build, cleanup, loads, weekly
+from fieldmetrics.functions.dates import utc_clock
+from fieldmetrics.plans import analysis, build, cleanup, loads, scorecard, tables, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard
 from fieldmetrics.plans.outputs import publish
 from fieldmetrics.plans.sql_access import SqlAccess
@@ -17,6 +18,7 @@ from fieldmetrics.queries import analysis as analysis_queries
 from fieldmetrics.queries import dashboard as dashboard_queries
 from fieldmetrics.queries import quality as quality_queries
 from fieldmetrics.queries import warehouse as warehouse_queries
+from fieldmetrics.reports.observations import panel_from_warehouse
 from fieldmetrics.session import build_session
 from fieldmetrics.sources.panel import load_panel
 from fieldmetrics.sources.schemas import CROP_PRICES, FACT_INPUTS, FACT_YIELD, INBOX_OF, TABLES, YIELD_INBOX
@@ -55,12 +57,19 @@ ARGUMENTS = {
     "bookings": {"help": "the folder in which input bookings land"},
     "quarter": {"help": "such as 'Q1 2025'"},
     "clock": {"type": datetime.fromisoformat, "help": "the time to run as of, UTC unless stated (default: now)"},
+    "since": {"type": datetime.fromisoformat, "help": "the time of the last run, UTC unless stated"},
+    "reset": {"action": "store_true", "help": "also empty the tables that exist"},
     "every": {"help": "keep running at this interval, such as '10 minutes' (default: stop once caught up)"},
     "file_format": {"choices": ["parquet", "csv"]},
 }
 PREVIEW_ROWS = 40
 
 
+def init_command(spark: SparkSession, warehouse: str, reset: bool = False) -> None:
+    """Create an empty warehouse, to be filled by loads."""
+    tables.create_tables(Store(spark, warehouse), reset)
+
+
 def build_command(spark: SparkSession, source: str, warehouse: str, clock: datetime | None = None) -> DataFrame:
     """Rebuild the star schema, its views and its standard reports."""
     return build.build_warehouse(Store(spark, warehouse), Warehouse.from_folder(spark, source), clock)
@@ -88,6 +97,17 @@ def backfill_weekly_command(spark: SparkSession, warehouse: str) -> DataFrame:
     return merged.groupBy("merge_action").count()
 
 
+def scorecard_command(spark: SparkSession, warehouse: str, since: datetime | None = None) -> DataFrame:
+    """Store the quarterly scorecard, or merge in just the reports that arrived --since some time."""
+    store, source = Store(spark, warehouse), Warehouse.from_folder(spark, warehouse)
+    if since is None:
+        scorecard.write_scorecard(store, source)
+        return store.read(scorecard.SCORECARD).groupBy().count()
+    reports = source.table(FACT_YIELD.name)
+    arrivals = reports.where(reports.created_at.isNull() | (reports.created_at >= utc_clock(since)))
+    return scorecard.refresh_scorecard(store, source, arrivals).groupBy("merge_action").count()
+
+
 def remove_resent_command(spark: SparkSession, warehouse: str) -> str:
     """Archive the older versions of reports that were sent more than once."""
     store = Store(spark, warehouse)
@@ -104,6 +124,11 @@ def statistics_command(spark: SparkSession, source: str, output: str) -> DataFra
     return analysis.run_statistics(Store(spark, output), load_panel(spark, source))
 
 
+def warehouse_statistics_command(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Run the same analysis on observations derived from the warehouse facts."""
+    return analysis.run_statistics(Store(spark, output), panel_from_warehouse(Warehouse.from_folder(spark, source)))
+
+
 def dashboard_command(spark: SparkSession, source: str, output: str, quarter: str) -> DataFrame:
     """Publish every table behind the dashboard."""
     return publish_dashboard(Store(spark, output), Warehouse.from_folder(spark, source), quarter)
@@ -141,6 +166,12 @@ def match_streams_command(
     jobs.match_inputs_to_yields(Store(spark, output), *streams, every).awaitTermination()
 
 
+def compact_command(spark: SparkSession, warehouse: str) -> str:
+    """Merge the small folders that loads and streams leave behind."""
+    store = Store(spark, warehouse)
+    return f"{sum(tables.compact(store, name) for name in store.snapshot().tables)} folders fewer"
+
+
 def folders_command(spark: SparkSession, output: str) -> str:
     """List the folders that hold the current files of every published table."""
     snapshot = Store(spark, output).snapshot()
@@ -153,19 +184,23 @@ def unused_folders_command(spark: SparkSession, output: str) -> str:
 
 
 COMMANDS: dict[str, Callable[..., object]] = {
+    "init": init_command,
     "build": build_command,
     "load": load_command,
     "load-prices": load_prices_command,
     "refresh-weekly": refresh_weekly_command,
     "backfill-weekly": backfill_weekly_command,
+    "scorecard": scorecard_command,
     "remove-resent": remove_resent_command,
     "load-uploads": load_uploads_command,
     "statistics": statistics_command,
+    "warehouse-statistics": warehouse_statistics_command,
     "dashboard": dashboard_command,
     "report": report_command,
     "sql": sql_command,
     "stream": stream_command,
     "match-streams": match_streams_command,
+    "compact": compact_command,
     "folders": folders_command,
     "unused-folders": unused_folders_command,
 }

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 DOUBLE_DIGITS = "decimal(38,18)"
 
+# Whole numbers below these sizes are safely exact in each type.
+WHOLE_IN_DOUBLE, WHOLE_IN_BIGINT = 1e15, 9e18
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -38,20 +41,28 @@ def percent_change(current: Column | str, earlier: Column | str) -> Column:
     return percent(_column(current) - _column(earlier), earlier)
 
 
-def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:
-    """The exact quotient of two decimals or integers, halves rounded away from zero.
+def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int, factor: int = 1) -> Column:
+    """``factor`` times the exact quotient of two numbers with up to three places, halves rounded away from zero.
 
     Dividing wide decimals already rounds, to as few as six places, and a second rounding can then cross a tie.
-    Cutting the quotient off one digit further and rounding once cannot.
+    Cutting the quotient off one digit further and rounding once cannot. Ordinary amounts are divided as whole
+    thousandths, which is several times faster than dividing decimals.
     """
-    scaled = _column(numerator) * Decimal(10 ** (places + 1))
-    digits = F.call_function("div", scaled, F.nullifzero(denominator))
+    numerator, denominator = _column(numerator), _column(denominator)
+    shift = factor * 10 ** (places + 1)
+    above, below = F.rint(numerator * 1000.0), F.rint(denominator * 1000.0)
+    is_ordinary = F.abs(above) + F.abs(below) < min(WHOLE_IN_DOUBLE, WHOLE_IN_BIGINT / shift)
+    digits = (
+        F.when(below == 0, None)
+        .when(is_ordinary, F.call_function("div", above.cast("bigint") * shift, below.cast("bigint")))
+        .otherwise(F.call_function("div", numerator * Decimal(shift), denominator))
+    )
     return F.round(digits * Decimal(1).scaleb(-places - 1), places)
 
 
 def rounded_percent(part: Column | str, whole: Column | str, places: int = 1) -> Column:
     """An exact percentage, halves rounded away from zero."""
-    return rounded_ratio(_column(part) * 100, whole, places)
+    return rounded_ratio(part, whole, places, factor=100)
 
 
 def percent_margin(part: Column | str, whole: Column | str, mark: int) -> Column:

@@ -8,11 +8,11 @@ least-squares step, which can never raise the loss. A line is its ``slope`` and
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldmetrics.operators.frames import union_all
 from fieldmetrics.operators.lines import linear_fit
 from fieldmetrics.session import broadcast_if_small, materialise
 
@@ -60,14 +60,14 @@ def _settle(points: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
         unsettled = state.where("NOT settled")
         remaining = unsettled.count()
         if not remaining:
-            return reduce(DataFrame.unionByName, finished)
+            return union_all(finished)
         trials = points.join(broadcast_if_small(unsettled, remaining), keys).groupBy(*constants).agg(best)
         state = _next_lines(trials.select(*constants, "best.*"), constants)
     raise ArithmeticError(f"{remaining} Huber fits did not settle in {MAX_PASSES} passes.")
 
 
 def _trial(line: str) -> Column:
-    """Aggregate: a line's loss, its gradient ``g``, and sums of powers of x over inliers (``h``) and weights (``w``)."""
+    """Aggregate: a line's loss, gradient ``g`` and sums of powers of x over inliers (``h``) and weights (``w``)."""
     level, slope, threshold = F.col(f"{line}.level"), F.col(f"{line}.slope"), F.col("threshold")
     x = F.col("x") - F.col("mean_x")
     error = F.col("y") - level - slope * x

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.operators.decimals import widen
+from fieldmetrics.operators.frames import widen
 from fieldmetrics.session import materialise
 from fieldmetrics.sources.store import Transaction
 

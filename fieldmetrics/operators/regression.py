@@ -235,6 +235,7 @@ def cross_validate(rows: DataFrame, design: Design, fold: str) -> DataFrame:
     """
 
     def implied(column: int) -> str:
+        """SQL for the value that the training rows lead one to expect in a numeric column, given the features."""
         terms = (f"({name} - means[{j}]) * solved[{j}][{column}]" for j, name in enumerate(design.features))
         return f"(means[{column}] + {' + '.join(terms)})"
 
@@ -242,8 +243,9 @@ def cross_validate(rows: DataFrame, design: Design, fold: str) -> DataFrame:
         f"solved[{j}][{j}] < 0.5 AND abs({name} - {implied(j)}) > 1e-9 * (1 + abs({name}) + abs(means[{j}]))"
         for j, name in enumerate(design.features)
     )
+    predicted = implied(len(design.features))
     scored = rows.join(lookup_table(_fold_models(rows, design, fold)), [design.category, fold]).selectExpr(
-        "*", f"if(seen, {implied(len(design.features))}, NULL) AS predicted", f"seen AND ({breaks_dependence}) AS is_open"
+        "*", f"if(seen, {predicted}, NULL) AS predicted", f"seen AND ({breaks_dependence}) AS is_open"
     )
     results = scored.groupBy(fold, "n_train").agg(
         F.count_if("seen").alias("n_test"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import month_number
@@ -168,7 +168,7 @@ def rolling_forecast(points: DataFrame, keys: Sequence[str], window: int = WINDO
 def backtest_errors(
     points: DataFrame, keys: Sequence[str], window: int = WINDOW, horizon: int = HORIZON, z: float = Z_95
 ) -> DataFrame:
-    """Replay the trend forecast from every past point: its ``error`` per ``horizon``, and whether it was ``covered``."""
+    """Replay the trend forecast from every past point: the ``error`` per ``horizon``, ``covered`` or not."""
     later = F.array(*(F.lead("value", step).over(_in_time(keys)) for step in range(1, horizon + 1)))
     return (
         with_trend(points.withColumn("later", later), keys, window)

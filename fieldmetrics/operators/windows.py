@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import month_number
+from fieldmetrics.operators.frames import join_null_safe
 from fieldmetrics.operators.numbering import number_rows
 from fieldmetrics.session import broadcast_if_small, lookup_table, materialise
 
@@ -27,13 +28,6 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
-def join_null_safe(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys``, letting null match null."""
-    theirs = {key: f"_summary_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    return rows.join(summary.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
-
-
 def with_history(
     rows: DataFrame,
     sizes: DataFrame,
@@ -46,8 +40,8 @@ def with_history(
     """Add ``previous_1`` to ``previous_<depth>`` and ``year_to_date`` within each group.
 
     ``order`` starts with the day and identifies a row; rows of one day share their year-to-date total. ``sizes``
-    gives each group's ``n_rows``. Groups of up to ``block_rows`` use plain windows. Larger ones are cut into blocks that
-    borrow their predecessor's last rows, and take the running total from their daily sums.
+    gives each group's ``n_rows``. Groups of up to ``block_rows`` use plain windows. Larger ones are cut into blocks
+    that borrow their predecessor's last rows, and take the running total from their daily sums.
     """
     keys, day = list(keys), order[0]
     year_to_date = F.sum(value).over(Window.partitionBy(*keys, F.year(day)).orderBy(day)).alias("year_to_date")

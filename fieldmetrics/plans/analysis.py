@@ -59,9 +59,8 @@ def run_statistics(store: Store, panel: DataFrame) -> DataFrame:
 
     The model is fitted once and the series are built once. Returns each output's ``row_count`` as read back.
     """
-    points, fit = run_together(
-        store.spark, [partial(materialise, forecasts.monthly_points(panel)), partial(yield_model.fit_with_holdout, panel)]
-    )
+    shared = [partial(materialise, forecasts.monthly_points(panel)), partial(yield_model.fit_with_holdout, panel)]
+    points, fit = run_together(store.spark, shared)
     outputs = {
         "panel_prepare": partial(observations.prepared_rows, panel),
         "dataset_profile": partial(observations.dataset_profile, panel),

@@ -37,11 +37,8 @@ def remove_resent_reports(store: Store, facts: DataFrame) -> DataFrame:
     """
     facts = facts.select(*FACT_YIELD.columns)
     versions = superseded_rows(facts, REPORT_IDENTITY, "yield_id", F.struct("created_at", "yield_id", "yield_mt"))
-    removed = materialise(
-        versions.selectExpr(
-            *facts.columns, "newest.yield_id AS kept_yield_id", "n_versions", "newest.yield_mt - yield_mt AS yield_change_mt"
-        )
-    )
+    successor = ("newest.yield_id AS kept_yield_id", "n_versions", "newest.yield_mt - yield_mt AS yield_change_mt")
+    removed = materialise(versions.selectExpr(*facts.columns, *successor))
     kept = facts.join(broadcast_if_small(removed.select("yield_id"), removed.count()), "yield_id", "left_anti")
     with store.transaction() as changes:
         writes = [partial(replace_rows, changes, FACT_YIELD, kept), partial(changes.append, ARCHIVE, removed)]

@@ -37,6 +37,7 @@ def publish_dashboard(store: Store, warehouse: Warehouse, quarter: str, scope: A
     with store.transaction() as changes:
         write_reports(changes, tables)
 
-    published = {card: changes.read(f"{card}_card").withColumn("slice_name", F.lit("all")) for card in cards.CARD_FIGURES}
+    published = {card: changes.read(f"{card}_card") for card in cards.CARD_FIGURES}
     published["yield"] = published["yield"].where("scope = 'all'")
-    return cards.pick_headlines(published, quarter, ["all"]).drop("slice_name")
+    unfiltered = {card: table.withColumn("slice_name", F.lit("all")) for card, table in published.items()}
+    return cards.pick_headlines(unfiltered, quarter, ["all"]).drop("slice_name")

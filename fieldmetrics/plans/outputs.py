@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.operators.decimals import as_doubles
+from fieldmetrics.operators.frames import as_doubles, union_all
 from fieldmetrics.session import run_together
 from fieldmetrics.sources.store import Snapshot, Store, Transaction
 from fieldmetrics.sources.tables import literal_table
@@ -39,6 +39,6 @@ def row_counts(snapshot: Snapshot, names: Iterable[str]) -> DataFrame:
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each table ``name``, all in one job."""
-    rows = reduce(DataFrame.union, (table.select(F.lit(name).alias("name")) for name, table in tables.items()))
+    rows = union_all(table.select(F.lit(name).alias("name")) for name, table in tables.items())
     counts = literal_table(rows.sparkSession, name=list(tables)).join(rows.groupBy("name").count(), "name", "left")
     return counts.select("name", F.zeroifnull("count").alias("row_count"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import quarter_of
-from fieldmetrics.operators.decimals import widen
+from fieldmetrics.operators.frames import widen
 from fieldmetrics.operators.merging import upsert
 from fieldmetrics.reports.performance import scorecard_figures, scorecard_totals
 from fieldmetrics.reports.views import with_quarter

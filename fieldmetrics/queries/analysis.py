@@ -136,3 +136,8 @@ def rolling_trend_forecast(spark: SparkSession, source: str) -> DataFrame:
 def arima_series_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Six months with 95% intervals from each series' own ARIMA model."""
     return forecasts.arima_forecast(forecasts.monthly_points(load_panel(spark, source)))
+
+
+def forecast_method_comparison(spark: SparkSession, source: str) -> DataFrame:
+    """The trend, rolling and ARIMA forecasts against a naive one, on each series' last six months."""
+    return forecasts.compare_methods(forecasts.monthly_points(load_panel(spark, source)))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmetrics.operators.decimals import as_doubles
+from fieldmetrics.operators.frames import as_doubles
 from fieldmetrics.queries import AS_OF, QUARTER
 from fieldmetrics.reports import cards, charts, inputs
 from fieldmetrics.sources.warehouse import Warehouse

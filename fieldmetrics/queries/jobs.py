@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import quarter_days
-from fieldmetrics.operators.decimals import as_doubles
+from fieldmetrics.operators.frames import as_doubles
 from fieldmetrics.plans import analysis, build, cleanup, loads, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard
 from fieldmetrics.plans.outputs import publish
@@ -94,7 +94,8 @@ def weekly_kpi_backfill(
 ) -> DataFrame:
     """Run the scheduled refreshes, then repair the summary from the full history and show what that changed."""
     warehouse = Warehouse.from_folder(spark, source)
-    return as_doubles(weekly.backfill_weekly_kpis(_refreshed(output_store(spark, output), warehouse, clocks), warehouse))
+    store = _refreshed(output_store(spark, output), warehouse, clocks)
+    return as_doubles(weekly.backfill_weekly_kpis(store, warehouse))
 
 
 def resent_report_cleanup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -130,7 +131,9 @@ def warehouse_to_panel(spark: SparkSession, source: str, output: str | None = No
     return publish(output_store(spark, output), "warehouse_observations", rows)
 
 
-def panel_csv_load(spark: SparkSession, source: str, output: str | None = None, uploads: str | None = None) -> DataFrame:
+def panel_csv_load(
+    spark: SparkSession, source: str, output: str | None = None, uploads: str | None = None
+) -> DataFrame:
     """Type and store the CSV records that farms sent, from the source's table of lines or a folder of ``uploads``."""
     return analysis.load_uploads(output_store(spark, output), uploads or read_table(spark, source, PANEL_UPLOADS))
 
@@ -157,6 +160,12 @@ def statistics_run(spark: SparkSession, source: str, output: str | None = None)
     return analysis.run_statistics(output_store(spark, output), load_panel(spark, source))
 
 
+def warehouse_statistics_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Run the whole statistical analysis on observations derived from the warehouse facts."""
+    panel = observations.panel_from_warehouse(Warehouse.from_folder(spark, source))
+    return analysis.run_statistics(output_store(spark, output), panel)
+
+
 def dashboard_publish(spark: SparkSession, source: str, output: str | None = None, quarter: str = QUARTER) -> DataFrame:
     """Publish every table behind the dashboard, and give the four headline cards."""
     return publish_dashboard(output_store(spark, output), Warehouse.from_folder(spark, source), quarter)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldmetrics.operators.decimals import as_doubles
+from fieldmetrics.operators.frames import as_doubles
 from fieldmetrics.reports import completeness, integrity
-from fieldmetrics.sources.schemas import FACTS, FARM_INBOX, FARM_PANEL, INPUT_INBOX, YIELD_INBOX
+from fieldmetrics.sources.schemas import FACTS, FARM_INBOX, FARM_PANEL, INBOX_OF, INPUT_INBOX, YIELD_INBOX
 from fieldmetrics.sources.tables import read_table
 from fieldmetrics.sources.warehouse import Warehouse
 
@@ -36,6 +36,12 @@ def reporting_calendar(spark: SparkSession, source: str) -> DataFrame:
     return completeness.reporting_calendar(Warehouse.from_folder(spark, source))
 
 
+def inbox_rule_violations(spark: SparkSession, source: str) -> DataFrame:
+    """How often each constraint is broken by the farm, harvest and input submissions waiting to be loaded."""
+    inboxes = {name: read_table(spark, source, INBOX_OF[name]) for name in ("dim_farm", "fact_yield", "fact_inputs")}
+    return integrity.rule_violations(Warehouse.from_folder(spark, source), inboxes)
+
+
 def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     """Unknown dates, farms, crops and inputs in the facts and in the submissions waiting to be loaded."""
     tables = {table.name: read_table(spark, source, table) for table in (*FACTS, YIELD_INBOX, INPUT_INBOX)}

@@ -8,8 +8,9 @@ WITH latest AS (
 ), fits AS (
     SELECT crop_name, max(month_start) AS last_month, a, b, stddev_pop(y - a - b * x) AS spread
     FROM latest
-    JOIN (SELECT crop_name, regr_intercept(y, x) AS a, regr_slope(y, x) AS b FROM latest GROUP BY ALL HAVING count(*) = 6)
-    USING (crop_name)
+    JOIN (
+        SELECT crop_name, regr_intercept(y, x) AS a, regr_slope(y, x) AS b FROM latest GROUP BY ALL HAVING count(*) = 6
+    ) USING (crop_name)
     GROUP BY ALL
 )
 SELECT crop_name, step, (last_month + INTERVAL (step) MONTH)::DATE AS month_start, a + b * (5 + step) AS forecast_mt,

@@ -2,7 +2,8 @@
 SELECT n_records, first_month, last_month, n_farms,
        (SELECT coalesce(string_agg(crop, ', ' ORDER BY first_id), '')
         FROM (SELECT crop, min(obs_id) AS first_id FROM farm_panel GROUP BY crop)) AS crops,
-       (sign(total) * ((abs(total) + 499999999 + abs(total) // 1000000000 % 2) // 1000000000))::DOUBLE AS total_yield_mt,
+       (sign(total) * ((abs(total) + 499999999 + abs(total) // 1000000000 % 2) // 1000000000))::DOUBLE
+           AS total_yield_mt,
        format('{:,}', total_yield_mt::BIGINT) AS total_yield_text, missing_cells
 FROM (
     SELECT count(*) AS n_records, strftime(min(obs_date), '%b %Y') AS first_month,

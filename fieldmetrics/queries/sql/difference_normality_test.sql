@@ -8,7 +8,8 @@ WITH steps AS (
     SELECT farm, crop, m3 / m2 ^ 1.5 * sqrt((n + 1) * (n + 3) / (6 * (n - 2))) AS y,
            3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9)) AS beta,
            sqrt(2 * (beta - 1)) - 1 AS w2, asinh(y / sqrt(2 / (w2 - 1))) / sqrt(ln(sqrt(w2))) AS z1,
-           (m4 / m2 ^ 2 - 3 * (n - 1) / (n + 1)) / sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) ^ 2 * (n + 3) * (n + 5))) AS x,
+           (m4 / m2 ^ 2 - 3 * (n - 1) / (n + 1))
+               / sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) ^ 2 * (n + 3) * (n + 5))) AS x,
            6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))) AS s,
            6 + 8 / s * (2 / s + sqrt(1 + 4 / s ^ 2)) AS a,
            (1 - 2 / (9 * a) - cbrt((1 - 2 / a) / (1 + x * sqrt(2 / (a - 4))))) / sqrt(2 / (9 * a)) AS z2

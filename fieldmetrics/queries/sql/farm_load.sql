@@ -12,12 +12,13 @@ WITH checked AS (
         END AS fault
     FROM (SELECT DISTINCT * FROM farm_inbox)
 ), decided AS (
-    SELECT *, coalesce(fault, if(row_number() OVER (PARTITION BY farm_code, fault ORDER BY received_at, submission_id) = 1,
-                                 'loaded', 'code_repeated')) AS outcome
+    SELECT *, row_number() OVER (PARTITION BY farm_code, fault ORDER BY received_at, submission_id) AS claim,
+           coalesce(fault, if(claim = 1, 'loaded', 'code_repeated')) AS outcome
     FROM checked
 )
 SELECT submission_id, farm_code, outcome,
-       (SELECT coalesce(max(farm_id), 0) FROM dim_farm) + row_number() OVER (ORDER BY received_at, submission_id) AS farm_id,
+       (SELECT coalesce(max(farm_id), 0) FROM dim_farm)
+       + row_number() OVER (ORDER BY received_at, submission_id) AS farm_id,
        numbers[1]::DECIMAL(8, 2)::DOUBLE AS area_ha, coalesce(is_active, true) AS is_active
 FROM decided
 WHERE outcome = 'loaded'

@@ -3,6 +3,7 @@ SELECT farm_id, crop_id, farm_code, farm_name, crop_code, crop_name, day, quarte
 FROM (
     SELECT farm_id, farm_code, farm_name, crop_id, crop_code, crop_name, date_id, day, quarter_str
     FROM dim_farm, dim_crop, $calendar_days
-    WHERE is_active AND crop_name IN ('Oil Palm', 'Maize', 'Cassava') AND day = month_start AND year IN (2023, 2024, 2025)
+    WHERE is_active AND crop_name IN ('Oil Palm', 'Maize', 'Cassava')
+      AND day = month_start AND year IN (2023, 2024, 2025)
 )
 LEFT JOIN (SELECT * FROM fact_yield WHERE period_type = 'MONTHLY') USING (farm_id, crop_id, date_id)

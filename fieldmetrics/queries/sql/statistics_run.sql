@@ -1,6 +1,7 @@
 WITH model AS (SELECT count(DISTINCT obs_id) AS n, count(DISTINCT feature) AS features FROM $model_features)
 SELECT 'panel_prepare' AS output_name, count(*) AS row_count FROM farm_panel
-UNION ALL VALUES ('dataset_profile', 1), ('correlation_matrix', 25), ('rainfall_response', 6), ('yield_model_metrics', 1)
+UNION ALL
+VALUES ('dataset_profile', 1), ('correlation_matrix', 25), ('rainfall_response', 6), ('yield_model_metrics', 1)
 UNION ALL SELECT 'quarterly_kpis', count(*) FROM $quarterly_kpis
 UNION ALL SELECT 'annual_crop_summary', count(*) FROM $annual_crop_summary
 UNION ALL SELECT 'fertilizer_yield_test', count(*) FROM $fertilizer_yield_test

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldmetrics.operators.decimals import as_doubles
+from fieldmetrics.operators.frames import as_doubles
 from fieldmetrics.queries import CLOCK
 from fieldmetrics.reports import inputs, performance, seasons, trends, views
 from fieldmetrics.sources.warehouse import Warehouse

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from fieldmetrics.functions.arithmetic import percent, percent_change
 from fieldmetrics.functions.dates import quarter_days, shift_month
 from fieldmetrics.functions.measures import ALL_CROPS, ALL_FARMS
+from fieldmetrics.operators.frames import union_all
 from fieldmetrics.operators.windows import months_earlier
 from fieldmetrics.reports.completeness import AuditScope, months_seen, owed_reports, owing_pairs
 from fieldmetrics.reports.views import FARM_QUARTER, with_quarter
@@ -42,7 +44,7 @@ class Slice:
         """Whether a row with ``crop_name`` and ``farm_name`` belongs to this choice."""
         filters = {"crop_name": self.crop, "farm_name": self.farm}
         tests = (F.col(column) == value for column, value in filters.items() if value is not None)
-        return reduce(lambda a, b: a & b, tests, F.lit(True))
+        return reduce(operator.and_, tests, F.lit(True))
 
 
 UNFILTERED = (Slice(),)
@@ -194,14 +196,11 @@ def headline_cards(
 
 def pick_headlines(cards: Mapping[str, DataFrame], quarter: str, slice_names: Sequence[str]) -> DataFrame:
     """One ``headline`` and ``delta`` per slice and card, null where a card's table has no row for ``quarter``."""
-    shown = reduce(
-        DataFrame.union,
-        (
-            cards[card]
-            .where(F.col("quarter_str") == quarter)
-            .selectExpr("slice_name", f"'{card}' AS card", f"double({headline}) AS headline", f"{delta} AS delta")
-            for card, (headline, delta) in CARD_FIGURES.items()
-        ),
+    shown = union_all(
+        cards[card]
+        .where(F.col("quarter_str") == quarter)
+        .selectExpr("slice_name", f"'{card}' AS card", f"double({headline}) AS headline", f"{delta} AS delta")
+        for card, (headline, delta) in CARD_FIGURES.items()
     )
     names = literal_table(shown.sparkSession, slice_name=slice_names)
     every_card = names.withColumn("card", F.explode(F.lit(list(CARD_FIGURES))))

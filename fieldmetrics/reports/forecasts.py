@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.arithmetic import round_double
 from fieldmetrics.functions.dates import month_label
 from fieldmetrics.functions.measures import short_label
 from fieldmetrics.operators import arima, series
-from fieldmetrics.operators.series import HORIZON, WINDOW
+from fieldmetrics.operators.frames import union_all
+from fieldmetrics.operators.series import HORIZON, NOISE, WINDOW
+from fieldmetrics.session import materialise
 
 KEYS = ("farm", "crop")
 
@@ -68,14 +70,41 @@ def arima_forecast(points: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def backtest(points: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:
     """The trend forecast's error per crop and horizon over all past months, and how often its band held."""
-    return (
-        series.backtest_errors(points, KEYS, window, horizon)
-        .groupBy("crop", "horizon")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("error").alias("bias"),
-            F.expr("avg(abs(error)) AS mae"),
-            F.expr("sqrt(avg(error * error)) AS rmse"),
-            F.expr("100 * count_if(covered) / count(*) AS coverage_pct"),
-        )
+    return _error_summary(series.backtest_errors(points, KEYS, window, horizon), "horizon")
+
+
+def compare_methods(points: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:
+    """Each method's error per crop on the last ``horizon`` points of every series, forecast from those before.
+
+    ``last_value`` repeats the last known point, and is the baseline that a method has to beat to be of any use.
+    """
+    whole = Window.partitionBy(*KEYS)
+    age = F.row_number().over(whole.orderBy(F.desc("month_start")))
+    numbered = points.withColumns({"step": horizon + 1 - age, "length": F.count("*").over(whole)})
+    steps = materialise(numbered.where(F.col("length") >= window + horizon))
+    past, held_out = steps.where("step <= 0").select(*points.columns), steps.where("step > 0")
+    every_step = f"explode(sequence(1, {horizon})) AS step"
+    methods = {
+        "last_value": steps.where("step = 0").selectExpr(*KEYS, every_step, "value AS forecast"),
+        "trend": series.trend_forecast(past, KEYS, window, horizon),
+        "rolling": series.rolling_forecast(past, KEYS, window, horizon),
+        "arima": arima.arima_forecast(past, KEYS, horizon),
+    }
+    attempts = union_all(rows.withColumn("method", F.lit(method)) for method, rows in methods.items())
+    errors = attempts.join(held_out.select(*KEYS, "step", "value"), [*KEYS, "step"]).select(
+        "crop",
+        "method",
+        F.expr("forecast - value AS error"),
+        F.col("value").between(F.col("ci_lower") - NOISE, F.col("ci_upper") + NOISE).alias("covered"),
+    )
+    return _error_summary(errors, "method")
+
+
+def _error_summary(errors: DataFrame, by: str) -> DataFrame:
+    return errors.groupBy("crop", by).agg(
+        F.count("*").alias("n"),
+        F.avg("error").alias("bias"),
+        F.expr("avg(abs(error)) AS mae"),
+        F.expr("sqrt(avg(error * error)) AS rmse"),
+        F.expr("100 * avg(int(covered)) AS coverage_pct"),
     )

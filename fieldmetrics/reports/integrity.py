@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.arithmetic import percent, percent_change
-from fieldmetrics.operators.constraints import repeated_keys
-from fieldmetrics.sources.schemas import DIMENSION_OF, FACT_INPUTS, FACT_YIELD, PERIOD_TYPES
+from fieldmetrics.operators.constraints import check_rows, repeated_keys
+from fieldmetrics.operators.frames import union_all
+from fieldmetrics.session import materialise
+from fieldmetrics.sources.schemas import DIMENSION_OF, FACT_INPUTS, FACT_YIELD, PERIOD_TYPES, TABLES
 from fieldmetrics.sources.tables import literal_table
 from fieldmetrics.sources.warehouse import Warehouse
 
@@ -18,8 +19,21 @@ from fieldmetrics.sources.warehouse import Warehouse
 INTEGER_MEASURES = ("area_planted_ha",)
 
 
-def _union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+def rule_violations(warehouse: Warehouse, inboxes: Mapping[str, DataFrame]) -> DataFrame:
+    """How many waiting submissions break each rule of each column, and the first of them as an example.
+
+    ``inboxes`` maps the name of a warehouse table to the submissions for it.
+    """
+
+    def broken(name: str, inbox: DataFrame) -> DataFrame:
+        checked = materialise(check_rows(inbox, TABLES[name], warehouse).select("submission_id", "broken_rules"))
+        return checked.select(F.lit(name).alias("table_name"), "submission_id", F.inline("broken_rules"))
+
+    return (
+        union_all(broken(*inbox) for inbox in inboxes.items())
+        .groupBy("table_name", "column_name", "broken_rule")
+        .agg(F.count_distinct("submission_id").alias("n_submissions"), F.min("submission_id").alias("example_id"))
+    )
 
 
 def orphan_references(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -35,8 +49,8 @@ def orphan_references(warehouse: Warehouse, tables: Mapping[str, DataFrame]) ->
             rows = rows.select("submission_id", *keys).dropDuplicates(["submission_id"])
         return rows.unpivot([F.lit(name).alias("table_name")], keys, "column_name", "value")
 
-    counts = _union(values(*table) for table in tables.items()).groupBy("table_name", "column_name", "value").count()
-    known = _union(
+    counts = union_all(values(*table) for table in tables.items()).groupBy("table_name", "column_name", "value").count()
+    known = union_all(
         warehouse.table(DIMENSION_OF[key]).selectExpr(f"'{key}' AS column_name", f"{key} AS value", "true AS is_known")
         for key in dict.fromkeys(key for _, key in checks)
     )
@@ -68,7 +82,7 @@ def unique_key_violations(warehouse: Warehouse, farm_inbox: DataFrame) -> DataFr
         "yield_grain": (warehouse.table("fact_yield"), [*FACT_YIELD.references, "period_type"]),
         "input_grain": (warehouse.table("fact_inputs"), FACT_INPUTS.references),
     }
-    return _union(
+    return union_all(
         repeated_keys(rows, keys).select(
             F.lit(name).alias("check_name"), F.concat_ws("|", *keys).alias("key_value"), "n_rows"
         )
@@ -96,7 +110,7 @@ def missing_value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         columns = rows.selectExpr(f"array({', '.join(column_profile(*column) for column in rows.dtypes)}) AS columns")
         return columns.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
-    return _union(table_profile(*table) for table in tables.items()).select(
+    return union_all(table_profile(*table) for table in tables.items()).select(
         "table_name",
         "column_name",
         "n_rows",

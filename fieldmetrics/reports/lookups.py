@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import key_of
+from fieldmetrics.operators.frames import union_all
 from fieldmetrics.sources.layout import select_facts
 from fieldmetrics.sources.warehouse import Warehouse
 
@@ -46,4 +46,4 @@ def answer_lookups(warehouse: Warehouse, lookups: Mapping[str, Lookup]) -> DataF
         )
         for name, lookup in lookups.items()
     )
-    return reduce(DataFrame.union, answers)
+    return union_all(answers)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.functions.arithmetic import ratio, rounded_mean, written_total
 from fieldmetrics.functions.dates import month_label
+from fieldmetrics.operators.numbering import number_rows
 from fieldmetrics.reports.inputs import FERTILIZER_CODE, LABOUR_CODE, coded_bookings
-from fieldmetrics.sources.panel import RECORD_COLUMNS
+from fieldmetrics.sources.panel import RECORD_COLUMNS, prepare_panel
 from fieldmetrics.sources.warehouse import Warehouse
 
 PROFILED_COLUMNS = (*RECORD_COLUMNS, "year", "month", "quarter", "attainment_pct", "yield_per_ha")
@@ -108,3 +109,9 @@ def observations_from_warehouse(warehouse: Warehouse) -> DataFrame:
         F.col("area_planted_ha").cast("double"),
         F.col("target_yield_mt").cast("double"),
     )
+
+
+def panel_from_warehouse(warehouse: Warehouse) -> DataFrame:
+    """:func:`observations_from_warehouse`, numbered and prepared so that every analysis can run on it."""
+    numbered, _ = number_rows(observations_from_warehouse(warehouse), ["obs_date", "farm", "crop"], "obs_id")
+    return prepare_panel(numbered)

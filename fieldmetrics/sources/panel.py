@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,22 +61,27 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     Adds ``status``, which is ``bad_shape``, ``bad_date``, ``bad_number`` or ``ok``, and for the last the values.
     """
     line = F.col("line_text")
-    split = lines.where(~line.isin("", ",".join(RECORD_COLUMNS))).withColumn("_fields", csv_fields(line, len(RECORD_COLUMNS)))
+    records = lines.where(~line.isin("", ",".join(RECORD_COLUMNS)))
 
     texts, values, unreadable = {}, {}, {}
     for index, (name, kind) in enumerate(RECORD_COLUMNS.items()):
-        field, text = unquote(F.col("_fields")[index]), F.col(f"_{name}")
-        texts[f"_{name}"] = field if kind in ("string", "date") else F.nullif(field, F.lit("NaN"))
-        values[name] = _read(text, kind)
-        unreadable[name] = text.isNotNull() & F.isnull(name)
+        field, text = unquote(F.get("_fields", index)), f"_text_{name}"
+        texts[text] = field if kind in ("string", "date") else F.nullif(field, F.lit("NaN"))
+        values[name] = _read(F.col(text), kind)
+        unreadable[name] = F.isnotnull(text) & F.isnull(name)
     status = (
         F.when(F.isnull("_fields"), "bad_shape")
-        .when(unreadable["obs_date"], "bad_date")
-        .when(reduce(lambda a, b: a | b, unreadable.values()), "bad_number")
+        .when(unreadable.pop("obs_date"), "bad_date")
+        .when(reduce(operator.or_, unreadable.values()), "bad_number")
         .otherwise("ok")
     )
-    parsed = split.withColumns(texts).withColumns(values).withColumn("status", status)
-    return parsed.selectExpr(*lines.columns, "status", *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in values))
+    return (
+        records.withColumn("_fields", csv_fields(line, len(RECORD_COLUMNS)))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("status", status)
+        .selectExpr(*lines.columns, "status", *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in values))
+    )
 
 
 def _read(text: Column, kind: str) -> Column:

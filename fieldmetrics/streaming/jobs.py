@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,7 @@ from fieldmetrics.operators.merging import accumulate
 from fieldmetrics.operators.windows import first_rows
 from fieldmetrics.plans import weekly
 from fieldmetrics.plans.loads import load_submissions, loaded_rows
+from fieldmetrics.session import broadcast_if_small, materialise
 from fieldmetrics.sources.layout import QUARTER_FOLDER, quarter_folder
 from fieldmetrics.sources.schemas import FACT_INPUTS, FACT_YIELD
 from fieldmetrics.sources.store import Snapshot, Store, Transaction
@@ -29,6 +30,11 @@ from fieldmetrics.streaming.runner import start
 LIVE_WEEKLY_KPIS, LATE_WEEKLY_REPORTS = "live_weekly_kpis", "late_weekly_reports"
 FARM_STATUS, INPUT_SPEND, INPUT_YIELD_MATCH = "farm_status", "input_spend", "input_yield_match"
 
+STATUS_KEYS = ["farm_code", "crop_code"]
+
+# What the status table keeps of the previous report: enough to rank a late one against it.
+PREVIOUS = {"report_date": "previous_date", "yield_id": "previous_yield_id", "performance_flag": "previous_flag"}
+
 MICROS_PER_DAY = 86_400_000_000
 
 Dimensions = Callable[[], Warehouse]
@@ -82,33 +88,54 @@ def track_farm_status(
     store: Store, reports: DataFrame, dimensions: Dimensions, every: str | None = None
 ) -> StreamingQuery:
     """Keep each farm and crop's report count, its latest monthly report and the status of the one before."""
-    keys = ["farm_code", "crop_code"]
-    report = [*keys, "n_reports", "report_date", "yield_id", "yield_mt", "performance_flag"]
-    previous = {"report_date": "previous_date", "yield_id": "previous_yield_id", "performance_flag": "previous_flag"}
-    newest_first = [F.desc("report_date"), F.desc("yield_id")]
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        warehouse = dimensions().with_tables(fact_yield=batch)
-        arrived = warehouse.resolve(with_derived(warehouse.reports(), FACT_YIELD))
-        flag = performance_flag(F.col("attainment_pct"))
-        candidates = arrived.withColumns({"n_reports": F.lit(1), "report_date": F.col("day"), "performance_flag": flag})
-        candidates = candidates.select(*report)
-        if FARM_STATUS in changes:
-            stored = changes.read(FARM_STATUS)
-            runners_up = stored.select(*keys, *(F.col(old).alias(new) for new, old in previous.items())).dropna()
-            candidates = candidates.unionByName(stored.select(*report)).unionByName(runners_up, allowMissingColumns=True)
-        in_order = Window.partitionBy(*keys).orderBy(*newest_first)
-        latest = (
-            first_rows(candidates.drop("n_reports"), keys, newest_first, 2, "place")
-            .withColumns({old: F.lead(new).over(in_order) for new, old in previous.items()})
-            .where("place = 1")
-            .drop("place")
-        )
-        changes.replace(FARM_STATUS, candidates.groupBy(*keys).agg(F.sum("n_reports").alias("n_reports")).join(latest, keys))
+        arrived = _latest_reports(dimensions().with_tables(fact_yield=batch))
+        if FARM_STATUS not in changes:
+            changes.replace(FARM_STATUS, _status(arrived))
+            return
+        stored, arrived = changes.read(FARM_STATUS), materialise(arrived)
+        touched = broadcast_if_small(arrived.select(*STATUS_KEYS), arrived.count())
+        updated = _status(arrived.unionByName(_remembered_reports(stored.join(touched, STATUS_KEYS, "left_semi"))))
+        changes.replace(FARM_STATUS, stored.join(touched, STATUS_KEYS, "left_anti").unionByName(updated))
 
     return start(store, FARM_STATUS, reports.where("period_type = 'MONTHLY'").drop("notes"), apply, every)
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc("report_date"), F.desc("yield_id")]
+
+
+def _latest_reports(warehouse: Warehouse) -> DataFrame:
+    """The two latest reports of each farm and crop, cut down before any join. The first carries the report count."""
+    ids = ["farm_id", "crop_id"]
+    reports = warehouse.reports().withColumnRenamed("day", "report_date")
+    latest = first_rows(reports, ids, _newest_first(), 2, "place").join(reports.groupBy(*ids).count(), ids)
+    return warehouse.resolve(with_derived(latest, FACT_YIELD)).select(
+        *STATUS_KEYS,
+        F.expr("if(place = 1, count, 0) AS n_reports"),
+        "report_date",
+        "yield_id",
+        "yield_mt",
+        performance_flag(F.col("attainment_pct")).alias("performance_flag"),
+    )
+
+
+def _remembered_reports(status: DataFrame) -> DataFrame:
+    """The current and the previous report of stored status rows, as rows of their own."""
+    previous = status.select(*STATUS_KEYS, *(F.col(kept).alias(own) for own, kept in PREVIOUS.items())).dropna()
+    return status.drop(*PREVIOUS.values()).unionByName(previous, allowMissingColumns=True)
+
+
+def _status(reports: DataFrame) -> DataFrame:
+    """One status row per farm and crop, from the few reports that are still in the running."""
+    pair = Window.partitionBy(*STATUS_KEYS)
+    in_order = pair.orderBy(*_newest_first())
+    previous = {kept: F.lead(own).over(in_order) for own, kept in PREVIOUS.items()}
+    totals = {"n_reports": F.sum("n_reports").over(pair), "place": F.row_number().over(in_order)}
+    return reports.withColumns(previous | totals).where("place = 1").drop("place")
+
+
 def track_input_spend(
     store: Store, bookings: DataFrame, dimensions: Dimensions, every: str | None = None
 ) -> StreamingQuery:
@@ -134,7 +161,8 @@ def track_input_spend(
         )
         accumulate(changes, INPUT_SPEND, totals, ["farm_code"], "quarter_start", finish)
 
-    return start(store, INPUT_SPEND, bookings.dropna(subset=["planned_qty", "actual_qty", "unit_cost_ngn"]), apply, every)
+    costed = bookings.dropna(subset=["planned_qty", "actual_qty", "unit_cost_ngn"])
+    return start(store, INPUT_SPEND, costed, apply, every)
 
 
 def match_inputs_to_yields(

@@ -22,7 +22,8 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """Same columns, types and rows in any order. Doubles may differ by accumulated rounding noise only."""
     actual, expected = _comparable(result.toArrow()), _comparable(run_sql(folder, statement))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for field in actual.schema:
         ours, theirs = actual[field.name], expected[field.name]

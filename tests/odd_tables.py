@@ -34,7 +34,8 @@ NAMES += ["Two\nLines", "Windows\r\nLines", "Return\r", "# Hash", "Back\\slash\\
 AMOUNTS = ["0", "0.01", "-0.01", "1", "-1", "8", "79.99", "80", "94.96", "95", "100", "100", "200", "1000", "949.95"]
 NUMBER_TEXTS = ["", " ", "n/a", "1,204.5", "７５", "1e3", "5\n", "\t5", ".5", "5.", "--1", "NaN", "8" * 45, "-0.004", "0"]
 NUMBER_TEXTS += ["0.005", "999.995", "999999.994", "999999.995", "99999999.994", "-99999999.995", "9999999999.99", None]
-ODD_DATE_KEYS = [0, -20250101, 20211231, 20220101, 20230229, 20240229, 20250100, 20250132, 20251301, 20261231, 2**31 - 1]
+ODD_DATE_KEYS = [0, -20250101, 20211231, 20220101, 20230229, 20240229, 20250100, 20250132, 20251301, 20261231]
+ODD_DATE_KEYS += [2**31 - 1]
 
 
 def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
@@ -116,7 +117,7 @@ class OddTables:
     def report(self, number: int) -> dict:
         return self.keys() | {
             "yield_id": number,
-            "period_type": self.pick(["MONTHLY", "MONTHLY", "MONTHLY", "WEEKLY", "DAILY"], ["", "monthly", "a/b="], 0.04),
+            "period_type": self.pick(["MONTHLY"] * 3 + ["WEEKLY", "DAILY"], ["", "monthly", "a/b="], 0.04),
             "area_planted_ha": self.pick(["10", None], ["0", "-10"]),
             "area_harvested_ha": self.pick(["16", "16", None], ["0", "-3", "0.01", "7"], 0.2),
             "yield_mt": self.amount("99999999.99") or "50",
@@ -143,8 +144,9 @@ class OddTables:
         return {name: self.pick(["12.5", " 80 ", "+100.005", "-3.335", "007", "0.01"], NUMBER_TEXTS) for name in names}
 
     def registration(self) -> dict:
+        odd_codes = ["F01", "f01", "F01 ", "", "é" * 10, "x" * 11, None]
         return self.texts("area_ha", "gis_lat", "gis_lng") | {
-            "farm_code": self.pick([f"N{self.pick(range(60))}"], ["F01", "f01", "F01 ", "", "é" * 10, "x" * 11, None], 0.3),
+            "farm_code": self.pick([f"N{self.pick(range(60))}"], odd_codes, 0.3),
             "farm_name": self.pick(["New"], [None, "\U0001f33d" * 100, "n" * 101]),
             "state": self.pick(["North"], [None, "s" * 51]),
             "region": self.pick(["Hills", None], ["r" * 51]),
@@ -191,9 +193,10 @@ class OddTables:
         return [*rows, observation("Once", "Teff", 3)]
 
     def line(self) -> str:
-        day = self.pick(["2025-03-01"], ["", '"2024-02-29"', "2025-02-29", "01/03/2025", "2025-3-1", "NaN", "0000-01-01"], 0.2)
+        days = ["", '"2024-02-29"', "2025-02-29", "01/03/2025", "2025-3-1", "NaN", "0000-01-01"]
         texts = ["", '""', '"a, ""b"""', '"open', 'in"side', '"a"b', ' "a"', " padded ", "NaN", '"two\nlines"', '""""']
         numbers = ["", '""', '"4"', "NaN", '"NaN"', "nan", "tbc", " 4", "1e3", "4.", "+4", "-4.50", "9" * 19, "4\n"]
-        fields = [day, *(self.pick(["Plain"], texts, 0.2) for _ in range(2)), *(self.pick(["12"], numbers) for _ in range(6))]
+        fields = [self.pick(["2025-03-01"], days, 0.2), *(self.pick(["Plain"], texts, 0.2) for _ in range(2))]
+        fields += [self.pick(["12"], numbers) for _ in range(6)]
         odd_lines = ["", " ", ",".join(RECORD_COLUMNS), ",".join(fields[:-1]), ",".join([*fields, ""]), "," * 8]
         return self.pick([",".join(fields)], odd_lines)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldmetrics import Store, Warehouse
 from fieldmetrics.functions.dates import shift_month
-from fieldmetrics.operators.decimals import as_doubles
+from fieldmetrics.operators.frames import as_doubles
 from fieldmetrics.sources.panel import prepare_panel
 from fieldmetrics.sources.schemas import FARM_PANEL, TABLES, Table
 from fieldmetrics.sources.tables import date_dimension
@@ -23,7 +23,7 @@ DIMENSION_ROWS = {
         {"farm_code": f"F{name}", "farm_name": name, "state": "North", "is_active": True} for name in "ABCD"
     ],
     "dim_crop": [{"crop_code": name[:3], "crop_name": name} for name in ("Oil Palm", "Maize", "Cassava")],
-    "dim_input_type": [{"input_code": code, "input_name": name} for code, name in (("NPK", "Granules"), ("LAB", "Crew"))],
+    "dim_input_type": [{"input_code": "NPK", "input_name": "Granules"}, {"input_code": "LAB", "input_name": "Crew"}],
 }
 USUAL_VALUES = {"date_id": 20250101, "farm_id": 1, "crop_id": 1, "input_id": 1, "period_type": "MONTHLY"}
 

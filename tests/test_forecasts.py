@@ -46,7 +46,8 @@ def test_a_perfect_line_continues_below_zero_and_a_short_series_gives_nothing(sp
     expected = [0, -2, -4, -6, -8, -10]
     trend = values(forecasts.trend_forecast(points), "farm", "forecast_mt", "ci_lower", "ci_upper")
     assert trend == [("line", y, y, y) for y in expected]
-    assert values(forecasts.rolling_forecast(points).orderBy("step"), "forecast_mt") == pytest.approx(expected, abs=1e-9)
+    rolled = values(forecasts.rolling_forecast(points).orderBy("step"), "forecast_mt")
+    assert rolled == pytest.approx(expected, abs=1e-9)
 
 
 def test_other_windows_and_horizons(spark):
@@ -103,3 +104,15 @@ def test_arima_beats_the_trend_line_on_the_sample_panel(spark, medium_folder):
     scored = forecasts.arima_forecast(past).join(trend, keys).join(points, keys).toPandas()
     assert (scored.forecast_mt - scored.value).abs().mean() < (scored.yield_mt - scored.value).abs().mean()
     assert scored.value.between(scored.ci_lower - 1e-6, scored.ci_upper + 1e-6).mean() > 0.88
+
+
+def test_methods_are_compared_on_points_that_they_have_not_seen(spark):
+    points = points_of(spark, bends=[*range(0, 16, 2), *[14] * 6], short=list(range(11)))
+    scores = {method: rest for _, method, *rest in values(forecasts.compare_methods(points))}
+    overshoot = [6, 7, 7, np.sqrt(np.mean(np.arange(2, 14, 2) ** 2))]
+    assert scores == {
+        "last_value": [6, 0, 0, 0, None],
+        "trend": pytest.approx([*overshoot, 0]),
+        "rolling": pytest.approx([*overshoot, None]),
+        "arima": pytest.approx([*overshoot, 0]),
+    }

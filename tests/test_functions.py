@@ -27,7 +27,8 @@ def wide_decimals(numbers) -> pa.Array:
 @given(pairs=st.lists(st.tuples(HUNDREDTHS, HUNDREDTHS), max_size=100), places=st.integers(0, 4))
 def test_rounded_ratio_is_exact(spark, pairs, places):
     unit = 2 * 10**places
-    pairs = [*pairs, (1, unit), (-1, unit), (1, -unit), (10**12 - 1, 10**12 * unit), (5, 0)]
+    pairs = [*pairs, (1, unit), (-1, unit), (1, -unit), (10**9 - 1, 10**9 * unit), (5, 0)]
+    pairs += [(10**20, 10**20 * unit), (10**20 - 1, 10**20 * unit), (10**20, 0)]
     rows = literal_table(spark, a=wide_decimals(a for a, _ in pairs), b=wide_decimals(b for _, b in pairs))
     for (a, b), (found,) in zip(pairs, rows.select(arithmetic.rounded_ratio("a", "b", places)).collect()):
         if b == 0:

@@ -8,9 +8,9 @@ from fieldmetrics import Warehouse
 from fieldmetrics.plans import analysis, build, cleanup, loads, scorecard, tables, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard
 from fieldmetrics.plans.sql_access import SqlAccess
-from fieldmetrics.reports import performance
+from fieldmetrics.reports import observations, performance
 from fieldmetrics.sources.panel import RECORD_COLUMNS, check_schema, load_panel
-from fieldmetrics.sources.schemas import DIM_FARM, FACT_YIELD, FARM_INBOX, FARM_PANEL, YIELD_INBOX
+from fieldmetrics.sources.schemas import DIM_CROP, DIM_FARM, FACT_YIELD, FARM_PANEL, INBOX_OF, STAR_SCHEMA, YIELD_INBOX
 from tests.support import frame, stop_midway, values, warehouse_of
 
 NOON = datetime(2026, 2, 1, 12, tzinfo=UTC)
@@ -41,7 +41,8 @@ def test_a_load_appends_typed_rows_and_quarantines_raw_ones(spark, store):
 
 def test_each_submission_is_stored_once_across_stops_and_reruns(spark, store):
     def load(target, count):
-        return loads.load_inbox(target, FACT_YIELD, submissions(spark, ["1", "", "3", "x"][:count]), warehouse_of(spark))
+        inbox = submissions(spark, ["1", "", "3", "x"][:count])
+        return loads.load_inbox(target, FACT_YIELD, inbox, warehouse_of(spark))
 
     assert load(store, 2) == loads.LoadResult(1, 1, 0)
     stop_midway(store, lambda target: load(target, 4))
@@ -56,7 +57,7 @@ def test_each_submission_is_stored_once_across_stops_and_reruns(spark, store):
 def test_farm_codes_stay_unique_across_loads(spark, store):
     def register(codes, first_id):
         rows = [{"farm_code": code, "farm_name": "New", "state": "North", "received_at": NOON} for code in codes]
-        loads.load_inbox(store, DIM_FARM, frame(spark, FARM_INBOX, rows, first_id))
+        loads.load_inbox(store, DIM_FARM, frame(spark, INBOX_OF["dim_farm"], rows, first_id))
 
     register(["N1", "N1", "n1"], 1)
     register(["N1", "N2"], 4)
@@ -66,6 +67,44 @@ def test_farm_codes_stay_unique_across_loads(spark, store):
     assert farms == [(1, "N1", True), (2, "n1", True), (3, "N2", True)]
 
 
+def test_a_warehouse_can_be_filled_from_inboxes_alone_and_then_reset(spark, store):
+    tables.create_tables(store)
+    inboxes = [
+        (DIM_FARM, {"farm_code": "N1", "farm_name": "New", "state": "North"}),
+        (DIM_CROP, {"crop_code": "MZ", "crop_name": "Maize", "target_yield_mt_ha": "3.5"}),
+        (FACT_YIELD, {"yield_mt": "96", "target_yield_mt": "100"}),
+    ]
+    for table, row in inboxes:
+        inbox = frame(spark, INBOX_OF[table.name], [row | {"received_at": NOON}])
+        assert loads.load_inbox(store, table, inbox).loaded == 1
+    tables.create_tables(store)
+    report = performance.quarterly_scorecard(Warehouse.from_folder(spark, store.root))
+    assert values(report, "farm_name", "crop_name", "status_flags") == [("New", "Maize", "On Track")]
+
+    tables.create_tables(store, reset=True)
+    assert set(store.snapshot().tables) == set(STAR_SCHEMA)
+    assert store.read("fact_yield").isEmpty() and store.read("dim_farm").isEmpty()
+
+
+def test_ids_are_never_issued_twice_and_compaction_keeps_every_row(spark, store):
+    def load(submission_id):
+        loads.load_inbox(store, FACT_YIELD, submissions(spark, ["1"], submission_id), warehouse_of(spark))
+        return sorted(values(store.read("fact_yield"), "yield_id"))
+
+    assert load(1) == [1]
+    with store.transaction() as changes:
+        tables.replace_rows(changes, FACT_YIELD, frame(spark, FACT_YIELD, []))
+    assert load(2) == [2]
+    with store.transaction() as changes:
+        tables.append_rows(changes, FACT_YIELD, frame(spark, FACT_YIELD, [{"date_id": 20220101, "yield_mt": 1}], 50))
+    assert load(3) == [2, 50, 51]
+
+    before = store.read("fact_yield").orderBy("yield_id").collect()
+    assert [tables.compact(store, name) for name in ("fact_yield", FACT_YIELD.receipts, "fact_yield")] == [1, 2, 0]
+    assert store.read("fact_yield").orderBy("yield_id").collect() == before
+    assert load(3) == [2, 50, 51]
+
+
 def weekly_reports(*reports):
     return [
         {"period_type": "WEEKLY", "date_id": day, "farm_id": farm, "yield_mt": y, "target_yield_mt": 1000}
@@ -84,10 +123,11 @@ def test_weekly_refresh_keeps_ids_and_untouched_keys_through_a_stop(spark, store
     assert weekly.refresh_weekly_kpis(store, second, datetime(2025, 3, 20)) == weekly.RefreshResult(1, 1)
 
     summary = store.read(weekly.SUMMARY)
-    assert sorted(values(summary, *shown)) == [(1, "A", 1, "Below Target"), (2, "B", 95, "At Risk"), (3, "C", 95, "On Track")]
+    expected = [(1, "A", 1, "Below Target"), (2, "B", 95, "At Risk"), (3, "C", 95, "On Track")]
+    assert sorted(values(summary, *shown)) == expected
     weekly.refresh_weekly_kpis(store, second, datetime(2025, 3, 20))
     assert sorted(values(store.read(weekly.SUMMARY))) == sorted(values(summary))
-    log = values(store.read(weekly.RUN_LOG).orderBy("run_no"), "run_no", "rows_inserted", "rows_updated", "summary_rows")
+    log = sorted(values(store.read(weekly.RUN_LOG), "run_no", "rows_inserted", "rows_updated", "summary_rows"))
     assert log == [(1, 2, 0, 2), (2, 1, 1, 3), (3, 0, 2, 3)]
 
 
@@ -98,7 +138,8 @@ def test_backfill_completes_a_week_that_the_look_back_cut_short(spark, store):
         assert values(store.read(weekly.SUMMARY), "week_yield_mt") == [total]
 
     merged = weekly.backfill_weekly_kpis(store, warehouse).orderBy("week_start_date")
-    assert values(merged, "week_yield_mt", "old_yield_mt", "merge_action") == [(1, None, "inserted"), (30, 20, "corrected")]
+    changes = values(merged, "week_yield_mt", "old_yield_mt", "merge_action")
+    assert changes == [(1, None, "inserted"), (30, 20, "corrected")]
     assert values(weekly.backfill_weekly_kpis(store, warehouse), "merge_action") == ["unchanged"] * 2
     ids = sorted(values(store.read(weekly.SUMMARY), "summary_id", "week_start_date"))
     assert ids == [(1, date(2025, 3, 3)), (2, date(2024, 1, 1))]
@@ -144,12 +185,22 @@ def test_a_rebuild_after_a_stop_leaves_nothing_stale_and_views_see_later_loads(s
     assert values(access.sql(f"SELECT yield_mt FROM {access.database}.fact_yield")) == [8]
 
 
+def test_a_catalog_table_that_owns_its_files_is_not_dropped(spark, store):
+    tables.create_tables(store)
+    spark.sql("CREATE DATABASE someone_elses")
+    spark.range(3).write.saveAsTable("someone_elses.dim_date")
+    with pytest.raises(ValueError, match="could delete its data"):
+        SqlAccess(store, "someone_elses")
+    assert spark.table("someone_elses.dim_date").count() == 3
+
+
 def test_a_stopped_publication_leaves_the_old_dashboard_whole(spark, store):
     def publish(target, tonnes):
         return publish_dashboard(target, warehouse_of(spark, fact_yield=[{"yield_mt": tonnes}]), "Q1 2025")
 
     def shown():
-        return {y for name in ("yield_card", "crop_mix", "farm_scorecard") for y in values(store.read(name), "total_yield_mt")}
+        names = ("yield_card", "crop_mix", "farm_scorecard")
+        return {y for name in names for y in values(store.read(name), "total_yield_mt")}
 
     publish(store, 1)
     stop_midway(store, lambda target: publish(target, 2))
@@ -167,6 +218,16 @@ def test_a_second_statistics_run_replaces_the_first(spark, store, small_folder):
     assert exports == {analysis.KPI_EXPORT, analysis.FORECAST_EXPORT}
 
 
+def test_statistics_on_warehouse_facts_add_up_to_the_monthly_reports(spark, store, odd_folder):
+    warehouse = Warehouse.from_folder(spark, odd_folder)
+    counts = dict(values(analysis.run_statistics(store, observations.panel_from_warehouse(warehouse))))
+    assert len(counts) == 16 and all(counts.values())
+    yearly = store.read("annual_crop_summary")
+    expected = {row[:2]: row[2] for row in values(warehouse.yield_totals(["year", "crop_name"]))}
+    assert {row[:2]: row[2] for row in values(yearly)} == pytest.approx(expected)
+    assert sorted(values(store.read("panel_prepare"), "obs_id")) == list(range(1, counts["panel_prepare"] + 1))
+
+
 def test_uploads_load_from_a_folder_of_files(store, tmp_path):
     # The broken lines are made up for the test.
     header, uploads = ",".join(RECORD_COLUMNS), tmp_path / "uploads"
@@ -185,5 +246,6 @@ def test_uploads_load_from_a_folder_of_files(store, tmp_path):
 
 def test_a_panel_with_other_columns_is_refused(spark):
     panel = frame(spark, FARM_PANEL, [])
-    with pytest.raises(ValueError, match="crop should be string but is missing; yield_mt should be double but is string"):
+    complaint = "crop should be string but is missing; yield_mt should be double but is string"
+    with pytest.raises(ValueError, match=complaint):
         check_schema(panel.drop("crop").withColumn("yield_mt", panel.farm), FARM_PANEL)

@@ -42,9 +42,9 @@ def test_tables_change_together_or_not_at_all(spark, store):
 
 
 def test_only_the_written_partitions_are_replaced(spark, store):
-    for rows in (literal_table(spark, part=[1, 2], value=["a", "b"]), literal_table(spark, part=[2, 3], value=["c", "d"])):
+    for parts, letters in (([1, 2], ["a", "b"]), ([2, 3], ["c", "d"])):
         with store.transaction() as changes:
-            changes.replace_partitions("t", rows, ["part"])
+            changes.replace_partitions("t", literal_table(spark, part=parts, value=letters), ["part"])
     assert sorted(values(store.read("t"))) == [(1, "a"), (2, "c"), (3, "d")]
 
 

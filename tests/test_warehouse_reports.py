@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from fieldmetrics import Warehouse
-from fieldmetrics.reports import cards, completeness, inputs, performance, seasons, trends, views
-from tests.support import values, warehouse_of
+from fieldmetrics.reports import cards, completeness, inputs, integrity, performance, seasons, trends, views
+from fieldmetrics.sources.schemas import FARM_INBOX, YIELD_INBOX
+from tests.support import frame, values, warehouse_of
 
 # Day, farm, crop, harvested area, yield, target and rainfall of two months on four farms.
 TWO_MONTHS = [
@@ -110,7 +111,19 @@ def test_a_report_weighs_as_often_as_it_has_bookings(spark):
     bookings = [{"actual_qty": 1}] * 3 + [{"actual_qty": 5, "date_id": 20250201}]
     bookings += [{"actual_qty": quantity, "crop_id": 2} for quantity in (1, 2)]
     report = inputs.input_yield_correlation(warehouse_of(spark, fact_yield=reports, fact_inputs=bookings))
-    assert values(report, "crop_name", "avg_yield_mt", "input_yield_corr") == [("Maize", 7, None), ("Oil Palm", 12.5, 1)]
+    shown = values(report, "crop_name", "avg_yield_mt", "input_yield_corr")
+    assert shown == [("Maize", 7, None), ("Oil Palm", 12.5, 1)]
+
+
+def test_rule_violations_count_each_submission_once(spark):
+    farms = frame(spark, FARM_INBOX, [{"farm_code": "x" * 11, "farm_name": "New", "state": "North"}])
+    reports = frame(spark, YIELD_INBOX, [{"yield_mt": "1"}, {"yield_mt": "n/a", "farm_id": 99}, {"yield_mt": "?"}])
+    found = integrity.rule_violations(warehouse_of(spark), {"dim_farm": farms, "fact_yield": reports.union(reports)})
+    assert sorted(values(found)) == [
+        ("dim_farm", "farm_code", "too_long", 1, 1),
+        ("fact_yield", "farm_id", "unknown", 1, 2),
+        ("fact_yield", "yield_mt", "not_number", 2, 2),
+    ]
 
 
 def test_headline_cards_follow_the_filters(four_farms):

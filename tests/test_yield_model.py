@@ -61,7 +61,8 @@ def assert_fit_matches_numpy(fit: yield_model.HoldoutFit) -> pd.Series:
 def test_model_metrics_and_top_features(panel):
     fit = yield_model.fit_with_holdout(panel)
     coefficients = assert_fit_matches_numpy(fit)
-    assert values(fit.top_features(), "rank_position", "feature") == [*enumerate(coefficients.abs().nlargest(6).index, 1)]
+    strongest = coefficients.abs().nlargest(6).index
+    assert values(fit.top_features(), "rank_position", "feature") == list(enumerate(strongest, 1))
 
     scored = fit.predictions().toPandas()
     test = scored[scored.is_test]
@@ -108,7 +109,9 @@ def test_split_is_balanced_and_ignores_partitioning(panel):
             assert len(group) < 100 or abs(group.is_test.sum() - len(group) / 5) <= 2 * len(group) ** 0.5
 
 
-@pytest.mark.parametrize(("count", "share", "held_out"), [(2, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (9, 0, 0), (9, 1, 9)])
+@pytest.mark.parametrize(
+    ("count", "share", "held_out"), [(2, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (9, 0, 0), (9, 1, 9)]
+)
 def test_split_size_is_exact(spark, count, share, held_out):
     assert yield_model.split(panel_of(spark, observations(count)), share).where("is_test").count() == held_out
 
