@@ -12,9 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DOUBLE_DIGITS = "decimal(38,18)"
-
-# Whole numbers below these sizes are safely exact in each type.
-WHOLE_IN_DOUBLE, WHOLE_IN_BIGINT = 1e15, 9e18
+SMALL_AMOUNT = 1e10
 
 
 def _column(value: Column | str) -> Column:
@@ -45,18 +43,29 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     """``factor`` times the exact quotient of two numbers with up to three places, halves rounded away from zero.
 
     Dividing wide decimals already rounds, to as few as six places, and a second rounding can then cross a tie.
-    Cutting the quotient off one digit further and rounding once cannot. Ordinary amounts are divided as whole
-    thousandths, which is several times faster than dividing decimals.
+    Cutting the quotient off one digit further and rounding once cannot.
     """
     numerator, denominator = _column(numerator), _column(denominator)
-    shift = factor * 10 ** (places + 1)
-    above, below = F.rint(numerator * 1000.0), F.rint(denominator * 1000.0)
-    is_ordinary = F.abs(above) + F.abs(below) < min(WHOLE_IN_DOUBLE, WHOLE_IN_BIGINT / shift)
-    digits = (
-        F.when(below == 0, None)
-        .when(is_ordinary, F.call_function("div", above.cast("bigint") * shift, below.cast("bigint")))
-        .otherwise(F.call_function("div", numerator * Decimal(shift), denominator))
+    is_small = F.abs(numerator.cast("double")) + F.abs(denominator.cast("double")) < SMALL_AMOUNT
+    digits = F.call_function("div", numerator * Decimal(factor * 10 ** (places + 1)), denominator)
+    return (
+        F.when(denominator == 0, None)
+        .when(is_small, small_ratio(numerator, denominator, places, factor))
+        .otherwise(_round_off(digits, places))
     )
+
+
+def small_ratio(numerator: Column, denominator: Column, places: int, factor: int = 1) -> Column:
+    """:func:`rounded_ratio` for a non-zero divisor and amounts below ten billion, as any single fact's are.
+
+    They are divided as whole thousandths, which is several times faster than dividing decimals.
+    """
+    above, below = (F.rint(amount * 1000.0).cast("bigint") for amount in (numerator, denominator))
+    return _round_off(F.call_function("div", above * (factor * 10 ** (places + 1)), below), places)
+
+
+def _round_off(digits: Column, places: int) -> Column:
+    """The decimal that a whole number spells, rounded by its last digit."""
     return F.round(digits * Decimal(1).scaleb(-places - 1), places)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.arithmetic import percent_margin, rounded_percent, rounded_ratio
+from fieldmetrics.functions.arithmetic import percent_margin, small_ratio
 
 # Performance statuses, and the attainment in percent from which the first two apply.
 ON_TRACK, AT_RISK, BELOW_TARGET = "On Track", "At Risk", "Below Target"
@@ -32,17 +32,17 @@ ALL_FARMS, ALL_CROPS = "All Subsidiaries", "All Crops"
 
 def yield_per_ha(yield_mt: Column, harvested_ha: Column) -> Column:
     """Tonnes per harvested hectare to 3 places; null unless the area is positive."""
-    return F.when(harvested_ha > 0, rounded_ratio(yield_mt, harvested_ha, 3))
+    return F.when(harvested_ha > 0, small_ratio(yield_mt, harvested_ha, 3))
 
 
 def attainment_pct(yield_mt: Column, target_mt: Column) -> Column:
     """A report's yield in percent of its target, to 2 places; null unless the target is positive."""
-    return F.when(target_mt > 0, rounded_percent(yield_mt, target_mt, 2))
+    return F.when(target_mt > 0, small_ratio(yield_mt, target_mt, 2, factor=100))
 
 
 def utilisation_pct(actual_qty: Column, planned_qty: Column) -> Column:
     """A booking's use in percent of its plan, to 2 places; null unless the plan is positive."""
-    return F.when(planned_qty > 0, rounded_percent(actual_qty, planned_qty, 2))
+    return F.when(planned_qty > 0, small_ratio(actual_qty, planned_qty, 2, factor=100))
 
 
 def input_cost(quantity: Column, unit_cost: Column) -> Column:
