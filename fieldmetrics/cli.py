@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -110,8 +111,7 @@ def scorecard_command(spark: SparkSession, warehouse: str, since: datetime | Non
 
 def remove_resent_command(spark: SparkSession, warehouse: str) -> str:
     """Archive the older versions of reports that were sent more than once."""
-    store = Store(spark, warehouse)
-    return f"{cleanup.remove_resent_reports(store, store.read(FACT_YIELD.name)).count()} versions archived"
+    return f"{cleanup.remove_resent_reports(Store(spark, warehouse)).count()} versions archived"
 
 
 def load_uploads_command(spark: SparkSession, uploads: str, output: str) -> DataFrame:
@@ -224,6 +224,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print what it returns."""
     arguments = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("fieldmetrics").setLevel(logging.INFO)
     result = COMMANDS[arguments.pop("command")](SparkSession.getActiveSession() or build_session(), **arguments)
     if isinstance(result, DataFrame):
         result.show(PREVIEW_ROWS, truncate=False)

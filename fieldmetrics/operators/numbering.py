@@ -37,7 +37,7 @@ def assign_ids(
     The last id is committed with the table and never goes back. The table is searched for a higher one only if
     something else has written to it since.
     """
-    last_id, as_of = f"{table}_last_id", f"{table}_last_id_commit"
+    last_id, as_of = f"{table}_last_id", f"{table}_last_id_write"
     highest = changes.progress.get(last_id, 0)
     if changes.last_write(table) > changes.progress.get(as_of, 0):
         highest = max(highest, changes.read(table).agg(F.max(id_column)).first()[0] or 0)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,19 +34,18 @@ def _exact_quantile(draws: DataFrame, share: Fraction) -> int | None:
     """The ``ceil(n * share)``-th smallest draw, found by zooming in on a histogram; ``None`` if that is none."""
     if not 0 <= share <= 1:
         raise ValueError("The test share must lie between 0 and 1.")
-    wanted = None
+    rank = None
     for shift in HASH_SHIFTS:
         bucket = F.shiftright("draw", shift)
         histogram = sorted(draws.groupBy(bucket).agg(F.count("*"), F.max("draw")).collect())
-        if wanted is None:
-            wanted = math.ceil(share * sum(size for _, size, _ in histogram))
-        if not wanted:
+        rows_before = [0, *accumulate(size for _, size, _ in histogram)]
+        rank = math.ceil(share * rows_before[-1]) if rank is None else rank
+        if rank == 0:
             return None
-        for number, size, highest in histogram:
-            if wanted <= size:
-                break
-            wanted -= size
-        if wanted == size:
+        index = bisect_left(rows_before, rank) - 1
+        number, size, highest = histogram[index]
+        rank -= rows_before[index]
+        if rank == size:
             break
         draws = draws.where(bucket == number)
     return highest

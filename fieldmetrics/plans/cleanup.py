@@ -29,18 +29,19 @@ REPORT_IDENTITY = (
 )
 
 
-def remove_resent_reports(store: Store, facts: DataFrame) -> DataFrame:
-    """Store ``facts`` with only the newest version of each report, and append the others to the archive.
+def remove_resent_reports(store: Store, facts: DataFrame | None = None) -> DataFrame:
+    """Store only the newest version of each report of ``facts``, or else of the store's own, and archive the others.
 
     The newest has the latest ``created_at``, where null is oldest, and then the highest id. Returns the removed
     versions with ``kept_yield_id``, ``n_versions`` and the ``yield_change_mt`` from them to the kept one.
     """
-    facts = facts.select(*FACT_YIELD.columns)
-    versions = superseded_rows(facts, REPORT_IDENTITY, "yield_id", F.struct("created_at", "yield_id", "yield_mt"))
+    version = F.struct("created_at", "yield_id", "yield_mt")
     successor = ("newest.yield_id AS kept_yield_id", "n_versions", "newest.yield_mt - yield_mt AS yield_change_mt")
-    removed = materialise(versions.selectExpr(*facts.columns, *successor))
-    kept = facts.join(broadcast_if_small(removed.select("yield_id"), removed.count()), "yield_id", "left_anti")
     with store.transaction() as changes:
+        facts = (changes.read(FACT_YIELD.name) if facts is None else facts).select(*FACT_YIELD.columns)
+        superseded = superseded_rows(facts, REPORT_IDENTITY, "yield_id", version)
+        removed = materialise(superseded.selectExpr(*facts.columns, *successor))
+        kept = facts.join(broadcast_if_small(removed.select("yield_id"), removed.count()), "yield_id", "left_anti")
         writes = [partial(replace_rows, changes, FACT_YIELD, kept), partial(changes.append, ARCHIVE, removed)]
         run_together(store.spark, writes)
     return removed

@@ -23,7 +23,7 @@ SETTINGS = {
 }
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 500_000
 CONCURRENT_JOBS = 6
 
 

@@ -8,11 +8,13 @@ overwritten or deleted; :meth:`Snapshot.unused_folders` tells a retention job wh
 
 from __future__ import annotations
 
+import copy
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +23,14 @@ from pyspark.sql.types import StructType
 
 from fieldmetrics.sources import csv_files
 
+log = logging.getLogger(__name__)
+
 WRITE_ID = "write_id"
+COMMIT_ATTEMPTS = 10
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job committed first. Nothing was changed, and the job can be run again."""
+    """Another job changed the same table first. Nothing was committed, and the job can be run again."""
 
 
 @dataclass
@@ -39,7 +44,7 @@ class StoredTable:
 
 
 class Store:
-    """The tables under one root, on any file system that Spark can reach. It takes one writer at a time."""
+    """The tables under one root, on any file system that Spark can reach. Each takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -59,23 +64,22 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Collect writes and publish them in one step when the block ends without an error."""
         changes = Transaction(self, self._newest_commit())
-        before = changes.describe()
         yield changes
-        if changes.describe() != before:
+        if changes.is_changed():
             self.commit(changes)
 
     def commit(self, changes: Transaction) -> None:
-        """Publish a transaction by giving its finished list the next number."""
-        number = changes.version + 1
-        target = self._path(f"{self.root}/_commits/{number:010d}.json")
-        draft = self._path(f"{self.root}/_commits/{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps({"version": number, **changes.describe()}).encode())
-        finally:
-            stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise ConcurrentWriteError(f"Commit {number} of {self.root} already exists.")
+        """Publish a transaction on top of the newest commit, by renaming its finished list to the next number."""
+        for _ in range(COMMIT_ATTEMPTS):
+            state = changes.applied_to(self._newest_commit())
+            target = self._path(f"{self.root}/_commits/{state['version']:010d}.json")
+            draft = self._path(f"{self.root}/_commits/{uuid.uuid4().hex}.draft")
+            with closing(self._files.create(draft, False)) as stream:
+                stream.write(json.dumps(state).encode())
+            if not self._files.exists(target) and self._files.rename(draft, target):
+                log.info("Published commit %d of %s", state["version"], self.root)
+                return
+        raise ConcurrentWriteError(f"Other jobs kept committing to {self.root} first.")
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match ``pattern``; both are relative to the root."""
@@ -87,11 +91,8 @@ class Store:
         commits = self._files.globStatus(self._path(f"{self.root}/_commits/*.json"))
         if not commits:
             return {"version": 0, "tables": {}, "progress": {}}
-        stream = self._files.open(commits[len(commits) - 1].getPath())
-        try:
+        with closing(self._files.open(commits[len(commits) - 1].getPath())) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
 
 class Snapshot:
@@ -101,7 +102,8 @@ class Snapshot:
         self.store = store
         self.version: int = commit["version"]
         self.tables = {name: StoredTable(**entry) for name, entry in commit["tables"].items()}
-        self.progress: dict[str, int] = commit["progress"]
+        self.progress: dict[str, int] = dict(commit["progress"])
+        self._commit = commit
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -131,7 +133,7 @@ class Snapshot:
         return reader.schema(schema.add(WRITE_ID, "string")).load(folders).select(*columns)
 
     def last_write(self, name: str) -> int:
-        """The number of the newest commit whose files a table still uses; 0 without any."""
+        """The number that the newest files of a table carry, which rises with each write; 0 without any."""
         folders = self.tables[name].folders if name in self else []
         return max((int(folder.removeprefix(f"{WRITE_ID}=").partition("-")[0]) for folder in folders), default=0)
 
@@ -166,10 +168,26 @@ class Transaction(Snapshot):
         """Forget a table, if there is one. Its files stay."""
         self.tables.pop(name, None)
 
-    def describe(self) -> dict:
-        """The state as a commit records it."""
-        tables = {name: asdict(table) for name, table in self.tables.items()}
-        return {"tables": tables, "progress": dict(self.progress)}
+    def is_changed(self) -> bool:
+        """Whether there is anything to commit."""
+        return any(self._edits())
+
+    def applied_to(self, newest: dict) -> dict:
+        """The commit that follows ``newest``, which may hold other jobs' work unless they changed the same things."""
+        state = copy.deepcopy(newest) | {"version": newest["version"] + 1}
+        for section, name, entry in self._edits():
+            if state[section].pop(name, None) != self._commit[section].get(name):
+                raise ConcurrentWriteError(f"Another job changed {name} in {self.store.root} first.")
+            if entry is not None:
+                state[section][name] = entry
+        return state
+
+    def _edits(self) -> Iterator[tuple[str, str, object]]:
+        current = {"tables": {name: asdict(table) for name, table in self.tables.items()}, "progress": self.progress}
+        for section, entries in current.items():
+            for name in entries | self._commit[section]:
+                if entries.get(name) != self._commit[section].get(name):
+                    yield section, name, entries.get(name)
 
     def _add(self, name: str, rows: DataFrame, partition_by: Sequence[str], keep_touched: bool) -> None:
         if name not in self:

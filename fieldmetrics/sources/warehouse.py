@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import key_of
 from fieldmetrics.functions.measures import derived_columns
-from fieldmetrics.session import broadcast_if_small, is_auto_broadcast
+from fieldmetrics.session import broadcast_if_small, is_auto_broadcast, lookup_table
 from fieldmetrics.sources.layout import select_facts
 from fieldmetrics.sources.schemas import FACT_INPUTS, FACT_YIELD, TABLES, Table
 from fieldmetrics.sources.store import Store
@@ -103,6 +103,19 @@ class Warehouse:
             rows = rows.join(self.dimension(key), key)
         return rows
 
+    def mark_unknown(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the column ``name``, which is true where ``key`` has a value that its dimension lacks.
+
+        If there are too many farms to broadcast, the distinct ids are checked instead. The few unknown ones are then
+        broadcast, so the rows themselves stay where they are.
+        """
+        known = self.dimension(key).select(key)
+        if key == "farm_id" and not is_auto_broadcast(known):
+            unknown = lookup_table(rows.select(key).distinct().join(known, key, "left_anti"))
+            return rows.join(unknown.withColumn(name, F.lit(True)), key, "left").withColumn(name, F.isnotnull(name))
+        matched = rows.join(known.withColumn(name, F.lit(False)), key, "left")
+        return matched.withColumn(name, F.isnull(name) & F.isnotnull(key))
+
     def totals(
         self, facts: DataFrame, by: Sequence[str], tags: Mapping[str, Column] | None = None, **measures: Column
     ) -> DataFrame:

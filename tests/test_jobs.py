@@ -161,7 +161,7 @@ def test_merging_the_same_arrivals_twice_gives_the_full_scorecard(spark, store,
 def test_cleanup_loses_no_row_and_is_done_after_one_run(spark, store, odd_folder):
     facts = Warehouse.from_folder(spark, odd_folder).table("fact_yield")
     assert not cleanup.remove_resent_reports(store, facts).isEmpty()
-    assert cleanup.remove_resent_reports(store, store.read("fact_yield")).isEmpty()
+    assert cleanup.remove_resent_reports(store).isEmpty()
     together = store.read("fact_yield").select(facts.columns).union(store.read(cleanup.ARCHIVE).select(facts.columns))
     assert together.orderBy("yield_id").collect() == facts.orderBy("yield_id").collect()
 
@@ -181,7 +181,7 @@ def test_a_rebuild_after_a_stop_leaves_nothing_stale_and_views_see_later_loads(s
     loads.load_inbox(store, FACT_YIELD, submissions(spark, ["8"]))
     stop_midway(store, lambda target: loads.load_inbox(target, FACT_YIELD, submissions(spark, ["9"], 2)))
     assert values(access.sql(question, {"year": 2025})) == [5, 8]
-    cleanup.remove_resent_reports(store, store.read("fact_yield"))
+    cleanup.remove_resent_reports(store)
     assert values(access.sql(f"SELECT yield_mt FROM {access.database}.fact_yield")) == [8]
 
 

@@ -55,6 +55,15 @@ def test_the_second_of_two_writers_fails_and_changes_nothing(spark, store):
     assert store.read("t").count() == 2
 
 
+def test_writers_of_different_tables_both_succeed(spark, store):
+    publish(store, "old", spark.range(1))
+    with store.transaction() as slow:
+        slow.append("t", spark.range(5))
+        slow.drop("old")
+        publish(store, "u", spark.range(2))
+    assert {name: store.read(name).count() for name in store.snapshot().tables} == {"t": 5, "u": 2}
+
+
 def test_other_columns_and_unknown_tables_are_errors(spark, store):
     publish(store, "t", spark.range(2))
     with pytest.raises(ValueError, match="is stored as"), store.transaction() as changes:

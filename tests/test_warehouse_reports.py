@@ -172,8 +172,9 @@ def test_season_adjustment_equals_a_dense_ridge_fit(spark, request, folder):
     np.testing.assert_allclose(found.adjusted_pct, attainment.mean() + effects[: len(farms)], rtol=1e-9, atol=1e-3)
 
 
-def test_quantiles_are_within_half_a_percent_of_their_rank(spark, medium_folder):
-    warehouse = Warehouse.from_folder(spark, medium_folder)
+@pytest.mark.parametrize("folder", ["medium_folder", "odd_folder"])
+def test_quantiles_are_within_half_a_percent_of_their_rank(spark, request, folder):
+    warehouse = Warehouse.from_folder(spark, request.getfixturevalue(folder))
     groups = views.monthly_yield(warehouse).dropna(subset="yield_per_ha").toPandas().groupby(["crop_name", "year"])
     found = seasons.yield_quantiles(warehouse).collect()
     assert len(found) == len(groups)
