@@ -87,17 +87,18 @@ def round_double(value: Column, places: int) -> Column:
 
 
 def round_root(value: Column, places: int) -> Column:
-    """Round a deviation or correlation to a decimal, halves away from zero.
-
-    A square root has to pass through a double. Dropping the noise behind the tenth place first puts a true tie
-    back on the tie.
-    """
-    return F.round(value.cast("decimal(28,10)"), places)
+    """Round a deviation or correlation to a decimal, halves away from zero."""
+    return F.round(_without_noise(value).cast("decimal(28,10)"), places)
 
 
 def round_root_even(value: Column, places: int) -> Column:
-    """Like :func:`round_root` for doubles of any size, with halves rounded to even."""
-    return F.bround(F.round(value, 10), places)
+    """Round a deviation of any size to a double, halves to even."""
+    return F.bround(_without_noise(value), places)
+
+
+def _without_noise(root: Column) -> Column:
+    """A square root has to pass through a double. Keeping 15 digits and 10 places puts a true tie back on the tie."""
+    return F.round(F.format_string("%.14e", root).try_cast("double"), 10)
 
 
 def written_sum(value: Column | str) -> Column:

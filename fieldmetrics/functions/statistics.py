@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 # A p-value below this is significant.
 SIGNIFICANCE = 0.05
 
-# An unexplained share of variance below this is rounding noise on a perfect fit.
-PERFECT_FIT = 4e-15
+# A few times the relative error of one operation on doubles.
+ROUNDING_NOISE = 1e-15
 
 
 def varies(name: str) -> str:
@@ -49,10 +49,18 @@ def pair_moments(x: str, y: str) -> list[Column]:
     return [F.expr(f"{formula} AS {name}") for name, formula in aggregates.items()]
 
 
-def correlation(sxx: Column | str, syy: Column | str, sxy: Column | str) -> Column:
-    """Pearson's r from centred sums; null if a side is constant, where Spark's ``corr`` fails in ANSI mode."""
+def moment_noise(n: str, mean: str, squares: str) -> str:
+    """SQL for the relative error of a centred sum of ``squares``, which grows as the mean dwarfs the spread."""
+    return f"{ROUNDING_NOISE}D * (1 + least(nvl(abs({mean}) * sqrt(try_divide({n}, {squares})), 0), 1e6))"
+
+
+def correlation(sxx: str, syy: str, sxy: str, noise: Column | float = ROUNDING_NOISE) -> Column:
+    """Pearson's r from centred sums; null if a side is constant, where Spark's ``corr`` fails in ANSI mode.
+
+    Within the sums' ``noise`` of a perfect line it is exactly 1 or -1.
+    """
     r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
-    return F.when(F.abs(r) > 1 - PERFECT_FIT / 2, F.signum(sxy)).otherwise(r)
+    return F.when(F.abs(r) > 1 - noise, F.signum(sxy)).otherwise(r)
 
 
 def centred_sum(n: Column, sum_x: Column, sum_y: Column, sum_xy: Column) -> Column:
@@ -68,6 +76,18 @@ def centred_sum(n: Column, sum_x: Column, sum_y: Column, sum_xy: Column) -> Colu
     return moved.cast("double") - F.try_divide(rest_x.cast("double") * rest_y, n)
 
 
+def sample_deviation(n: Column, total: Column, squares: Column) -> Column:
+    """The sample standard deviation from exact sums, as for :func:`centred_sum`; null below two values."""
+    return F.sqrt(F.try_divide(centred_sum(n, total, total, squares), n - 1))
+
+
+def written_deviation(name: str) -> Column:
+    """Aggregate: the sample deviation of doubles, from exact sums if all are written with up to three places."""
+    digits = F.col(name).try_cast("decimal(14,3)")
+    exact = sample_deviation(F.count(name), F.sum(digits), F.try_sum(digits * digits))
+    return F.coalesce(F.when(F.bool_and(digits.eqNullSafe(F.col(name))), exact), F.stddev_samp(name))
+
+
 def correlation_p_value(r: Column, n: Column) -> Column:
     """The two-sided probability of so strong a correlation under Student's t; null below three rows.
 

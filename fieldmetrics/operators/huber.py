@@ -1,8 +1,9 @@
 """Straight lines under the Huber loss, fitted for all groups at once.
 
-Each pass over the rows tries two lines for every unsettled group and goes on from the better one. The ``bold`` line
-is a Newton step, which is exact as soon as it has told outliers from inliers. The ``safe`` line is a reweighted
-least-squares step, which can never raise the loss. A line is its ``slope`` and its ``level`` at the mean of x.
+Each pass over the rows tries two lines for every unsettled group and goes on from the better one. The ``safe`` line is
+a reweighted least-squares step, which can never raise the loss but may crawl. The ``bold`` line is a Newton step,
+which is exact once it has told outliers from inliers but may overshoot. Its ``damping`` towards the safe step grows
+whenever it loses and shrinks whenever it wins. A line is its ``slope`` and its ``level`` at the mean of x.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldmetrics.functions.statistics import ROUNDING_NOISE
 from fieldmetrics.operators.frames import union_all
 from fieldmetrics.operators.lines import linear_fit
 from fieldmetrics.session import broadcast_if_small, materialise
@@ -19,8 +21,9 @@ from fieldmetrics.session import broadcast_if_small, materialise
 # The threshold in residual deviations that keeps 95% efficiency on normal errors.
 HUBER_K = 1.345
 MAX_PASSES = 200
+LEAST_DAMPING, FIRST_DAMPING, MOST_DAMPING = 1e-9, 0.01, 0.5
 
-# A group has settled when its next step would move the line by less than this share of the threshold.
+# A group has settled when an undamped step would move the line by less than this share of the threshold.
 TOLERANCE = 1e-6
 
 
@@ -41,6 +44,7 @@ def huber_fit(rows: DataFrame, x: str, y: str, keys: Sequence[str], min_rows: in
             f"{HUBER_K}D * sqrt(residual_ss / n) AS threshold",
             "struct(mean_y AS level, slope) AS bold",
             "struct(mean_y AS level, slope) AS safe",
+            f"{FIRST_DAMPING}D AS damping",
             "residual_ss = 0 AS settled",
         )
         settled = _settle(points, state, list(keys))
@@ -52,8 +56,8 @@ def huber_fit(rows: DataFrame, x: str, y: str, keys: Sequence[str], min_rows: in
 
 def _settle(points: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
     """Repeat passes until every group has settled. The state is checkpointed, so the plan does not grow."""
-    constants = state.drop("bold", "safe", "settled").columns
-    best, finished = F.least(_trial("bold"), _trial("safe")).alias("best"), []
+    constants = state.drop("bold", "safe", "damping", "settled").columns
+    trials, finished = [_trial(line).alias(line) for line in ("bold", "safe")], []
     for _ in range(MAX_PASSES):
         state = materialise(state)
         finished.append(state.where("settled"))
@@ -61,8 +65,8 @@ def _settle(points: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
         remaining = unsettled.count()
         if not remaining:
             return union_all(finished)
-        trials = points.join(broadcast_if_small(unsettled, remaining), keys).groupBy(*constants).agg(best)
-        state = _next_lines(trials.select(*constants, "best.*"), constants)
+        with_lines = points.join(broadcast_if_small(unsettled, remaining), keys)
+        state = _next_lines(with_lines.groupBy(*constants, "damping").agg(*trials), constants)
     raise ArithmeticError(f"{remaining} Huber fits did not settle in {MAX_PASSES} passes.")
 
 
@@ -80,22 +84,31 @@ def _trial(line: str) -> Column:
     return F.struct(*sums, F.max(level).alias("level"), F.max(slope).alias("slope"))
 
 
-def _step(m: str) -> str:
-    """SQL for the change of level and slope that solves the 2 x 2 system of sums ``m``; null if it is singular."""
-    determinant = f"({m}0 * {m}2 - {m}1 * {m}1)"
-    solution = f"array(({m}2 * g0 - {m}1 * g1) / {determinant}, ({m}0 * g1 - {m}1 * g0) / {determinant})"
-    return f"if({determinant} > 1e-12 * {m}0 * {m}2, {solution}, NULL)"
+def _step(damping: str) -> str:
+    """SQL for the change of level and slope under a blend of the sums ``h`` and ``w``; null if that is singular."""
+    m0, m1, m2 = (f"(h{power} + {damping} * (w{power} - h{power}))" for power in range(3))
+    determinant = f"({m0} * {m2} - {m1} * {m1})"
+    solution = f"array(({m2} * g0 - {m1} * g1) / {determinant}, ({m0} * g1 - {m1} * g0) / {determinant})"
+    return f"if({determinant} > 1e-14 * {m0} * {m2}, {solution}, NULL)"
 
 
-def _next_lines(best: DataFrame, constants: Sequence[str]) -> DataFrame:
-    """Inliers that share one x allow no Newton step; a stretched safe step then stands in for it."""
+def _next_lines(trials: DataFrame, constants: Sequence[str]) -> DataFrame:
+    """The state for the next pass, stepping on from each group's better trial."""
+    bold_won = "bold.loss <= safe.loss"
+    damping = f"if({bold_won}, greatest(damping / 4, {LEAST_DAMPING}D), least(damping * 10, {MOST_DAMPING}D))"
+    step_is_tiny = f"abs(whole[0]) + abs(whole[1]) * x_range <= {TOLERANCE}D * threshold"
+    gradient_is_noise = f"(abs(g0) + abs(g1) / x_range) / n <= {10 * ROUNDING_NOISE}D * (threshold + abs(level))"
     return (
-        best.selectExpr("*", f"nvl({_step('w')}, array(0D, 0D)) AS near")
-        .selectExpr("*", f"nvl({_step('h')}, array(16 * near[0], 16 * near[1])) AS far")
+        trials.selectExpr(*constants, f"{damping} AS damping", f"if({bold_won}, bold, safe) AS best")
+        .select(*constants, "damping", "best.*")
+        .selectExpr("*", f"nvl({_step('1')}, array(0D, 0D)) AS near")
+        .selectExpr("*", f"nvl({_step('damping')}, near) AS far")
+        .selectExpr("*", f"nvl({_step(f'{LEAST_DAMPING}D')}, far) AS whole")
         .selectExpr(
             *constants,
             "struct(level + far[0] AS level, slope + far[1] AS slope) AS bold",
             "struct(level + near[0] AS level, slope + near[1] AS slope) AS safe",
-            f"abs(far[0]) + abs(far[1]) * x_range <= {TOLERANCE}D * threshold + 1e-13 * abs(level) AS settled",
+            "damping",
+            f"{step_is_tiny} OR {gradient_is_noise} AS settled",
         )
     )

@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.statistics import correlation, correlation_p_value, pair_moments
+from fieldmetrics.functions.statistics import correlation, correlation_p_value, moment_noise, pair_moments
 from fieldmetrics.sources.tables import literal_table
 
 
@@ -34,7 +34,8 @@ def with_line(moments: DataFrame) -> DataFrame:
 
     A constant x gives no line. A constant y gives a flat one without ``r``. The last two need three rows.
     """
-    lines = moments.withColumns({"slope": F.try_divide("sxy", "sxx"), "r": correlation("sxx", "syy", "sxy")})
+    noise = F.expr(moment_noise("n", "mean_x", "sxx")) + F.expr(moment_noise("n", "mean_y", "syy"))
+    lines = moments.withColumns({"slope": F.try_divide("sxy", "sxx"), "r": correlation("sxx", "syy", "sxy", noise)})
     lines = lines.selectExpr("*", "mean_y - slope * mean_x AS intercept", "syy * (1 - nvl(r * r, 0)) AS residual_ss")
     return lines.withColumns(
         {

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.matrices import dot, matrix_sum, moments, outer, pooled, row_reduce, vector
-from fieldmetrics.functions.statistics import PERFECT_FIT, steady_mean, varies
+from fieldmetrics.functions.statistics import moment_noise, steady_mean, varies
 from fieldmetrics.session import lookup_table, materialise
 from fieldmetrics.sources.tables import literal_table
 
@@ -215,7 +215,8 @@ def fit_per_group(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
         f"if({determined}, solved[{k}][{k}], NULL) AS residual_ss",
         f"scatter[{k}][{k}] AS total_ss",
     )
-    residual_ss = F.expr(f"if(residual_ss < {k * PERFECT_FIT}D * total_ss, 0, residual_ss)")
+    noise = " + ".join(moment_noise("n", f"means[{j}]", f"scatter[{j}][{j}]") for j in range(k + 1))
+    residual_ss = F.expr(f"if(residual_ss < ({noise}) * total_ss, 0, residual_ss)")
     return solved.select(
         *keys,
         "n",

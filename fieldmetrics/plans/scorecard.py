@@ -10,7 +10,7 @@ from fieldmetrics.operators.frames import widen
 from fieldmetrics.operators.merging import upsert
 from fieldmetrics.reports.performance import scorecard_figures, scorecard_totals
 from fieldmetrics.reports.views import with_quarter
-from fieldmetrics.session import materialise
+from fieldmetrics.session import MAX_BROADCAST_ROWS, materialise
 from fieldmetrics.sources.store import Store
 from fieldmetrics.sources.warehouse import Warehouse
 
@@ -36,15 +36,21 @@ def refresh_scorecard(store: Store, warehouse: Warehouse, arrivals: DataFrame) -
     arrived = warehouse.with_tables(fact_yield=arrivals)
     groups = arrived.totals(arrived.reports(), GROUP, arrivals=F.count("*"))
     touched = materialise(with_quarter(groups))
-    quarters = touched.agg(F.collect_set("quarter_start")).first()[0]
     with store.transaction() as changes:
         before = changes.read(SCORECARD).select(*KEYS, F.lit(True).alias("was_stored"))
-        if quarters:
-            span = warehouse.reports(first=min(quarters), last=quarter_of(max(quarters))[1])
-            totals = scorecard_totals(warehouse, span.where(F.col("quarter_start").isin(quarters)))
-            fresh = scorecard_figures(totals.join(touched, GROUP, "left_semi"))
-            upsert(changes, SCORECARD, materialise(widen(fresh)), KEYS, PARTITION)
+        if not touched.isEmpty():
+            totals = scorecard_totals(warehouse, _reports_behind(warehouse, touched)).join(touched, GROUP, "left_semi")
+            upsert(changes, SCORECARD, materialise(widen(scorecard_figures(totals))), KEYS, PARTITION)
     after = changes.read(SCORECARD)
     action = F.when(F.isnull("arrivals"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     compared = after.join(touched.select(*KEYS, "arrivals"), KEYS, "left").join(before, KEYS, "left")
     return compared.select(*after.columns, action.alias("merge_action"))
+
+
+def _reports_behind(warehouse: Warehouse, groups: DataFrame) -> DataFrame:
+    """The monthly reports of the groups' quarters, and of their farms only if those are few enough to broadcast."""
+    quarters = groups.agg(F.collect_set("quarter_start")).first()[0]
+    span = warehouse.reports(first=min(quarters), last=quarter_of(max(quarters))[1])
+    reports = span.where(F.col("quarter_start").isin(quarters))
+    farms = materialise(warehouse.farms.join(groups, "farm_name", "left_semi").select("farm_id"))
+    return reports.join(F.broadcast(farms), "farm_id", "left_semi") if farms.count() <= MAX_BROADCAST_ROWS else reports

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.functions.arithmetic import round_double, round_root_even, rounded_mean, written_mean
 from fieldmetrics.functions.measures import ALL_CROPS, RAINFALL_LABELS, band_label
-from fieldmetrics.functions.statistics import SIGNIFICANCE, pair_moments
+from fieldmetrics.functions.statistics import SIGNIFICANCE, pair_moments, written_deviation
 from fieldmetrics.operators import lines
 from fieldmetrics.operators.huber import huber_fit
 from fieldmetrics.operators.sampling import sample_per_group
@@ -65,7 +65,7 @@ def rainfall_response(panel: DataFrame) -> DataFrame:
             written_mean(YIELD).alias("mean"),
             F.count("*").alias("n"),
             rounded_mean(YIELD, 1).alias("mean_yield"),
-            round_root_even(F.stddev_samp(YIELD), 1).alias("std_yield"),
+            round_root_even(written_deviation(YIELD), 1).alias("std_yield"),
         )
     )
     found = bands.selectExpr(

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from fieldmetrics import session
+from fieldmetrics import Warehouse, session
+from fieldmetrics.operators.constraints import check_rows
+from fieldmetrics.operators.windows import with_history
 from fieldmetrics.queries import analysis, dashboard, quality, warehouse
+from fieldmetrics.sources.schemas import FACT_YIELD
 from tests.support import entry_points, plan_of, settings
 
 REPORTS = entry_points(warehouse, quality, analysis, dashboard)
@@ -38,6 +42,24 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, small_folder, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(REPORTS[name](spark, small_folder)))
 
 
+def test_a_farm_with_most_of_the_reports_is_spread_over_all_tasks(spark):
+    reports = spark.range(90_000).selectExpr(
+        "id", "if(id < 80000, 'union', string(id)) AS farm", "DATE '2025-01-01' AS day", "1 AS tonnes"
+    )
+    sizes = reports.groupBy("farm").agg(F.count("*").alias("n_rows"))
+    history = with_history(reports, sizes, ["farm"], ["day", "id"], "tonnes", depth=2, block_rows=500)
+    union = history.withColumn("task", F.spark_partition_id()).where("farm = 'union'")
+    tasks = union.groupBy("task").agg(F.count("*"), F.count("previous_2"), F.min("year_to_date")).collect()
+    _, rows, with_two_before, totals = zip(*tasks)
+    assert max(rows) < 20_000
+    assert (sum(rows), sum(with_two_before), set(totals)) == (80_000, 79_998, {80_000})
+
+
+def test_references_are_checked_without_shuffling_the_facts(spark, small_folder):
+    source = Warehouse.from_folder(spark, small_folder)
+    assert "Exchange hashpartitioning" not in plan_of(check_rows(source.table("fact_yield"), FACT_YIELD, source))
+
+
 def test_only_sides_of_a_checked_size_are_broadcast(spark):
     def is_broadcast(side):
         return "BroadcastHashJoin" in plan_of(spark.range(10).join(side, "id"))

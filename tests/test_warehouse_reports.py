@@ -1,6 +1,7 @@
 """Warehouse reports on a few rows whose results were worked out by hand."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -63,6 +64,31 @@ def test_seasonal_forecast_is_zero_in_a_year_without_reports(four_farms):
     assert set(values(seasons.seasonal_forecast(four_farms, datetime(2026, 1, 1)), "forecast_yield")) == {0}
 
 
+@pytest.mark.parametrize(
+    ("start", "step", "deviation"), [("0", "0.15", 0.2), ("99999990", "0.05", 0.1), ("0", "41000000.35", 41000000.4)]
+)
+def test_a_deviation_on_a_tie_rounds_away_from_zero(spark, start, step, deviation):
+    evenly_spaced = [{"yield_mt": Decimal(start) + Decimal(step) * number} for number in range(3)]
+    profile = seasons.seasonal_profile(warehouse_of(spark, fact_yield=evenly_spaced))
+    assert values(profile, "yield_std_dev") == [deviation]
+
+
+@pytest.mark.parametrize(
+    ("report", "order"),
+    [
+        (performance.quarterly_scorecard, ("year", "quarter_str", "farm_name")),
+        (performance.farm_ranking, ("year", "quarter_str", "rank_position")),
+        (trends.yield_trend, ("farm_name", "report_month")),
+        (seasons.seasonal_forecast, ("crop_name", "calendar_month")),
+        (completeness.completeness_audit, ("completeness_pct", "farm_name")),
+        (inputs.input_yield_correlation, ("crop_name", "year", "quarter_str")),
+    ],
+)
+def test_standard_reports_come_in_order(spark, odd_folder, report, order):
+    keys = values(report(Warehouse.from_folder(spark, odd_folder)), *order)
+    assert keys and keys == sorted(keys)
+
+
 def test_completeness_audit(four_farms):
     audit = values(completeness.completeness_audit(four_farms))
     assert [row[2:] for row in audit[:8]] == [(36, 0, 36, 0, 0, 0)] * 8

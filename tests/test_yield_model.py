@@ -199,6 +199,17 @@ def test_huber_fit_resists_a_typing_error_and_leaves_a_perfect_line(spark):
     assert abs(mistyped.slope - 2.1) < abs(mistyped.ols_slope - 2.1) / 5
 
 
+@pytest.mark.parametrize("spread", [0, 1])
+def test_huber_fit_settles_when_only_outliers_decide_the_slope(spark, spread):
+    random = np.random.default_rng(2)
+    x = np.append(random.normal(0, spread, 40), [500, 501])
+    y = 2 * x + np.append(random.normal(0, 0.01, 40), [-900, 1000])
+    rows = [{"crop": "Maize", "fertilizer_kg_ha": dose, "yield_mt": tonnes} for dose, tonnes in zip(x, y)]
+    fit = responses.robust_fertilizer_fit(panel_of(spark, rows)).first()
+    pull = np.clip((y - fit.intercept - fit.slope * x) / fit.threshold, -1, 1)
+    assert (pull.sum(), pull @ x) == pytest.approx((0, 0), abs=1e-5)
+
+
 def test_scatter_sample_is_repeatable_and_representative(panel):
     eligible = panel.select("crop", "obs_id", "fertilizer_kg_ha", "yield_mt").dropna().toPandas()
     sample = responses.fertilizer_scatter_sample(panel).orderBy("obs_id").toPandas()
