@@ -6,15 +6,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldmetrics.functions.dates import utc_clock
+from fieldmetrics.functions.dates import quarter_days, utc_clock
 from fieldmetrics.plans import analysis, build, cleanup, loads, scorecard, tables, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard
 from fieldmetrics.plans.outputs import publish
 from fieldmetrics.plans.sql_access import SqlAccess
+from fieldmetrics.queries import QUARTER
 from fieldmetrics.queries import analysis as analysis_queries
 from fieldmetrics.queries import dashboard as dashboard_queries
 from fieldmetrics.queries import quality as quality_queries
@@ -57,6 +58,7 @@ ARGUMENTS = {
     "reports": {"help": "the folder in which harvest reports land"},
     "bookings": {"help": "the folder in which input bookings land"},
     "quarter": {"help": "such as 'Q1 2025'"},
+    "period": {"help": "the current quarter, for reports that have one (default: %(default)s)"},
     "clock": {"type": datetime.fromisoformat, "help": "the time to run as of, UTC unless stated (default: now)"},
     "since": {"type": datetime.fromisoformat, "help": "the time of the last run, UTC unless stated"},
     "reset": {"action": "store_true", "help": "also empty the tables that exist"},
@@ -135,20 +137,35 @@ def dashboard_command(spark: SparkSession, source: str, output: str, quarter: st
 
 
 def report_command(
-    spark: SparkSession, report: str, source: str, output: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    report: str,
+    source: str,
+    period: str = QUARTER,
+    output: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame | str:
-    """Preview one report, or publish all of it to --output."""
-    rows = REPORTS[report](spark, source)
-    if output is None:
-        return rows
-    store = Store(spark, output)
-    publish(store, report, rows, file_format)
-    return store.snapshot().folders(report)[0]
+    """Preview one report, or publish all of it to --output. Those on inboxes or observations need a source folder."""
+    last_day = quarter_days(period)[1]
+    dated = {"quarter": period, "as_of": last_day, "clock": datetime.combine(last_day, time.min)}
+    wanted = inspect.signature(REPORTS[report]).parameters
+    rows = REPORTS[report](spark, source, **{name: value for name, value in dated.items() if name in wanted})
+    return _deliver(report, rows, output, file_format)
 
 
-def sql_command(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
-    """Answer SQL text from the warehouse."""
-    return SqlAccess(Store(spark, warehouse)).sql(statement)
+def sql_command(
+    spark: SparkSession, warehouse: str, statement: str, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame | str:
+    """Preview the answer to SQL text, or publish all of it to --output."""
+    return _deliver("sql_result", SqlAccess(Store(spark, warehouse)).sql(statement), output, file_format)
+
+
+def _deliver(name: str, rows: DataFrame, output: str | None, file_format: str) -> DataFrame | str:
+    """The rows themselves, or the folder that they were published to."""
+    if output is None:
+        return rows
+    store = Store(rows.sparkSession, output)
+    publish(store, name, rows, file_format)
+    return store.snapshot().folders(name)[0]
 
 
 def stream_command(spark: SparkSession, job: str, landing: str, warehouse: str, every: str | None = None) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldmetrics.functions.dates import month_number
 from fieldmetrics.operators.frames import join_null_safe
 from fieldmetrics.operators.numbering import number_rows
-from fieldmetrics.session import broadcast_if_small, lookup_table, materialise
+from fieldmetrics.session import lookup_table
 
 BLOCK_ROWS = 10_000
 SALTS = 1024
@@ -28,49 +28,43 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
-def with_history(
-    rows: DataFrame,
-    sizes: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    depth: int,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Add ``previous_1`` to ``previous_<depth>`` and ``year_to_date`` within each group.
+def with_history(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, depth: int) -> DataFrame:
+    """Add ``previous_1`` to ``previous_<depth>`` and ``year_to_date`` within groups that each fit in a task.
 
-    ``order`` starts with the day and identifies a row; rows of one day share their year-to-date total. ``sizes``
-    gives each group's ``n_rows``. Groups of up to ``block_rows`` use plain windows. Larger ones are cut into blocks
-    that borrow their predecessor's last rows, and take the running total from their daily sums.
+    ``order`` starts with the day and identifies a row. Rows of one day share their year-to-date total.
     """
-    keys, day = list(keys), order[0]
-    year_to_date = F.sum(value).over(Window.partitionBy(*keys, F.year(day)).orderBy(day)).alias("year_to_date")
-
-    def previous(*group: str) -> list[Column]:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return [F.lag(value, back).over(window).alias(f"previous_{back}") for back in range(1, depth + 1)]
+    return rows.select("*", *_previous(keys, order, value, depth)).select("*", _year_to_date(keys, order[0], value))
 
-    def in_one_piece(part: DataFrame) -> DataFrame:
-        return part.select("*", *previous(*keys)).select("*", year_to_date)
 
-    large_keys = materialise(sizes.where(F.col("n_rows") > block_rows).select(*keys))
-    n_large = large_keys.count()
-    if not n_large:
-        return in_one_piece(rows)
+def with_history_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, depth: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """:func:`with_history` for groups of any size.
 
-    large_keys = broadcast_if_small(large_keys, n_large)
-    large, _ = number_rows(rows.join(large_keys, keys, "left_semi"), [*keys, *order], "_position")
+    The sorted rows are cut into blocks, and each block borrows the last rows of the one before. Running totals come
+    from daily sums, of which a group has no more than the calendar has days.
+    """
+    numbered, _ = number_rows(rows, [*keys, *order], "_position")
     own_block, last_block = (F.floor((F.col("_position") + ahead) / block_rows) for ahead in (0, depth))
     in_blocks = (
-        large.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+        numbered.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
         .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_block")
-        .select("*", *previous(*keys, "_block"))
+        .select("*", *_previous([*keys, "_block"], order, value, depth))
         .where(F.col("_block") == own_block)
         .drop("_block", "_position")
     )
-    days = large.groupBy(*keys, day).agg(F.sum(value).alias(value)).select(*keys, day, year_to_date)
-    small = in_one_piece(rows.join(large_keys, keys, "left_anti"))
-    return small.unionByName(in_blocks.join(lookup_table(days), [*keys, day]))
+    day = order[0]
+    days = numbered.groupBy(*keys, day).agg(F.sum(value).alias(value))
+    return in_blocks.join(lookup_table(days.select(*keys, day, _year_to_date(keys, day, value))), [*keys, day])
+
+
+def _previous(keys: Sequence[str], order: Sequence[str], value: str, depth: int) -> list[Column]:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return [F.lag(value, back).over(window).alias(f"previous_{back}") for back in range(1, depth + 1)]
+
+
+def _year_to_date(keys: Sequence[str], day: str, value: str) -> Column:
+    return F.sum(value).over(Window.partitionBy(*keys, F.year(day)).orderBy(day)).alias("year_to_date")
 
 
 def with_rank_and_mean(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

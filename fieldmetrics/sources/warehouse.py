@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import key_of
 from fieldmetrics.functions.measures import derived_columns
-from fieldmetrics.session import broadcast_if_small, is_auto_broadcast, lookup_table
+from fieldmetrics.session import broadcast_if_small, is_auto_broadcast, lookup_table, materialise
 from fieldmetrics.sources.layout import select_facts
 from fieldmetrics.sources.schemas import FACT_INPUTS, FACT_YIELD, TABLES, Table
 from fieldmetrics.sources.store import Store
@@ -103,6 +103,19 @@ class Warehouse:
             rows = rows.join(self.dimension(key), key)
         return rows
 
+    def resolve_by_size(self, facts: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+        """:meth:`resolve` in two parts: farm names with up to ``limit`` facts, and the larger ones if there are any.
+
+        Large farms are few, so their facts are labelled by a broadcast and stay out of the shuffle join.
+        """
+        names = self.totals(facts, ["farm_name"], n_rows=F.count("*")).where(F.col("n_rows") > limit)
+        large = materialise(self.farms.join(names, "farm_name", "left_semi"))
+        n_large = large.count()
+        if not n_large:
+            return self.resolve(facts), None
+        large = broadcast_if_small(large, n_large)
+        return self.resolve(facts.join(large, "farm_id", "left_anti")), self.with_tables(dim_farm=large).resolve(facts)
+
     def mark_unknown(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add the column ``name``, which is true where ``key`` has a value that its dimension lacks.
 

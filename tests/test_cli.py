@@ -35,6 +35,11 @@ def test_a_report_is_previewed_or_exported(run, small_folder, tmp_path):
     assert export.read_text(encoding="utf-8").startswith("quarter_str,crop_name,total_yield_mt,share_pct\n")
 
 
+def test_the_period_reaches_reports_that_have_one(run, small_folder):
+    shown = run("report", "actual_forecast_target", small_folder, "--period", "Q4 2023")
+    assert "2023-10-01" in shown and "2024-03-01" in shown and "2025-" not in shown
+
+
 def test_an_unknown_report_is_refused(run):
     with pytest.raises(SystemExit):
         run("report", "no_such_report", "anywhere")

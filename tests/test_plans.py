@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from fieldmetrics import Warehouse, session
 from fieldmetrics.operators.constraints import check_rows
-from fieldmetrics.operators.windows import with_history
+from fieldmetrics.operators.windows import with_history_in_blocks
+from fieldmetrics.plans.sql_access import SqlAccess
+from fieldmetrics.plans.tables import copy_tables, create_tables
 from fieldmetrics.queries import analysis, dashboard, quality, warehouse
-from fieldmetrics.sources.schemas import FACT_YIELD
+from fieldmetrics.sources.schemas import DIM_CROP, DIM_FARM, FACT_YIELD
 from tests.support import entry_points, plan_of, settings
 
 REPORTS = entry_points(warehouse, quality, analysis, dashboard)
@@ -46,8 +48,7 @@ def test_a_farm_with_most_of_the_reports_is_spread_over_all_tasks(spark):
     reports = spark.range(90_000).selectExpr(
         "id", "if(id < 80000, 'union', string(id)) AS farm", "DATE '2025-01-01' AS day", "1 AS tonnes"
     )
-    sizes = reports.groupBy("farm").agg(F.count("*").alias("n_rows"))
-    history = with_history(reports, sizes, ["farm"], ["day", "id"], "tonnes", depth=2, block_rows=500)
+    history = with_history_in_blocks(reports, ["farm"], ["day", "id"], "tonnes", depth=2, block_rows=500)
     union = history.withColumn("task", F.spark_partition_id()).where("farm = 'union'")
     tasks = union.groupBy("task").agg(F.count("*"), F.count("previous_2"), F.min("year_to_date")).collect()
     _, rows, with_two_before, totals = zip(*tasks)
@@ -60,6 +61,14 @@ def test_references_are_checked_without_shuffling_the_facts(spark, small_folder)
     assert "Exchange hashpartitioning" not in plan_of(check_rows(source.table("fact_yield"), FACT_YIELD, source))
 
 
+def test_sql_views_skip_other_periods_and_broadcast_the_code_lists(spark, store, small_folder):
+    create_tables(store)
+    copy_tables(store, Warehouse.from_folder(spark, small_folder), [DIM_FARM, DIM_CROP, FACT_YIELD])
+    plan = plan_of(SqlAccess(store).sql("SELECT * FROM vw_monthly_yield"))
+    assert re.search(r"PartitionFilters: \[.*period_folder#\d+ = MONTHLY", plan)
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["crop_id", "date_id"]
+
+
 def test_only_sides_of_a_checked_size_are_broadcast(spark):
     def is_broadcast(side):
         return "BroadcastHashJoin" in plan_of(spark.range(10).join(side, "id"))

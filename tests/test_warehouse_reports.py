@@ -122,7 +122,7 @@ def test_trend_runs_across_crops_and_skips_missing_months(spark):
     warehouse = warehouse_of(spark, fact_yield=[{"date_id": d, "crop_id": c, "yield_mt": y} for d, c, y in cases])
     shown = ("yield_mt", "prev_month_yield", "ytd_yield_mt")
     assert values(trends.yield_trend(warehouse), *shown) == [(20, None, 30), (10, 20, 30), (40, 10, 70), (80, 40, 80)]
-    by_crop = trends.yield_trend(warehouse, ["farm_name", "crop_name"])
+    by_crop = trends.yield_trend(warehouse, per_crop=True)
     assert values(by_crop, *shown) == [(20, None, 20), (10, None, 10), (40, 10, 50), (80, 40, 80)]
 
 
