@@ -15,9 +15,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def join_null_safe(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys``, letting null match null."""
-    theirs = {key: f"_summary_{key}" for key in keys}
+    theirs = {key: unused_name(rows, f"_summary_{key}") for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
     return rows.join(summary.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 

@@ -60,6 +60,19 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialise_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into Parquet under the shared root, so that later steps read only their own columns."""
+    folder = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def measured_bytes(frame: DataFrame) -> int:
+    """About how much memory the rows take, found by reading them: a word for each value, and its length as text."""
+    width = 8 * len(frame.columns) + F.octet_length(F.struct("*").cast("string"))
+    return frame.agg(F.sum(width)).first()[0] or 0
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's size estimate; it runs no job."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -78,9 +91,9 @@ def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:
 
 
 def lookup_table(summary: DataFrame) -> DataFrame:
-    """Compute and count an aggregate before it is joined back to its rows, so that they need no shuffle."""
+    """Compute and measure an aggregate before it is joined back to its rows: if it is small, they need no shuffle."""
     summary = materialise(summary)
-    return broadcast_if_small(summary, summary.count())
+    return F.broadcast(summary) if measured_bytes(summary) <= MAX_BROADCAST_BYTES else summary
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
