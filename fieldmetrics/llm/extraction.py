@@ -87,12 +87,15 @@ def _with_neighbours(pages: DataFrame, block_rows: int) -> DataFrame:
 
 
 def template_lines(page: dict) -> set[int]:
-    """The lines that a page shares with all its partners: the neighbours with the longest common path, copies aside."""
+    """The lines that a page shares with all its partners, the neighbours with the longest common path.
+
+    A neighbour that is a copy, or has no line in common, says nothing about the template and is no partner.
+    """
     nearest_first = sorted(page["neighbours"], key=lambda other: -len(commonprefix([page["path"], other["path"]])))
     alignments = []
     for other in nearest_first:
         shared = lcs_positions(page["hashes"], other["hashes"])
-        if sum(page["lengths"][line] for line in shared) < COPY_SHARE * sum(page["lengths"]):
+        if shared and sum(page["lengths"][line] for line in shared) < COPY_SHARE * sum(page["lengths"]):
             alignments.append(set(shared))
         if len(alignments) == PARTNERS:
             break
