@@ -95,7 +95,8 @@ def cut_passages(texts: pa.Array) -> Iterator[Passages]:
         if words >= 8 * PASSAGES_AT_ONCE * STRIDE or row == len(texts):
             strides, firsts = term_rows(waiting, STRIDE, spare_rows=1)
             for offset in range(0, len(strides) - 1, PASSAGES_AT_ONCE):
-                yield Passages(strides[offset : offset + PASSAGES_AT_ONCE + 1], offset, waiting, firsts, row - len(waiting))
+                run = strides[offset : offset + PASSAGES_AT_ONCE + 1]
+                yield Passages(run, offset, waiting, firsts, row - len(waiting))
             waiting, words = [], 0
 
 

@@ -7,8 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmetrics.llm import chat, decontamination, extraction, language, licenses, mixing, neighbours, simhash
-from fieldmetrics.llm import toxicity, urls
+from fieldmetrics.llm import (
+    chat,
+    decontamination,
+    extraction,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    simhash,
+    toxicity,
+    urls,
+)
 from fieldmetrics.llm.sampling import in_fold
 from fieldmetrics.operators.numbering import number_rows
 from fieldmetrics.session import lookup_table, materialise
@@ -123,7 +133,8 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
         return literal_table(spark, rule=list(verdicts), verdict=list(verdicts.values()))
 
     patterns = urls.pattern_rules(listed(dict.fromkeys(BLOCKED_PATTERNS, urls.BLOCK)))
-    return urls.judge_urls(read_table(spark, source, "pages"), urls.site_rules(listed(SITE_RULES)).unionByName(patterns))
+    rules = urls.site_rules(listed(SITE_RULES)).unionByName(patterns)
+    return urls.judge_urls(read_table(spark, source, "pages"), rules)
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:

@@ -61,7 +61,8 @@ def test_marked_prose_survives_sharing_but_unmarked_lines_in_an_article_do_not(s
 def test_copies_nulls_lone_pages_and_long_pages(spark):
     long = [f"Line {number}" for number in range(20_000)]
     rows = [(1, "http://a.org/x", unmarked("a", "Twice"))] * 2 + [(2, "http://a.org/y", unmarked("a", *long))]
-    rows += [(3, "http://a.org/z", None), (4, None, "<p>No host"), (5, "nowhere", "<p>No host<p>More"), (None, "h://b", "c")]
+    rows += [(3, "http://a.org/z", None), (4, None, "<p>No host"), (5, "nowhere", "<p>No host<p>More")]
+    rows += [(None, "http://b.org", "c")]
     found = values(extract_main_text(table(spark, PAGES, rows)).orderBy("page_id"), "text")
     assert found == ["c", "Twice", "Twice", " ".join(long), "", "No host", "No host More"]
     assert extracted(spark, []) == []

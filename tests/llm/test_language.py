@@ -32,12 +32,13 @@ def test_distances_equal_the_plain_method_on_odd_rows(spark):
     training = [(name, prose.text(150)) for name, prose in tongues.items() for _ in range(3)]
     training += [training[0], ("aa", None), (None, "zzz"), ("mute", "123")]
     profiles = language.learn_profiles(table(spark, LABELLED, training), size=120)
-    plain = {name: plain_profile(" ".join(text or "" for own, text in training if own == name), 120) for name in tongues}
+    plain = {name: plain_profile(" ".join(t or "" for own, t in training if own == name), 120) for name in tongues}
 
     texts = [prose.text(count).title() + "?!" for prose in tongues.values() for count in (1, 7, 200)]
     texts += [texts[0], None, "", "12 ² _ !", "漢字", "a"]
     found = language.identify_language(documents(spark, texts), profiles, text_ngrams=50).orderBy("doc_id")
-    assert values(found, "lang_pred", "lang_score") == [pytest.approx(plain_verdict(t or "", plain, 120, 50)) for t in texts]
+    expected = [pytest.approx(plain_verdict(text or "", plain, 120, 50)) for text in texts]
+    assert values(found, "lang_pred", "lang_score") == expected
     assert language.identify_language(documents(spark, []), profiles).isEmpty()
 
     long = tongues["aa"].text(2_000) + f" {tongues['bb'].text(2_000)}" * 200

@@ -10,7 +10,9 @@ from tests.llm.rows import documents
 from tests.support import values
 
 
-@pytest.mark.parametrize(("threshold", "either_join"), [(0.7, "broadcast"), (0.5, "shuffled")], indirect=["either_join"])
+@pytest.mark.parametrize(
+    ("threshold", "either_join"), [(0.7, "broadcast"), (0.5, "shuffled")], indirect=["either_join"]
+)
 def test_the_filters_lose_no_match(spark, threshold, either_join):
     draw, words = random.Random(6), [f"w{number}" for number in range(30)]
     templates = {f"t{size}": set(draw.sample(words, size)) for size in (2, 3, 5, 8, 10, 14, 20)}

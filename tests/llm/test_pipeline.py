@@ -19,7 +19,8 @@ def source(spark, tmp_path_factory) -> str:
     item, texts = prose.text(30), [prose.text(60 if number else 2_000) for number in CLEAN]
     texts += [f"{prose.text(30)} zlug {prose.text(30)} quoz" for _ in TOXIC]
     texts += [None, "", "漢字", texts[1], texts[0] + " more", f"{prose.text(99)} {item}", f"{prose.text(999)} " * 200]
-    rows = [(n, text, None if n in (2, FOREIGN) else "aa", ("a", "b", None)[n % 3], None) for n, text in enumerate(texts)]
+    sources = ("a", "b", None)
+    rows = [(n, text, None if n in (2, FOREIGN) else "aa", sources[n % 3], None) for n, text in enumerate(texts)]
     tables = {
         "documents": table(spark, DOCUMENTS, [*rows, rows[3]]),
         "labels": table(spark, "doc_id bigint, toxic int", [(n, int(n in TOXIC)) for n in range(165)]),

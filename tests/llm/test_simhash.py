@@ -41,7 +41,8 @@ def crowded_codes(spark):
 
 def test_groups_on_odd_texts(spark):
     base = Prose(11).text(800)
-    texts = [base, None, " \t", "One", "oNE\n", "É b", "é b", "a\u00a0b c d e", "a b c d e", "x " * 9, base + " more", base]
+    texts = [base, None, " \t", "One", "oNE\n", "É b", "é b", "a\u00a0b c d e", "a b c d e", "x " * 9]
+    texts += [base + " more", base]
     rows, codes = documents(spark, texts), [plain_fingerprint(text) for text in texts]
     expected = [(n, f"{code:016x}", group) for n, (code, group) in enumerate(zip(codes, plain_components(codes, 4)))]
     rows = rows.union(rows.where("doc_id = 3")).union(table(spark, "doc_id bigint, text string", [(None, base)]))

@@ -9,7 +9,8 @@ from fieldmetrics.llm.toxicity import Lexicon, Matcher, learn_lexicon, score_tox
 from tests.llm.rows import Prose, documents, table
 from tests.support import values
 
-LEXICON = Lexicon({"trash": 1.0, "loser*": 0.5, "go away": 0.25, "go away now": 2.0}, ["trash can", "take out the trash"])
+WEIGHTS = {"trash": 1.0, "loser*": 0.5, "go away": 0.25, "go away now": 2.0}
+LEXICON = Lexicon(WEIGHTS, exceptions=["trash can", "take out the trash"])
 
 
 @pytest.mark.parametrize(

@@ -35,7 +35,8 @@ def plain_verdict(url: str | None, sites: dict[str, str]) -> tuple:
 @pytest.mark.usefixtures("either_join")
 def test_the_index_loses_no_rule(spark):
     draw = random.Random(5)
-    hosts = ["example.org", "M.Example.ORG", "notexample.org", "org", "org.net", "a.com", "casino-x.net", "É.com:80", ""]
+    hosts = ["example.org", "M.Example.ORG", "notexample.org", "org", "org.net", "a.com"]
+    hosts += ["casino-x.net", "É.com:80", ""]
     paths = ["", "/", "/es/", "/ES/", "/en/1", "/en/17", "/en/21", "/de/x", "/x.com/de/", "/casinos", "/1+1", "/a\nino"]
     tails = ["", "?x=1", "#/fr/", "?u=http://example.org/es/", "?CASINO"]
     addresses = [f"https://{host}{path}{draw.choice(tails)}" for host in hosts for path in paths for _ in range(2)]
