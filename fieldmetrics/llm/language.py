@@ -14,10 +14,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.llm.batches import expand_ranges, map_texts, pieces, run_starts, utf8
+from fieldmetrics.operators.windows import SALTS, first_rows
 
 UNDETERMINED = "und"
 # More labels than the world has languages mean that the wrong column was given. This also bounds the model's size.
@@ -92,8 +93,9 @@ def learn_profiles(
     labelled = labelled.select(F.col(label_column).cast("string").alias("language"), utf8(text_column).alias("text"))
     counts = labelled.mapInArrow(_count_by_language, "language string, gram bigint, count bigint")
     counts = counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "gram"))
-    ranked = counts.select("language", "gram", rank.alias("rank")).where(F.col("rank") <= size)
+    order, salt = [F.desc("count"), "gram"], F.pmod(F.xxhash64("gram"), F.lit(SALTS))
+    leading = first_rows(counts.withColumn("salt", salt), ["language", "salt"], order, size, "rank")
+    ranked = first_rows(leading, ["language"], order, size, "rank").select("language", "gram", "rank")
     entries = ranked.limit(MAX_LANGUAGES * size + 1).toArrow().sort_by("gram")
     languages = sorted(entries["language"].unique().to_pylist())
     if len(languages) > MAX_LANGUAGES:
