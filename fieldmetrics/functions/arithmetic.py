@@ -101,31 +101,58 @@ def _without_noise(root: Column) -> Column:
     return F.round(F.format_string("%.14e", root).try_cast("double"), 10)
 
 
-def written_sum(value: Column | str) -> Column:
-    """Aggregate: the exact sum of doubles as they are written (0.1 is one tenth), whatever the row order.
-
-    It is null when a value or the sum has more than 20 whole digits.
-    """
-    digits = _column(value).try_cast(DOUBLE_DIGITS)
-    return F.when(F.max(F.abs(value)) < 1e20, F.try_sum(digits))
+def written_difference(value: Column | str, other: Column | str) -> Column:
+    """One double minus another as they are written (0.1 is one tenth), rounded to a double only afterwards."""
+    (digits, rest), (other_digits, other_rest) = _written(value), _written(other)
+    difference = F.coalesce(F.try_subtract(digits, other_digits).cast("double"), _column(value) - _column(other))
+    return difference + (rest - other_rest)
 
 
 def written_total(value: Column | str) -> Column:
-    """Aggregate: :func:`written_sum` as a whole number, halves to even; 0 without values."""
-    return F.coalesce(F.bround(written_sum(value)).cast("double"), F.rint(F.sum(value)), F.lit(0.0))
+    """Aggregate: the sum of doubles as they are written, as a whole number with halves to even; 0 without values."""
+    return F.coalesce(_rounded_share(value, F.lit(1), 0), F.lit(0.0))
 
 
 def written_mean(value: Column | str) -> Column:
-    """Aggregate: the mean of doubles as they are written. Equal means are equal doubles, so ties are real."""
-    return F.coalesce(_scaled_mean(value).cast("double") / 1e12, F.avg(value))
+    """Aggregate: the mean of doubles as they are written. Equal means are equal doubles, so ties are real.
+
+    Dividing 38-digit decimals keeps six places, so scaling by 10^12 first keeps eighteen.
+    """
+    exact, rest = _written_sum(value)
+    return F.try_divide(exact * 10**12, F.count(value)).cast("double") / 1e12 + F.try_divide(rest, F.count(value))
 
 
 def rounded_mean(value: Column | str, places: int) -> Column:
     """Aggregate: the mean of doubles as they are written, halves rounded to even."""
-    exact = F.bround(_scaled_mean(value), places - 12) / 10**12
-    return F.coalesce(exact.cast("double"), F.bround(F.avg(value), places))
+    return _rounded_share(value, F.greatest(F.count(value), F.lit(1)), places)
 
 
-def _scaled_mean(value: Column | str) -> Column:
-    """The mean times 10^12. Dividing 38-digit decimals keeps six places, so scaling first keeps eighteen."""
-    return F.try_divide(written_sum(value) * 10**12, F.count(value))
+def _written(value: Column | str) -> tuple[Column, Column]:
+    """A double's shortest decimal form in two terms: what a decimal can hold, and as a double what it cannot."""
+    digits = F.coalesce(_column(value).try_cast(DOUBLE_DIGITS), F.lit(0))
+    return digits, _column(value) - digits.cast("double")
+
+
+def _written_sum(value: Column | str) -> tuple[Column, Column]:
+    """Aggregate: the sums of both terms of :func:`_written`, so one extreme value costs the others no digit.
+
+    Units and ten thousands are added up apart, which keeps the decimals from overflowing at any number of rows.
+    """
+    digits, rest = _written(value)
+    units = digits % 10**4
+    upper = F.sum((digits - units).cast("decimal(28,0)"))
+    held = upper % 10**18
+    exact = held.cast("decimal(19,0)") + F.sum(units.cast("decimal(27,18)"))
+    return exact, F.sum(rest) + (upper - held).cast("double")
+
+
+def _rounded_share(value: Column | str, shares: Column, places: int) -> Column:
+    """Aggregate: the written sum over ``shares``, halves to even. The remainder decides, so nothing rounds twice."""
+    exact, rest = _written_sum(value)
+    unit = Decimal(1).scaleb(-places)
+    step = shares.cast("decimal(15,0)") * unit
+    over = F.pmod(exact, step)
+    steps = ((exact - over) / step).cast("decimal(30,0)")
+    tie_goes_up = (rest > 0) | (rest == 0) & (steps % 2 != 0)
+    goes_up = (over + over > step) | (over + over == step) & tie_goes_up
+    return ((steps + goes_up.cast("int")) * unit).cast("double") + F.bround(rest / shares, places)

@@ -5,6 +5,8 @@ Moments merge across partitions, so a group of any size is reduced before it is
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ SIGNIFICANCE = 0.05
 # A few times the relative error of one operation on doubles.
 ROUNDING_NOISE = 1e-15
 
+# The p-value's integral is taken at this many nodes on either side of zero, this far apart.
+NODES, NODE_GAP = 180, 1 / 6
+
 
 def varies(name: str) -> str:
     """Aggregate, as SQL: whether a column has two different values.
@@ -81,29 +86,17 @@ def sample_deviation(n: Column, total: Column, squares: Column) -> Column:
     return F.sqrt(F.try_divide(centred_sum(n, total, total, squares), n - 1))
 
 
-def written_deviation(name: str) -> Column:
-    """Aggregate: the sample deviation of doubles, from exact sums if all are written with up to three places."""
-    digits = F.col(name).try_cast("decimal(14,3)")
-    exact = sample_deviation(F.count(name), F.sum(digits), F.try_sum(digits * digits))
-    return F.coalesce(F.when(F.bool_and(digits.eqNullSafe(F.col(name))), exact), F.stddev_samp(name))
-
-
 def correlation_p_value(r: Column, n: Column) -> Column:
     """The two-sided probability of so strong a correlation under Student's t; null below three rows.
 
-    It is an incomplete beta function, evaluated on the side that keeps its digits. That loses accuracy on very many
-    rows, where a normalising transformation with an error of order 1 / n^2 takes over.
+    It is the mean of ``(1 + q (1 + e^2u)) ^ -((n - 2) / 2)``, with ``q = r^2 / (1 - r^2)``, over all u weighted by
+    ``1 / cosh u``. The integrand is smooth, so the trapezoid rule holds twelve places at every n.
     """
-    explained, half_freedom, half = r * r, (n - 2) / 2, F.lit(0.5)
-    return (
-        F.when(r.isNull() | (n < 3), None)
-        .when(explained >= 1, 0.0)
-        .when(n > 100_000, _special("Erf", "erfc", F.sqrt((0.25 - half_freedom) * F.log1p(-explained))))
-        .when(explained * n < 1, 1 - _special("Beta", "regularizedBeta", explained, half, half_freedom))
-        .otherwise(_special("Beta", "regularizedBeta", 1 - explained, half_freedom, half))
-    )
-
-
-def _special(family: str, function: str, *arguments: Column) -> Column:
-    """A special function from the mathematics library that ships with Spark."""
-    return F.reflect(F.lit(f"org.apache.commons.math3.special.{family}"), F.lit(function), *arguments).cast("double")
+
+    def add_node(total: Column, node: Column) -> Column:
+        u = node * NODE_GAP
+        return total + F.exp((1 - n / 2) * F.log1p(r * r / (1 - r * r) * (1 + F.exp(2 * u)))) / F.cosh(u)
+
+    weights = math.fsum(1 / math.cosh(node * NODE_GAP) for node in range(-NODES, NODES + 1))
+    integral = F.aggregate(F.sequence(F.lit(-NODES), F.lit(NODES)), F.lit(0.0), add_node)
+    return F.when(r.isNull() | (n < 3), None).when(r * r >= 1, 0.0).otherwise(F.least(integral / weights, F.lit(1.0)))

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.matrices import vector
-from fieldmetrics.session import broadcast_if_small, materialise
-from fieldmetrics.sources.tables import literal_table
+from fieldmetrics.operators.joins import join_lookup
+from fieldmetrics.session import materialise, measured_bytes
 
-MAX_SEASONS = 1_000_000
 MAX_PASSES = 500
 
 
@@ -22,54 +19,66 @@ def unit_effects(cells: DataFrame, unit: Sequence[str], season: Sequence[str], t
     ``cells`` holds the count ``n`` and the ``total`` of the values for each unit and season. The result has each
     unit's ``n``, ``total`` and ``adjusted`` level, the mean plus its effect, to within ``tolerance``.
 
-    Units may be countless and stay on the cluster: given the season effects, theirs have a closed form. Seasons,
-    such as crops by months, are few. Their effects are solved by conjugate gradients, one aggregation per step.
+    Given the season effects, those of the units have a closed form. The season effects are solved by conjugate
+    gradients on vectors that are tables, so both may be countless: only inner products leave the cluster.
     """
     cells = materialise(cells)
-    seasons = cells.groupBy(*season).agg(F.sum("n").alias("n"), F.sum("total").alias("total")).take(MAX_SEASONS + 1)
-    if len(seasons) > MAX_SEASONS:
-        raise ValueError(f"{season} has more than {MAX_SEASONS} values; make it the unit instead.")
-    if not seasons:
+    mean = cells.selectExpr("double(try_divide(sum(total), sum(n)))").first()[0]
+    if mean is None:
         return cells.select(*unit, "n", "total", F.col("total").alias("adjusted"))
+    n, load, of_unit = F.col("n"), F.col("load"), Window.partitionBy(*unit)
+    surplus = F.col("total") - n * mean
 
-    counts, totals = (np.array([row[name] for row in seasons], dtype=float) for name in ("n", "total"))
-    mean = float(totals.sum() / counts.sum())
-    labels = {name: [row[name] for row in seasons] for name in season}
-    places = literal_table(cells.sparkSession, place=np.arange(len(seasons), dtype="int32"), **labels)
-    units = materialise(
-        cells.join(broadcast_if_small(places, len(seasons)), list(season))
-        .groupBy(*unit)
-        .agg(F.collect_list(F.struct("place", "n")).alias("seen"), F.sum("n").alias("n"), F.sum("total").alias("total"))
-    )
-    surplus, shrinkage = F.col("total") - F.col("n") * mean, F.col("n") + 1
+    def beyond_units(loaded: DataFrame) -> DataFrame:
+        """Take from each cell's ``load`` what its unit's effect absorbs."""
+        return loaded.withColumn("load", load - n * F.sum(load).over(of_unit) / (F.sum(n).over(of_unit) + 1))
 
-    def season_load(effects: np.ndarray) -> Column:
-        known = vector(effects)
-        return F.aggregate("seen", F.lit(0.0), lambda load, cell: load + cell["n"] * known[cell["place"]])
+    targets = beyond_units(cells.withColumn("load", surplus)).groupBy(*season)
+    seasons = materialise(
+        targets.agg((F.sum(n) + 1).alias("scale"), F.sum(load).alias("residual")).selectExpr(
+            "*", "residual / scale AS direction", "0D AS effect"
+        )
+    )
+    size = 2 * measured_bytes(seasons)
 
-    def unit_load(effect: Column) -> np.ndarray:
-        spread = units.select("seen", effect.alias("effect")).selectExpr("effect", "inline(seen)")
-        return np.array([load for _, load in sorted(spread.groupBy("place").agg(F.expr("sum(n * effect)")).collect())])
+    def with_product(state: DataFrame) -> DataFrame:
+        directed = join_lookup(cells, state.select(*season, "direction"), season, unit, lookup_bytes=size)
+        loaded = directed.withColumn("load", n * F.col("direction"))
+        both = beyond_units(loaded).select(*season, "load").unionByName(state, allowMissingColumns=True)
+        kept = (F.max(name).alias(name) for name in state.columns if name not in season)
+        return both.groupBy(*season).agg(*kept, (F.max("direction") + F.sum(load)).alias("product"))
 
-    effects = _conjugate_gradients(
-        lambda trial: (counts + 1) * trial - unit_load(season_load(trial) / shrinkage),
-        totals - counts * mean - unit_load(surplus / shrinkage),
-        counts + 1,
-        tolerance,
-    )
-    return units.select(*unit, "n", "total", ((surplus - season_load(effects)) / shrinkage + mean).alias("adjusted"))
+    effects = _conjugate_gradients(seasons, with_product, tolerance).select(*season, "effect")
+    adjusted = F.sum(surplus - n * F.col("effect")) / (F.sum(n) + 1) + mean
+    by_unit = join_lookup(cells, effects, season, unit, lookup_bytes=size).groupBy(*unit)
+    return by_unit.agg(F.sum(n).alias("n"), F.sum("total").alias("total"), adjusted.alias("adjusted"))
 
 
 def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """The matrix is the identity plus a graph Laplacian, so no error is larger than the largest residual."""
-    solution, residual, direction = np.zeros_like(target), target, target / scale
+    state: DataFrame, with_product: Callable[[DataFrame], DataFrame], tolerance: float
+) -> DataFrame:
+    """The matrix is the identity plus a graph Laplacian, so no error is larger than the largest residual.
+
+    The next residual's energy is expanded in terms of this pass's vectors, so a pass needs one aggregate.
+    """
     for _ in range(MAX_PASSES):
-        if np.abs(residual).max() <= tolerance:
-            return solution
-        product, energy = multiply(direction), residual @ (residual / scale)
-        step = energy / (direction @ product)
-        solution, residual = solution + step * direction, residual - step * product
-        direction = residual / scale + residual @ (residual / scale) / energy * direction
+        state = materialise(with_product(state))
+        largest, energy, curvature, mixed, squared = state.selectExpr(
+            "max(abs(residual))",
+            "sum(residual * residual / scale)",
+            "sum(direction * product)",
+            "sum(residual * product / scale)",
+            "sum(product * product / scale)",
+        ).first()
+        if largest <= tolerance:
+            return state
+        step = energy / curvature
+        carried = max(1 + step * (step * squared - 2 * mixed) / energy, 0.0)
+        residual = F.col("residual") - step * F.col("product")
+        moved = {
+            "effect": F.col("effect") + step * F.col("direction"),
+            "residual": residual,
+            "direction": residual / F.col("scale") + carried * F.col("direction"),
+        }
+        state = state.withColumns(moved).drop("product")
     raise ArithmeticError(f"The season effects did not settle in {MAX_PASSES} passes.")

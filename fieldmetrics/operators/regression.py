@@ -11,6 +11,7 @@ level, which is the first in code-point order, have no coefficient.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.functions.matrices import dot, matrix_sum, moments, outer, pooled, row_reduce, vector
 from fieldmetrics.functions.statistics import moment_noise, steady_mean, varies
-from fieldmetrics.session import lookup_table, materialise
+from fieldmetrics.operators.joins import join_lookup
+from fieldmetrics.session import materialise
 from fieldmetrics.sources.tables import literal_table
 
 INTERCEPT = "intercept"
-MAX_SPELLED_OUT_LEVELS = 100_000
+
+# Rows meet the terms of a spelled-out feature matrix in blocks of about this many.
+TERMS_PER_BLOCK = 1_000
 
 
 @dataclass(frozen=True)
@@ -43,42 +47,67 @@ class Design:
 
 @dataclass(frozen=True)
 class _Scaling:
-    """The row count, the baseline level, and the means and population deviations of the numeric columns."""
+    """The row and level counts, the baseline, and the means and population deviations of the numeric columns."""
 
     n: int
+    levels: int
     baseline: str | None
     means: list[float]
     stds: list[float]
 
+    @staticmethod
+    def parts(design: Design) -> list[Column]:
+        """Aggregates per level from which :meth:`of` pools the scaling of all rows."""
+        means = ", ".join(f"double({steady_mean(name)})" for name in design.numeric)
+        variances = ", ".join(f"if({varies(name)}, var_pop({name}), 0)" for name in design.numeric)
+        return [F.count("*").alias("n"), F.expr(f"array({means}) AS means"), F.expr(f"array({variances}) AS variances")]
+
     @classmethod
-    def of(cls, rows: DataFrame, design: Design) -> _Scaling:
-        means = ", ".join(steady_mean(name) for name in design.numeric)
-        stds = ", ".join(f"if({varies(name)}, stddev_pop({name}), 0)" for name in design.numeric)
-        return cls(*rows.selectExpr("count(*)", f"min({design.category})", f"array({means})", f"array({stds})").first())
+    def of(cls, levels: DataFrame, design: Design) -> _Scaling:
+        """Levels are pooled by their distance from the baseline, so a constant keeps its value and no deviation."""
+        columns = range(len(design.numeric))
+        first = levels.orderBy("level").select("level", "means").first()
+        if first is None:
+            return cls(0, 0, None, [0.0 for _ in columns], [0.0 for _ in columns])
+        shifts = [F.col("means")[j] - first.means[j] for j in columns]
+        n, count, moved, squared = levels.agg(
+            F.sum("n"),
+            F.count("*"),
+            F.array(*(F.sum(F.col("n") * shift) for shift in shifts)),
+            F.array(*(F.sum(F.col("n") * (F.col("variances")[j] + shifts[j] * shifts[j])) for j in columns)),
+        ).first()
+        means = [first.means[j] + moved[j] / n for j in columns]
+        stds = [math.sqrt(max(squared[j] / n - (moved[j] / n) ** 2, 0)) for j in columns]
+        return cls(n, count, first.level, means, stds)
+
+    def indicators(self, levels: DataFrame) -> DataFrame:
+        """Add the ``mean`` and ``std`` of each level's indicator, and whether it ``is_baseline``."""
+        share, is_baseline = F.col("n") / max(self.n, 1), F.col("level") == F.lit(self.baseline)
+        return levels.withColumns({"mean": share, "std": F.sqrt(share * (1 - share)), "is_baseline": is_baseline})
 
 
 def standardized_features(rows: DataFrame, design: Design, id_column: str) -> DataFrame:
     """The dense feature matrix in long form: ``feature``, ``raw_value`` and ``z_value`` for every row.
 
-    Every level but the baseline gets an indicator. A constant feature has the z-value 0.
+    Every level but the baseline gets an indicator. A constant feature has the z-value 0. The terms stay a table, so
+    there may be any number of levels.
     """
-    scaling = _Scaling.of(rows, design)
-    levels = rows.groupBy(design.category).count().take(MAX_SPELLED_OUT_LEVELS + 1)
-    if len(levels) > MAX_SPELLED_OUT_LEVELS:
-        raise ValueError(f"{design.category} has too many levels to spell out; fit() does not need that.")
-
-    terms = [
-        {"feature": name, "position": position, "mean": scaling.means[position], "std": scaling.stds[position]}
-        for position, name in enumerate(design.features)
-    ]
-    for level, size in sorted(levels)[1:]:
-        share = size / scaling.n
-        std = (share * (1 - share)) ** 0.5
-        terms.append({"feature": f"{design.category}_{level}", "level": level, "mean": share, "std": std})
-    every_term = F.inline(vector(terms, "struct<feature:string, position:int, level:string, mean:double, std:double>"))
-    raw_value = f"nvl(get(array({', '.join(design.features)}), position), double({design.category} = level))"
+    levels = materialise(rows.groupBy(F.col(design.category).alias("level")).agg(*_Scaling.parts(design)))
+    scaling, k = _Scaling.of(levels, design), len(design.features)
+    numeric = literal_table(
+        rows.sparkSession, feature=design.features, position=range(k), mean=scaling.means[:k], std=scaling.stds[:k]
+    )
+    indicators = scaling.indicators(levels).where("NOT is_baseline")
+    indicators = indicators.selectExpr(f"concat('{design.category}_', level) AS feature", "level", "mean", "std")
+    blocks = F.lit(scaling.levels // TERMS_PER_BLOCK + 1)
+    terms = numeric.unionByName(indicators, allowMissingColumns=True)
+    terms = terms.withColumn("block", F.pmod(F.hash("feature"), blocks))
+    in_blocks = rows.select(
+        id_column, design.category, *design.features, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    )
+    raw_value = f"nvl(get(array({', '.join(design.features)}), int(position)), double({design.category} = level))"
     return (
-        rows.select("*", every_term)
+        join_lookup(in_blocks, terms, ["block"], [id_column])
         .selectExpr("*", f"{raw_value} AS raw_value")
         .selectExpr(id_column, "feature", "raw_value", "if(std > 0, (raw_value - mean) / std, 0) AS z_value")
     )
@@ -89,8 +118,10 @@ def fit(rows: DataFrame, design: Design, is_training: Column | None = None) -> D
 
     Among equally good fits the one with the smallest coefficients is chosen. Without training rows the model is empty.
     """
-    scaling, k = _Scaling.of(rows, design), len(design.features)
-    levels = materialise(_level_moments(rows, design, scaling, is_training))
+    levels = materialise(_level_moments(rows, design, is_training))
+    scaling, k = _Scaling.of(levels, design), len(design.features)
+    centre = F.zip_with("training.means", vector(scaling.means), lambda own, overall: own - overall)
+    levels = scaling.indicators(levels).withColumn("centre", centre)
     solution = _solve(levels, scaling)
     slopes, anchor = solution or (np.zeros(k), np.zeros(k + 1))
 
@@ -118,20 +149,12 @@ def fit(rows: DataFrame, design: Design, is_training: Column | None = None) -> D
     return terms.selectExpr("feature", "level", "mean", "std", "weight", coefficient)
 
 
-def _level_moments(rows: DataFrame, design: Design, scaling: _Scaling, is_training: Column | None) -> DataFrame:
-    """Per level: its indicator's scaling, its ``training`` moments and their ``centre`` relative to all rows."""
-    if is_training is not None:
-        rows = rows.withColumns({name: F.when(is_training, F.col(name)) for name in design.numeric})
-    levels = rows.groupBy(F.col(design.category).alias("level")).agg(
-        (F.count("*") / scaling.n).alias("mean"), moments(design.numeric).alias("training")
-    )
-    return levels.withColumns(
-        {
-            "std": F.expr("sqrt(mean * (1 - mean))"),
-            "is_baseline": F.col("level") == F.lit(scaling.baseline),
-            "centre": F.zip_with("training.means", vector(scaling.means), lambda own, overall: own - overall),
-        }
-    )
+def _level_moments(rows: DataFrame, design: Design, is_training: Column | None) -> DataFrame:
+    """Per level, in one pass: the parts of the scaling, and the moments of its ``training`` rows."""
+    chosen = F.lit(True) if is_training is None else is_training
+    training = {f"training_{name}": F.when(chosen, F.col(name)) for name in design.numeric}
+    levels = rows.withColumns(training).groupBy(F.col(design.category).alias("level"))
+    return levels.agg(*_Scaling.parts(design), moments(list(training)).alias("training"))
 
 
 def _solve(levels: DataFrame, scaling: _Scaling) -> tuple[np.ndarray, np.ndarray] | None:
@@ -179,7 +202,8 @@ def predict(rows: DataFrame, design: Design, model: DataFrame) -> DataFrame:
     predicted = F.col("_effect") + weights.get(INTERCEPT, 0.0)
     for name in design.features:
         predicted += F.col(name) * weights.get(name, 0.0)
-    return rows.join(lookup_table(effects), design.category, "left").withColumn("predicted", predicted).drop("_effect")
+    with_effects = join_lookup(rows, effects, [design.category], design.features, "left")
+    return with_effects.withColumn("predicted", predicted).drop("_effect")
 
 
 def strongest_features(model: DataFrame, count: int) -> DataFrame:
@@ -245,7 +269,7 @@ def cross_validate(rows: DataFrame, design: Design, fold: str) -> DataFrame:
         for j, name in enumerate(design.features)
     )
     predicted = implied(len(design.features))
-    scored = rows.join(lookup_table(_fold_models(rows, design, fold)), [design.category, fold]).selectExpr(
+    scored = join_lookup(rows, _fold_models(rows, design, fold), [design.category, fold], design.numeric).selectExpr(
         "*", f"if(seen, {predicted}, NULL) AS predicted", f"seen AND ({breaks_dependence}) AS is_open"
     )
     results = scored.groupBy(fold, "n_train").agg(

@@ -35,12 +35,12 @@ def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
 
 def fertilizer_yield_test(spark: SparkSession, source: str) -> DataFrame:
     """Whether fertilizer and yield are correlated, overall and within each crop."""
-    return responses.fertilizer_yield_test(load_panel(spark, source))
+    return responses.fertilizer_yield_test(responses.fertilizer_lines(load_panel(spark, source)))
 
 
 def fertilizer_trend_line(spark: SparkSession, source: str) -> DataFrame:
     """The points of the trend line of yield on fertilizer."""
-    return responses.fertilizer_trend_line(load_panel(spark, source))
+    return responses.fertilizer_trend_line(responses.fertilizer_lines(load_panel(spark, source)))
 
 
 def fertilizer_fit_by_farm(spark: SparkSession, source: str) -> DataFrame:

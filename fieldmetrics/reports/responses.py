@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.arithmetic import round_double, round_root_even, rounded_mean, written_mean
+from fieldmetrics.functions.arithmetic import (
+    round_double,
+    round_root_even,
+    rounded_mean,
+    written_difference,
+    written_mean,
+)
 from fieldmetrics.functions.measures import ALL_CROPS, RAINFALL_LABELS, band_label
-from fieldmetrics.functions.statistics import SIGNIFICANCE, pair_moments, written_deviation
+from fieldmetrics.functions.statistics import SIGNIFICANCE, pair_moments
 from fieldmetrics.operators import lines
 from fieldmetrics.operators.huber import huber_fit
 from fieldmetrics.operators.sampling import sample_per_group
+from fieldmetrics.session import broadcast_if_small
 
 YIELD, FERTILIZER = "yield_mt", "fertilizer_kg_ha"
 MEASURES = (YIELD, FERTILIZER, "labour_mandays_ha", "rainfall_mm", "area_planted_ha")
@@ -21,19 +28,22 @@ def correlation_matrix(panel: DataFrame) -> DataFrame:
     return lines.correlation_matrix(panel, MEASURES).withColumn("r", round_double(F.col("r"), 3))
 
 
-def fertilizer_yield_test(panel: DataFrame, alpha: float = SIGNIFICANCE) -> DataFrame:
-    """Whether fertilizer and yield are correlated, overall and within each crop. The sign is in ``r``."""
+def fertilizer_lines(panel: DataFrame) -> DataFrame:
+    """The least-squares line of yield on fertilizer for the ``scope`` of ``all`` observations and of each ``crop``."""
     pairs, moments = panel.dropna(subset=[FERTILIZER, YIELD]), pair_moments(FERTILIZER, YIELD)
     overall = pairs.agg(F.lit("all").alias("scope"), F.lit(ALL_CROPS).alias("crop"), *moments)
     per_crop = pairs.dropna(subset="crop").groupBy("crop").agg(F.lit("crop").alias("scope"), *moments)
-    return lines.with_line(overall.unionByName(per_crop)).select(
-        "scope", "crop", "n", "r", "p_value", (F.col("p_value") < alpha).alias("significant")
-    )
+    return lines.with_line(overall.unionByName(per_crop))
+
 
+def fertilizer_yield_test(fitted: DataFrame, alpha: float = SIGNIFICANCE) -> DataFrame:
+    """From :func:`fertilizer_lines`, whether fertilizer and yield are correlated. The sign is in ``r``."""
+    return fitted.select("scope", "crop", "n", "r", "p_value", (F.col("p_value") < alpha).alias("significant"))
 
-def fertilizer_trend_line(panel: DataFrame, points: int = 100) -> DataFrame:
-    """The points of the chart's least-squares line of yield on fertilizer, over all observations."""
-    line = lines.line_points(lines.linear_fit(panel, FERTILIZER, YIELD), points)
+
+def fertilizer_trend_line(fitted: DataFrame, points: int = 100) -> DataFrame:
+    """From :func:`fertilizer_lines`, the points of the chart's line over all observations."""
+    line = lines.line_points(fitted.where("scope = 'all'"), points)
     return line.select("point_no", "x", "y_hat", "slope", "intercept", "r")
 
 
@@ -57,15 +67,20 @@ def fertilizer_scatter_sample(panel: DataFrame, size: int = 200) -> DataFrame:
 
 
 def rainfall_response(panel: DataFrame) -> DataFrame:
-    """Yield statistics for all six rainfall bands, empty ones too, marking the one with the highest mean."""
+    """Yield statistics for all six rainfall bands, empty ones too, marking the one with the highest mean.
+
+    Deviations are taken from exact differences to the band's mean, so large yields cost them no digits.
+    """
+    yields = panel.select("band_order", YIELD).dropna()
+    centres = yields.groupBy("band_order").agg(F.avg(YIELD).alias("centre"))
     bands = (
-        panel.dropna(subset=["band_order", YIELD])
+        yields.join(broadcast_if_small(centres, len(RAINFALL_LABELS)), "band_order")
         .groupBy("band_order")
         .agg(
             written_mean(YIELD).alias("mean"),
             F.count("*").alias("n"),
             rounded_mean(YIELD, 1).alias("mean_yield"),
-            round_root_even(written_deviation(YIELD), 1).alias("std_yield"),
+            round_root_even(F.stddev_samp(written_difference(YIELD, "centre")), 1).alias("std_yield"),
         )
     )
     found = bands.selectExpr(

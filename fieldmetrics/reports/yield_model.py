@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.operators import regression
 from fieldmetrics.operators.sampling import SEED, holdout_split
+from fieldmetrics.session import materialise
 
 DESIGN = regression.Design(
     label="yield_mt", features=("fertilizer_kg_ha", "labour_mandays_ha", "rainfall_mm", "month"), category="crop"
@@ -50,18 +51,24 @@ class HoldoutFit:
 
     def metrics(self) -> DataFrame:
         """The sizes of both parts, and the accuracy on the test rows."""
-        held_out = self.predictions().withColumn("predicted", F.expr("if(is_test, predicted, NULL)"))
-        sizes = (F.expr("count_if(NOT is_test) AS n_train"), F.expr("count_if(is_test) AS n_test"))
-        return held_out.agg(*sizes, *regression.accuracy("actual", "predicted"))
+        return holdout_metrics(self.predictions())
 
     def top_features(self, count: int = 6) -> DataFrame:
         """The features that move yield most, in tonnes per standard deviation."""
         return regression.strongest_features(self.model, count)
 
 
+def holdout_metrics(predictions: DataFrame) -> DataFrame:
+    """:meth:`HoldoutFit.metrics` from predictions that are already made."""
+    held_out = predictions.withColumn("predicted", F.expr("if(is_test, predicted, NULL)"))
+    sizes = (F.expr("count_if(NOT is_test) AS n_train"), F.expr("count_if(is_test) AS n_test"))
+    return held_out.agg(*sizes, *regression.accuracy("actual", "predicted"))
+
+
 def fit_with_holdout(panel: DataFrame, test_share: float = 0.2, seed: int = SEED) -> HoldoutFit:
-    """Split the observations and fit the model on the training part."""
-    rows = split(panel, test_share, seed)
+    """Split the observations and fit the model on the training part. The panel is read once."""
+    needed = [name for name in panel.columns if name in ("obs_id", "is_test", DESIGN.category, *DESIGN.numeric)]
+    rows = split(materialise(complete_rows(panel).select(needed)), test_share, seed)
     return HoldoutFit(rows, regression.fit(rows, DESIGN, ~F.col("is_test")))
 
 

@@ -56,6 +56,11 @@ def test_decimals_and_doubles_round_the_same_digits_differently(spark):
         ([0.2, 0.30000000000000004], 1.0, 0.3),
         ([-0.7, -0.8], -2.0, -0.8),
         ([1e30, 3e30], 4e30, 2e30),
+        ([1e20, 3.0, -1e20], 3.0, 1.0),
+        ([9e19, 9e19, 0.5, -9e19, -9e19, 1.0], 2.0, 0.2),
+        ([9e19, 9e19, 9e19], 2.7e20, 9e19),
+        ([0.5, 1e-30], 1.0, 0.3),
+        ([123456789.25, 123456789.25], 246913578.0, 123456789.2),
         ([None], 0.0, None),
     ],
 )
@@ -96,6 +101,8 @@ def test_quarter_labels():
     [
         (0.6, 3, 1 - 2 * math.asin(0.6) / math.pi),
         (-0.6, 4, 0.4),
+        (0.3, 6, 1 - 1.5 * 0.3 + 0.5 * 0.3**3),
+        (1e-7, 3, 1 - 2 * math.asin(1e-7) / math.pi),
         (0.0, 50, 1.0),
         (1.0, 5, 0.0),
         (0.5, 2, None),
@@ -108,7 +115,7 @@ def test_p_values_match_closed_forms(spark, r, n, p):
     assert values(found) == [pytest.approx(p, abs=1e-9)]
 
 
-def test_p_values_are_smooth_where_the_method_changes(spark):
+def test_p_values_change_smoothly_with_the_number_of_rows(spark):
     rows = literal_table(spark, r=[0.005] * 3, n=[99_999, 100_000, 100_001])
     before, at, after = values(rows.select(statistics.correlation_p_value(F.col("r"), F.col("n")).alias("p")))
     assert after - at == pytest.approx(at - before, abs=1e-10)
