@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics.operators.numbering import number_rows
-from fieldmetrics.plans.outputs import publish, row_counts, write_reports
+from fieldmetrics.plans.outputs import count_rows, publish, write_reports
 from fieldmetrics.reports import forecasts, observations, responses, yield_model
-from fieldmetrics.session import materialise, run_together
-from fieldmetrics.sources.panel import RECORD_COLUMNS, parse_uploads
+from fieldmetrics.session import materialise, materialise_table, run_together
+from fieldmetrics.sources.csv_files import export_csv
+from fieldmetrics.sources.panel import RECORD_COLUMNS, parse_uploads, prepare_panel
 from fieldmetrics.sources.store import Store
 
 UPLOADED, MALFORMED = "uploaded_observations", "malformed_upload_lines"
@@ -54,31 +55,60 @@ def train_and_score(store: Store, panel: DataFrame) -> DataFrame:
     return yield_model.estimate_missing_yields(panel, publish(store, MODEL, yield_model.fit_on_all(panel)))
 
 
+def refresh_exports(
+    store: Store, records: DataFrame, uploads: DataFrame | str | None, kpi_path: str, forecast_path: str
+) -> dict[str, DataFrame]:
+    """Replace both CSV exports at their fixed paths, and return them by name as read back.
+
+    They cover the observation ``records`` and the good records of any ``uploads``, whose malformed lines are set
+    aside in ``store``.
+    """
+    records = records.select(*RECORD_COLUMNS)
+    if uploads is not None:
+        records = records.unionByName(load_uploads(store, uploads).where("status = 'ok'").select(*RECORD_COLUMNS))
+    panel = prepare_panel(records)
+    return _write_exports(panel, forecasts.monthly_points(panel), kpi_path, forecast_path)
+
+
+def _write_exports(panel: DataFrame, points: DataFrame, kpi_path: str, forecast_path: str) -> dict[str, DataFrame]:
+    exports = [
+        partial(export_csv, observations.monthly_kpis(panel), kpi_path),
+        partial(export_csv, forecasts.trend_forecast(points), forecast_path),
+    ]
+    return dict(zip((KPI_EXPORT, FORECAST_EXPORT), run_together(panel.sparkSession, exports)))
+
+
 def run_statistics(store: Store, panel: DataFrame) -> DataFrame:
-    """Publish every summary, test, model output, forecast and export of prepared observations in one commit.
+    """Publish every summary, test, model output and forecast of prepared observations in one commit, then the exports.
 
-    The model is fitted once and the series are built once. Returns each output's ``row_count`` as read back.
+    The panel is prepared once, and so are the series, the fertilizer lines, the model and its predictions. The exports
+    lie in folders of their names. Returns each output's ``row_count`` as read back.
     """
-    shared = [partial(materialise, forecasts.monthly_points(panel)), partial(yield_model.fit_with_holdout, panel)]
-    points, fit = run_together(store.spark, shared)
+    panel = materialise_table(panel, "panel")
+
+    def scored_model() -> tuple[yield_model.HoldoutFit, DataFrame]:
+        fitted = yield_model.fit_with_holdout(panel)
+        return fitted, materialise(fitted.predictions())
+
+    shared = [partial(materialise, step(panel)) for step in (forecasts.monthly_points, responses.fertilizer_lines)]
+    points, lines, (fit, predictions) = run_together(store.spark, [*shared, scored_model])
     outputs = {
         "panel_prepare": partial(observations.prepared_rows, panel),
         "dataset_profile": partial(observations.dataset_profile, panel),
         "quarterly_kpis": partial(observations.quarterly_kpis, panel),
         "annual_crop_summary": partial(observations.annual_crop_summary, panel),
         "correlation_matrix": partial(responses.correlation_matrix, panel),
-        "fertilizer_yield_test": partial(responses.fertilizer_yield_test, panel),
+        "fertilizer_yield_test": partial(responses.fertilizer_yield_test, lines),
         "rainfall_response": partial(responses.rainfall_response, panel),
-        "fertilizer_trend_line": partial(responses.fertilizer_trend_line, panel),
-        "yield_model_predictions": fit.predictions,
-        "yield_model_metrics": fit.metrics,
+        "fertilizer_trend_line": partial(responses.fertilizer_trend_line, lines),
+        "yield_model_predictions": lambda: predictions,
+        "yield_model_metrics": partial(yield_model.holdout_metrics, predictions),
         "yield_model_top_features": fit.top_features,
         "series_summary": partial(forecasts.series_summary, points),
         "difference_normality_test": partial(forecasts.difference_normality_test, points),
         "forecast_chart_series": partial(forecasts.chart_series, points),
-        KPI_EXPORT: partial(observations.monthly_kpis, panel),
-        FORECAST_EXPORT: partial(forecasts.trend_forecast, points),
     }
     with store.transaction() as changes:
-        write_reports(changes, outputs, as_csv=(KPI_EXPORT, FORECAST_EXPORT))
-    return row_counts(changes, outputs).withColumnRenamed("name", "output_name")
+        write_reports(changes, outputs)
+    exports = _write_exports(panel, points, f"{store.root}/{KPI_EXPORT}", f"{store.root}/{FORECAST_EXPORT}")
+    return count_rows({name: changes.read(name) for name in outputs} | exports).withColumnRenamed("name", "output_name")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,33 +10,26 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.operators.frames import as_doubles, union_all
 from fieldmetrics.session import run_together
-from fieldmetrics.sources.store import Snapshot, Store, Transaction
+from fieldmetrics.sources.store import Store, Transaction
 from fieldmetrics.sources.tables import literal_table
 
 
-def publish(store: Store, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-    """Replace one table or export, and return it as read back. Sorted rows give files that are in order."""
+def publish(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    """Replace one table, and return it as read back."""
     with store.transaction() as changes:
-        changes.replace(name, rows, file_format=file_format)
+        changes.replace(name, rows)
     return changes.read(name)
 
 
-def write_reports(
-    changes: Transaction, reports: Mapping[str, Callable[[], DataFrame]], as_csv: Collection[str] = ()
-) -> None:
+def write_reports(changes: Transaction, reports: Mapping[str, Callable[[], DataFrame]]) -> None:
     """Compute the reports side by side, each replacing the table of its name."""
 
     def write(name: str) -> None:
-        changes.replace(name, as_doubles(reports[name]()), file_format="csv" if name in as_csv else "parquet")
+        changes.replace(name, as_doubles(reports[name]()))
 
     run_together(changes.store.spark, [partial(write, name) for name in reports])
 
 
-def row_counts(snapshot: Snapshot, names: Iterable[str]) -> DataFrame:
-    """The ``row_count`` of each stored table ``name``, read back from its files."""
-    return count_rows({name: snapshot.read(name) for name in names})
-
-
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each table ``name``, all in one job."""
     rows = union_all(table.select(F.lit(name).alias("name")) for name, table in tables.items())

@@ -1,10 +1,16 @@
-"""The CSV dialect of exports: UTF-8, a header, doubled quotes, ISO dates and empty fields for nulls."""
+"""CSV exports at fixed paths: UTF-8, a header, doubled quotes, ISO dates and empty fields for nulls."""
 
 from __future__ import annotations
 
+import csv
+import io
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldmetrics.sources.files import Folder
+
 WRITE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -18,10 +24,39 @@ WRITE_OPTIONS = {
 # Unquoted empty fields always read as null. A null marker that never occurs keeps "" an empty string.
 READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "nullValue": "\uffffnull\uffff", "mode": "FAILFAST"}
 
+PART_FILES = "part-???????.csv"
+
 # Enough optional places for the smallest double.
 PLAIN_DIGITS = "0.0" + "#" * 340
 
 
+def export_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the export in the folder ``path``, and return it as read back from there with their schema.
+
+    The files are always called ``part-0000000.csv`` and onwards, and in name order they give the rows' order. They are
+    written beside the folder first, so a run that stops while writing leaves the earlier export whole, and one that
+    stops while publishing is mended by the next. Each file then takes the place of its earlier version. Parts that a
+    shorter export does not need are left with just the header, and other files in the folder are not touched.
+    """
+    spark = rows.sparkSession
+    above, _, name = Folder(spark, path).path.rpartition("/")
+    parent, staging = Folder(spark, above), f"_staging/{uuid.uuid4().hex}"
+    without_exponents(rows).write.options(**WRITE_OPTIONS).csv(f"{parent.path}/{staging}")
+    parts = sorted(parent.glob(f"{staging}/part-*"), key=lambda part: (len(part), part))
+    for surplus in range(len(parts), len(parent.glob(f"{name}/{PART_FILES}"))):
+        parts.append(f"{staging}/empty-{surplus}")
+        parent.write(parts[-1], _header(rows))
+    for number, part in enumerate(parts):
+        parent.rename(part, f"{name}/part-{number:07d}.csv", replace=True)
+    return spark.read.schema(rows.schema).options(**READ_OPTIONS, pathGlobFilter=PART_FILES).csv(f"{above}/{name}")
+
+
+def _header(rows: DataFrame) -> bytes:
+    line = io.StringIO()
+    csv.writer(line, lineterminator=WRITE_OPTIONS["lineSep"]).writerow(rows.columns)
+    return line.getvalue().encode()
+
+
 def without_exponents(frame: DataFrame) -> DataFrame:
     """Spell doubles in plain digits. Spark would write twelve million as ``1.2E7``, which some BI tools misread."""
 

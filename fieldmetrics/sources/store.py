@@ -3,34 +3,34 @@
 Spark writes every change into a new folder, ``<table>/write_id=<id>/``. A small numbered file under ``_commits/``
 then lists the folders that make up each table, and readers follow the newest list. A job that stops midway
 therefore leaves the previous state whole, and running it again cannot double any row. Nothing is ever
-overwritten or deleted; :meth:`Snapshot.unused_folders` tells a retention job what it may remove.
+overwritten or deleted; :meth:`Snapshot.unused_folders` tells a retention job what it may remove. A store takes one
+writer at a time.
 """
 
 from __future__ import annotations
 
-import copy
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldmetrics.sources import csv_files
+from fieldmetrics.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
 WRITE_ID = "write_id"
-COMMIT_ATTEMPTS = 10
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed the same table first. Nothing was committed, and the job can be run again."""
+    """Another job committed to the store first. Nothing was committed, and the job can be run again."""
 
 
 @dataclass
@@ -38,19 +38,17 @@ class StoredTable:
     """A commit's record of one table. ``folders`` are relative to the table's own folder."""
 
     schema: dict
-    file_format: str
     partition_by: list[str]
     folders: list[str]
 
 
 class Store:
-    """The tables under one root, on any file system that Spark can reach. Each takes one writer at a time."""
+    """The tables under one root, on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.root = self._files.makeQualified(self._path(str(root))).toString()
+        self.folder = Folder(spark, root)
+        self.root = self.folder.path
 
     def snapshot(self) -> Snapshot:
         """The newest committed state. It stays readable and unchanged whatever is committed later."""
@@ -69,30 +67,28 @@ class Store:
             self.commit(changes)
 
     def commit(self, changes: Transaction) -> None:
-        """Publish a transaction on top of the newest commit, by renaming its finished list to the next number."""
-        for _ in range(COMMIT_ATTEMPTS):
-            state = changes.applied_to(self._newest_commit())
-            target = self._path(f"{self.root}/_commits/{state['version']:010d}.json")
-            draft = self._path(f"{self.root}/_commits/{uuid.uuid4().hex}.draft")
-            with closing(self._files.create(draft, False)) as stream:
-                stream.write(json.dumps(state).encode())
-            if not self._files.exists(target) and self._files.rename(draft, target):
-                log.info("Published commit %d of %s", state["version"], self.root)
-                return
-        raise ConcurrentWriteError(f"Other jobs kept committing to {self.root} first.")
-
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted paths that match ``pattern``; both are relative to the root."""
-        matches = self._files.globStatus(self._path(f"{self.root}/{pattern}")) or ()
-        depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        """Publish a transaction by giving its finished list the number after that of the commit it began from."""
+        version = changes.version + 1
+        if self.folder.exists(_commit_file(version)):
+            raise ConcurrentWriteError(f"Another job committed to {self.root} first; a store takes one at a time.")
+        draft = f"_commits/{uuid.uuid4().hex}.draft"
+        self.folder.write(draft, json.dumps(changes.contents() | {"version": version}).encode())
+        self.folder.rename(draft, _commit_file(version))
+        log.info("Published commit %d of %s", version, self.root)
 
     def _newest_commit(self) -> dict:
-        commits = self._files.globStatus(self._path(f"{self.root}/_commits/*.json"))
-        if not commits:
+        """Commits are numbered without gaps, so a binary search finds the last however many there are."""
+
+        def is_missing(version: int) -> bool:
+            return not self.folder.exists(_commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond == 1:
             return {"version": 0, "tables": {}, "progress": {}}
-        with closing(self._files.open(commits[len(commits) - 1].getPath())) as stream:
-            return json.loads(stream.readAllBytes())
+        newest = bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing) - 1
+        return json.loads(self.folder.read(_commit_file(newest)))
 
 
 class Snapshot:
@@ -101,8 +97,11 @@ class Snapshot:
     def __init__(self, store: Store, commit: dict) -> None:
         self.store = store
         self.version: int = commit["version"]
-        self.tables = {name: StoredTable(**entry) for name, entry in commit["tables"].items()}
-        self.progress: dict[str, int] = dict(commit["progress"])
+        self.tables = {
+            name: StoredTable(entry["schema"], entry["partition_by"], entry["folders"])
+            for name, entry in commit["tables"].items()
+        }
+        self.progress: dict[str, int | str] = dict(commit["progress"])
         self._commit = commit
 
     def __contains__(self, name: str) -> bool:
@@ -128,9 +127,8 @@ class Snapshot:
         if not folders:
             return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
         columns = schema.fieldNames()
-        options = csv_files.READ_OPTIONS if table.file_format == "csv" else {}
-        reader = spark.read.format(table.file_format).options(basePath=f"{self.store.root}/{name}", **options)
-        return reader.schema(schema.add(WRITE_ID, "string")).load(folders).select(*columns)
+        reader = spark.read.option("basePath", f"{self.store.root}/{name}")
+        return reader.schema(schema.add(WRITE_ID, "string")).parquet(*folders).select(*columns)
 
     def last_write(self, name: str) -> int:
         """The number that the newest files of a table carry, which rises with each write; 0 without any."""
@@ -140,9 +138,9 @@ class Snapshot:
     def unused_folders(self) -> list[str]:
         """The folders that were replaced, dropped or never committed. Ask only while no job is writing."""
         found = set()
-        for name in {write.partition("/")[0] for write in self.store.glob(f"*/{WRITE_ID}=*")}:
+        for name in {write.partition("/")[0] for write in self.store.folder.glob(f"*/{WRITE_ID}=*")}:
             levels = (WRITE_ID, *(self.tables[name].partition_by if name in self else ()))
-            found.update(self.store.glob("/".join([name, *(f"{column}=*" for column in levels)])))
+            found.update(self.store.folder.glob("/".join([name, *(f"{column}=*" for column in levels)])))
         used = {f"{name}/{folder}" for name, table in self.tables.items() for folder in table.folders}
         return [f"{self.store.root}/{folder}" for folder in sorted(found - used)]
 
@@ -150,11 +148,9 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that is being changed. It reads its own writes; nobody else sees them before the commit."""
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
-    ) -> None:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
-        self.tables[name] = self._write(name, rows, partition_by, file_format)
+        self.tables[name] = self._write(name, rows, partition_by)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add ``rows``, creating the table if it is absent."""
@@ -164,52 +160,45 @@ class Transaction(Snapshot):
         """Replace the partitions that ``rows`` has and keep all others, creating the table if it is absent."""
         self._add(name, rows, partition_by, keep_touched=False)
 
+    def replace_newest(self, name: str, rows: DataFrame, writes: int) -> None:
+        """Put ``rows`` in place of the last few ``writes`` to an unpartitioned table."""
+        self.append(name, rows)
+        del self.tables[name].folders[-writes - 1 : -1]
+
     def drop(self, name: str) -> None:
         """Forget a table, if there is one. Its files stay."""
         self.tables.pop(name, None)
 
+    def contents(self) -> dict:
+        """The tables and counters, as a commit lists them."""
+        return {"tables": {name: asdict(table) for name, table in self.tables.items()}, "progress": self.progress}
+
     def is_changed(self) -> bool:
         """Whether there is anything to commit."""
-        return any(self._edits())
-
-    def applied_to(self, newest: dict) -> dict:
-        """The commit that follows ``newest``, which may hold other jobs' work unless they changed the same things."""
-        state = copy.deepcopy(newest) | {"version": newest["version"] + 1}
-        for section, name, entry in self._edits():
-            if state[section].pop(name, None) != self._commit[section].get(name):
-                raise ConcurrentWriteError(f"Another job changed {name} in {self.store.root} first.")
-            if entry is not None:
-                state[section][name] = entry
-        return state
-
-    def _edits(self) -> Iterator[tuple[str, str, object]]:
-        current = {"tables": {name: asdict(table) for name, table in self.tables.items()}, "progress": self.progress}
-        for section, entries in current.items():
-            for name in entries | self._commit[section]:
-                if entries.get(name) != self._commit[section].get(name):
-                    yield section, name, entries.get(name)
+        return self.contents() | {"version": self.version} != self._commit
 
     def _add(self, name: str, rows: DataFrame, partition_by: Sequence[str], keep_touched: bool) -> None:
         if name not in self:
-            self.tables[name] = self._write(name, rows, partition_by, "parquet")
+            self.tables[name] = self._write(name, rows, partition_by)
             return
         table = self.tables[name]
         stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table.schema)}
         if dict(rows.dtypes) != stored or list(partition_by) != table.partition_by:
             raise ValueError(f"{name} is stored as {stored} by {table.partition_by}, not as {dict(rows.dtypes)}.")
-        added = self._write(name, rows.select(*stored), partition_by, table.file_format).folders
+        added = self._write(name, rows.select(*stored), partition_by).folders
         replaced = set() if keep_touched else {_partition(folder) for folder in added}
         table.folders = [folder for folder in table.folders if _partition(folder) not in replaced] + added
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], file_format: str) -> StoredTable:
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> StoredTable:
         folder = f"{name}/{WRITE_ID}={self.version + 1}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write
-        if file_format == "csv":
-            writer = csv_files.without_exponents(rows).write.options(**csv_files.WRITE_OPTIONS)
-        writer.format(file_format).partitionBy(*partition_by).save(f"{self.store.root}/{folder}")
-        written = self.store.glob("/".join([folder, *(f"{column}=*" for column in partition_by)]))
+        rows.write.partitionBy(*partition_by).parquet(f"{self.store.root}/{folder}")
+        written = self.store.folder.glob("/".join([folder, *(f"{column}=*" for column in partition_by)]))
         folders = [path.removeprefix(f"{name}/") for path in written]
-        return StoredTable(rows.schema.jsonValue(), file_format, list(partition_by), folders)
+        return StoredTable(rows.schema.jsonValue(), list(partition_by), folders)
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}.json"
 
 
 def _partition(folder: str) -> str:
