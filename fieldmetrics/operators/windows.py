@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import month_number
 from fieldmetrics.operators.frames import join_null_safe
+from fieldmetrics.operators.joins import join_lookup
 from fieldmetrics.operators.numbering import number_rows
-from fieldmetrics.session import lookup_table
 
 BLOCK_ROWS = 10_000
 SALTS = 1024
@@ -55,7 +55,7 @@ def with_history_in_blocks(
     )
     day = order[0]
     days = numbered.groupBy(*keys, day).agg(F.sum(value).alias(value))
-    return in_blocks.join(lookup_table(days.select(*keys, day, _year_to_date(keys, day, value))), [*keys, day])
+    return join_lookup(in_blocks, days.select(*keys, day, _year_to_date(keys, day, value)), [*keys, day], order)
 
 
 def _previous(keys: Sequence[str], order: Sequence[str], value: str, depth: int) -> list[Column]:
@@ -82,7 +82,7 @@ def with_rank_and_mean(rows: DataFrame, keys: Sequence[str], value: str) -> Data
         (F.zeroifnull(F.sum("_rows").over(better)) + 1).alias("rank"),
         F.try_divide(total, F.sum("_values").over(group)).alias("group_mean"),
     )
-    return join_null_safe(rows, lookup_table(places), [*keys, value])
+    return join_lookup(rows, places, [*keys, value], rows.columns)
 
 
 def superseded_rows(rows: DataFrame, keys: Sequence[str], id_column: str, version: Column) -> DataFrame:

@@ -8,20 +8,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import quarter_days
+from fieldmetrics.operators.frames import union_all
 from fieldmetrics.plans.outputs import write_reports
 from fieldmetrics.reports import cards, charts, inputs
 from fieldmetrics.reports.completeness import AuditScope
-from fieldmetrics.sources.schemas import CROP_PRICES, DIMENSIONS, FACTS
-from fieldmetrics.sources.store import Store
-from fieldmetrics.sources.warehouse import Warehouse
+from fieldmetrics.reports.rollups import roll_up
+from fieldmetrics.sources.schemas import CROP_PRICES, DIMENSIONS
+from fieldmetrics.sources.store import Snapshot, Store
+from fieldmetrics.sources.warehouse import Slice, Warehouse
 
+# Of each chart and table, the figures that it shows and the column that holds its status; then the labels they share.
+WIDGETS = {
+    "actual_forecast_target": ("actual_mt", "forecast_mt", "target_mt", None),
+    "crop_mix": ("total_yield_mt", "share_pct", None, None),
+    "farm_scorecard": ("total_yield_mt", "attainment_pct", "variance_pct", "status"),
+    "input_plan_status": ("total_planned", "total_actual", "utilisation_pct", "band"),
+    "input_shortfalls": ("shortfall_qty", "utilisation_pct", "attainment_pct", None),
+    "crop_forecast": ("forecast_mt", "ci_lower", "ci_upper", None),
+}
+WIDGET_LABELS = ("farm_name", "crop_name", "month_start", "input_name", "input_category", "unit")
+WIDGET_VALUES = ("value_1", "value_2", "value_3", "status")
 
-def publish_dashboard(store: Store, warehouse: Warehouse, quarter: str, scope: AuditScope = AuditScope()) -> DataFrame:
-    """Replace all ten tables in one commit, and return the headline cards of ``quarter`` from what was published."""
+
+def publish_dashboard(
+    store: Store, warehouse: Warehouse, quarter: str, choice: Slice = Slice(), scope: AuditScope = AuditScope()
+) -> DataFrame:
+    """Replace all ten tables in one commit, and return the headline cards of ``quarter`` from what was published.
+
+    Every table shows only the crops and farms of ``choice``; give each choice its own store. Each fact is read once.
+    """
     as_of = quarter_days(quarter)[1]
 
-    # Opening the sources before the tables are built side by side pins all of them to the same files.
-    source = warehouse.with_tables(**{t.name: warehouse.table(t.name) for t in (*DIMENSIONS, *FACTS, CROP_PRICES)})
+    # Opening the labels before the tables are built side by side pins all of them to the same files.
+    source = warehouse.with_tables(**{table.name: warehouse.table(table.name) for table in (*DIMENSIONS, CROP_PRICES)})
+    source = roll_up(source.narrowed([choice]))
     tables = {
         "yield_card": partial(cards.yield_card, source),
         "revenue_card": partial(cards.revenue_card, source),
@@ -41,3 +61,17 @@ def publish_dashboard(store: Store, warehouse: Warehouse, quarter: str, scope: A
     published["yield"] = published["yield"].where("scope = 'all'")
     unfiltered = {card: table.withColumn("slice_name", F.lit("all")) for card, table in published.items()}
     return cards.pick_headlines(unfiltered, quarter, ["all"]).drop("slice_name")
+
+
+def widget_rows(published: Snapshot, quarter: str) -> DataFrame:
+    """What the charts and tables of a published dashboard show for ``quarter``, as one long table by ``widget``."""
+
+    def shown(widget: str) -> DataFrame:
+        table = published.read(widget)
+        if "quarter_str" in table.columns:
+            table = table.where(F.col("quarter_str") == quarter)
+        labels = (label for label in WIDGET_LABELS if label in table.columns)
+        figures = (F.col(own).alias(name) for own, name in zip(WIDGETS[widget], WIDGET_VALUES) if own)
+        return table.select(F.lit(widget).alias("widget"), *labels, *figures)
+
+    return union_all(map(shown, WIDGETS)).select("widget", *WIDGET_LABELS, *WIDGET_VALUES)

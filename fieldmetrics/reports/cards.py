@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.arithmetic import percent, percent_change
-from fieldmetrics.functions.dates import quarter_days, shift_month
+from fieldmetrics.functions.dates import quarter_days, quarter_of, shift_month
 from fieldmetrics.functions.measures import ALL_CROPS, ALL_FARMS
 from fieldmetrics.operators.frames import union_all
 from fieldmetrics.operators.windows import months_earlier
 from fieldmetrics.reports.completeness import AuditScope, months_seen, owed_reports, owing_pairs
+from fieldmetrics.reports.rollups import COSTED_USE, roll_up
 from fieldmetrics.reports.views import FARM_QUARTER, with_quarter
 from fieldmetrics.session import broadcast_if_small
 from fieldmetrics.sources.tables import literal_table
-from fieldmetrics.sources.warehouse import Warehouse
+from fieldmetrics.sources.warehouse import Slice, Warehouse, summed
 
 # The columns that each card shows as its headline and its delta.
 CARD_FIGURES = {
@@ -30,24 +28,14 @@ CARD_FIGURES = {
     "completeness": ("completeness_pct", "vs_baseline"),
 }
 SLICE_QUARTER = ["slice_name", "quarter_start"]
+UNFILTERED = (Slice(),)
 
 
-@dataclass(frozen=True)
-class Slice:
-    """A named choice of the dashboard's filters. An unset filter keeps everything."""
-
-    name: str = "all"
-    crop: str | None = None
-    farm: str | None = None
-
-    def matches(self) -> Column:
-        """Whether a row with ``crop_name`` and ``farm_name`` belongs to this choice."""
-        filters = {"crop_name": self.crop, "farm_name": self.farm}
-        tests = (F.col(column) == value for column, value in filters.items() if value is not None)
-        return reduce(operator.and_, tests, F.lit(True))
-
-
-UNFILTERED = (Slice(),)
+def filter_choices(warehouse: Warehouse, crop: str, farm: str | None = None) -> list[Slice]:
+    """The choices ``crop``, ``farm`` and ``farm_crop``. The farm defaults to the one with the first code."""
+    if farm is None:
+        farm = warehouse.farms.agg(F.min_by("farm_name", F.struct("farm_code", "farm_id"))).first()[0]
+    return [Slice("crop", crop=crop), Slice("farm", farm=farm), Slice("farm_crop", crop, farm)]
 
 
 def _slice_tags(slices: Sequence[Slice]) -> dict[str, Column]:
@@ -118,16 +106,9 @@ def revenue_card(warehouse: Warehouse) -> DataFrame:
 def _utilisation_by_slice(
     warehouse: Warehouse, slices: Sequence[Slice], first: date | None = None, last: date | None = None
 ) -> DataFrame:
-    costed = "(planned_qty IS NOT NULL AND actual_qty IS NOT NULL AND unit_cost_ngn IS NOT NULL)"
-    totals = warehouse.totals(
-        warehouse.bookings(first, last),
-        SLICE_QUARTER,
-        _slice_tags(slices),
-        n_costed=F.expr(f"count_if({costed})"),
-        n_skipped=F.expr(f"count_if(NOT {costed})"),
-        planned_cost_ngn=F.expr(f"sum(planned_qty * unit_cost_ngn) FILTER (WHERE {costed})"),
-        actual_cost_ngn=F.expr(f"sum(actual_qty * unit_cost_ngn) FILTER (WHERE {costed})"),
-    )
+    bookings = warehouse.bookings(first, last)
+    measures = {name: summed(bookings, name, per_fact) for name, per_fact in COSTED_USE.items()}
+    totals = warehouse.totals(bookings, SLICE_QUARTER, _slice_tags(slices), **measures)
     costs = ("actual_cost_ngn", "planned_cost_ngn")
     return with_quarter(totals).withColumns({"utilisation_pct": percent(*costs), "gap_pct": percent_change(*costs)})
 
@@ -146,10 +127,9 @@ def _completeness_by_slice(
     quarters = F.lit([shift_month(scope.first_day, month) for month in range(0, scope.months, 3)])
     pairs = owing_pairs(warehouse, scope).withColumns(tags).groupBy("slice_name").count()
     slots = pairs.select("slice_name", F.explode(quarters).alias("quarter_start"), F.expr("3 * count AS slots"))
-    per_pair = (
-        owed_reports(warehouse, scope)
-        .groupBy("farm_id", "crop_id", "quarter_start")
-        .agg(F.count("*").alias("submitted"), F.bit_count(months_seen()).alias("filled"))
+    owed = owed_reports(warehouse, scope)
+    per_pair = owed.groupBy("farm_id", "crop_id", "quarter_start").agg(
+        summed(owed, "n_reports", "1").alias("submitted"), F.bit_count(months_seen()).alias("filled")
     )
     reported = (
         warehouse.resolve(per_pair)
@@ -185,6 +165,9 @@ def headline_cards(
 ) -> DataFrame:
     """The four cards of ``quarter`` under each choice of filters; the quarters they compare with are filtered alike."""
     first, last = quarter_days(quarter)
+    base_first, base_last = quarter_days(baseline) if baseline else quarter_of(scope.first_day)
+    report_days = min(shift_month(first, -3), base_first), max(last, base_last)
+    warehouse = roll_up(warehouse.narrowed(slices), report_days, booking_days=(first, last))
     cards = {
         "yield": _yield_by_slice(warehouse, slices, shift_month(first, -3), last),
         "revenue": _revenue_by_slice(warehouse, slices, shift_month(first, -3), last),

@@ -147,9 +147,9 @@ def reporting_farms(warehouse: Warehouse) -> DataFrame:
 
     The facts are sketched once per month; quarters and years merge those sketches.
     """
-    farms = warehouse.totals(warehouse.reports(None), ["crop_name", "month_start", "farm_id"], n_reports=F.count("*"))
-    months = farms.groupBy("crop_name", "month_start").agg(
-        F.sum("n_reports").alias("n_reports"), F.hll_sketch_agg("farm_id", SKETCH_BITS).alias("farms")
+    reports = warehouse.known_only(warehouse.reports(None).join(warehouse.crops, "crop_id").drop("crop_id"))
+    months = reports.groupBy("crop_name", "month_start").agg(
+        F.count("*").alias("n_reports"), F.hll_sketch_agg("farm_id", SKETCH_BITS).alias("farms")
     )
     return (
         months.withColumn("grain", F.explode(F.lit(["month", "quarter", "year"])))

@@ -27,7 +27,7 @@ def monthly_yield(warehouse: Warehouse) -> DataFrame:
 
     The status tests the two-place attainment, so 94.96 is shown as 95.0 and is still at risk.
     """
-    reports = warehouse.resolve(with_derived(warehouse.reports(), FACT_YIELD))
+    reports = warehouse.resolve_each(with_derived(warehouse.reports(), FACT_YIELD), "yield_id")
     return with_quarter(reports).select(
         "yield_id",
         F.col("day").alias("report_month"),
@@ -53,8 +53,9 @@ def monthly_yield(warehouse: Warehouse) -> DataFrame:
 
 def input_totals(warehouse: Warehouse, by: Sequence[str]) -> DataFrame:
     """``total_planned``, ``total_actual`` and ``total_cost_ngn`` per ``by``; each sum skips its own nulls."""
+    bookings = warehouse.bookings()
     return warehouse.totals(
-        with_derived(warehouse.bookings(), FACT_INPUTS),
+        with_derived(bookings, FACT_INPUTS) if "unit_cost_ngn" in bookings.columns else bookings,
         by,
         total_planned=F.sum("planned_qty"),
         total_actual=F.sum("actual_qty"),

@@ -14,8 +14,8 @@ from fieldmetrics.sources.schemas import PERIOD_TYPES, Table
 
 PERIOD_FOLDER, QUARTER_FOLDER = "period_folder", "quarter_folder"
 
-# Date keys outside this century share the first or last folder.
-LOWEST_KEY, HIGHEST_KEY = 20000101, 20991231
+# A calendar must lie between these date keys. Others share the first or last folder.
+LOWEST_KEY, HIGHEST_KEY = 19000101, 20991231
 
 
 def _period_folder(period_type: Column) -> Column:
@@ -29,6 +29,12 @@ def quarter_folder(date_id: Column) -> Column:
     return (key / 10_000).cast("int") * 10 + quarter
 
 
+def folder_periods() -> dict[str, Column]:
+    """A stored fact's ``year`` and ``quarter_start`` from its folder alone, so that filters on them skip folders."""
+    year = F.expr(f"int({QUARTER_FOLDER} div 10)")
+    return {"year": year, "quarter_start": F.make_date(year, F.col(QUARTER_FOLDER) % 10 * 3 - 2, F.lit(1))}
+
+
 def folder_columns(table: Table) -> tuple[str, ...]:
     """The columns that a table's folders are named after; dimensions have none."""
     folders = {"period_type": PERIOD_FOLDER, "date_id": QUARTER_FOLDER}

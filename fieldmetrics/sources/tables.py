@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.dates import date_key, month_name, quarter_label
+from fieldmetrics.functions.dates import date_key, key_of, month_name, quarter_label
+from fieldmetrics.sources.layout import HIGHEST_KEY, LOWEST_KEY
 from fieldmetrics.sources.schemas import Table
 
 # The days that the warehouse's calendar covers unless another span is given.
@@ -33,6 +34,8 @@ def literal_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
 
 def date_dimension(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """One row per day, both ends included. Weeks are ISO weeks, and weekdays count from Sunday as 0."""
+    if key_of(first) < LOWEST_KEY or key_of(last) > HIGHEST_KEY:
+        raise ValueError(f"A calendar must lie between {LOWEST_KEY} and {HIGHEST_KEY}.")
     days = spark.range((last - first).days + 1, numPartitions=1)
     day = F.col("full_date")
     return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("full_date")).select(

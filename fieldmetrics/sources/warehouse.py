@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
-from functools import cache, cached_property
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +14,34 @@ from pyspark.sql import functions as F
 from fieldmetrics.functions.dates import key_of
 from fieldmetrics.functions.measures import derived_columns
 from fieldmetrics.session import broadcast_if_small, is_auto_broadcast, lookup_table, materialise
-from fieldmetrics.sources.layout import select_facts
+from fieldmetrics.sources.layout import QUARTER_FOLDER, folder_periods, select_facts
 from fieldmetrics.sources.schemas import FACT_INPUTS, FACT_YIELD, TABLES, Table
 from fieldmetrics.sources.store import Store
 from fieldmetrics.sources.tables import FIRST_DAY, LAST_DAY, date_dimension, read_table
 
+# A join that keeps every fact deals each farm's rows over this many tasks, which Spark may split further.
+FARM_SALTS = 16
+# The ids behind a filter's name are spelled out for the scan up to this many; the join to the labels decides anyway.
+MAX_PUSHED_IDS = 1_000
+
+
+@dataclass(frozen=True)
+class Slice:
+    """A named choice of the dashboard's filters. An unset filter keeps everything."""
+
+    name: str = "all"
+    crop: str | None = None
+    farm: str | None = None
+
+    def filters(self) -> dict[str, str]:
+        """The name that is asked of each filtered dimension, ``crop`` or ``farm``."""
+        return {kind: name for kind, name in (("crop", self.crop), ("farm", self.farm)) if name is not None}
+
+    def matches(self) -> Column:
+        """Whether a row with ``crop_name`` and ``farm_name`` belongs to this choice."""
+        tests = (F.col(f"{kind}_name") == name for kind, name in self.filters().items())
+        return reduce(operator.and_, tests, F.lit(True))
+
 
 class Warehouse:
     """Dimensions and facts, opened on first use by a function from table name to DataFrame.
@@ -47,6 +72,30 @@ class Warehouse:
         """The same warehouse with some tables exchanged."""
         return Warehouse(lambda name: tables[name] if name in tables else self.table(name))
 
+    def narrowed(self, slices: Sequence[Slice]) -> Warehouse:
+        """The warehouse without the crops, farms and facts that none of ``slices`` keeps.
+
+        Names are turned into ids first, so the facts are filtered in their scans, before any join or shuffle.
+        """
+
+        @cache
+        def has_name(kind: str, name: str) -> Column:
+            named = self.table(f"dim_{kind}").where(F.col(f"{kind}_name") == name)
+            ids = [row[0] for row in named.select(f"{kind}_id").take(MAX_PUSHED_IDS + 1)]
+            return F.col(f"{kind}_id").isin(ids) if len(ids) <= MAX_PUSHED_IDS else F.lit(True)
+
+        kept = (reduce(operator.and_, (has_name(*by) for by in one.filters().items()), F.lit(True)) for one in slices)
+        wanted = reduce(operator.or_, kept)
+
+        def open_table(table: str) -> DataFrame:
+            rows, kind = self.table(table), table.removeprefix("dim_")
+            if table in (FACT_YIELD.name, FACT_INPUTS.name):
+                return rows.where(wanted)
+            names = [one.filters().get(kind) for one in slices]
+            return rows if None in names else rows.where(F.col(f"{kind}_name").isin(names))
+
+        return Warehouse(open_table)
+
     @cached_property
     def calendar(self) -> DataFrame:
         """Every known ``date_id`` with its ``day`` and the periods that reports group by."""
@@ -63,7 +112,7 @@ class Warehouse:
 
     @cached_property
     def farms(self) -> DataFrame:
-        """Farm labels. They grow with the facts, so their joins are left to Spark, which splits skewed ones."""
+        """Farm labels. They grow with the facts, so no broadcast is asked for."""
         return self.table("dim_farm").select("farm_id", "farm_code", "farm_name", "state", "region", "is_active")
 
     @cached_property
@@ -95,7 +144,8 @@ class Warehouse:
 
     def _dated(self, table: Table, period_type: str | None, first: date | None, last: date | None) -> DataFrame:
         facts = select_facts(self.table(table.name), period_type, first and key_of(first), last and key_of(last))
-        return facts.join(self.calendar, "date_id")
+        dated = facts.join(self.calendar, "date_id")
+        return dated.withColumns(folder_periods()) if QUARTER_FOLDER in facts.columns else dated
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Add the labels of each crop, input and farm id in ``rows``, dropping rows with an unknown one."""
@@ -103,6 +153,25 @@ class Warehouse:
             rows = rows.join(self.dimension(key), key)
         return rows
 
+    def resolve_each(self, facts: DataFrame, id_column: str) -> DataFrame:
+        """:meth:`resolve` for facts that are not added up, without running a job.
+
+        Farms that are too many to broadcast are joined on a salt as well, so no task gets all of a large farm.
+        """
+        if is_auto_broadcast(self.farms):
+            return self.resolve(facts)
+        salted = facts.withColumn("salt", F.pmod(F.xxhash64(id_column), F.lit(FARM_SALTS)).cast("int"))
+        for key in _label_keys(facts.drop("farm_id")):
+            salted = salted.join(self.dimension(key), key)
+        copies = self.farms.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(FARM_SALTS - 1))))
+        return salted.join(copies, ["farm_id", "salt"]).drop("salt")
+
+    def known_only(self, facts: DataFrame) -> DataFrame:
+        """The facts that :meth:`resolve` would keep, without labels and therefore without moving them."""
+        for key in reversed(_label_keys(facts)):
+            facts = self.mark_unknown(facts, key, "is_unknown").where("NOT is_unknown").drop("is_unknown")
+        return facts
+
     def resolve_by_size(self, facts: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
         """:meth:`resolve` in two parts: farm names with up to ``limit`` facts, and the larger ones if there are any.
 
@@ -150,6 +219,11 @@ class Warehouse:
         return self.totals(reports, by, yield_mt=F.sum("yield_mt"), target_mt=F.sum("target_yield_mt"))
 
 
+def summed(facts: DataFrame, name: str, per_fact: str) -> Column:
+    """Aggregate: the sum of the SQL expression ``per_fact``, or of the column ``name`` in which a rollup holds it."""
+    return F.sum(name if name in facts.columns else F.expr(per_fact))
+
+
 def _label_keys(rows: DataFrame) -> list[str]:
     return [key for key in ("crop_id", "input_id", "farm_id") if key in rows.columns]
 

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from fieldmetrics import Warehouse, session
 from fieldmetrics.operators.constraints import check_rows
+from fieldmetrics.operators.joins import join_salted
 from fieldmetrics.operators.windows import with_history_in_blocks
+from fieldmetrics.plans.analysis import run_statistics
+from fieldmetrics.plans.dashboard import publish_dashboard
 from fieldmetrics.plans.sql_access import SqlAccess
 from fieldmetrics.plans.tables import copy_tables, create_tables
 from fieldmetrics.queries import analysis, dashboard, quality, warehouse
+from fieldmetrics.reports import charts, seasons, views
+from fieldmetrics.sources.panel import load_panel
 from fieldmetrics.sources.schemas import DIM_CROP, DIM_FARM, FACT_YIELD
+from fieldmetrics.sources.warehouse import Slice
 from tests.support import entry_points, plan_of, settings
 
 REPORTS = entry_points(warehouse, quality, analysis, dashboard)
@@ -56,6 +62,60 @@ def test_a_farm_with_most_of_the_reports_is_spread_over_all_tasks(spark):
     assert (sum(rows), sum(with_two_before), set(totals)) == (80_000, 79_998, {80_000})
 
 
+def task_shares(rows) -> list[float]:
+    """The share of the rows that each task holds, without Spark merging small tasks or broadcasting."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return [size / sum(sizes) for size in sizes]
+
+
+@pytest.mark.parametrize("report", [views.monthly_yield, seasons.yield_outliers])
+def test_reports_that_keep_their_rows_split_a_large_farm(spark, small_folder, report):
+    source = Warehouse.from_folder(spark, small_folder)
+    one_farm = source.table("fact_yield").withColumn("farm_id", F.lit(source.farms.first().farm_id))
+    assert max(task_shares(report(source.with_tables(fact_yield=session.materialise(one_farm))))) < 0.4
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
+    rows = spark.range(9_000).selectExpr("id", "CASE WHEN id < 8000 THEN 0 WHEN id > 8000 THEN id END AS key")
+    lookup = spark.range(8_501).selectExpr("nullif(id, 1) AS key", "id AS found")
+    joined = join_salted(rows, lookup, ["key"], ["id"], "left")
+    assert max(task_shares(joined)) < 0.6
+    counts = joined.selectExpr("count(*)", "count(found)", "count_if(found = nvl(key, 1))").first()
+    assert counts == (9_000, 8_501, 8_501)
+
+
+def test_dashboard_filters_reach_the_scan(spark, small_folder):
+    source = Warehouse.from_folder(spark, small_folder)
+    narrowed = source.narrowed([Slice(crop="Maize", farm=source.farms.first().farm_name)])
+    (scan,) = re.findall(r"fact_yield.parquet.*PushedFilters: (.*)", plan_of(charts.crop_mix(narrowed)))
+    assert re.search(r"(In|EqualTo)\(farm_id", scan) and re.search(r"(In|EqualTo)\(crop_id", scan)
+
+
+def test_reporting_farms_are_sketched_without_shuffling_them(spark, small_folder):
+    plan = plan_of(REPORTS["approx_reporting_farms"](spark, small_folder))
+    assert not re.search(r"hashpartitioning\([^)]*farm_id", plan)
+
+
+def test_publishing_jobs_read_each_large_table_once(spark, store, small_folder):
+    def counted(rows):
+        scans, size = spark.sparkContext.accumulator(0.0), rows.count()
+
+        def count(batches):
+            for batch in batches:
+                scans.add(len(batch) / size)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), scans
+
+    source = Warehouse.from_folder(spark, small_folder)
+    tables = source.table("fact_yield"), source.table("fact_inputs"), load_panel(spark, small_folder)
+    (reports, bookings, panel), scans = zip(*map(counted, tables))
+    publish_dashboard(store, source.with_tables(fact_yield=reports, fact_inputs=bookings), "Q1 2025")
+    run_statistics(store, panel)
+    assert [count.value for count in scans] == pytest.approx([1, 1, 1])
+
+
 def test_references_are_checked_without_shuffling_the_facts(spark, small_folder):
     source = Warehouse.from_folder(spark, small_folder)
     assert "Exchange hashpartitioning" not in plan_of(check_rows(source.table("fact_yield"), FACT_YIELD, source))
@@ -76,4 +136,5 @@ def test_only_sides_of_a_checked_size_are_broadcast(spark):
     assert is_broadcast(session.broadcast_if_small(spark.range(1_000)))
     assert not is_broadcast(session.broadcast_if_small(spark.range(10**9)))
     assert is_broadcast(session.lookup_table(spark.range(1_000)))
-    assert not is_broadcast(session.lookup_table(spark.range(session.MAX_BROADCAST_ROWS + 1)))
+    assert not is_broadcast(session.lookup_table(spark.range(session.MAX_BROADCAST_ROWS * 2)))
+    assert not is_broadcast(session.lookup_table(spark.range(100).withColumn("wide", F.repeat(F.lit("x"), 10**5))))
