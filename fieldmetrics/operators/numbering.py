@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.matrices import vector
@@ -12,35 +12,47 @@ from fieldmetrics.session import materialise
 from fieldmetrics.sources.store import Transaction
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> tuple[DataFrame, int]:
-    """Number ``rows`` in ``order`` as column ``name``, and also return how many there are.
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, tally: Sequence[Column] = ()
+) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Number ``rows`` in ``order`` as column ``name``. Also returns how many there are, and meet each ``tally`` test.
 
     Each sorted partition counts its own rows and is shifted by the sizes of those before it. The sorted rows are
     checkpointed first, so a retried task cannot hand out different numbers.
     """
     stamps = {"_slice": F.spark_partition_id(), "_stamp": F.monotonically_increasing_id()}
     stamped = materialise(rows.orderBy(*order).withColumns(stamps))
-    slices = sorted(stamped.groupBy("_slice").agg(F.min("_stamp"), F.count("*")).collect())
+    slices = sorted(stamped.groupBy("_slice").agg(F.min("_stamp"), F.count("*"), *map(F.count_if, tally)).collect())
     shifts, total = [0] * (slices[-1]["_slice"] + 1 if slices else 0), 0
-    for index, first_stamp, size in slices:
+    for index, first_stamp, size, *_ in slices:
         shifts[index] = start + total - first_stamp
         total += size
     number = F.col("_stamp") + vector(shifts, "bigint")[F.col("_slice")]
-    return stamped.withColumn(name, number).drop(*stamps), total
+    tallies = (sum(row[place] for row in slices) for place in range(3, 3 + len(tally)))
+    return stamped.withColumn(name, number).drop(*stamps), total, *tallies
 
 
-def assign_ids(
-    changes: Transaction, table: str, id_column: str, rows: DataFrame, order: Sequence[str]
-) -> tuple[DataFrame, int]:
-    """Give new rows of a stored table the next ids, rising with ``order``, and also return how many there are.
+def last_id(changes: Transaction, table: str, id_column: str) -> int:
+    """The highest id that a stored table ever had.
 
-    The last id is committed with the table and never goes back. The table is searched for a higher one only if
-    something else has written to it since.
+    It is committed with the table, which is searched for a higher one only if something else has written to it since.
     """
-    last_id, as_of = f"{table}_last_id", f"{table}_last_id_write"
-    highest = changes.progress.get(last_id, 0)
-    if changes.last_write(table) > changes.progress.get(as_of, 0):
+    highest = changes.progress.get(f"{table}_last_id", 0)
+    if changes.last_write(table) > changes.progress.get(f"{table}_last_id_write", 0):
         highest = max(highest, changes.read(table).agg(F.max(id_column)).first()[0] or 0)
+    return highest
+
+
+def record_last_id(changes: Transaction, table: str, highest: int) -> None:
+    """Note the highest id that this transaction gives to a table's rows."""
+    changes.progress |= {f"{table}_last_id": highest, f"{table}_last_id_write": changes.version + 1}
+
+
+def assign_ids(
+    changes: Transaction, table: str, id_column: str, rows: DataFrame, order: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """Give new rows of a stored table the next ids, rising with ``order``, and also return how many there are."""
+    highest = last_id(changes, table, id_column)
     numbered, added = number_rows(rows, order, id_column, start=highest + 1)
-    changes.progress |= {last_id: highest + added, as_of: changes.version + 1}
+    record_last_id(changes, table, highest + added)
     return numbered, added
