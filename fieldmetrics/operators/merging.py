@@ -1,57 +1,65 @@
-"""Merging changes into a stored table. Only the partitions that the changes touch are read and rewritten."""
+"""Merging changes into stored tables, at a cost that follows the changes and not the table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.operators.frames import widen
-from fieldmetrics.session import materialise
-from fieldmetrics.sources.store import Transaction
+from fieldmetrics.sources.store import Snapshot, Transaction
 
+# A running table folds this many writes of one size into one of the next.
+FOLD_EVERY = 8
 
-def upsert(changes: Transaction, table: str, updates: DataFrame, keys: Sequence[str], partition: str) -> int:
-    """Insert new keys, replace the rows of known ones and keep the rest. Returns the number of ``updates``.
 
-    ``updates`` has one row per key and is read several times, so it should be materialised.
-    """
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return stored.join(updates, list(keys), "left_anti").unionByName(updates).select(*updates.columns)
-
-    return _rewrite_touched(changes, table, updates, partition, merge)
+def upsert(changes: Transaction, table: str, updates: DataFrame, keys: Sequence[str], partition: str) -> None:
+    """Insert new keys, replace the rows of known ones and keep the rest. Only touched partitions are rewritten.
 
-
-def accumulate(
-    changes: Transaction,
-    table: str,
-    totals: DataFrame,
-    keys: Sequence[str],
-    partition: str,
-    finish: Callable[[DataFrame], DataFrame],
-) -> int:
-    """Add every other column of ``totals`` to the stored value of its key. Returns the number of ``totals``.
-
-    ``finish`` derives the table's remaining columns, such as ratios, from the new sums.
+    ``updates`` has one row per key and is read several times, so it should be materialised. Partitions are calendar
+    periods, so the list of touched ones is short.
     """
-    totals = materialise(widen(totals))
-    group = list(dict.fromkeys([*keys, partition]))
-    sums = [F.sum(name).alias(name) for name in totals.columns if name not in group]
+    touched = updates.agg(F.collect_set(partition)).first()[0]
+    stored = changes.read(table).where(F.col(partition).isin(touched))
+    merged = stored.join(updates, list(keys), "left_anti").unionByName(updates).select(*updates.columns)
+    changes.replace_partitions(table, merged.hint("rebalance", partition), [partition])
 
-    def merge(stored: DataFrame) -> DataFrame:
-        return finish(stored.select(*totals.columns).unionByName(totals).groupBy(*group).agg(*sums))
 
-    return _rewrite_touched(changes, table, totals, partition, merge)
+@dataclass(frozen=True)
+class RunningTable:
+    """A table that takes frequent small changes to any of its keys.
 
+    A change is appended as it is, and readers ``fold`` each key's rows together and ``finish`` the result. Now and then
+    the newest writes are folded into one, like the carries of a counter: after n changes there are about log n
+    folders, and no row has been rewritten more often than that.
+    """
 
-def _rewrite_touched(
-    changes: Transaction, table: str, incoming: DataFrame, partition: str, merge: Callable[[DataFrame], DataFrame]
-) -> int:
-    """Partitions are calendar periods, so the list of touched ones is short."""
-    touched = dict(incoming.groupBy(partition).count().collect())
-    if touched or table not in changes:
-        stored = changes.read(table).where(F.col(partition).isin(*touched)) if table in changes else incoming.limit(0)
-        changes.replace_partitions(table, merge(stored).hint("rebalance", partition), [partition])
-    return sum(touched.values())
+    name: str
+    fold: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of_sums(cls, name: str, keys: Sequence[str], finish: Callable[[DataFrame], DataFrame]) -> RunningTable:
+        """A running table in which every column but the ``keys`` adds up."""
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*keys).agg(*(F.sum(other).alias(other) for other in rows.columns if other not in keys))
+
+        return cls(name, add_up, finish)
+
+    def add(self, changes: Transaction, rows: DataFrame) -> None:
+        """Merge ``rows`` into the table, creating it if it is absent."""
+        changes.append(self.name, widen(rows))
+        count = changes.progress[f"{self.name}_changes"] = changes.progress.get(f"{self.name}_changes", 0) + 1
+        writes = 1
+        while count % FOLD_EVERY == 0:
+            count, writes = count // FOLD_EVERY, writes + FOLD_EVERY - 1
+        if writes > 1:
+            newest = changes.read(self.name, changes.folders(self.name)[-writes:])
+            changes.replace_newest(self.name, self.fold(newest), writes)
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current table, with one row per key."""
+        return self.finish(self.fold(snapshot.read(self.name)))

@@ -1,8 +1,8 @@
 """The streaming jobs. Batch boundaries, arrival order and restarts change none of their results.
 
 Reports can be months late and must still count, so no watermark could ever let Spark drop state. The stored table
-is the state instead: each batch is reduced to totals and merged into the partitions that it touches. ``dimensions``
-is called for every batch, so a farm that registers while a job runs is known from then on.
+is the state instead: each batch is reduced to totals and added to a running table, so it costs what it holds.
+``dimensions`` is called for every batch, so a farm that registers while a job runs is known from then on.
 """
 
 from __future__ import annotations
@@ -16,37 +16,36 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldmetrics.functions.arithmetic import rounded_percent
 from fieldmetrics.functions.dates import quarter_label, utc_hour
 from fieldmetrics.functions.measures import LOOK_BACK_DAYS, input_cost, performance_flag
-from fieldmetrics.operators.merging import accumulate
+from fieldmetrics.operators.merging import RunningTable
 from fieldmetrics.operators.windows import first_rows
 from fieldmetrics.plans import weekly
 from fieldmetrics.plans.loads import load_submissions, loaded_rows
-from fieldmetrics.session import broadcast_if_small, materialise
-from fieldmetrics.sources.layout import QUARTER_FOLDER, quarter_folder
+from fieldmetrics.plans.tables import generation
 from fieldmetrics.sources.schemas import FACT_INPUTS, FACT_YIELD
 from fieldmetrics.sources.store import Snapshot, Store, Transaction
 from fieldmetrics.sources.warehouse import Warehouse, with_derived
 from fieldmetrics.streaming.runner import start
 
-LIVE_WEEKLY_KPIS, LATE_WEEKLY_REPORTS = "live_weekly_kpis", "late_weekly_reports"
-FARM_STATUS, INPUT_SPEND, INPUT_YIELD_MATCH = "farm_status", "input_spend", "input_yield_match"
-
+LATE_WEEKLY_REPORTS = "late_weekly_reports"
 STATUS_KEYS = ["farm_code", "crop_code"]
-
-# What the status table keeps of the previous report: enough to rank a late one against it.
-PREVIOUS = {"report_date": "previous_date", "yield_id": "previous_yield_id", "performance_flag": "previous_flag"}
-
 MICROS_PER_DAY = 86_400_000_000
 
 Dimensions = Callable[[], Warehouse]
 
 
 def take_in_yields(store: Store, inbox: DataFrame, dimensions: Dimensions, every: str | None = None) -> StreamingQuery:
-    """Load harvest submissions as they arrive, just as the batch load does. Redeliveries are dropped at any delay."""
+    """Load harvest submissions as they arrive, just as the batch load does. Redeliveries are dropped at any delay.
+
+    A rebuild forgets earlier loads, so after one the stream starts over from the first landed file.
+    """
+    began_in = generation(store.snapshot(), FACT_YIELD)
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
+        if generation(changes, FACT_YIELD) != began_in:
+            raise RuntimeError("The warehouse was rebuilt while its intake ran. Start the intake again.")
         load_submissions(changes, FACT_YIELD, batch, dimensions())
 
-    return start(store, "yield_intake", inbox, apply, every)
+    return start(store, f"yield_intake_{began_in}", inbox, apply, every)
 
 
 def hourly_intake(snapshot: Snapshot) -> DataFrame:
@@ -77,11 +76,10 @@ def track_weekly_kpis(
     def apply(changes: Transaction, batch: DataFrame) -> None:
         warehouse = dimensions().with_tables(fact_yield=batch)
         arrived = warehouse.reports("WEEKLY")
-        changes.append(LATE_WEEKLY_REPORTS, warehouse.resolve(arrived.where(too_late)).select(*FACT_YIELD.columns))
-        totals = weekly.weekly_totals(warehouse, arrived.where(~too_late))
-        accumulate(changes, LIVE_WEEKLY_KPIS, totals, weekly.KEYS, weekly.PARTITION, weekly.with_weekly_kpis)
+        changes.append(LATE_WEEKLY_REPORTS, warehouse.known_only(arrived.where(too_late)).select(*FACT_YIELD.columns))
+        LIVE_WEEKLY_KPIS.add(changes, weekly.weekly_totals(warehouse, arrived.where(~too_late)))
 
-    return start(store, LIVE_WEEKLY_KPIS, reports.where("period_type = 'WEEKLY'"), apply, every)
+    return start(store, LIVE_WEEKLY_KPIS.name, reports.where("period_type = 'WEEKLY'"), apply, every)
 
 
 def track_farm_status(
@@ -90,16 +88,9 @@ def track_farm_status(
     """Keep each farm and crop's report count, its latest monthly report and the status of the one before."""
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        arrived = _latest_reports(dimensions().with_tables(fact_yield=batch))
-        if FARM_STATUS not in changes:
-            changes.replace(FARM_STATUS, _status(arrived))
-            return
-        stored, arrived = changes.read(FARM_STATUS), materialise(arrived)
-        touched = broadcast_if_small(arrived.select(*STATUS_KEYS), arrived.count())
-        updated = _status(arrived.unionByName(_remembered_reports(stored.join(touched, STATUS_KEYS, "left_semi"))))
-        changes.replace(FARM_STATUS, stored.join(touched, STATUS_KEYS, "left_anti").unionByName(updated))
+        FARM_STATUS.add(changes, _latest_reports(dimensions().with_tables(fact_yield=batch)))
 
-    return start(store, FARM_STATUS, reports.where("period_type = 'MONTHLY'").drop("notes"), apply, every)
+    return start(store, FARM_STATUS.name, reports.where("period_type = 'MONTHLY'").drop("notes"), apply, every)
 
 
 def _newest_first() -> list[Column]:
@@ -121,19 +112,39 @@ def _latest_reports(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _remembered_reports(status: DataFrame) -> DataFrame:
-    """The current and the previous report of stored status rows, as rows of their own."""
-    previous = status.select(*STATUS_KEYS, *(F.col(kept).alias(own) for own, kept in PREVIOUS.items())).dropna()
-    return status.drop(*PREVIOUS.values()).unionByName(previous, allowMissingColumns=True)
+def _still_latest(reports: DataFrame) -> DataFrame:
+    """The two latest of the reports that several batches kept of a farm and crop. The first takes over the count."""
+    pair = Window.partitionBy(*STATUS_KEYS)
+    place = F.row_number().over(pair.orderBy(*_newest_first()))
+    counts = {"place": place, "n_reports": F.when(place == 1, F.sum("n_reports").over(pair)).otherwise(0)}
+    return reports.withColumns(counts).where("place <= 2").drop("place")
 
 
 def _status(reports: DataFrame) -> DataFrame:
-    """One status row per farm and crop, from the few reports that are still in the running."""
-    pair = Window.partitionBy(*STATUS_KEYS)
-    in_order = pair.orderBy(*_newest_first())
-    previous = {kept: F.lead(own).over(in_order) for own, kept in PREVIOUS.items()}
-    totals = {"n_reports": F.sum("n_reports").over(pair), "place": F.row_number().over(in_order)}
-    return reports.withColumns(previous | totals).where("place = 1").drop("place")
+    previous = F.lead("performance_flag").over(Window.partitionBy(*STATUS_KEYS).orderBy(*_newest_first()))
+    return reports.withColumn("previous_flag", previous).where("n_reports > 0")
+
+
+def _spend_against_plan(totals: DataFrame) -> DataFrame:
+    return totals.withColumns(
+        {
+            "quarter_str": quarter_label("quarter_start"),
+            "utilisation_pct": rounded_percent("actual_cost_ngn", "planned_cost_ngn"),
+            "over_plan": F.expr("actual_cost_ngn > planned_cost_ngn"),
+        }
+    )
+
+
+def _match_status(totals: DataFrame) -> DataFrame:
+    status = F.when(F.col("n_inputs") == 0, "yield_only").when(F.col("n_reports") == 0, "inputs_only")
+    return totals.withColumn("match_status", status.otherwise("matched"))
+
+
+LIVE_WEEKLY_KPIS = RunningTable.of_sums("live_weekly_kpis", weekly.KEYS, weekly.with_weekly_kpis)
+FARM_STATUS = RunningTable("farm_status", _still_latest, _status)
+INPUT_SPEND = RunningTable.of_sums("input_spend", ["quarter_start", "farm_code"], _spend_against_plan)
+INPUT_YIELD_MATCH = RunningTable.of_sums("input_yield_match", list(FACT_YIELD.references), _match_status)
+RUNNING_TABLES = {table.name: table for table in (LIVE_WEEKLY_KPIS, FARM_STATUS, INPUT_SPEND, INPUT_YIELD_MATCH)}
 
 
 def track_input_spend(
@@ -141,15 +152,6 @@ def track_input_spend(
 ) -> StreamingQuery:
     """Keep each farm's quarterly spending against plan current, from bookings with both quantities and a cost."""
 
-    def finish(totals: DataFrame) -> DataFrame:
-        return totals.withColumns(
-            {
-                "quarter_str": quarter_label("quarter_start"),
-                "utilisation_pct": rounded_percent("actual_cost_ngn", "planned_cost_ngn"),
-                "over_plan": F.expr("actual_cost_ngn > planned_cost_ngn"),
-            }
-        )
-
     def apply(changes: Transaction, batch: DataFrame) -> None:
         warehouse = dimensions().with_tables(fact_inputs=batch)
         totals = warehouse.totals(
@@ -159,10 +161,10 @@ def track_input_spend(
             planned_cost_ngn=F.sum(input_cost(F.col("planned_qty"), F.col("unit_cost_ngn"))),
             actual_cost_ngn=F.sum(input_cost(F.col("actual_qty"), F.col("unit_cost_ngn"))),
         )
-        accumulate(changes, INPUT_SPEND, totals, ["farm_code"], "quarter_start", finish)
+        INPUT_SPEND.add(changes, totals)
 
     costed = bookings.dropna(subset=["planned_qty", "actual_qty", "unit_cost_ngn"])
-    return start(store, INPUT_SPEND, costed, apply, every)
+    return start(store, INPUT_SPEND.name, costed, apply, every)
 
 
 def match_inputs_to_yields(
@@ -175,19 +177,14 @@ def match_inputs_to_yields(
     keys = list(FACT_YIELD.references)
     yields = reports.where("period_type = 'MONTHLY'").selectExpr(*keys, "true AS is_report", "yield_mt")
     costs = with_derived(bookings, FACT_INPUTS).selectExpr(*keys, "false AS is_report", "total_cost_ngn")
-    status = F.when(F.col("n_inputs") == 0, "yield_only").when(F.col("n_reports") == 0, "inputs_only")
-
-    def finish(totals: DataFrame) -> DataFrame:
-        return totals.withColumn("match_status", status.otherwise("matched"))
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
         totals = batch.groupBy(*keys).agg(
-            quarter_folder(F.col("date_id")).alias(QUARTER_FOLDER),
             F.expr("count_if(is_report) AS n_reports"),
             F.expr("count_if(NOT is_report) AS n_inputs"),
             F.sum("yield_mt").alias("yield_mt"),
             F.sum("total_cost_ngn").alias("total_cost_ngn"),
         )
-        accumulate(changes, INPUT_YIELD_MATCH, totals, keys, QUARTER_FOLDER, finish)
+        INPUT_YIELD_MATCH.add(changes, totals)
 
-    return start(store, INPUT_YIELD_MATCH, yields.unionByName(costs, allowMissingColumns=True), apply, every)
+    return start(store, INPUT_YIELD_MATCH.name, yields.unionByName(costs, allowMissingColumns=True), apply, every)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,10 @@ from fieldmetrics.sources.schemas import Table
 from fieldmetrics.sources.store import Store, Transaction
 
 
+class LostCheckpointError(RuntimeError):
+    """A stream began anew although its table holds earlier batches, so its batch numbers say nothing."""
+
+
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the table's declared schema."""
     reader = spark.readStream.schema(table.ddl)
@@ -26,12 +31,15 @@ def start(
 
     After a stop Spark offers the unfinished batch again under its old number. That number is committed with the
     batch's changes, so a batch that did get through is recognised and skipped. The stream's checkpoint lives inside
-    the store, which keeps the two counts together.
+    the store. Should it be lost, the stream gets a new id and fails, instead of skipping or doubling rows.
     """
-    position = f"{name}_stream"
+    position, identity = f"{name}_stream", f"{name}_stream_id"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        query_id = json.loads(store.folder.read(f"_streams/{name}/metadata"))["id"]
         with store.transaction() as changes:
+            if changes.progress.setdefault(identity, query_id) != query_id:
+                raise LostCheckpointError(f"Restore the checkpoint of {name}, or stream into a new store.")
             if batch_id > changes.progress.get(position, -1):
                 apply(changes, batch)
                 changes.progress[position] = batch_id

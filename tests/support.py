@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from fieldmetrics import Store, Warehouse
 from fieldmetrics.functions.dates import shift_month
 from fieldmetrics.operators.frames import as_doubles
 from fieldmetrics.sources.panel import prepare_panel
-from fieldmetrics.sources.schemas import FARM_PANEL, TABLES, Table
+from fieldmetrics.sources.schemas import FARM_PANEL, INBOX_OF, TABLES, Table
 from fieldmetrics.sources.tables import date_dimension
 from tests.odd_tables import arrow_table
 
@@ -28,10 +29,15 @@ DIMENSION_ROWS = {
 USUAL_VALUES = {"date_id": 20250101, "farm_id": 1, "crop_id": 1, "input_id": 1, "period_type": "MONTHLY"}
 
 
+def filled_rows(name: str, rows: list[dict], first_id: int = 1) -> list[dict]:
+    """Rows of the table ``name``. Ids count up, keys take a usual value, and other omitted columns are null."""
+    id_column = next(table.id_column for table in (*TABLES.values(), *INBOX_OF.values()) if table.name == name)
+    return [USUAL_VALUES | {id_column: number} | row for number, row in enumerate(rows, first_id)]
+
+
 def frame(spark: SparkSession, table: Table, rows: list[dict], first_id: int = 1) -> DataFrame:
-    """Rows of a table. Ids count up, keys take a usual value, and other omitted columns are null."""
-    filled = [USUAL_VALUES | {table.id_column: number} | row for number, row in enumerate(rows, first_id)]
-    return spark.createDataFrame(arrow_table(table, filled))
+    """:func:`filled_rows` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(table, filled_rows(table.name, rows, first_id)))
 
 
 def warehouse_of(spark: SparkSession, **tables: list[dict]) -> Warehouse:
@@ -89,6 +95,19 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def local_path(folder: str) -> Path:
+    """A stored folder as a path on this machine."""
+    return Path(folder.removeprefix("file:"))
+
+
+def spoil(store: Store, table: str, sparing: str) -> None:
+    """Fill a table's files with made-up bytes that no reader accepts, but in folders whose name has ``sparing``."""
+    for folder in store.snapshot().folders(table):
+        if sparing not in folder:
+            for file in local_path(folder).glob("*.parquet"):
+                file.write_bytes(b"x" * file.stat().st_size)
+
+
 class Stopped(Exception):
     """Stands for a job that died."""
 

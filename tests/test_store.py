@@ -5,21 +5,32 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from fieldmetrics import Warehouse
+from fieldmetrics.operators.merging import FOLD_EVERY, RunningTable
 from fieldmetrics.operators.numbering import number_rows
+from fieldmetrics.plans import analysis
 from fieldmetrics.plans.outputs import publish
-from fieldmetrics.plans.tables import copy_tables
+from fieldmetrics.plans.sql_access import SqlAccess
+from fieldmetrics.plans.tables import copy_tables, create_tables
+from fieldmetrics.reports import views
 from fieldmetrics.reports.lookups import Lookup
-from fieldmetrics.sources.schemas import FACT_YIELD
+from fieldmetrics.sources.csv_files import export_csv
+from fieldmetrics.sources.schemas import DIMENSIONS, FACT_YIELD, FACTS
 from fieldmetrics.sources.store import ConcurrentWriteError
 from fieldmetrics.sources.tables import literal_table
 from tests.odd_tables import NAMES
-from tests.support import settings, stop_midway, values
+from tests.support import local_path, monthly_series, panel_of, settings, spoil, stop_midway, values
 
 
-def local_path(folder: str) -> Path:
-    return Path(folder.removeprefix("file:"))
+def csv_records(folder: Path) -> list[dict]:
+    """What a tool finds that reads every CSV file in and below a folder, in name order."""
+    records = []
+    for file in sorted(folder.rglob("*.csv")):
+        with file.open(encoding="utf-8", newline="") as text:
+            records += list(csv.DictReader(text))
+    return records
 
 
 def test_tables_change_together_or_not_at_all(spark, store):
@@ -48,20 +59,31 @@ def test_only_the_written_partitions_are_replaced(spark, store):
     assert sorted(values(store.read("t"))) == [(1, "a"), (2, "c"), (3, "d")]
 
 
-def test_the_second_of_two_writers_fails_and_changes_nothing(spark, store):
+@pytest.mark.parametrize("other_table", ["t", "u"])
+def test_the_second_of_two_writers_fails_and_changes_nothing(spark, store, other_table):
     with pytest.raises(ConcurrentWriteError), store.transaction() as slow:
         slow.append("t", spark.range(5))
-        publish(store, "t", spark.range(2))
-    assert store.read("t").count() == 2
+        publish(store, other_table, spark.range(2))
+    assert {name: store.read(name).count() for name in store.snapshot().tables} == {other_table: 2}
 
 
-def test_writers_of_different_tables_both_succeed(spark, store):
-    publish(store, "old", spark.range(1))
-    with store.transaction() as slow:
-        slow.append("t", spark.range(5))
-        slow.drop("old")
-        publish(store, "u", spark.range(2))
-    assert {name: store.read(name).count() for name in store.snapshot().tables} == {"t": 5, "u": 2}
+def test_the_newest_of_many_commits_is_found(store):
+    for number in range(1, 20):
+        with store.transaction() as changes:
+            changes.progress["runs"] = number
+        assert (store.snapshot().version, store.snapshot().progress) == (number, {"runs": number})
+
+
+def test_a_running_table_writes_only_its_changes_and_folds_them_now_and_then(spark, store):
+    table = RunningTable.of_sums("t", ["id"], lambda rows: rows)
+    folders = []
+    for change in range(2 * FOLD_EVERY):
+        with store.transaction() as changes:
+            table.add(changes, spark.range(1 if change else 1_000, numPartitions=1).selectExpr("id", "1L AS n"))
+        folders.append(changes.folders("t"))
+    assert [len(listed) for listed in folders] == [*range(1, FOLD_EVERY), *range(1, FOLD_EVERY + 1), 2]
+    assert changes.read("t", folders[1][1:]).count() == changes.read("t", folders[-1][1:]).count() == 1
+    assert values(table.read(changes).orderBy("id")) == [(0, 2 * FOLD_EVERY), *((key, 1) for key in range(1, 1_000))]
 
 
 def test_other_columns_and_unknown_tables_are_errors(spark, store):
@@ -87,26 +109,62 @@ def test_stored_facts_are_unchanged_and_lookups_open_only_their_folders(spark, s
     original = source.table("fact_yield").orderBy("yield_id")
     assert stored.table("fact_yield").select(original.columns).orderBy("yield_id").collect() == original.collect()
 
-    # Files outside the lookup are spoiled on purpose: opening any of them would fail the query.
-    for folder in store.snapshot().folders("fact_yield"):
-        if not folder.endswith("period_folder=WEEKLY/quarter_folder=20251"):
-            for file in local_path(folder).glob("*.parquet"):
-                file.write_bytes(b"x" * file.stat().st_size)
+    spoil(store, "fact_yield", sparing="period_folder=WEEKLY/quarter_folder=20251")
     lookup = Lookup("fact_yield", (date(2025, 1, 1), date(2025, 3, 31)), "WEEKLY")
     found = values(lookup.rows(stored), "farm_id", "crop_id")
     assert found and found == sorted(values(lookup.rows(source), "farm_id", "crop_id"))
 
 
-def test_exports_are_plain_csv_that_any_reader_gets_back(spark, store):
+@pytest.mark.parametrize(("condition", "needed"), [("year = 2025", "=2025"), ("quarter_str = 'Q3 2024'", "=20243")])
+def test_sql_on_the_views_opens_only_the_period_asked_for(spark, store, odd_folder, condition, needed):
+    source = Warehouse.from_folder(spark, odd_folder)
+    create_tables(store)
+    copy_tables(store, source, [*DIMENSIONS, *FACTS])
+    stored = Warehouse.from_folder(spark, store.root)
+    expected = {name: sorted(map(str, view(stored).where(condition).collect())) for name, view in views.VIEWS.items()}
+    assert all(len(expected[name]) == view(source).where(condition).count() for name, view in views.VIEWS.items())
+    for facts in FACTS:
+        spoil(store, facts.name, sparing=f"quarter_folder{needed}")
+    access = SqlAccess(store)
+    for name, rows in expected.items():
+        assert rows and sorted(map(str, access.sql(f"SELECT * FROM {name} WHERE {condition}").collect())) == rows
+
+
+def test_exports_are_plain_csv_that_any_reader_gets_back(spark, tmp_path):
     amounts = ([12345678.9, 0.00001, None, -0.5] * len(NAMES))[: len(NAMES)]
     rows = literal_table(spark, farm=NAMES, day=[date(2025, 1, 2)] * len(NAMES), amount=amounts).orderBy("farm")
-    publish(store, "export", spark.range(3), "csv")
-    assert values(publish(store, "export", rows, "csv").orderBy("farm")) == values(rows)
+    export_csv(spark.range(30, numPartitions=3), tmp_path / "an export")
+    (tmp_path / "an export" / "notes.txt").write_text("someone else's file")
+    assert values(export_csv(rows, tmp_path / "an export").orderBy("farm")) == values(rows)
 
-    records = []
-    for file in sorted(local_path(store.snapshot().folders("export")[0]).glob("*.csv")):
-        with file.open(encoding="utf-8", newline="") as text:
-            records += list(csv.DictReader(text))
+    records = csv_records(tmp_path / "an export")
     assert [record["farm"] for record in records] == sorted(NAMES)
     assert {record["day"] for record in records} == {"2025-01-02"}
     assert {record["amount"] for record in records} == {"12345678.9", "0.00001", "", "-0.5"}
+    assert (tmp_path / "an export" / "notes.txt").exists()
+
+
+def test_a_fixed_folder_holds_only_the_last_export_also_after_a_stop(spark, tmp_path):
+    def found():
+        return [int(record["id"]) for record in csv_records(tmp_path / "export")]
+
+    export_csv(spark.range(120, numPartitions=12), tmp_path / "export")
+    dying = spark.range(500, 600, numPartitions=4).selectExpr("if(id = 599, raise_error('stop'), id) AS id")
+    with pytest.raises(SparkRuntimeException):
+        export_csv(dying, tmp_path / "export")
+    assert found() == list(range(120))
+    export_csv(spark.range(900, 910, numPartitions=2), tmp_path / "export")
+    assert found() == list(range(900, 910))
+    assert export_csv(spark.range(0), tmp_path / "export").isEmpty() and not found()
+
+
+def test_refreshed_exports_gain_the_good_uploads(spark, store, tmp_path):
+    # The second line is made up to be malformed.
+    lines = ["2022-07-01,A,Maize,7,,,,,", "too,short"]
+    uploads = literal_table(spark, line_id=[1, 2], file_name=["a.csv"] * 2, line_text=lines)
+    panel, paths = panel_of(spark, monthly_series("A", range(1, 7))), (tmp_path / "kpis", tmp_path / "forecast")
+    for sent, months in ((None, 6), (uploads, 7)):
+        analysis.refresh_exports(store, panel, sent, *paths)
+        assert [float(record["yield_mt"]) for record in csv_records(paths[0])] == list(range(1, months + 1))
+        assert [float(record["forecast_mt"]) for record in csv_records(paths[1])] == list(range(months + 1, months + 7))
+    assert values(store.read(analysis.MALFORMED), "line_text") == ["too,short"]

@@ -1,6 +1,7 @@
 """Streaming jobs end in the same tables however their rows are batched, ordered and interrupted."""
 
 import random
+import shutil
 from collections import Counter
 from datetime import UTC, date, datetime
 from functools import partial
@@ -10,15 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fieldmetrics import Store, Warehouse
+from fieldmetrics.plans.tables import copy_tables
 from fieldmetrics.sources.schemas import FACT_INPUTS, FACT_YIELD, YIELD_INBOX
 from fieldmetrics.sources.tables import table_path
 from fieldmetrics.streaming import jobs
 from fieldmetrics.streaming.runner import read_stream
-from tests.support import StopsAfterCommit, StopsBeforeCommit, frame, values, warehouse_of
+from tests.support import StopsAfterCommit, StopsBeforeCommit, frame, local_path, values, warehouse_of
 
 
-def stored(*names):
-    return lambda snapshot: [snapshot.read(name) for name in names]
+def stored(running, *others):
+    return lambda snapshot: [running.read(snapshot), *map(snapshot.read, others)]
 
 
 @pytest.mark.parametrize(
@@ -65,7 +67,8 @@ def test_a_report_is_late_only_by_its_own_dates(spark, store, tmp_path):
     arrivals = [(1, datetime(2025, 1, 15, tzinfo=UTC)), (2, None), (4, datetime(2025, 1, 15, 0, 0, 1, tzinfo=UTC))]
     rows = [{"period_type": "WEEKLY", "yield_mt": y, "created_at": stamp} for y, stamp in arrivals]
     deliver(spark, store, tmp_path / "in", jobs.track_weekly_kpis, rows)
-    assert values(store.read(jobs.LIVE_WEEKLY_KPIS), "week_start_date", "week_yield_mt") == [(date(2024, 12, 30), 3)]
+    weeks = jobs.LIVE_WEEKLY_KPIS.read(store.snapshot())
+    assert values(weeks, "week_start_date", "week_yield_mt") == [(date(2024, 12, 30), 3)]
     assert values(store.read(jobs.LATE_WEEKLY_REPORTS), "yield_mt") == [4]
 
 
@@ -73,8 +76,38 @@ def test_a_late_report_can_become_the_previous_status_but_not_the_current_one(sp
     def report(day, tonnes):
         return {"date_id": day, "yield_mt": tonnes, "target_yield_mt": 100}
 
-    shown = ("n_reports", "report_date", "performance_flag", "previous_flag")
+    def status():
+        shown = ("n_reports", "report_date", "performance_flag", "previous_flag")
+        return values(jobs.FARM_STATUS.read(store.snapshot()), *shown)
+
     deliver(spark, store, tmp_path / "in", jobs.track_farm_status, [report(20250101, 10), report(20250301, 99)])
-    assert values(store.read(jobs.FARM_STATUS), *shown) == [(2, date(2025, 3, 1), "On Track", "Below Target")]
+    assert status() == [(2, date(2025, 3, 1), "On Track", "Below Target")]
     deliver(spark, store, tmp_path / "in", jobs.track_farm_status, [report(20250201, 85)], first_id=3)
-    assert values(store.read(jobs.FARM_STATUS), *shown) == [(3, date(2025, 3, 1), "On Track", "At Risk")]
+    assert status() == [(3, date(2025, 3, 1), "On Track", "At Risk")]
+
+
+def test_a_batch_of_one_report_writes_one_status_row(spark, store, tmp_path):
+    everyone = [{"farm_id": farm, "crop_id": crop, "yield_mt": 1} for farm in (1, 2, 3, 4) for crop in (1, 2, 3)]
+    deliver(spark, store, tmp_path / "in", jobs.track_farm_status, everyone)
+    before = store.snapshot().folders(jobs.FARM_STATUS.name)
+    deliver(spark, store, tmp_path / "in", jobs.track_farm_status, [{"yield_mt": 2}], first_id=20)
+    *kept, written = store.snapshot().folders(jobs.FARM_STATUS.name)
+    assert kept == before and spark.read.parquet(written).count() == 1
+    assert sorted(values(jobs.FARM_STATUS.read(store.snapshot()), "n_reports", "yield_mt")) == [(1, 1)] * 11 + [(2, 2)]
+
+
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(spark, store, tmp_path):
+    deliver(spark, store, tmp_path / "in", jobs.track_farm_status, [{"yield_mt": 1}])
+    restored = shutil.copytree(local_path(store.root), tmp_path / "restored", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(StreamingQueryException, match="LostCheckpointError"):
+        deliver(spark, Store(spark, restored), tmp_path / "in", jobs.track_farm_status, [{"yield_mt": 2}], first_id=2)
+
+
+def test_intake_loads_its_files_again_after_a_rebuild(spark, store, tmp_path):
+    submission = {"yield_mt": "3", "received_at": datetime(2026, 2, 1, tzinfo=UTC)}
+    frame(spark, YIELD_INBOX, [submission]).write.parquet(str(tmp_path / "in"))
+    for rebuilt_with in (1, 2):
+        copy_tables(store, warehouse_of(spark, fact_yield=[{"yield_mt": rebuilt_with}]), [FACT_YIELD])
+        inbox = read_stream(spark, tmp_path / "in", YIELD_INBOX)
+        jobs.take_in_yields(store, inbox, lambda: warehouse_of(spark)).awaitTermination()
+        assert sorted(values(store.read("fact_yield"), "yield_mt")) == [rebuilt_with, 3]
