@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldmetrics.functions.dates import quarter_days, utc_clock
 from fieldmetrics.plans import analysis, build, cleanup, loads, scorecard, tables, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard
-from fieldmetrics.plans.outputs import publish
+from fieldmetrics.plans.outputs import count_rows, publish
 from fieldmetrics.plans.sql_access import SqlAccess
+from fieldmetrics.plans.update import update_warehouse
 from fieldmetrics.queries import QUARTER
 from fieldmetrics.queries import analysis as analysis_queries
 from fieldmetrics.queries import dashboard as dashboard_queries
@@ -22,10 +23,12 @@ from fieldmetrics.queries import quality as quality_queries
 from fieldmetrics.queries import warehouse as warehouse_queries
 from fieldmetrics.reports.observations import panel_from_warehouse
 from fieldmetrics.session import build_session
+from fieldmetrics.sources.csv_files import export_csv
 from fieldmetrics.sources.panel import load_panel
 from fieldmetrics.sources.schemas import CROP_PRICES, FACT_INPUTS, FACT_YIELD, INBOX_OF, TABLES, YIELD_INBOX
 from fieldmetrics.sources.store import Store
-from fieldmetrics.sources.warehouse import Warehouse
+from fieldmetrics.sources.tables import read_table
+from fieldmetrics.sources.warehouse import Slice, Warehouse
 from fieldmetrics.streaming import jobs
 from fieldmetrics.streaming.runner import read_stream
 
@@ -52,7 +55,11 @@ ARGUMENTS = {
     "prices": {"help": "a Parquet table of crop_id and price_ngn_mt"},
     "uploads": {"help": "a folder of CSV files"},
     "report": {"choices": sorted(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
-    "statement": {"help": "SQL over vw_monthly_yield, vw_input_utilisation or <warehouse name>.<table>"},
+    "statement": {"help": "SQL over the star schema, weekly_kpi_summary, vw_monthly_yield or vw_input_utilisation"},
+    "inboxes": {"help": "a folder that holds farm_inbox, yield_inbox and input_inbox"},
+    "crop": {"help": "show only the crops of this name"},
+    "farm": {"help": "show only the farms of this name"},
+    "live_table": {"choices": list(jobs.RUNNING_TABLES)},
     "job": {"choices": list(STREAMS)},
     "landing": {"help": "the folder in which Parquet files land"},
     "reports": {"help": "the folder in which harvest reports land"},
@@ -84,6 +91,12 @@ def load_command(spark: SparkSession, table: str, inbox: str, warehouse: str) ->
     return loads.load_inbox(Store(spark, warehouse), TABLES[table], submissions)
 
 
+def update_command(spark: SparkSession, inboxes: str, warehouse: str, clock: datetime | None = None) -> DataFrame:
+    """Load all waiting submissions, refresh the weekly summary and remake the standard reports."""
+    waiting = {name: read_table(spark, inboxes, INBOX_OF[name]) for name in ("dim_farm", "fact_yield", "fact_inputs")}
+    return update_warehouse(Store(spark, warehouse), waiting, clock)
+
+
 def load_prices_command(spark: SparkSession, prices: str, warehouse: str) -> DataFrame:
     """Replace the warehouse's price list, which the revenue card needs."""
     return publish(Store(spark, warehouse), CROP_PRICES.name, spark.read.schema(CROP_PRICES.ddl).parquet(prices))
@@ -131,9 +144,18 @@ def warehouse_statistics_command(spark: SparkSession, source: str, output: str)
     return analysis.run_statistics(Store(spark, output), panel_from_warehouse(Warehouse.from_folder(spark, source)))
 
 
-def dashboard_command(spark: SparkSession, source: str, output: str, quarter: str) -> DataFrame:
-    """Publish every table behind the dashboard."""
-    return publish_dashboard(Store(spark, output), Warehouse.from_folder(spark, source), quarter)
+def exports_command(spark: SparkSession, source: str, output: str, uploads: str | None = None) -> DataFrame:
+    """Refresh both CSV exports at fixed paths, from the observations and any --uploads."""
+    paths = (f"{output}/{name}" for name in (analysis.KPI_EXPORT, analysis.FORECAST_EXPORT))
+    return count_rows(analysis.refresh_exports(Store(spark, output), load_panel(spark, source), uploads, *paths))
+
+
+def dashboard_command(
+    spark: SparkSession, source: str, output: str, quarter: str, crop: str | None = None, farm: str | None = None
+) -> DataFrame:
+    """Publish every table behind the dashboard, for all crops and farms or for a --crop, a --farm or both."""
+    choice = Slice(crop=crop, farm=farm)
+    return publish_dashboard(Store(spark, output), Warehouse.from_folder(spark, source), quarter, choice)
 
 
 def report_command(
@@ -164,17 +186,30 @@ def _deliver(name: str, rows: DataFrame, output: str | None, file_format: str) -
     if output is None:
         return rows
     store = Store(rows.sparkSession, output)
-    publish(store, name, rows, file_format)
+    if file_format == "csv":
+        export_csv(rows, f"{store.root}/{name}")
+        return f"{store.root}/{name}"
+    publish(store, name, rows)
     return store.snapshot().folders(name)[0]
 
 
-def stream_command(spark: SparkSession, job: str, landing: str, warehouse: str, every: str | None = None) -> None:
-    """Keep a warehouse table current from files as they land."""
+def stream_command(
+    spark: SparkSession, job: str, landing: str, warehouse: str, every: str | None = None, output: str | None = None
+) -> None:
+    """Keep a table current from files as they land. Streams that run side by side each need their own --output."""
     start, table = STREAMS[job]
-    store, stream = Store(spark, warehouse), read_stream(spark, landing, table)
+    store, stream = Store(spark, output or warehouse), read_stream(spark, landing, table)
     start(store, stream, lambda: Warehouse.from_folder(spark, warehouse), every).awaitTermination()
 
 
+def live_command(
+    spark: SparkSession, live_table: str, warehouse: str, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame | str:
+    """Preview a table that a stream keeps current, or publish all of it to --output."""
+    rows = jobs.RUNNING_TABLES[live_table].read(Store(spark, warehouse).snapshot())
+    return _deliver(f"current_{live_table}", rows, output, file_format)
+
+
 def match_streams_command(
     spark: SparkSession, reports: str, bookings: str, output: str, every: str | None = None
 ) -> None:
@@ -204,6 +239,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "init": init_command,
     "build": build_command,
     "load": load_command,
+    "update": update_command,
     "load-prices": load_prices_command,
     "refresh-weekly": refresh_weekly_command,
     "backfill-weekly": backfill_weekly_command,
@@ -212,11 +248,13 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "load-uploads": load_uploads_command,
     "statistics": statistics_command,
     "warehouse-statistics": warehouse_statistics_command,
+    "exports": exports_command,
     "dashboard": dashboard_command,
     "report": report_command,
     "sql": sql_command,
     "stream": stream_command,
     "match-streams": match_streams_command,
+    "live": live_command,
     "compact": compact_command,
     "folders": folders_command,
     "unused-folders": unused_folders_command,

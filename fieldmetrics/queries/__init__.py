@@ -13,6 +13,7 @@ QUARTER = "Q1 2025"
 AS_OF = date(2025, 3, 31)
 CLOCK = datetime(2025, 3, 31, tzinfo=UTC)
 REFRESH_CLOCKS = tuple(datetime(2025, 3, day, 6, tzinfo=UTC) for day in (13, 20, 27))
+UPDATE_CLOCK = datetime(2026, 2, 8, 6, tzinfo=UTC)
 
 
 def expand_sql(text: str) -> str:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldmetrics.operators.frames import as_doubles
 from fieldmetrics.queries import AS_OF, QUARTER
@@ -38,10 +37,7 @@ def dashboard_slice(
 ) -> DataFrame:
     """The headline cards for one crop, for one farm and for both. The farm defaults to the one with the first code."""
     warehouse = Warehouse.from_folder(spark, source)
-    if farm is None:
-        farm = warehouse.farms.agg(F.min_by("farm_name", F.struct("farm_code", "farm_id"))).first()[0]
-    choices = [cards.Slice("crop", crop=crop), cards.Slice("farm", farm=farm), cards.Slice("farm_crop", crop, farm)]
-    return cards.headline_cards(warehouse, quarter, choices)
+    return cards.headline_cards(warehouse, quarter, cards.filter_choices(warehouse, crop, farm))
 
 
 def actual_forecast_target(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:

@@ -9,21 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import quarter_days
-from fieldmetrics.operators.frames import as_doubles
+from fieldmetrics.operators.frames import as_doubles, union_all
 from fieldmetrics.plans import analysis, build, cleanup, loads, weekly
-from fieldmetrics.plans.dashboard import publish_dashboard
+from fieldmetrics.plans.dashboard import publish_dashboard, widget_rows
 from fieldmetrics.plans.outputs import publish
+from fieldmetrics.plans.sql_access import SqlAccess
 from fieldmetrics.plans.tables import copy_tables
-from fieldmetrics.queries import CLOCK, QUARTER, REFRESH_CLOCKS
-from fieldmetrics.reports import forecasts, observations
+from fieldmetrics.plans.update import update_warehouse
+from fieldmetrics.queries import CLOCK, QUARTER, REFRESH_CLOCKS, UPDATE_CLOCK
+from fieldmetrics.reports import cards, forecasts, observations
 from fieldmetrics.reports.lookups import Lookup, answer_lookups
 from fieldmetrics.session import scratch_folder
+from fieldmetrics.sources.csv_files import export_csv
 from fieldmetrics.sources.panel import load_panel
 from fieldmetrics.sources.schemas import DIM_FARM, FACT_INPUTS, FACT_YIELD, FACTS, INBOX_OF, PANEL_UPLOADS, Table
 from fieldmetrics.sources.store import Snapshot, Store
 from fieldmetrics.sources.tables import read_table
 from fieldmetrics.sources.warehouse import Warehouse
 
+WEEK_ON_WEEK_SQL = """
+SELECT week.week_start_date, int(calendar.week_num) AS week_num, week.farm_name, week.crop_name,
+       week.week_yield_mt, week.week_target_mt, week.attainment_pct, week.performance_flag, week.refreshed_at,
+       earlier.performance_flag AS previous_flag, week.week_yield_mt - earlier.week_yield_mt AS yield_change_mt
+FROM weekly_kpi_summary week
+LEFT JOIN dim_date calendar ON calendar.full_date = week.week_start_date
+LEFT JOIN weekly_kpi_summary earlier
+    ON earlier.week_start_date = date_sub(week.week_start_date, 7)
+    AND earlier.farm_name = week.farm_name AND earlier.crop_name = week.crop_name
+"""
+
 
 def output_store(spark: SparkSession, output: str | None = None) -> Store:
     """The store at ``output``, or a new one in the shared scratch space."""
@@ -35,6 +49,17 @@ def warehouse_build(spark: SparkSession, source: str, output: str | None = None,
     return build.build_warehouse(output_store(spark, output), Warehouse.from_folder(spark, source), clock)
 
 
+def warehouse_update(
+    spark: SparkSession, source: str, output: str | None = None, clock: datetime = UPDATE_CLOCK
+) -> DataFrame:
+    """Take all waiting submissions through to the reports, first building the warehouse if the output has none."""
+    store = output_store(spark, output)
+    if FACT_YIELD.name not in store.snapshot():
+        build.build_warehouse(store, Warehouse.from_folder(spark, source), CLOCK)
+    inboxes = {table.name: read_table(spark, source, INBOX_OF[table.name]) for table in (DIM_FARM, *FACTS)}
+    return as_doubles(update_warehouse(store, inboxes, clock, report_clock=CLOCK))
+
+
 def _load(spark: SparkSession, source: str, output: str | None, table: Table) -> Snapshot:
     """Load a table's inbox, first storing a copy of the source table if the output has none yet."""
     store, warehouse = output_store(spark, output), Warehouse.from_folder(spark, source)
@@ -86,7 +111,19 @@ def weekly_kpi_refresh(
 ) -> DataFrame:
     """Run the weekly refresh once for each scheduled clock, and give the summary."""
     summary = _refreshed(output_store(spark, output), Warehouse.from_folder(spark, source), clocks).read(weekly.SUMMARY)
-    return as_doubles(summary.drop(weekly.PARTITION))
+    return as_doubles(summary)
+
+
+def weekly_summary_sql(
+    spark: SparkSession, source: str, output: str | None = None, clocks: Sequence[datetime] = REFRESH_CLOCKS
+) -> DataFrame:
+    """Offer the weekly summary to SQL after the first refresh, run the others, and ask for week-on-week changes."""
+    warehouse = Warehouse.from_folder(spark, source)
+    store = _refreshed(output_store(spark, output), warehouse, clocks[:1])
+    publish(store, "dim_date", warehouse.table("dim_date"))
+    access = SqlAccess(store)
+    _refreshed(store, warehouse, clocks[1:])
+    return as_doubles(access.sql(WEEK_ON_WEEK_SQL))
 
 
 def weekly_kpi_backfill(
@@ -141,13 +178,13 @@ def panel_csv_load(
 def monthly_kpi_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the monthly KPI table as CSV, and give it as read back."""
     table = observations.monthly_kpis(load_panel(spark, source))
-    return publish(output_store(spark, output), analysis.KPI_EXPORT, table, "csv")
+    return export_csv(table, f"{output_store(spark, output).root}/{analysis.KPI_EXPORT}")
 
 
 def trend_forecast_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export six months of trend forecast for every farm and crop as CSV, and give it as read back."""
     table = forecasts.trend_forecast(forecasts.monthly_points(load_panel(spark, source)))
-    return publish(output_store(spark, output), analysis.FORECAST_EXPORT, table, "csv")
+    return export_csv(table, f"{output_store(spark, output).root}/{analysis.FORECAST_EXPORT}")
 
 
 def yield_model_scoring(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -169,3 +206,20 @@ def warehouse_statistics_run(spark: SparkSession, source: str, output: str | Non
 def dashboard_publish(spark: SparkSession, source: str, output: str | None = None, quarter: str = QUARTER) -> DataFrame:
     """Publish every table behind the dashboard, and give the four headline cards."""
     return publish_dashboard(output_store(spark, output), Warehouse.from_folder(spark, source), quarter)
+
+
+def dashboard_filtered_publish(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    quarter: str = QUARTER,
+    crop: str = "Maize",
+    farm: str | None = None,
+) -> DataFrame:
+    """Publish the dashboard for one crop, one farm and both, each in its own folder, and give what the widgets show."""
+    root, warehouse, shown = output_store(spark, output).root, Warehouse.from_folder(spark, source), []
+    for choice in cards.filter_choices(warehouse, crop, farm):
+        store = Store(spark, f"{root}/{choice.name}")
+        publish_dashboard(store, warehouse, quarter, choice)
+        shown.append(widget_rows(store.snapshot(), quarter).select(F.lit(choice.name).alias("slice_name"), "*"))
+    return union_all(shown)

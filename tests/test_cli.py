@@ -24,13 +24,15 @@ def test_build_load_refresh_query_and_publish(run, small_folder, tmp_path):
     assert "updated=0" in run("refresh-weekly", warehouse, "--clock", "2025-03-13T06:00")
     assert "2026" in run("sql", warehouse, "SELECT max(year) FROM vw_monthly_yield")
     assert "price_ngn_mt" in run("load-prices", f"{small_folder}/crop_prices.parquet", warehouse)
-    assert "revenue" in run("dashboard", warehouse, tmp_path / "dashboard", "Q4 2024")
+    assert "revenue" in run("dashboard", warehouse, tmp_path / "dashboard", "Q4 2024", "--crop", "Maize")
+    assert "trend_forecast_export" in run("exports", small_folder, tmp_path / "exports")
 
 
 def test_a_report_is_previewed_or_exported(run, small_folder, tmp_path):
     assert "share_pct" in run("report", "crop_mix", small_folder)
     folder = run("report", "crop_mix", small_folder, "--output", tmp_path, "--file-format", "csv")
-    assert run("folders", tmp_path) == folder
+    assert folder.strip() == f"file:{tmp_path}/crop_mix"
+    assert run("report", "crop_mix", small_folder, "--output", tmp_path / "kept") == run("folders", tmp_path / "kept")
     (export,) = Path(folder.strip().removeprefix("file:")).glob("*.csv")
     assert export.read_text(encoding="utf-8").startswith("quarter_str,crop_name,total_yield_mt,share_pct\n")
 

@@ -1,17 +1,21 @@
 """Batch jobs: what they store, and that stops and reruns do no harm."""
 
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
+import pandas as pd
 import pytest
 
 from fieldmetrics import Warehouse
 from fieldmetrics.plans import analysis, build, cleanup, loads, scorecard, tables, weekly
-from fieldmetrics.plans.dashboard import publish_dashboard
+from fieldmetrics.plans.dashboard import publish_dashboard, widget_rows
 from fieldmetrics.plans.sql_access import SqlAccess
+from fieldmetrics.plans.update import update_warehouse
 from fieldmetrics.reports import observations, performance
 from fieldmetrics.sources.panel import RECORD_COLUMNS, check_schema, load_panel
 from fieldmetrics.sources.schemas import DIM_CROP, DIM_FARM, FACT_YIELD, FARM_PANEL, INBOX_OF, STAR_SCHEMA, YIELD_INBOX
-from tests.support import frame, stop_midway, values, warehouse_of
+from fieldmetrics.sources.warehouse import Slice
+from tests.support import frame, local_path, spoil, stop_midway, values, warehouse_of
 
 NOON = datetime(2026, 2, 1, 12, tzinfo=UTC)
 
@@ -116,21 +120,76 @@ def test_weekly_refresh_keeps_ids_and_untouched_keys_through_a_stop(spark, store
     first = warehouse_of(spark, fact_yield=weekly_reports((20250310, 1, 10), (20250311, 2, 20)))
     second = warehouse_of(spark, fact_yield=weekly_reports((20250312, 2, "949.95"), (20250401, 3, 950)))
     shown = ("summary_id", "farm_name", "attainment_pct", "performance_flag")
+    refresh = partial(weekly.refresh_weekly_kpis, log_totals=True)
 
-    assert weekly.refresh_weekly_kpis(store, first, datetime(2025, 3, 13)) == weekly.RefreshResult(2, 0)
+    assert refresh(store, first, datetime(2025, 3, 13)) == weekly.RefreshResult(2, 0)
     stop_midway(store, lambda target: weekly.refresh_weekly_kpis(target, second, datetime(2025, 3, 20)))
     assert sorted(values(store.read(weekly.SUMMARY), "week_yield_mt")) == [10, 20]
-    assert weekly.refresh_weekly_kpis(store, second, datetime(2025, 3, 20)) == weekly.RefreshResult(1, 1)
+    assert refresh(store, second, datetime(2025, 3, 20)) == weekly.RefreshResult(1, 1)
 
     summary = store.read(weekly.SUMMARY)
     expected = [(1, "A", 1, "Below Target"), (2, "B", 95, "At Risk"), (3, "C", 95, "On Track")]
     assert sorted(values(summary, *shown)) == expected
-    weekly.refresh_weekly_kpis(store, second, datetime(2025, 3, 20))
+    refresh(store, second, datetime(2025, 3, 20))
     assert sorted(values(store.read(weekly.SUMMARY))) == sorted(values(summary))
     log = sorted(values(store.read(weekly.RUN_LOG), "run_no", "rows_inserted", "rows_updated", "summary_rows"))
     assert log == [(1, 2, 0, 2), (2, 1, 1, 3), (3, 0, 2, 3)]
 
 
+def test_a_routine_refresh_leaves_earlier_weeks_alone_and_sql_sees_it(spark, store):
+    tables.create_tables(store)
+    access = SqlAccess(store)
+    history = warehouse_of(spark, fact_yield=weekly_reports((20250303, 1, 1), (20250317, 1, 2)))
+    weekly.backfill_weekly_kpis(store, history)
+    earlier_week = store.snapshot().folders(weekly.SUMMARY)[0]
+    assert values(access.sql("SELECT sum(week_yield_mt) AS tonnes FROM weekly_kpi_summary")) == [3]
+
+    spoil(store, weekly.SUMMARY, sparing="2025-03-17")
+    recent = warehouse_of(spark, fact_yield=weekly_reports((20250303, 1, 9), (20250318, 1, 5), (20250325, 2, 7)))
+    assert weekly.refresh_weekly_kpis(store, recent, datetime(2025, 3, 27)) == weekly.RefreshResult(1, 1)
+    assert earlier_week in store.snapshot().folders(weekly.SUMMARY)
+    question = """SELECT summary_id, week_num, week_yield_mt FROM weekly_kpi_summary JOIN dim_date
+                  ON full_date = week_start_date WHERE week_start_date > '2025-03-03' ORDER BY 1"""
+    assert values(access.sql(question)) == [(2, 12, 5), (3, 13, 7)]
+    assert len(access.sql("SELECT * FROM weekly_kpi_summary").columns) == 9
+
+
+def test_an_update_reaches_every_report_once_also_through_a_stop(spark, store):
+    def inbox(table, *rows):
+        return frame(spark, INBOX_OF[table], [row | {"received_at": NOON} for row in rows])
+
+    inboxes = {
+        "dim_farm": inbox("dim_farm", {"farm_code": "FE", "farm_name": "E", "state": "North"}, {"farm_code": "FA"}),
+        "fact_yield": inbox(
+            "fact_yield",
+            {"yield_mt": "2.5"},
+            {"yield_mt": "4", "period_type": "WEEKLY", "date_id": 20260127},
+            {"yield_mt": "9", "farm_id": 5},
+        ),
+        "fact_inputs": inbox("fact_inputs", {"actual_qty": "3"}),
+    }
+    build.build_warehouse(store, warehouse_of(spark, fact_yield=[{"yield_mt": 5}]))
+    stop_midway(store, lambda target: update_warehouse(target, inboxes, NOON))
+    first = {name: tuple(figures) for name, *figures in values(update_warehouse(store, inboxes, NOON))}
+    assert first == {
+        "dim_farm": (4, 5, 1, None),
+        "fact_yield": (1, 3, 1, 11.5),
+        "fact_inputs": (0, 1, 0, None),
+        "weekly_kpi_summary": (0, 1, 0, 4),
+        "monthly_yield_view": (1, 2, 0, 7.5),
+        "input_utilisation_view": (0, 1, 0, None),
+        "quarterly_scorecard": (1, 1, 0, 8),
+        "yield_trend": (1, 2, 0, 7.5),
+        "farm_ranking": (1, 1, 0, 8),
+        "seasonal_forecast": (1, 1, 0, None),
+        "completeness_audit": (12, 15, 0, None),
+        "input_yield_correlation": (0, 1, 0, None),
+    }
+    again = values(update_warehouse(store, inboxes, NOON), "object_name", "rows_after", "total_yield_mt")
+    assert sorted(again) == sorted((name, after, tonnes) for name, (_, after, _, tonnes) in first.items())
+    assert store.read(FACT_YIELD.quarantine).count() == 1 and spark.table("vw_monthly_yield").count() == 2
+
+
 def test_backfill_completes_a_week_that_the_look_back_cut_short(spark, store):
     warehouse = warehouse_of(spark, fact_yield=weekly_reports((20240101, 1, 1), (20250306, 1, 10), (20250307, 1, 20)))
     for clock, total in ((datetime(2025, 3, 20), 30), (datetime(2025, 3, 20, 6), 20)):
@@ -209,13 +268,33 @@ def test_a_stopped_publication_leaves_the_old_dashboard_whole(spark, store):
     assert shown() == {2} and len(store.snapshot().tables) == 10
 
 
+def test_filters_reach_every_dashboard_table(spark, store):
+    harvests, plan = [(1, 1, 10), (1, 2, 30), (2, 2, 500)], {"planned_qty": 100, "unit_cost_ngn": 1}
+    warehouse = warehouse_of(
+        spark,
+        fact_yield=[{"farm_id": f, "crop_id": c, "yield_mt": y, "target_yield_mt": 100} for f, c, y in harvests],
+        fact_inputs=[{"farm_id": f, "crop_id": c, "actual_qty": y} | plan for f, c, y in harvests],
+    )
+    cards = publish_dashboard(store, warehouse, "Q1 2025", Slice(crop="Maize", farm="A"))
+    assert {("yield", 30), ("utilisation", 30)} < set(values(cards, "card", "headline"))
+    shown = widget_rows(store.snapshot(), "Q1 2025").dropna(subset="value_1")
+    assert sorted(values(shown, "widget", "value_1", "value_2")) == [
+        ("actual_forecast_target", 30, 30),
+        ("crop_mix", 30, 100),
+        ("farm_scorecard", 30, 30),
+        ("input_plan_status", 100, 30),
+        ("input_shortfalls", 70, 30),
+    ]
+
+
 def test_a_second_statistics_run_replaces_the_first(spark, store, small_folder):
     panel = load_panel(spark, small_folder)
     first = sorted(values(analysis.run_statistics(store, panel)))
     stop_midway(store, lambda target: analysis.run_statistics(target, panel))
     assert sorted(values(analysis.run_statistics(store, panel))) == first
-    exports = {name for name, table in store.snapshot().tables.items() if table.file_format == "csv"}
-    assert exports == {analysis.KPI_EXPORT, analysis.FORECAST_EXPORT}
+    for name in (analysis.KPI_EXPORT, analysis.FORECAST_EXPORT):
+        files = [pd.read_csv(file) for file in (local_path(store.root) / name).rglob("*.csv")]
+        assert sum(map(len, files)) == dict(first)[name] > 0
 
 
 def test_statistics_on_warehouse_facts_add_up_to_the_monthly_reports(spark, store, odd_folder):
