@@ -33,7 +33,7 @@ HOMOGLYPHS = {
 SUBSTITUTIONS = str.maketrans({"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"})
 
 # Learning. A term needs this many texts, and must be this many times as common in toxic texts as in clean ones.
-MIN_TEXTS, MIN_LIFT = 2, 10
+MIN_TEXTS, MIN_LIFT = 2, 5
 # The share of a toxic text that is still unexplained after one more of its terms has been chosen.
 UNEXPLAINED_SHARE = 0.7
 STEM_LENGTHS, MAX_TERM_LENGTH = range(4, 9), 64
