@@ -131,8 +131,8 @@ def nearest_neighbours(
     rotation is learned from at most ``sample_rows`` vectors; all vectors are indexed.
 
     Rows take no part if they lack an id, or their vector is null, zero, holds a null or non-finite value, or has
-    another length than most have. An id that is repeated counts once, with its best score. Other columns are ignored,
-    and an empty table on either side gives no rows.
+    another length than most have. Repeated rows count once. Other columns are ignored, and an empty table on either
+    side gives no rows.
     """
     spark = vectors.sparkSession
     vectors, queries = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
@@ -194,6 +194,6 @@ def _deal(rows: DataFrame, own: str, own_count: int, other: str, other_count: in
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    distinct = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    """Each query's best ``k`` over all shards. Spark trims them before the shuffle, and repeated rows share a rank."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
