@@ -28,6 +28,8 @@ FURNITURE_WORDS = set(
     "promo related share sidebar social sponsor sponsored subscribe".split()
 )
 ARTICLE_NAMES = set("article article-body article-content articlebody entry-content post-body post-content".split())
+# Words that make a name describe what an element holds and not what it is, as in "has-sidebar".
+DESCRIBING_WORDS = {"category", "has", "no", "tag", "with"}
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -56,12 +58,11 @@ def _enter(outer: _Scope, tag: str, attribute_text: str) -> _Scope:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")) if attributes else ""
     roles = {tag, *names.split()}
     focus = max(outer.focus, 2 if roles & ARTICLE_NAMES else int("main" in roles))
-    # The classes of an outer container describe what it holds, as in "has-sidebar", and not what it is.
-    words = set() if focus > outer.focus or tag in ("html", "body") else set(re.findall("[a-z]+", names))
+    each_name = (re.findall("[a-z]+", name) for name in names.split() if tag not in ("html", "body", "main"))
+    words = {word for own in each_name if DESCRIBING_WORDS.isdisjoint(own) for word in own}
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    named = bool(words & FURNITURE_WORDS) and not words & {"has", "no", "with"}
-    page_header = focus < 2 and (tag == "header" or "header" in words)
-    furniture = outer.furniture or tag in FURNITURE_TAGS or hidden or named or page_header
+    page_header = not focus and (tag == "header" or "header" in words)
+    furniture = outer.furniture or tag in FURNITURE_TAGS or hidden or page_header or bool(words & FURNITURE_WORDS)
     prose = tag in PROSE_TAGS or outer.prose and focus == outer.focus
     return _Scope(tag, furniture, focus, prose, outer.link or tag == "a" and "href" in attributes)
 

@@ -30,6 +30,7 @@ def extracted(spark, pages, **options) -> list[str]:
         ("<div class='top-ad'>Buy</div><div id=cookie_notice>OK</div><div class=road>text<i hidden>x</i>", ["text"]),
         ("<p>teaser<article><header><h1>T</h1></header><p><b>a<p>b<aside>c</aside></article><p>more", ["T", "a", "b"]),
         ("<body class=sidebar-left><p>text</p><div class=comments><article>Nice post</article></div>", ["text"]),
+        ("<article class='post tag-ads'>text</article><article class=comment>Nice post</article>", ["text"]),
         ("<div><a href=/a>One</a> <a href=/b>Two</a></div></span><p>See <a href=/c>this</a>.<a href='", ["See this."]),
     ],
 )
