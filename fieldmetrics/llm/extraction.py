@@ -10,6 +10,7 @@ Pages are parsed once. Only hashes of their lines are sorted, by ranges, so the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -41,15 +42,13 @@ def extract_main_text(
     with only copies of itself as neighbours loses nothing to differencing. Equal paths are ordered by query, id and
     content. Repeated rows are all returned, other columns are ignored, and no rows give no rows.
     """
-    lines = map_texts(_parse, "array<struct<text: string, standing: int>>", "html")
-    if not trust_markup:
-        lines = F.transform(lines, lambda line: line.withField("standing", F.lit(UNMARKED)))
+    lines = map_texts(partial(_parse, trust_markup=trust_markup), "array<struct<text: string, standing: int>>", "html")
     parsed = pages.select(F.col(id_column).alias("id"), "url", lines.alias("lines")).selectExpr(
         "monotonically_increasing_id() AS row",
         "id",
         "url",
-        f"transform(lines, line -> if(line.standing = {FURNITURE}, null, line.text)) AS texts",
-        f"transform(lines, line -> if(line.standing = {FURNITURE}, 0, length(line.text))) AS lengths",
+        "lines.text AS texts",
+        "transform(lines, line -> length(line.text)) AS lengths",
         "transform(lines, line -> xxhash64(line.text)) AS hashes",
         "lines.standing AS standings",
     )
@@ -57,14 +56,17 @@ def extract_main_text(
     paired = _with_neighbours(parsed.drop("texts"), block_rows)
     deletions = paired.mapInArrow(_deletions, "row bigint, deleted array<int>")
     kept = "array_except(transform(texts, (text, place) -> place), coalesce(deleted, array()))"
-    blocks = F.expr(f"array_compact(transform({kept}, place -> texts[place]))")
+    blocks = F.expr(f"transform({kept}, place -> texts[place])")
     extracted = parsed.join(lookup_table(deletions), "row", "left")
     extracted = extracted.select(F.col("id").alias(id_column), "url", blocks.alias("blocks"))
     return extracted.withColumn("text", F.array_join("blocks", " "))
 
 
-def _parse(html: bytes) -> list[tuple[str, int]]:
-    return text_lines(html.decode(errors="replace"))
+def _parse(html: bytes, trust_markup: bool) -> list[tuple[str, int]]:
+    lines = text_lines(html.decode(errors="replace"))
+    if trust_markup:
+        return [(text, standing) for text, standing in lines if standing != FURNITURE]
+    return [(text, UNMARKED) for text, _ in lines]
 
 
 def _with_neighbours(pages: DataFrame, block_rows: int) -> DataFrame:
