@@ -91,12 +91,13 @@ class _Shard:
         searched, radius = -1, CODE_BITS
         while searched < radius:
             inner, searched = searched + 1, min(searched + SUBSTRINGS, radius)
-            fetched = self.index.fetch(code, inner, searched)
-            fetched = fetched[np.bitwise_count(self.index.codes[fetched] ^ code) <= radius]
-            fetched = np.sort(fetched[unseen[fetched]])
-            fresh = fetched[np.diff(fetched, prepend=-1) > 0]
-            unseen[fresh] = False
-            best, scores = np.append(best, fresh), np.append(scores, np.einsum("ij,j->i", self.vectors[fresh], vector))
+            fetched = np.zeros_like(unseen)
+            fetched[self.index.fetch(code, inner, searched)] = True
+            fresh = np.flatnonzero(fetched & unseen)
+            unseen &= ~fetched
+            within = fresh.compress(np.bitwise_count(self.index.codes[fresh] ^ code) <= radius)
+            products = np.einsum("ij,j->i", self.vectors.take(within, axis=0), vector)
+            best, scores = np.concatenate([best, within]), np.concatenate([scores, products])
             if len(best) >= k:
                 last = np.partition(scores, -k)[-k]
                 best, scores = best[scores >= last], scores[scores >= last]
