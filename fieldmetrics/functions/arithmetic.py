@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DOUBLE_DIGITS = "decimal(38,18)"
+DOUBLE_DIGITS = "decimal(37,18)"
 SMALL_AMOUNT = 1e10
 
 
@@ -103,9 +103,8 @@ def _without_noise(root: Column) -> Column:
 
 def written_difference(value: Column | str, other: Column | str) -> Column:
     """One double minus another as they are written (0.1 is one tenth), rounded to a double only afterwards."""
-    (digits, rest), (other_digits, other_rest) = _written(value), _written(other)
-    difference = F.coalesce(F.try_subtract(digits, other_digits).cast("double"), _column(value) - _column(other))
-    return difference + (rest - other_rest)
+    digits = (_column(side).try_cast(DOUBLE_DIGITS) for side in (value, other))
+    return F.coalesce(F.try_subtract(*digits).cast("double"), _column(value) - _column(other))
 
 
 def written_total(value: Column | str) -> Column:
@@ -127,32 +126,30 @@ def rounded_mean(value: Column | str, places: int) -> Column:
     return _rounded_share(value, F.greatest(F.count(value), F.lit(1)), places)
 
 
-def _written(value: Column | str) -> tuple[Column, Column]:
-    """A double's shortest decimal form in two terms: what a decimal can hold, and as a double what it cannot."""
-    digits = F.coalesce(_column(value).try_cast(DOUBLE_DIGITS), F.lit(0))
-    return digits, _column(value) - digits.cast("double")
-
-
 def _written_sum(value: Column | str) -> tuple[Column, Column]:
-    """Aggregate: the sums of both terms of :func:`_written`, so one extreme value costs the others no digit.
+    """Aggregate: the sum of doubles' shortest decimal forms, as an exact decimal and a ``rest`` that is a double.
 
-    Units and ten thousands are added up apart, which keeps the decimals from overflowing at any number of rows.
+    The rest takes what no decimal holds, huge values and digits beyond the 18th place, so those cost the other values
+    nothing. Millions have at most ten places, and are added up apart to leave room for a trillion rows.
     """
-    digits, rest = _written(value)
-    units = digits % 10**4
-    upper = F.sum((digits - units).cast("decimal(28,0)"))
-    held = upper % 10**18
-    exact = held.cast("decimal(19,0)") + F.sum(units.cast("decimal(27,18)"))
-    return exact, F.sum(rest) + (upper - held).cast("double")
+    value, size = _column(value), F.abs(value)
+    digits = value.try_cast("decimal(26,18)")
+    small = F.zeroifnull(F.sum(F.when(size < 1e6, digits)))
+    large = F.sum(F.when(size.between(1e6, 1e16), value.try_cast("decimal(28,10)")))
+    rest = F.sum(F.when(size > 1e16, value).when(size >= 0.1, 0.0).otherwise(value - digits.cast("double")))
+    held = large.try_cast("decimal(28,10)")
+    return small + F.zeroifnull(held), rest + F.zeroifnull(F.when(held.isNull(), large.cast("double")))
 
 
 def _rounded_share(value: Column | str, shares: Column, places: int) -> Column:
-    """Aggregate: the written sum over ``shares``, halves to even. The remainder decides, so nothing rounds twice."""
+    """Aggregate: the written sum over ``shares``, halves to even.
+
+    The sum itself is compared with the halfway mark, so nothing rounds twice. On the mark, the rest's sign decides
+    before evenness does.
+    """
     exact, rest = _written_sum(value)
     unit = Decimal(1).scaleb(-places)
-    step = shares.cast("decimal(15,0)") * unit
-    over = F.pmod(exact, step)
-    steps = ((exact - over) / step).cast("decimal(30,0)")
-    tie_goes_up = (rest > 0) | (rest == 0) & (steps % 2 != 0)
-    goes_up = (over + over > step) | (over + over == step) & tie_goes_up
-    return ((steps + goes_up.cast("int")) * unit).cast("double") + F.bround(rest / shares, places)
+    steps = F.floor(exact.cast("double") * 10**places / shares)
+    halfway = ((steps + Decimal("0.5")) * shares.cast("decimal(13,0)") * unit).cast("decimal(24,5)")
+    goes_up = 4 * F.signum(exact - halfway) + 2 * F.signum(rest) + steps.bitwiseAND(1) > 0
+    return (steps + goes_up.cast("int")) / 10**places + F.bround(rest / shares, places)
