@@ -7,6 +7,7 @@ character, so there are no hash collisions.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -23,6 +24,7 @@ from fieldmetrics.operators.windows import SALTS, first_rows
 UNDETERMINED = "und"
 # More labels than the world has languages mean that the wrong column was given. This also bounds the model's size.
 MAX_LANGUAGES = 8000
+TEXTS_AT_ONCE = 64
 _BITS, _CHARACTER, _SPACE = 21, (1 << 21) - 1, ord(" ")
 
 Counts = tuple[np.ndarray, np.ndarray]
@@ -106,9 +108,14 @@ def learn_profiles(
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for language in batch["language"].unique():
-            texts = batch["text"].filter(pc.equal(batch["language"], language))
-            grams, counts = count_ngrams(b" ".join(texts.to_pylist()))
+        totals: dict[str, Counts] = defaultdict(lambda: count_ngrams(b""))
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            texts = defaultdict(list)
+            for row in batch.slice(start, TEXTS_AT_ONCE).to_pylist():
+                texts[row["language"]].append(row["text"])
+            for language, own in texts.items():
+                totals[language] = _merge(totals[language], count_ngrams(b" ".join(own)))
+        for language, (grams, counts) in totals.items():
             yield pa.record_batch({"language": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
 
