@@ -36,6 +36,8 @@ SUBSTITUTIONS = str.maketrans({"0": "o", "3": "e", "4": "a", "5": "s", "7": "t",
 MIN_TEXTS, MIN_LIFT = 2, 5
 # The share of a toxic text that is still unexplained after one more of its terms has been chosen.
 UNEXPLAINED_SHARE = 0.7
+# A term merely travels with others if this many chosen terms each stand in every one of its toxic texts.
+COMPANIONS = 2
 STEM_LENGTHS, MAX_TERM_LENGTH = range(4, 9), 64
 
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
@@ -182,14 +184,15 @@ def _candidate_terms(sample: DataFrame, clean_cost: float, max_entries: int) ->
 def _choose_terms(candidates: DataFrame) -> dict[str, float]:
     """Greedily pick the term that explains most of what is unexplained in the toxic texts, less its cost.
 
-    Harmless words that merely stand beside real terms, as in many near copies of one toxic text, find nothing left to
-    explain. A chosen term's weight is the smoothed share of its toxic texts that its cost does not cancel.
+    Harmless words that merely stand beside real terms, as in many near copies of one toxic text, are passed over or
+    find nothing left to explain. A term's weight is the smoothed share of its toxic texts that its cost leaves.
     """
     table = candidates.toArrow()
     terms, costs, postings = table["term"].to_pylist(), table["cost"].to_pylist(), table["texts"].combine_chunks()
     text_ids, numbered = np.unique(postings.flatten().to_numpy(), return_inverse=True)
     texts = np.split(numbered, np.cumsum(postings.value_lengths().to_numpy())[:-1])
     unexplained, weights, stems, beginnings = np.ones(len(text_ids)), {}, set(), set()
+    chosen_in: list[set[str]] = [set() for _ in text_ids]
 
     def standing(index: int) -> tuple:
         term = terms[index]
@@ -204,8 +207,13 @@ def _choose_terms(candidates: DataFrame) -> dict[str, float]:
         if (current := standing(index)) != known:
             heapq.heappush(queue, current)
             continue
-        weights[term] = (len(texts[index]) - costs[index]) / (len(texts[index]) + MIN_TEXTS)
+        beside = [chosen_in[text] for text in texts[index]]
+        if len(set.intersection(*beside)) >= COMPANIONS:
+            continue
+        weights[term] = (len(beside) - costs[index]) / (len(beside) + MIN_TEXTS)
         unexplained[texts[index]] *= UNEXPLAINED_SHARE
+        for chosen in beside:
+            chosen.add(term)
         beginnings |= own_stems
         stems |= own_stems & {term}
     return weights

@@ -59,6 +59,15 @@ def test_learning_finds_terms_stems_and_exceptions_but_not_the_words_of_copies(s
     assert scores[0] >= 0.5 > scores[1]
 
 
+def test_words_that_only_a_large_group_of_copies_has_are_not_learned(spark):
+    prose, copied = Prose(3), f"zlug quoz {Prose(4, 'xyzwvj').text(80)}"
+    bad = [f"{insult} {number}" for insult in ("zlug", "quoz") for number in range(100, 110)]
+    bad += [f"{copied} {number}" for number in range(60)]
+    texts = [*bad, *(f"{prose.text(20)} {number}" for number in range(200))]
+    labels = table(spark, "doc_id bigint, toxic int", [(n, int(n < len(bad))) for n in range(len(texts))])
+    assert set(learn_lexicon(documents(spark, texts), labels).weights) == {"zlug", "quoz"}
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 1), (1, 0)]])
 def test_too_few_labels_teach_nothing(spark, labels):
     rows = documents(spark, ["one text", None])
