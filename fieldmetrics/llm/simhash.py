@@ -3,6 +3,10 @@
 Equal fingerprints are merged first. Each distinct one is then stored in one table per segment, and probes the small
 Hamming ball around each of its segments. Whatever a probe fetches is verified on all 64 bits. Crowded buckets are cut
 into tiles of bounded size, and a task passes on a spanning forest of its links, never the links themselves.
+
+A very large group of near copies would still meet itself in every tile. Random hands of each crowded bucket are
+therefore linked first, which joins most of such a group into one clan. Members of one clan are connected already, so
+leaving out their comparisons changes no component.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.matrices import vector
@@ -28,6 +32,9 @@ HASH_SEED = 42
 PAIRS_AT_ONCE = 1 << 20
 # From this many fingerprints on, two long segments with larger balls cost less than three short ones with full buckets.
 LONG_SEGMENTS_FROM = 1 << 30
+# A crowded bucket is dealt into hands this many times. The hands of different deals overlap, so their links join up.
+DEALS = 2
+_BUCKET = ["segment", "key"]
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -90,9 +97,7 @@ def group_fingerprints(
     """Add ``component_id`` to ``rows`` (id, fingerprint). ``segments`` and ``tile_rows`` affect the cost alone."""
     nodes = materialise(rows.groupBy("fingerprint").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
     segments = segments or (3 if nodes.count() < LONG_SEGMENTS_FROM else 2)
-    tiled = _tiles(nodes.drop("copies"), max_distance, segments, tile_rows)
-    links = tiled.repartition("tile").sortWithinPartitions("tile")
-    links = links.mapInArrow(partial(_link_tiles, max_distance=max_distance), "node bigint, parent bigint")
+    links = _links(nodes.drop("copies"), max_distance, segments, tile_rows)
     grouped = (
         nodes.join(connected_components(links), "node", "left")
         .where("copies > 1 OR component IS NOT NULL")
@@ -115,29 +120,89 @@ def _probe(entries: DataFrame, max_distance: int, segments: int) -> DataFrame:
     return flipped.where("(key ^ flip) <= key").withColumn("key", F.expr("key ^ flip")).drop("flip")
 
 
-def _tiles(nodes: DataFrame, max_distance: int, segments: int, tile_rows: int) -> DataFrame:
-    """Table entries (``stored``) and probes, labelled so that each probe meets each entry of its bucket in one tile.
+def _entries(nodes: DataFrame, segments: int) -> DataFrame:
+    """Each node once for every ``segment``, with the ``key`` of its bucket in that segment's table."""
+    masks = _signed([(1 << width) - 1 << low for low, width in segment_bounds(segments)])
+    return nodes.select("*", F.posexplode(masks).alias(*_BUCKET)).withColumn("key", F.expr("key & fingerprint"))
+
+
+def _links(nodes: DataFrame, max_distance: int, segments: int, tile_rows: int) -> DataFrame:
+    """Links (node, parent) that connect the same nodes as all pairs within the distance do."""
+    entries = _entries(nodes, segments)
+    crowded = materialise(entries.groupBy(_BUCKET).count().where(F.col("count") > tile_rows))
+    if crowded.isEmpty():
+        buckets = _with_probes(entries, max_distance, segments).withColumn("tile", F.xxhash64(*_BUCKET))
+        return _compare(buckets, max_distance)
+    clans = connected_components(_compare(_hands(entries, crowded, tile_rows), max_distance))
+    entries = _entries(materialise(nodes.join(clans.toDF("node", "clan"), "node", "left")), segments)
+    grids = _grids(entries, crowded, max_distance, segments, tile_rows)
+    return _compare(_tiles(_with_probes(entries, max_distance, segments), grids), max_distance).union(clans)
+
+
+def _with_probes(entries: DataFrame, max_distance: int, segments: int) -> DataFrame:
+    probes = _probe(entries, max_distance, segments)
+    return entries.withColumn("stored", F.lit(True)).unionByName(probes.withColumn("stored", F.lit(False)))
+
+
+def _hands(entries: DataFrame, crowded: DataFrame, tile_rows: int) -> DataFrame:
+    """The entries of crowded buckets in random tiles, where each is both stored and a probe."""
+    dealt = (
+        join_lookup(entries, crowded, _BUCKET, ["fingerprint"])
+        .selectExpr("*", f"explode(sequence(1, {DEALS})) AS deal")
+        .selectExpr("*", "explode(array(true, false)) AS stored")
+    )
+    hand = F.pmod(F.xxhash64("deal", "segment", "fingerprint"), F.ceil(F.col("count") / tile_rows))
+    return dealt.withColumn("tile", F.xxhash64(*_BUCKET, "deal", hand))
+
+
+def _grids(entries: DataFrame, crowded: DataFrame, max_distance: int, segments: int, tile_rows: int) -> DataFrame:
+    """For each bucket that a crowded one probes, its ``main_clan`` and the ``heights`` and ``widths`` of two grids.
 
-    A crowded bucket is a grid: an entry joins every tile of one row, and a probe every tile of one column.
+    In grid 0 the entries outside that clan meet all probes. In grid 1 the clan's entries meet the probes from outside.
     """
-    masks = _signed([(1 << width) - 1 << low for low, width in segment_bounds(segments)])
-    entries = nodes.select("*", F.posexplode(masks).alias("segment", "key"))
-    entries = entries.withColumn("key", F.expr("key & fingerprint"))
-    crowded = entries.groupBy("segment", "key").count().where(F.col("count") > tile_rows)
-    grids = _probe(crowded.withColumn("own_key", F.col("key")), max_distance, segments).groupBy("segment", "key").agg(
-        F.ceil(F.max(F.expr("if(key = own_key, count, 1)")) / tile_rows).alias("height"),
-        F.ceil(F.sum("count") / tile_rows).alias("width"),
+    members = entries.dropna(subset="clan").groupBy(*_BUCKET, "clan").count()
+    largest = members.groupBy(_BUCKET).agg(F.max(F.struct("count", "clan")).alias("largest"))
+    senders = crowded.join(largest, _BUCKET, "left").withColumn("own_key", F.col("key"))
+    arriving = (
+        _probe(senders, max_distance, segments)
+        .withColumn("main_clan", F.max("largest").over(Window.partitionBy(_BUCKET))["clan"])
+        .selectExpr("*", "count - if(largest.clan = main_clan, largest.count, 0) AS outsiders")
     )
-    probes = _probe(entries, max_distance, segments)
-    both = entries.withColumn("stored", F.lit(True)).unionByName(probes.withColumn("stored", F.lit(False)))
-    placed = join_lookup(both, grids, ["segment", "key"], ["fingerprint"], "left").fillna(1, ["height", "width"])
-    placed = placed.selectExpr(
-        "*",
-        "pmod(xxhash64(fingerprint), if(stored, height, width)) AS own",
-        "explode(sequence(0, if(stored, width, height) - 1)) AS across",
+
+    def tiles_for(*most_rows: str) -> Column:
+        return F.array(*(F.expr(f"greatest(ceil(({rows}) / {tile_rows}), 1)") for rows in most_rows))
+
+    return arriving.groupBy(*_BUCKET, "main_clan").agg(
+        tiles_for("max(if(key = own_key, outsiders, 0))", "max(if(key = own_key, largest.count, 0))").alias("heights"),
+        tiles_for("sum(count)", "sum(outsiders)").alias("widths"),
     )
-    tile = F.expr("xxhash64(segment, key, if(stored, own, across), if(stored, across, own))")
-    return placed.select(tile.alias("tile"), "stored", "fingerprint", "node")
+
+
+def _tiles(rows: DataFrame, grids: DataFrame) -> DataFrame:
+    """Label entries and probes so that each probe meets each entry of its bucket once, unless both are of its clan.
+
+    In a grid, an entry joins every tile of one row and a probe every tile of one column. Other buckets are one tile.
+    """
+    grid_numbers = """CASE WHEN clan = main_clan THEN array(if(stored, 1, 0))
+        WHEN stored OR main_clan IS NULL THEN array(0) ELSE array(0, 1) END"""
+    placed = (
+        join_lookup(rows, grids, _BUCKET, ["fingerprint"], "left")
+        .selectExpr("*", f"explode({grid_numbers}) AS grid")
+        .selectExpr("*", "nvl(heights[grid], 1) AS height", "nvl(widths[grid], 1) AS width")
+        .selectExpr(
+            "*",
+            "pmod(xxhash64(fingerprint), if(stored, height, width)) AS own",
+            "explode(sequence(0, if(stored, width, height) - 1)) AS across",
+        )
+    )
+    tile = F.expr("xxhash64(segment, key, grid, if(stored, own, across), if(stored, across, own))")
+    return placed.withColumn("tile", tile)
+
+
+def _compare(tiled: DataFrame, max_distance: int) -> DataFrame:
+    """A spanning forest of the links between the probes and the stored entries of each tile."""
+    rows = tiled.select("tile", "stored", "fingerprint", "node").repartition("tile").sortWithinPartitions("tile")
+    return rows.mapInArrow(partial(_link_tiles, max_distance=max_distance), "node bigint, parent bigint")
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

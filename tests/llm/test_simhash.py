@@ -5,6 +5,7 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from fieldmetrics.llm import batches, simhash
 from fieldmetrics.llm.components import connected_components
@@ -70,6 +71,23 @@ def test_no_link_is_lost_between_tiles_and_batches(spark, distance, segments, ei
     assert values(grouped.orderBy("id"), "component_id") == plain_components(codes, distance)
 
 
+def test_a_large_group_of_near_copies_does_not_meet_itself_pair_by_pair(spark, monkeypatch):
+    draw, compare, pairs = random.Random(15), simhash._compare, []
+
+    def counting(tiled, max_distance):
+        tiles = tiled.groupBy("tile").agg(F.expr("count_if(stored) * count_if(NOT stored) AS pairs"))
+        pairs.extend(values(tiles, "pairs"))
+        return compare(tiled, max_distance)
+
+    # Every variant of twelve unsteady bits; then one that a single variant reaches, and one just out of reach.
+    codes = [*draw.sample(range(1 << 12), 1 << 12), 0b1111 << 12, 0b11111 << 16]
+    rows = table(spark, "id bigint, fingerprint bigint", enumerate(codes)).select("id", "fingerprint")
+    monkeypatch.setattr(simhash, "_compare", counting)
+    grouped = simhash.group_fingerprints(rows, 4, tile_rows=64)
+    assert values(grouped.orderBy("id"), "component_id") == [0] * (len(codes) - 1) + [len(codes) - 1]
+    assert sum(pairs) < len(codes) ** 2 / 10 and max(pairs) < 4 * 64**2
+
+
 def test_a_shuffled_chain_becomes_one_star(spark):
     ids = random.Random(13).sample(range(-20, 20), 40)
     links = table(spark, "node bigint, parent bigint", [(max(pair), min(pair)) for pair in zip(ids, ids[1:])])
