@@ -24,10 +24,11 @@ from fieldmetrics.llm.sampling import bounded_sample
 from fieldmetrics.session import materialise
 
 # Cyrillic, Greek and phonetic letters, by the Latin letter that they pass for; then characters that show as nothing.
+# Capitals are listed where they pass for another letter than their lower case does.
 HOMOGLYPHS = {
-    "a": "аαɑ", "b": "вβ", "c": "сϲ", "d": "ԁ", "e": "еε", "g": "ɡ", "h": "нһ", "i": "іιı", "j": "ј", "k": "кκ",
-    "l": "ӏ", "m": "мμ", "n": "η", "o": "оο", "p": "рρ", "q": "ԛ", "s": "ѕ", "t": "тτ", "u": "υ", "v": "ν",
-    "w": "ԝω", "x": "хχ", "y": "уγ", "": "\u00ad\u200b\u200c\u200d\u2060\ufeff",
+    "a": "аαɑ", "b": "вβ", "c": "сϲϹ", "d": "ԁđ", "e": "еε", "g": "ɡ", "h": "нһΗ", "i": "іιıӀ", "j": "ј", "k": "кκ",
+    "l": "ӏł", "m": "мμ", "n": "ηΝ", "o": "оοø", "p": "рρ", "q": "ԛ", "s": "ѕ", "t": "тτ", "u": "υµ", "v": "ν",
+    "w": "ԝω", "x": "хχ", "y": "уγΥ", "z": "Ζ", "": "\u00ad\u200b\u200c\u200d\u2060\ufeff",
 }
 # Digits and signs that stand for letters inside a word. A 1 may be an i or an l, so texts are read both ways.
 SUBSTITUTIONS = str.maketrans({"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"})
@@ -42,14 +43,21 @@ STEM_LENGTHS, MAX_TERM_LENGTH = range(4, 9), 64
 
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _HOMOGLYPH = re.compile(f"[{''.join(_LATIN)}]")
+_ACCENTS = re.compile("[\u0300-\u036f]+")
 _WORD = re.compile(r"[@$]?[^\W_]+(?:[@$]{1,2}[^\W_]+)*+")
 
 
+def _as_latin(text: str) -> str:
+    return _HOMOGLYPH.sub(lambda glyph: _LATIN[glyph[0]], text)
+
+
 def fold(text: str) -> str:
-    """A text's words in lower case, with disguises undone and one space between them. Plain numbers stay."""
-    text = text.lower()
+    """A text's words in lower case, without disguises or accents and with one space between them. Numbers stay."""
     if not text.isascii():
-        text = _HOMOGLYPH.sub(lambda glyph: _LATIN[glyph[0]], unicodedata.normalize("NFKC", text).lower())
+        # Normalising and lower-casing change the looks of some letters and uncover others, so both forms are folded.
+        plain = _ACCENTS.sub("", unicodedata.normalize("NFKD", _as_latin(text)))
+        text = unicodedata.normalize("NFC", _as_latin(plain.lower()))
+    text = text.lower()
     words = _WORD.findall(text)
     return " ".join([word if word.isalpha() or word.isdigit() else word.translate(SUBSTITUTIONS) for word in words])
 

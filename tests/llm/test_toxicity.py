@@ -20,6 +20,9 @@ LEXICON = Lexicon(WEIGHTS, exceptions=["trash can", "take out the trash"])
         ("7r4$h and tr@sh$$$", ["trash"]),
         ("tr\u0430\u0455h", ["trash"]),
         ("ｔｒａ\u200bｓｈ", ["trash"]),
+        ("tráśh, t\u0336r\u0336a\u0336s\u0336h\u0336", ["trash"]),
+        ("TRAS\u0397, GO AWA\u03a5 \u039dOW", ["go away now", "trash"]),
+        ("the trash \u03f2an", []),
         ("1o5ers", ["loser*"]),
         ("trashy closer 7345", []),
         ("the trash\ncan, and take out the trash", []),
