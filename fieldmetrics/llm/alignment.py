@@ -46,3 +46,9 @@ def _align(left: list, right: list) -> list[int]:
     before, after = _prefix_lengths(left, head), _prefix_lengths(left[::-1], tail[::-1])
     cut = max(range(len(left) + 1), key=lambda place: before[place] + after[len(left) - place])
     return _align(left[:cut], head) + [cut + place for place in _align(left[cut:], tail)]
+
+
+def share_run(left: Sequence[Hashable], right: Sequence[Hashable], length: int) -> bool:
+    """Whether some ``length`` elements stand side by side in both sequences."""
+    left_runs, right_runs = (zip(*(side[offset:] for offset in range(length))) for side in (left, right))
+    return not set(left_runs).isdisjoint(right_runs)

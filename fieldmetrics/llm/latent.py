@@ -54,12 +54,17 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 
 def term_rows(texts: Sequence[np.ndarray], width: int, spare_rows: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of some texts in padded rows of ``width``, with ``spare_rows`` after each, and each one's first row."""
+    """The terms of some texts in padded rows of ``width``, with ``spare_rows`` after each, and each one's first row.
+
+    A row holds each term once, so that a word said over and over cannot drown the words beside it.
+    """
     firsts = np.cumsum([0, *(math.ceil(len(words) / width) + spare_rows for words in texts)])
     terms = np.full(firsts[-1] * width, PAD, dtype=np.int32)
     for first, words in zip((firsts * width).tolist(), texts):
         terms[first : first + len(words)] = words & TERMS - 1
-    return terms.reshape(-1, width), firsts[:-1]
+    rows = np.sort(terms.reshape(-1, width), axis=1)
+    rows[:, 1:][rows[:, 1:] == rows[:, :-1]] = PAD
+    return rows, firsts[:-1]
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from fieldmetrics.llm import latent
+from fieldmetrics.llm import decontamination, latent
 from fieldmetrics.llm.alignment import lcs_length
 from fieldmetrics.llm.batches import utf8
 from fieldmetrics.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
@@ -72,6 +72,33 @@ def test_answers_decide_on_loose_paraphrases_and_odd_rows_are_defined(spark):
     ]
 
 
+def test_repeated_words_around_an_item_do_not_hide_it(spark):
+    prose = Prose(17)
+    item = " ".join(prose.vocabulary[:14])
+    hidden = [f"{'zzyzx ' * before}{item}{' zzyzx' * 40}" for before in range(32, 48)]
+    rows = documents(spark, [*hidden, *(prose.text(200) for _ in range(200))])
+    assert sorted(values(find_leaks(rows, table(spark, ITEMS, [(1, item, None)]), SMALL), "doc_id")) == [*range(16)]
+
+
+def test_an_item_that_is_cut_short_or_rearranged_leaks_but_a_phrase_of_it_does_not(spark):
+    prose, item = Prose(18), Prose(19, "cfhjlqvwxyz").vocabulary[:45]
+    parts = [item[:20], item[30:] + item[15:30] + item[:15], item[10:22]]
+    rows = documents(spark, [" ".join([*prose.words(50), *part, *prose.words(50)]) for part in parts])
+    found = find_leaks(rows, table(spark, ITEMS, [(1, " ".join(item), None)]), SMALL)
+    assert sorted(values(found, "doc_id")) == [0, 1]
+
+
+def test_blocks_share_scans_of_the_corpus_without_changing_the_leaks(spark, monkeypatch):
+    prose, scans = Prose(16), []
+    items = [prose.text(30) for _ in range(12)]
+    rows = documents(spark, [f"{prose.text(40)} {item} {prose.text(40)}" for item in items])
+    benchmark = table(spark, ITEMS, [(number, item, None) for number, item in enumerate(items)])
+    three_blocks = replace(SMALL, block_bytes=len("".join(items)) // 3 + 1, blocks_per_scan=2)
+    monkeypatch.setattr(decontamination, "materialise", lambda scan: scans.append(scan) or scan)
+    found = values(find_leaks(rows, benchmark, three_blocks), "doc_id", "item_id")
+    assert sorted(found) == [(number, number) for number in range(12)] and len(scans) == 2
+
+
 def test_empty_tables(spark):
     text = Prose(9).text(20)
     rows = documents(spark, [text])
