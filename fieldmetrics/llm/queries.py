@@ -110,15 +110,11 @@ def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
     return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
-def with_languages(documents: DataFrame) -> DataFrame:
-    """Identify the language of all ``documents`` with profiles learned from those of them that are not held out."""
-    profiles = language.learn_profiles(documents.where(~in_fold("doc_id", *LANGUAGE_TEST_FOLD)))
-    return language.identify_language(documents, profiles)
-
-
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's predicted language, and how closely it follows that language's profile."""
-    return with_languages(read_table(spark, source, "documents")).select(
+    """Each document's language and how closely it follows that profile, learned from those that are not held out."""
+    documents = read_table(spark, source, "documents")
+    profiles = language.learn_profiles(documents.where(~in_fold("doc_id", *LANGUAGE_TEST_FOLD)))
+    return language.identify_language(documents, profiles).select(
         "doc_id",
         in_fold("doc_id", *LANGUAGE_TEST_FOLD).alias("held_out"),
         "lang_pred",

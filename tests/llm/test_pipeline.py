@@ -53,3 +53,15 @@ def test_each_stage_drops_its_own_cases_and_hands_on_the_rest(spark, source, mon
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=dict(corpus_pipeline.STAGES))
 def test_a_stage_passes_on_an_empty_table(spark, source, stage):
     assert stage(spark, table(spark, DOCUMENTS, []), source).isEmpty()
+
+
+def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark, source):
+    rows = table(spark, DOCUMENTS, [(n, text, None, "a", None) for n, text in enumerate(["word", "漢字", "12 !", None])])
+    assert sorted(values(corpus_pipeline.drop_unknown_languages(spark, rows, source), "doc_id")) == [0, 1]
+
+
+def test_a_language_of_one_document_is_kept_whatever_its_id(spark, source):
+    # Made-up languages, each in eight letters of its own.
+    alphabets = ["".join(chr(0x4E00 + 8 * number + letter) for letter in range(8)) for number in range(12)]
+    rows = table(spark, DOCUMENTS, [(n, Prose(n, own).text(50), own, "a", None) for n, own in enumerate(alphabets)])
+    assert corpus_pipeline.drop_unknown_languages(spark, rows, source).count() == len(alphabets)
