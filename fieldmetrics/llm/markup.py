@@ -51,6 +51,7 @@ class _Scope(NamedTuple):
     focus: int = 0
     prose: bool = False
     link: bool = False
+    hidden: bool = False
 
 
 def _enter(outer: _Scope, tag: str, attribute_text: str) -> _Scope:
@@ -60,11 +61,14 @@ def _enter(outer: _Scope, tag: str, attribute_text: str) -> _Scope:
     focus = max(outer.focus, 2 if roles & ARTICLE_NAMES else int("main" in roles))
     each_name = (re.findall("[a-z]+", name) for name in names.split() if tag not in ("html", "body", "main"))
     words = {word for own in each_name if DESCRIBING_WORDS.isdisjoint(own) for word in own}
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    styled_away = "display:none" in attributes.get("style", "").replace(" ", "")
+    hidden = outer.hidden or tag == "template" or "hidden" in attributes or styled_away
     page_header = not focus and (tag == "header" or "header" in words)
-    furniture = outer.furniture or tag in FURNITURE_TAGS or hidden or page_header or bool(words & FURNITURE_WORDS)
+    # Some sites wrap the whole page in a form, or name its layout after the sidebar. The main part is still content.
+    inherited = outer.furniture and "main" not in (tag, attributes.get("role"))
+    furniture = inherited or tag in FURNITURE_TAGS or hidden or page_header or bool(words & FURNITURE_WORDS)
     prose = tag in PROSE_TAGS or outer.prose and focus == outer.focus
-    return _Scope(tag, furniture, focus, prose, outer.link or tag == "a" and "href" in attributes)
+    return _Scope(tag, furniture, focus, prose, outer.link or tag == "a" and "href" in attributes, hidden)
 
 
 def _blocks(html: str) -> Iterator[list[tuple[str, _Scope]]]:

@@ -67,3 +67,12 @@ def test_copies_nulls_lone_pages_and_long_pages(spark):
     found = values(extract_main_text(table(spark, PAGES, rows)).orderBy("page_id"), "text")
     assert found == ["c", "Twice", "Twice", " ".join(long), "", "No host", "No host More"]
     assert extracted(spark, []) == []
+
+
+@pytest.mark.parametrize(
+    ("wrapper", "kept"),
+    [("form", ["Story."]), ('div class="sidebar-left"', ["Story."]), ("div hidden", []), ("template", [])],
+)
+def test_a_wrapper_around_the_whole_page_hides_the_main_part_only_if_it_is_invisible(wrapper, kept):
+    page = f"<{wrapper}><p>Sign in</p><main><p>Story.</p><form>Search</form></main><p>Imprint</p>"
+    assert [text for text, standing in text_lines(page) if standing != FURNITURE] == kept
