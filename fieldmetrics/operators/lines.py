@@ -8,22 +8,56 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.statistics import correlation, correlation_p_value, moment_noise, pair_moments
+from fieldmetrics.functions.statistics import (
+    co_moment,
+    correlation,
+    correlation_p_value,
+    moment_noise,
+    pair_moments,
+    steady_mean,
+)
 from fieldmetrics.sources.tables import literal_table
 
+_PER_PAIR = "OVER (PARTITION BY pair)"
+
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and Pearson's ``r`` for every ordered pair ``col_a``, ``col_b``, each over the rows that have both."""
     pairs = list(combinations_with_replacement(sorted(columns), 2))
-    values = ", ".join(f"{number}, double(`{a}`), double(`{b}`)" for number, (a, b) in enumerate(pairs))
-    stacked = rows.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, x, y)").dropna()
-    found = stacked.groupBy("pair").agg(*pair_moments("x", "y"))
+    values = rows.selectExpr(*(f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in dict.fromkeys(columns)))
+    found = _moments_by_pair(values, pairs)
     cells = [(a, b, pairs.index((min(a, b), max(a, b)))) for a in columns for b in columns]
     col_a, col_b, pair = zip(*cells)
     matrix = literal_table(rows.sparkSession, col_a=col_a, col_b=col_b, pair=pair).join(found, "pair", "left")
     return matrix.select("col_a", "col_b", F.zeroifnull("n").alias("n"), correlation("sxx", "syy", "sxy").alias("r"))
 
 
+def _moments_by_pair(values: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``n``, ``sxx``, ``syy`` and ``sxy`` of each numbered ``pair`` of columns.
+
+    Rows that lack the same columns are added up together, and each pair then merges the groups that have both of its
+    columns. Only those few sums are copied per pair, never the rows.
+    """
+    moments = (f"{steady_mean(x)}, {steady_mean(y)}, {co_moment(x, x)}, {co_moment(y, y)}" for x, y in pairs)
+    cells = ", ".join(f"array({own}, {co_moment(*pair)})" for own, pair in zip(moments, pairs))
+    centres = (
+        f"if(min({mean}) {_PER_PAIR} < max({mean}) {_PER_PAIR},"
+        f" {mean} - sum(n * {mean}) {_PER_PAIR} / sum(n) {_PER_PAIR}, 0) AS d{mean}"
+        for mean in ("x", "y")
+    )
+    merged = (F.expr(f"sum(s{a}{b} + n * d{a} * d{b}) AS s{a}{b}") for a, b in ("xx", "yy", "xy"))
+    return (
+        values.groupBy(*(F.isnull(f"`{name}`") for name in values.columns))
+        .agg(F.count("*").alias("n"), F.expr(f"array({cells}) AS cells"))
+        .selectExpr("n", "posexplode(cells) AS (pair, cell)")
+        .selectExpr("pair", "n", "cell[0] AS x", "cell[1] AS y", "cell[2] AS sxx", "cell[3] AS syy", "cell[4] AS sxy")
+        .dropna(subset=["x", "y"])
+        .selectExpr("*", *centres)
+        .groupBy("pair")
+        .agg(F.sum("n").alias("n"), *merged)
+    )
+
+
 def linear_fit(rows: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataFrame:
     """The least-squares line of ``y`` on ``x`` per group; see :func:`with_line` for the columns."""
     return with_line(rows.dropna(subset=[x, y]).groupBy(*keys).agg(*pair_moments(x, y)))
