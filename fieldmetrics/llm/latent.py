@@ -85,6 +85,17 @@ class Passages:
         """Which passages begin inside a text."""
         return self.strides[:-1, 0] != PAD
 
+    def words(self, margin: int) -> np.ndarray:
+        """The word hashes of these strides in order, with ``margin`` more on either side. Padding is 0."""
+        begin = self.offset * STRIDE - margin
+        words = np.zeros(self.strides.size + 2 * margin, dtype=np.int64)
+        starts = self.text_firsts * STRIDE - begin
+        for text in range(max(np.searchsorted(starts, 0) - 1, 0), np.searchsorted(starts, len(words))):
+            place = max(starts[text], 0)
+            part = self.texts[text][place - starts[text] : len(words) - starts[text]]
+            words[place : place + len(part)] = part
+        return words
+
     def locate(self, passage: int) -> tuple[int, np.ndarray, int]:
         """The row number and words of a passage's text, and the word at which the passage begins."""
         text = np.searchsorted(self.text_firsts, self.offset + passage, side="right") - 1

@@ -1,5 +1,6 @@
 """Finding benchmark items. The items, their answers and the documents that leak them are made up for the tests."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -88,6 +89,25 @@ def test_an_item_that_is_cut_short_or_rearranged_leaks_but_a_phrase_of_it_does_n
     assert sorted(values(found, "doc_id")) == [0, 1]
 
 
+def test_the_weakest_quotations_and_rewordings_are_all_found(spark):
+    prose = Prose(20)
+    items = [prose.words(count) for count in (30, 45, 59, 64, 150) * 6]
+    texts, planted = [prose.text(200) for _ in range(50)], []
+    for number, item in enumerate(items):
+        start = prose.random.randrange(len(item) - 13)
+        commonest_first = sorted(range(len(item) - 5), key=lambda place: prose.vocabulary.index(item[place]))
+        with_answer = {*commonest_first[: math.ceil(0.45 * len(item)) - 5], *range(len(item) - 5, len(item))}
+        without_answer = set(commonest_first[: math.ceil(0.65 * len(item))])
+        parts = [item[start : start + 13]]
+        for kept in (with_answer, without_answer):
+            parts.append([word if place in kept else f"x{number}x{place}" for place, word in enumerate(item)])
+        for part in parts:
+            planted.append((len(texts), number))
+            texts.append(" ".join([*prose.words(prose.random.randrange(90)), *part, *prose.words(number)]))
+    benchmark = table(spark, ITEMS, [(number, " ".join(item), None) for number, item in enumerate(items)])
+    assert sorted(values(find_leaks(documents(spark, texts), benchmark, SMALL), "doc_id", "item_id")) == planted
+
+
 def test_blocks_share_scans_of_the_corpus_without_changing_the_leaks(spark, monkeypatch):
     prose, scans = Prose(16), []
     items = [prose.text(30) for _ in range(12)]
