@@ -4,6 +4,9 @@ Pages of one host whose paths lie close together share a template. Their text li
 subsequence, and the lines that they share are deleted. Differencing alone would keep adverts that change from page to
 page and delete paragraphs that two articles both quote, so where the markup says what a line is, the markup decides.
 
+Copies say nothing about the template. Equal pages of a host are therefore paired once, near copies that sort together
+form a run for which only the first serves as a neighbour, and a page looks past any number of copies of itself.
+
 Pages are parsed once. Only hashes of their lines are sorted, by ranges, so the largest host spreads over many tasks.
 """
 
@@ -16,18 +19,32 @@ from os.path import commonprefix
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldmetrics.llm.alignment import lcs_positions
 from fieldmetrics.llm.batches import map_texts
 from fieldmetrics.llm.markup import FURNITURE, UNMARKED, text_lines
 from fieldmetrics.llm.urls import url_parts
+from fieldmetrics.operators.frames import union_all
+from fieldmetrics.operators.joins import join_lookup
 from fieldmetrics.operators.numbering import number_rows
-from fieldmetrics.session import lookup_table, materialise_table
+from fieldmetrics.operators.windows import first_rows
+from fieldmetrics.session import lookup_table, materialise, materialise_table, measured_bytes
 
-# A page is compared with this many others, chosen among as many before it and as many after it in URL order.
+# A page is compared with this many others, chosen among as many on either side in URL order that are no copies.
 PARTNERS = 2
 # A neighbour that shares this much of a page's text is a copy of it, and says nothing about the template.
 COPY_SHARE = 0.95
+_COMPARISONS = pa.schema(
+    {
+        "place": pa.int64(),
+        "side": pa.int32(),
+        "step": pa.int64(),
+        "common_path": pa.int32(),
+        "is_copy": pa.bool_(),
+        "shared": pa.list_(pa.int32()),
+    }
+)
 
 
 def extract_main_text(
@@ -38,9 +55,10 @@ def extract_main_text(
     With ``trust_markup`` off, differencing alone decides. ``block_rows``, the number of pages that are paired in one
     window, affects the cost alone.
 
-    Null or empty HTML gives an empty text, and long pages are read whole. A page without a host, alone on its host or
-    with only copies of itself as neighbours loses nothing to differencing. Equal paths are ordered by query, id and
-    content. Repeated rows are all returned, other columns are ignored, and no rows give no rows.
+    Null or empty HTML gives an empty text, and long pages are read whole. A page without a host, or whose host has
+    nothing but copies of it, loses nothing to differencing. Equal pages of a host give equal texts and stand at the
+    first of their URLs. Equal paths are ordered by query, id and content. Repeated rows are all returned, other columns
+    are ignored, and no rows give no rows.
     """
     lines = map_texts(partial(_parse, trust_markup=trust_markup), "array<struct<text: string, standing: int>>", "html")
     parsed = pages.select(F.col(id_column).alias("id"), "url", lines.alias("lines")).selectExpr(
@@ -53,11 +71,15 @@ def extract_main_text(
         "lines.standing AS standings",
     )
     parsed = materialise_table(parsed, "page_lines")
-    paired = _with_neighbours(parsed.drop("texts"), block_rows)
-    deletions = paired.mapInArrow(_deletions, "row bigint, deleted array<int>")
+    located = parsed.select("*", *url_parts(F.col("url"))).where("host <> '' AND size(hashes) > 0")
+    located = located.withColumn("content", F.xxhash64("hashes", "standings"))
+    first = F.min(F.struct("path", "query", "id", "hashes", "lengths", "standings")).alias("first")
+    distinct = located.groupBy("host", "content").agg(first).select("host", "content", "first.*")
+    template = _template_lines(_in_runs(distinct, block_rows))
+    deletions = join_lookup(located.select("row", "host", "content"), template, ["host", "content"], ["row"])
     kept = "array_except(transform(texts, (text, place) -> place), coalesce(deleted, array()))"
     blocks = F.expr(f"transform({kept}, place -> texts[place])")
-    extracted = parsed.join(lookup_table(deletions), "row", "left")
+    extracted = parsed.join(lookup_table(deletions.select("row", "deleted")), "row", "left")
     extracted = extracted.select(F.col("id").alias(id_column), "url", blocks.alias("blocks"))
     return extracted.withColumn("text", F.array_join("blocks", " "))
 
@@ -69,46 +91,85 @@ def _parse(html: bytes, trust_markup: bool) -> list[tuple[str, int]]:
     return [(text, UNMARKED) for text, _ in lines]
 
 
-def _with_neighbours(pages: DataFrame, block_rows: int) -> DataFrame:
-    """Give each page the paths and line hashes of the pages around it on its host.
+def _is_copy(shared: list[int], lengths: list[int]) -> bool:
+    return sum(lengths[line] for line in shared) >= COPY_SHARE * sum(lengths)
+
+
+def _in_runs(pages: DataFrame, block_rows: int) -> DataFrame:
+    """Give each page its ``place`` in URL order, the number of its ``run`` of near copies, and whether it ``leads`` it.
 
-    The sorted pages are cut into blocks, and each block borrows the pages just beyond its ends.
+    The sorted pages are cut into blocks, and each block borrows the page just before it.
     """
-    located = pages.select("*", *url_parts(F.col("url"))).drop("url").where("host <> ''")
-    numbered, _ = number_rows(located, ["host", "path", "query", "id", "hashes"], "place", start=PARTNERS)
-    reach = F.expr(f"sequence((place - {PARTNERS}) div {block_rows}, (place + {PARTNERS}) div {block_rows})")
-    in_block = Window.partitionBy("block").orderBy("place")
-    steps = sorted([*range(-PARTNERS, 0), *range(1, PARTNERS + 1)], key=abs)
-    around = F.array(*(F.lead(F.struct("host", "path", "hashes"), step).over(in_block) for step in steps))
-    return (
+    numbered, _ = number_rows(pages, ["host", "path", "query", "id", "hashes", "content"], "place", start=0)
+    reach = F.expr(f"sequence(place div {block_rows}, (place + 1) div {block_rows})")
+    previous = F.lag(F.struct("host", "hashes", "lengths")).over(Window.partitionBy("block").orderBy("place"))
+
+    @F.arrow_udf("boolean")
+    def leads(own: pa.Array, before: pa.Array) -> pa.Array:
+        return pa.array([_starts_run(page.as_py(), other.as_py()) for page, other in zip(own, before)], pa.bool_())
+
+    marked = materialise(
         numbered.withColumn("block", F.explode(reach))
-        .withColumn("around", around)
+        .withColumn("previous", previous)
         .where(f"block = place div {block_rows}")
-        .selectExpr("row", "path", "hashes", "lengths", "standings", "filter(around, o -> o.host = host) AS neighbours")
+        .withColumn("leads", leads(F.struct("host", "hashes", "lengths"), "previous"))
+        .drop("block", "previous", "query", "id")
     )
+    # Followers are ranked first, so a follower's place less its rank is the number of leaders before it.
+    ranked, _, followers = number_rows(marked, ["leads", "place"], "rank", start=0, tally=[~F.col("leads")])
+    return ranked.withColumn("run", F.expr(f"if(leads, rank - {followers}, place - rank - 1)")).drop("rank")
+
 
+def _starts_run(page: dict, previous: dict | None) -> bool:
+    if previous is None or previous["host"] != page["host"]:
+        return True
+    both_ways = (page, previous), (previous, page)
+    return not all(_is_copy(lcs_positions(one["hashes"], other["hashes"]), one["lengths"]) for one, other in both_ways)
 
-def template_lines(page: dict) -> set[int]:
-    """The lines that a page shares with all its partners, the neighbours with the longest common path.
 
-    A neighbour that is a copy, or has no line in common, says nothing about the template and is no partner.
+def _neighbours(pages: DataFrame) -> DataFrame:
+    """Align each page that has an unmarked line with the nearest runs of its host, on either side, that are no copies.
+
+    A page that meets copies goes on, twice as far each time, until it has its neighbours or the host ends.
     """
-    nearest_first = sorted(page["neighbours"], key=lambda other: -len(commonprefix([page["path"], other["path"]])))
-    alignments = []
-    for other in nearest_first:
-        shared = lcs_positions(page["hashes"], other["hashes"])
-        if shared and sum(page["lengths"][line] for line in shared) < COPY_SHARE * sum(page["lengths"]):
-            alignments.append(set(shared))
-        if len(alignments) == PARTNERS:
-            break
-    return set.intersection(*alignments) if alignments else set()
-
-
-def _deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"row": pa.int64(), "deleted": pa.list_(pa.int32())})
+    leaders = pages.where("leads").select("host", "run", F.struct("path", "hashes").alias("other"))
+    leader_bytes = measured_bytes(leaders)
+    seeking = pages.where(F.array_contains("standings", UNMARKED)).selectExpr(
+        "place", "host", "run", "path", "hashes", "lengths", f"{PARTNERS} AS missing", "explode(array(-1, 1)) AS side"
+    )
+    found, passed, width = [], 0, PARTNERS
+    while not found or not seeking.isEmpty():
+        asked = seeking.withColumn("step", F.expr(f"explode(sequence({passed + 1}L, {passed + width}L))"))
+        asked = asked.withColumn("run", F.expr("run + side * step"))
+        pairs = join_lookup(asked, leaders, ["host", "run"], ["place"], lookup_bytes=leader_bytes)
+        compared = materialise(pairs.mapInArrow(_compare, from_arrow_schema(_COMPARISONS)))
+        found.append(compared.where("NOT is_copy"))
+        met = compared.groupBy("place", "side").agg(F.expr("count(*) AS met"), F.expr("count_if(NOT is_copy) AS new"))
+        seeking = seeking.join(met.where(f"met = {width} AND new < {PARTNERS}"), ["place", "side"])
+        seeking = seeking.withColumn("missing", F.expr("missing - new")).where("missing > 0")
+        seeking, passed, width = materialise(seeking.drop("met", "new")), passed + width, 2 * width
+    return first_rows(union_all(found), ["place", "side"], ["step"], PARTNERS, "rank")
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for page in map(pa.StructScalar.as_py, batch.to_struct_array()):
-            if deleted := [line for line in template_lines(page) if page["standings"][line] == UNMARKED]:
-                found.append({"row": page["row"], "deleted": deleted})
-        yield pa.RecordBatch.from_pylist(found, schema)
+        rows = []
+        for pair in map(pa.StructScalar.as_py, batch.to_struct_array()):
+            shared = lcs_positions(pair["hashes"], pair["other"]["hashes"])
+            common = len(commonprefix([pair["path"], pair["other"]["path"]]))
+            rows.append((pair["place"], pair["side"], pair["step"], common, _is_copy(shared, pair["lengths"]), shared))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_COMPARISONS)))
+
+
+def _template_lines(pages: DataFrame) -> DataFrame:
+    """The unmarked lines, ``deleted``, that a page shares with all its partners, by host and content.
+
+    Partners are the neighbours with the longest common path. One that has no line in common says nothing about the
+    template and is no partner.
+    """
+    related = _neighbours(pages).where("size(shared) > 0")
+    partners = first_rows(related, ["place"], [F.desc("common_path"), "step", "side"], PARTNERS, "rank")
+    alignments = partners.groupBy("place").agg(F.collect_list("shared").alias("shared"))
+    in_all = "reduce(shared, shared[0], (lines, others) -> array_intersect(lines, others))"
+    deleted = f"filter({in_all}, line -> standings[line] = {UNMARKED}) AS deleted"
+    return pages.join(alignments, "place").selectExpr("host", "content", deleted)

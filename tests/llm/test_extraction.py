@@ -50,6 +50,20 @@ def test_lines_shared_with_the_nearest_urls_of_the_host_are_deleted(spark):
     assert extracted(spark, pages, block_rows=3) == expected
 
 
+@pytest.mark.usefixtures("either_join")
+def test_every_page_of_a_long_run_of_copies_or_near_copies_loses_its_template(spark):
+    story = " ".join(["A long story."] * 40)
+    articles = [["First"], *[["Copied"]] * 50, ["Between"], *([story, f"Visit {n}"] for n in range(50)), ["Last"]]
+    pages = [(f"http://a.org/page?{n:03}", unmarked("a.org", *lines)) for n, lines in enumerate(articles)]
+    assert extracted(spark, pages, block_rows=7) == [" ".join(lines) for lines in articles]
+
+
+def test_a_page_looks_past_empty_pages_and_longer_versions_of_itself(spark):
+    versions = [unmarked("a.org", "Story", f"A remark by visitor number {n}") for n in range(4)]
+    htmls = [unmarked("a.org", "Story"), *versions, None, "", unmarked("a.org", "Another story")]
+    assert extracted(spark, [(f"http://a.org/{n}", html) for n, html in enumerate(htmls)])[0] == "Story"
+
+
 def test_marked_prose_survives_sharing_but_unmarked_lines_in_an_article_do_not(spark):
     pages = [
         (f"http://a.org/{n}", f"<nav>Menu {n}</nav><article><p>Own {n}<p>A quote</p><div>Print this</div></article>")
