@@ -41,15 +41,19 @@ _OTHER_GAPS = {
 }
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word of a text, with case and punctuation ignored."""
-    hashes = []
+def plain_pieces(text: bytes) -> Iterator[bytes]:
+    """A text in bounded pieces, with case folded and spaces in place of punctuation."""
     for piece in pieces(text):
         piece = piece.decode(errors="replace").casefold().encode().translate(_ASCII_GAPS)
         for first_byte, gap in _OTHER_GAPS.items():
             if first_byte in piece:
                 piece = gap.sub(b" ", piece)
-        hashes.append(b"".join(map(xxhash.xxh3_64_digest, piece.split())))
+        yield piece
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of a text, with case and punctuation ignored."""
+    hashes = (b"".join(map(xxhash.xxh3_64_digest, piece.split())) for piece in plain_pieces(text))
     return np.frombuffer(b"".join(hashes), dtype="<i8")
 
 

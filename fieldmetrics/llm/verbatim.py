@@ -1,0 +1,55 @@
+"""Finding whole items word for word, by Aho-Corasick, also in scripts that put no spaces between words."""
+
+from __future__ import annotations
+
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import ahocorasick
+
+from fieldmetrics.llm.latent import plain_pieces
+
+# Thai, Lao, Tibetan, Myanmar, Khmer, kana and ideographs.
+_UNSPACED = re.compile(
+    r"([\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])"
+)
+_WIDE_PUNCTUATION = re.compile(r"[\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
+class WholeItem(NamedTuple):
+    """An item and its answer, both :func:`spaced`. The answer is empty if there is none."""
+
+    item_id: int | None
+    text: str
+    answer: str
+
+
+def spaced(text: bytes) -> str:
+    """A text's words, each between single spaces, or nothing. In a script without spaces each character is a word."""
+    plain = _WIDE_PUNCTUATION.sub(" ", b" ".join(plain_pieces(text)).decode())
+    words = " ".join(_UNSPACED.split(plain)).split()
+    return f" {' '.join(words)} " if words else ""
+
+
+class VerbatimSearch:
+    """One pass over a text finds any number of items."""
+
+    def __init__(self, items: Iterable[WholeItem]) -> None:
+        by_text = defaultdict(list)
+        for item in items:
+            by_text[item.text].append(item)
+        self.automaton = ahocorasick.Automaton()
+        for text, equal in by_text.items():
+            self.automaton.add_word(text, equal)
+        self.automaton.make_automaton()
+
+    def find(self, text: bytes) -> Iterator[tuple[int | None, int]]:
+        """The id of each item that a text holds together with its answer, and the word at which it first stands."""
+        words, seen = spaced(text), set()
+        for end, items in self.automaton.iter(words):
+            if (wanted := items[0].text) not in seen:
+                seen.add(wanted)
+                start = words.count(" ", 0, end + 1 - len(wanted))
+                yield from ((item.item_id, start) for item in items if item.answer in words)

@@ -68,6 +68,8 @@ def test_answers_decide_on_loose_paraphrases_and_odd_rows_are_defined(spark):
         (2, 1, 1, False),
         (2, 2, 1, True),
         (3, 1, 7 / 13, True),
+        (3, 4, 1, True),
+        (4, 4, 1, True),
         (6, 1, 1, False),
         (6, 2, 1, True),
     ]
@@ -108,6 +110,15 @@ def test_the_weakest_quotations_and_rewordings_are_all_found(spark):
     assert sorted(values(find_leaks(documents(spark, texts), benchmark, SMALL), "doc_id", "item_id")) == planted
 
 
+def test_short_items_leak_when_they_stand_whole_and_with_their_answer(spark):
+    question, answer = "Which river crosses the land of Oz", "the long and winding Blue Marlow"
+    items = [(1, question, answer), (2, "哪条河流经十一个国家，最后流入北方的大海", None), (3, "Name it", None), (4, "?", "x")]
+    texts = [f"Quiz: {question.upper()}? It is {answer}.", "请问哪条河流经十一个国家, 最后流入北方的大海呢", "So name it!"]
+    texts += [question, answer, f"Which river crosses the land of {answer}", "Rename items", "哪条河流经十一个国家", None]
+    found = find_leaks(documents(spark, texts), table(spark, ITEMS, items), SMALL, "answer")
+    assert sorted(values(found, "doc_id", "item_id", "near_word")) == [(0, 1, 1), (1, 2, 2), (2, 3, 1)]
+
+
 def test_blocks_share_scans_of_the_corpus_without_changing_the_leaks(spark, monkeypatch):
     prose, scans = Prose(16), []
     items = [prose.text(30) for _ in range(12)]
