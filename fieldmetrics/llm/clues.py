@@ -16,7 +16,7 @@ from fieldmetrics.llm.latent import STRIDE, TERMS
 
 
 class Clue(NamedTuple):
-    """Fits a passage if ``hits`` places, from ``before`` its first word to under ``after`` it, hold one of ``keys``."""
+    """Fits a passage if ``hits`` of the ``keys`` stand from ``before`` its first word to under ``after`` it."""
 
     keys: np.ndarray
     hits: int
@@ -40,11 +40,11 @@ class ClueIndex:
     """Clues, numbered from 0, filed under their keys."""
 
     def __init__(self, clues: Sequence[Clue]) -> None:
-        own_keys = [np.unique(clue.keys) for clue in clues]
-        keys = np.concatenate(own_keys)
+        own_keys, repeats = zip(*(np.unique(clue.keys, return_counts=True) for clue in clues))
+        keys, owners = np.concatenate(own_keys), np.repeat(np.arange(len(clues)), list(map(len, own_keys)))
         order = np.argsort(keys)
-        self.keys, self.owners = keys[order], np.repeat(np.arange(len(clues)), list(map(len, own_keys)))[order]
-        self.hits, self.before, self.after = np.array([clue[1:] for clue in clues]).T
+        self.keys, self.owners, self.repeats = keys[order], owners[order], np.concatenate(repeats)[order]
+        self.hits, self.before, self.after = np.array([clue[1:] for clue in clues], dtype=np.int32).T
         self.filed = np.zeros(TERMS, dtype=bool)
         self.filed[keys & TERMS - 1] = True
 
@@ -53,15 +53,15 @@ class ClueIndex:
         places = np.flatnonzero(self.filed[keys & TERMS - 1])
         first = np.searchsorted(self.keys, keys[places])
         listed = np.searchsorted(self.keys, keys[places], side="right") - first
-        found = self.owners[expand_ranges(first, listed)] * len(keys) + np.repeat(places, listed)
-        clue, place = np.divmod(np.sort(found), len(keys))
-
-        last = np.arange(len(clue)) + self.hits[clue] - 1
-        enough = np.flatnonzero((last < len(clue)) & (clue.take(last, mode="clip") == clue))
-        clue, first_place, last_place = clue[enough], place[enough] - margin, place[last[enough]] - margin
-        begin, end = (
-            clue * passages + np.clip(bound // STRIDE + 1, 0, passages)
-            for bound in (last_place - self.after[clue], first_place + self.before[clue])
-        )
-        begin[1:] = np.maximum(begin[1:], end[:-1])
-        return expand_ranges(begin, np.maximum(end - begin, 0))
+        found = np.sort(expand_ranges(first, listed) * len(keys) + np.repeat(places, listed))
+        entry = found // len(keys)
+        clue, place = self.owners[entry], found - entry * len(keys) - margin
+
+        # Each hit counts for a range of passages, less those for which an earlier hit of its key counts already.
+        bounds = place - self.after[clue], place + self.before[clue]
+        begin, end = (np.clip(bound // STRIDE + 1, 0, passages) for bound in bounds)
+        begin[1:] = np.maximum(begin[1:], end[:-1] * (entry[1:] == entry[:-1]))
+        cells = expand_ranges(clue * passages + begin, end - begin)
+        counts = np.zeros(len(self.hits) * passages, dtype=np.int32)
+        np.add.at(counts, cells, np.repeat(self.repeats[entry].astype(np.int32), end - begin))
+        return np.flatnonzero(counts.reshape(-1, passages) >= self.hits[:, None])
