@@ -1,10 +1,14 @@
 """The corpus pipeline, on made-up documents with one planted case for each stage."""
 
+import base64
+import random
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
 import corpus_pipeline
+from fieldmetrics.llm import queries
 from tests.llm.rows import Prose, table
 from tests.support import values
 
@@ -60,6 +64,25 @@ def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark
     assert sorted(values(corpus_pipeline.drop_unknown_languages(spark, rows, source), "doc_id")) == [0, 1]
 
 
+def test_gibberish_and_unknown_languages_go_but_short_texts_and_large_alphabets_stay(spark, medium_folder):
+    known = values(queries.read_table(spark, medium_folder, "documents").orderBy("doc_id"), "text", "lang")
+    held_out = [" ".join(text.split()[:count]) for text, _ in known[:40] for count in (1, 3, 1_000)]
+    # A made-up language of many characters, made-up Polish and Finnish sentences, random letters and random base64.
+    ideographs = Prose(5, "".join(map(chr, range(0x4E00, 0x5E00))))
+    strange = [
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi do kina na nowy film przygodowy.",
+        "Eilen illalla menimme ystävien kanssa elokuviin katsomaan uutta seikkailuelokuvaa.",
+        Prose(6, ascii_lowercase).text(200),
+        base64.b64encode(random.Random(7).randbytes(600)).decode(),
+    ]
+    clean = known[40:] + [(ideographs.text(60), "zz") for _ in range(200)]
+    clean += [(text, None) for text in held_out if any(map(str.isalpha, text))]
+    texts = clean + [(text, label) for text in strange for label in (None, "en")]
+    rows = table(spark, DOCUMENTS, [(n, text, label, "a", None) for n, (text, label) in enumerate(texts)])
+    kept = corpus_pipeline.drop_unknown_languages(spark, rows, medium_folder)
+    assert sorted(values(kept, "doc_id")) == [*range(len(clean))]
+
+
 def test_a_language_of_one_document_is_kept_whatever_its_id(spark, source):
     # Made-up languages, each in eight letters of its own.
     alphabets = ["".join(chr(0x4E00 + 8 * number + letter) for letter in range(8)) for number in range(12)]
