@@ -221,7 +221,11 @@ def match_streams_command(
 def compact_command(spark: SparkSession, warehouse: str) -> str:
     """Merge the small folders that loads and streams leave behind."""
     store = Store(spark, warehouse)
-    return f"{sum(tables.compact(store, name) for name in store.snapshot().tables)} folders fewer"
+    saved = (
+        jobs.RUNNING_TABLES[name].compact(store) if name in jobs.RUNNING_TABLES else tables.compact(store, name)
+        for name in store.snapshot().tables
+    )
+    return f"{sum(saved)} folders fewer"
 
 
 def folders_command(spark: SparkSession, output: str) -> str:

@@ -9,10 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.operators.frames import widen
-from fieldmetrics.sources.store import Snapshot, Transaction
-
-# A running table folds this many writes of one size into one of the next.
-FOLD_EVERY = 8
+from fieldmetrics.sources.store import Snapshot, Store, Transaction
 
 
 def upsert(changes: Transaction, table: str, updates: DataFrame, keys: Sequence[str], partition: str) -> None:
@@ -31,9 +28,8 @@ def upsert(changes: Transaction, table: str, updates: DataFrame, keys: Sequence[
 class RunningTable:
     """A table that takes frequent small changes to any of its keys.
 
-    A change is appended as it is, and readers ``fold`` each key's rows together and ``finish`` the result. Now and then
-    the newest writes are folded into one, like the carries of a counter: after n changes there are about log n
-    folders, and no row has been rewritten more often than that.
+    A change is appended as it is, and readers ``fold`` each key's rows together and ``finish`` the result.
+    Each change adds a folder, until :meth:`compact` stores the folded rows in place of them all.
     """
 
     name: str
@@ -52,13 +48,14 @@ class RunningTable:
     def add(self, changes: Transaction, rows: DataFrame) -> None:
         """Merge ``rows`` into the table, creating it if it is absent."""
         changes.append(self.name, widen(rows))
-        count = changes.progress[f"{self.name}_changes"] = changes.progress.get(f"{self.name}_changes", 0) + 1
-        writes = 1
-        while count % FOLD_EVERY == 0:
-            count, writes = count // FOLD_EVERY, writes + FOLD_EVERY - 1
-        if writes > 1:
-            newest = changes.read(self.name, changes.folders(self.name)[-writes:])
-            changes.replace_newest(self.name, self.fold(newest), writes)
+
+    def compact(self, store: Store) -> int:
+        """Write the folded rows as the whole table, and return how many folders that saves."""
+        with store.transaction() as changes:
+            before = len(changes.folders(self.name))
+            if before > 1:
+                changes.replace(self.name, self.fold(changes.read(self.name)))
+        return before - len(changes.folders(self.name))
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current table, with one row per key."""

@@ -160,11 +160,6 @@ class Transaction(Snapshot):
         """Replace the partitions that ``rows`` has and keep all others, creating the table if it is absent."""
         self._add(name, rows, partition_by, keep_touched=False)
 
-    def replace_newest(self, name: str, rows: DataFrame, writes: int) -> None:
-        """Put ``rows`` in place of the last few ``writes`` to an unpartitioned table."""
-        self.append(name, rows)
-        del self.tables[name].folders[-writes - 1 : -1]
-
     def drop(self, name: str) -> None:
         """Forget a table, if there is one. Its files stay."""
         self.tables.pop(name, None)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from fieldmetrics import Warehouse
-from fieldmetrics.operators.merging import FOLD_EVERY, RunningTable
+from fieldmetrics.cli import compact_command
+from fieldmetrics.operators.merging import RunningTable
 from fieldmetrics.operators.numbering import number_rows
 from fieldmetrics.plans import analysis
 from fieldmetrics.plans.outputs import publish
@@ -20,6 +21,7 @@ from fieldmetrics.sources.csv_files import export_csv
 from fieldmetrics.sources.schemas import DIMENSIONS, FACT_YIELD, FACTS
 from fieldmetrics.sources.store import ConcurrentWriteError
 from fieldmetrics.sources.tables import literal_table
+from fieldmetrics.streaming.jobs import RUNNING_TABLES
 from tests.odd_tables import NAMES
 from tests.support import local_path, monthly_series, panel_of, settings, spoil, stop_midway, values
 
@@ -74,16 +76,20 @@ def test_the_newest_of_many_commits_is_found(store):
         assert (store.snapshot().version, store.snapshot().progress) == (number, {"runs": number})
 
 
-def test_a_running_table_writes_only_its_changes_and_folds_them_now_and_then(spark, store):
+def test_a_running_table_writes_only_its_changes_until_compaction_folds_them(spark, store, monkeypatch):
     table = RunningTable.of_sums("t", ["id"], lambda rows: rows)
+    monkeypatch.setitem(RUNNING_TABLES, "t", table)
     folders = []
-    for change in range(2 * FOLD_EVERY):
+    for change in range(16):
         with store.transaction() as changes:
-            table.add(changes, spark.range(1 if change else 1_000, numPartitions=1).selectExpr("id", "1L AS n"))
+            table.add(changes, spark.range(1 if change else 1_000, numPartitions=1).selectExpr("id", "1.0 AS n"))
         folders.append(changes.folders("t"))
-    assert [len(listed) for listed in folders] == [*range(1, FOLD_EVERY), *range(1, FOLD_EVERY + 1), 2]
-    assert changes.read("t", folders[1][1:]).count() == changes.read("t", folders[-1][1:]).count() == 1
-    assert values(table.read(changes).orderBy("id")) == [(0, 2 * FOLD_EVERY), *((key, 1) for key in range(1, 1_000))]
+        if change == 11:
+            assert [compact_command(spark, store.root) for _ in range(2)] == ["11 folders fewer", "0 folders fewer"]
+            assert store.read("t").count() == 1_000
+    assert [len(listed) for listed in folders] == [*range(1, 13), *range(2, 6)]
+    assert changes.read("t", folders[1][1:]).count() == changes.read("t", folders[-1][-1:]).count() == 1
+    assert values(table.read(changes).orderBy("id")) == [(0, 16), *((key, 1) for key in range(1, 1_000))]
 
 
 def test_other_columns_and_unknown_tables_are_errors(spark, store):
