@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,14 @@ from fieldmetrics.llm import (
     mixing,
     neighbours,
     simhash,
+    spelling,
+    tokenization,
     toxicity,
     urls,
+    whitening,
 )
 from fieldmetrics.llm.sampling import in_fold
+from fieldmetrics.operators.frames import union_all
 from fieldmetrics.operators.numbering import number_rows
 from fieldmetrics.session import lookup_table, materialise
 from fieldmetrics.sources.tables import literal_table
@@ -30,6 +35,8 @@ TOXICITY_TEST_FOLD, LANGUAGE_TEST_FOLD = (0, 5), (2, 4)
 SOURCE_WEIGHTS, MIX_SHARE, MAX_EPOCHS = (5, 2, 1), 1.5, 2
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 QUERY_EVERY, NEIGHBOURS = 20, 20
+COMPONENTS = 16
+PIECE_MODEL = "piece_bpe_32k.model"
 
 SITE_RULES = {
     "org/": urls.ALLOW,
@@ -164,3 +171,48 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document's SimHash fingerprint and group of near duplicates."""
     return simhash.near_duplicate_groups(read_table(spark, source, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Each frequent word of the documents, with the more frequent spelling that it is a variant of."""
+    return spelling.group_variants(spelling.words_of(read_table(spark, source, "documents")))
+
+
+def whitened_components(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
+    """Whiten quantised ``vectors`` (vec_id, embedding of integers), and give one row per vector and component.
+
+    ``n`` counts the distinct vectors of the fit. ``deviation`` is the exact squared distance from their mean, times n
+    squared, or null if no long holds that.
+    """
+
+    def described(model: whitening.Whitening) -> DataFrame:
+        n = F.lit(model.centre.count).cast("bigint")
+        sums = F.lit([str(total) for total in model.centre.sums]).try_cast("array<bigint>")
+        gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+        deviation = F.aggregate(gaps, n * 0, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+        measured = model.transform(vectors).select("vec_id", "whitened", deviation.alias("deviation"))
+        return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+
+    return union_all(map(described, whitening.fit_whitening(vectors, components=components)))
+
+
+def piece_digests(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of the ids and of the text that they decode to.
+
+    The model defaults to ``PIECE_MODEL`` in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    model = tokenization.read_model(spark, model_path or f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
+    return tokenization.round_trip(read_table(spark, source, "documents"), model).select(
+        "doc_id",
+        F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+    )
