@@ -4,8 +4,9 @@ Pages of one host whose paths lie close together share a template. Their text li
 subsequence, and the lines that they share are deleted. Differencing alone would keep adverts that change from page to
 page and delete paragraphs that two articles both quote, so where the markup says what a line is, the markup decides.
 
-Copies say nothing about the template. Equal pages of a host are therefore paired once, near copies that sort together
-form a run for which only the first serves as a neighbour, and a page looks past any number of copies of itself.
+Copies say nothing about the template, so equal pages of a host are paired once. A page that shares nearly all of its
+paragraphs with its partners is taken for a near copy of them, and loses only the lines that the host's other pages have
+lost. Every page is therefore aligned with a fixed number of neighbours, however many copies surround it.
 
 Pages are parsed once. Only hashes of their lines are sorted, by ranges, so the largest host spreads over many tasks.
 """
@@ -23,37 +24,33 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldmetrics.llm.alignment import lcs_positions
 from fieldmetrics.llm.batches import map_texts
-from fieldmetrics.llm.markup import FURNITURE, UNMARKED, text_lines
+from fieldmetrics.llm.markup import FURNITURE, PARAGRAPH_CHARS, UNMARKED, text_lines
 from fieldmetrics.llm.urls import url_parts
-from fieldmetrics.operators.frames import union_all
 from fieldmetrics.operators.joins import join_lookup
 from fieldmetrics.operators.numbering import number_rows
-from fieldmetrics.operators.windows import first_rows
-from fieldmetrics.session import lookup_table, materialise, materialise_table, measured_bytes
-
-# A page is compared with this many others, chosen among as many on either side in URL order that are no copies.
-PARTNERS = 2
-# A neighbour that shares this much of a page's text is a copy of it, and says nothing about the template.
-COPY_SHARE = 0.95
-_COMPARISONS = pa.schema(
+from fieldmetrics.session import lookup_table, materialise, materialise_table
+
+# A page is aligned with the pages this many places away in URL order, and this many of them become its partners.
+STEPS, PARTNERS = (-1, 1, -2, 2), 2
+_DIFFERENCES = pa.schema(
     {
-        "place": pa.int64(),
-        "side": pa.int32(),
-        "step": pa.int64(),
-        "common_path": pa.int32(),
+        "host": pa.string(),
+        "content": pa.int64(),
         "is_copy": pa.bool_(),
-        "shared": pa.list_(pa.int32()),
+        "n_lines": pa.int32(),
+        "shared": pa.list_(pa.struct({"line": pa.int32(), "hash": pa.int64()})),
     }
 )
 
 
 def extract_main_text(
-    pages: DataFrame, trust_markup: bool = True, block_rows: int = 64, id_column: str = "page_id"
+    pages: DataFrame, trust_markup: bool = True, copy_ratio: float = 20, block_rows: int = 64, id_column: str = "page_id"
 ) -> DataFrame:
     """For each row of ``pages`` (id, url, html), its id, url, ``blocks`` of main text, and ``text``: them joined.
 
-    With ``trust_markup`` off, differencing alone decides. ``block_rows``, the number of pages that are paired in one
-    window, affects the cost alone.
+    With ``trust_markup`` off, differencing alone decides. A page is a near copy if the paragraphs that it shares are
+    ``copy_ratio`` times as long as all that it would keep; short lines, as in menus, never count as such evidence.
+    ``block_rows``, the number of pages that are paired in one window, affects the cost alone.
 
     Null or empty HTML gives an empty text, and long pages are read whole. A page without a host, or whose host has
     nothing but copies of it, loses nothing to differencing. Equal pages of a host give equal texts and stand at the
@@ -75,7 +72,9 @@ def extract_main_text(
     located = located.withColumn("content", F.xxhash64("hashes", "standings"))
     first = F.min(F.struct("path", "query", "id", "hashes", "lengths", "standings")).alias("first")
     distinct = located.groupBy("host", "content").agg(first).select("host", "content", "first.*")
-    template = _template_lines(_in_runs(distinct, block_rows))
+    difference = partial(_difference, copy_ratio=copy_ratio)
+    differences = _with_neighbours(distinct, block_rows).mapInArrow(difference, from_arrow_schema(_DIFFERENCES))
+    template = _template_lines(materialise(differences))
     deletions = join_lookup(located.select("row", "host", "content"), template, ["host", "content"], ["row"])
     kept = "array_except(transform(texts, (text, place) -> place), coalesce(deleted, array()))"
     blocks = F.expr(f"transform({kept}, place -> texts[place])")
@@ -91,85 +90,61 @@ def _parse(html: bytes, trust_markup: bool) -> list[tuple[str, int]]:
     return [(text, UNMARKED) for text, _ in lines]
 
 
-def _is_copy(shared: list[int], lengths: list[int]) -> bool:
-    return sum(lengths[line] for line in shared) >= COPY_SHARE * sum(lengths)
-
-
-def _in_runs(pages: DataFrame, block_rows: int) -> DataFrame:
-    """Give each page its ``place`` in URL order, the number of its ``run`` of near copies, and whether it ``leads`` it.
+def _with_neighbours(pages: DataFrame, block_rows: int) -> DataFrame:
+    """The pages that have an unmarked line, each with its ``neighbours`` on the host in the order of ``STEPS``.
 
-    The sorted pages are cut into blocks, and each block borrows the page just before it.
+    The sorted pages are cut into blocks, and each block borrows the pages just before and after it.
     """
     numbered, _ = number_rows(pages, ["host", "path", "query", "id", "hashes", "content"], "place", start=0)
-    reach = F.expr(f"sequence(place div {block_rows}, (place + 1) div {block_rows})")
-    previous = F.lag(F.struct("host", "hashes", "lengths")).over(Window.partitionBy("block").orderBy("place"))
-
-    @F.arrow_udf("boolean")
-    def leads(own: pa.Array, before: pa.Array) -> pa.Array:
-        return pa.array([_starts_run(page.as_py(), other.as_py()) for page, other in zip(own, before)], pa.bool_())
-
-    marked = materialise(
+    reach = F.expr(f"sequence((place + {min(STEPS)}) div {block_rows}, (place + {max(STEPS)}) div {block_rows})")
+    in_order = Window.partitionBy("host", "block").orderBy("place")
+    around = F.array(*(F.lead(F.struct("path", "hashes"), step).over(in_order) for step in STEPS))
+    return (
         numbered.withColumn("block", F.explode(reach))
-        .withColumn("previous", previous)
-        .where(f"block = place div {block_rows}")
-        .withColumn("leads", leads(F.struct("host", "hashes", "lengths"), "previous"))
-        .drop("block", "previous", "query", "id")
+        .withColumn("neighbours", F.array_compact(around))
+        .where(f"block = place div {block_rows} AND array_contains(standings, {UNMARKED})")
+        .drop("block", "place", "query", "id")
     )
-    # Followers are ranked first, so a follower's place less its rank is the number of leaders before it.
-    ranked, _, followers = number_rows(marked, ["leads", "place"], "rank", start=0, tally=[~F.col("leads")])
-    return ranked.withColumn("run", F.expr(f"if(leads, rank - {followers}, place - rank - 1)")).drop("rank")
 
 
-def _starts_run(page: dict, previous: dict | None) -> bool:
-    if previous is None or previous["host"] != page["host"]:
-        return True
-    both_ways = (page, previous), (previous, page)
-    return not all(_is_copy(lcs_positions(one["hashes"], other["hashes"]), one["lengths"]) for one, other in both_ways)
+def _difference(batches: Iterator[pa.RecordBatch], copy_ratio: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for page in map(pa.StructScalar.as_py, batch.to_struct_array()):
+            if lines := _shared_lines(page):
+                lengths = [page["lengths"][line] for line in lines]
+                paragraphs = sum(length for length in lengths if length >= PARAGRAPH_CHARS)
+                is_copy = paragraphs >= copy_ratio * (sum(page["lengths"]) - sum(lengths))
+                shared = [(line, page["hashes"][line]) for line in lines]
+                rows.append((page["host"], page["content"], is_copy, len(page["hashes"]), shared))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_DIFFERENCES)))
 
 
-def _neighbours(pages: DataFrame) -> DataFrame:
-    """Align each page that has an unmarked line with the nearest runs of its host, on either side, that are no copies.
+def _shared_lines(page: dict) -> list[int]:
+    """The unmarked lines that a page shares with all its partners, the neighbours with the longest common path.
 
-    A page that meets copies goes on, twice as far each time, until it has its neighbours or the host ends.
+    A neighbour that has no line in common says nothing about the template and is no partner.
     """
-    leaders = pages.where("leads").select("host", "run", F.struct("path", "hashes").alias("other"))
-    leader_bytes = measured_bytes(leaders)
-    seeking = pages.where(F.array_contains("standings", UNMARKED)).selectExpr(
-        "place", "host", "run", "path", "hashes", "lengths", f"{PARTNERS} AS missing", "explode(array(-1, 1)) AS side"
-    )
-    found, passed, width = [], 0, PARTNERS
-    while not found or not seeking.isEmpty():
-        asked = seeking.withColumn("step", F.expr(f"explode(sequence({passed + 1}L, {passed + width}L))"))
-        asked = asked.withColumn("run", F.expr("run + side * step"))
-        pairs = join_lookup(asked, leaders, ["host", "run"], ["place"], lookup_bytes=leader_bytes)
-        compared = materialise(pairs.mapInArrow(_compare, from_arrow_schema(_COMPARISONS)))
-        found.append(compared.where("NOT is_copy"))
-        met = compared.groupBy("place", "side").agg(F.expr("count(*) AS met"), F.expr("count_if(NOT is_copy) AS new"))
-        seeking = seeking.join(met.where(f"met = {width} AND new < {PARTNERS}"), ["place", "side"])
-        seeking = seeking.withColumn("missing", F.expr("missing - new")).where("missing > 0")
-        seeking, passed, width = materialise(seeking.drop("met", "new")), passed + width, 2 * width
-    return first_rows(union_all(found), ["place", "side"], ["step"], PARTNERS, "rank")
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for pair in map(pa.StructScalar.as_py, batch.to_struct_array()):
-            shared = lcs_positions(pair["hashes"], pair["other"]["hashes"])
-            common = len(commonprefix([pair["path"], pair["other"]["path"]]))
-            rows.append((pair["place"], pair["side"], pair["step"], common, _is_copy(shared, pair["lengths"]), shared))
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_COMPARISONS)))
+    partners = []
+    for other in sorted(page["neighbours"], key=lambda other: -len(commonprefix([page["path"], other["path"]]))):
+        if len(partners) < PARTNERS and (aligned := lcs_positions(page["hashes"], other["hashes"])):
+            partners.append(set(aligned))
+    return sorted(line for line in set.intersection(*partners or [set()]) if page["standings"][line] == UNMARKED)
 
 
-def _template_lines(pages: DataFrame) -> DataFrame:
-    """The unmarked lines, ``deleted``, that a page shares with all its partners, by host and content.
+def _template_lines(differences: DataFrame) -> DataFrame:
+    """The lines that are ``deleted``, by host and content.
 
-    Partners are the neighbours with the longest common path. One that has no line in common says nothing about the
-    template and is no partner.
+    A near copy loses the lines that some original lost. If those are all that it has, the least often lost ones stay.
     """
-    related = _neighbours(pages).where("size(shared) > 0")
-    partners = first_rows(related, ["place"], [F.desc("common_path"), "step", "side"], PARTNERS, "rank")
-    alignments = partners.groupBy("place").agg(F.collect_list("shared").alias("shared"))
-    in_all = "reduce(shared, shared[0], (lines, others) -> array_intersect(lines, others))"
-    deleted = f"filter({in_all}, line -> standings[line] = {UNMARKED}) AS deleted"
-    return pages.join(alignments, "place").selectExpr("host", "content", deleted)
+    originals = differences.where("NOT is_copy")
+    doubtful = differences.where("is_copy").select("host", "content", "n_lines", F.inline("shared"))
+    losses = originals.select("host", F.explode(F.array_distinct("shared.hash")).alias("hash"))
+    losses = losses.groupBy("host", "hash").agg(F.count("*").alias("losses"))
+    proven = join_lookup(doubtful, losses, ["host", "hash"], ["content"])
+    listed = proven.groupBy("host", "content", "n_lines").agg(
+        F.collect_list(F.struct("line", "losses")).alias("proven"),
+        F.expr("if(count(*) = n_lines AND min(losses) < max(losses), min(losses), 0) AS spared"),
+    )
+    copies = listed.selectExpr("host", "content", "filter(proven, line -> line.losses > spared).line AS deleted")
+    return originals.selectExpr("host", "content", "shared.line AS deleted").union(copies)

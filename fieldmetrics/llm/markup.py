@@ -10,6 +10,11 @@ from typing import NamedTuple
 
 # What the markup says of a line: that it is no part of the article, nothing, or that it is the article's prose.
 FURNITURE, UNMARKED, PROSE = 0, 1, 2
+# A line of this many characters is a paragraph, which no entry of a menu is.
+PARAGRAPH_CHARS = 120
+# How firmly an element is furniture. Some sites wrap the whole page in a form, or name its layout after the sidebar,
+# so an article inside those is still the article. One among comments, adverts or teasers is not.
+_CONTENT, _FORM, _LAYOUT, _ASIDE, _HIDDEN = range(5)
 
 # HTML elements by kind.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -21,12 +26,21 @@ PROSE_TAGS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre
 FURNITURE_TAGS = set("aside audio button canvas dialog footer form menu nav object select svg template video".split())
 # Elements that an opening tag ends when they are still open, besides a paragraph.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-# Words in a class, id or role that mark page furniture, and whole names that mark the article.
-FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related share sidebar social sponsor sponsored subscribe".split()
+# Words in a class, id or role that name things beside the article, parts of the layout, and mere places and shapes.
+ASIDE_WORDS = set(
+    "ad ads advert advertisement adverts comment comments complementary promo related sponsor sponsored teaser "
+    "teasers".split()
 )
+LAYOUT_WORDS = set(
+    "banner breadcrumb breadcrumbs consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup share sidebar social subscribe".split()
+)
+NEUTRAL_WORDS = set(
+    "area articles bar block body bottom box button buttons card container form global icons inner item items left "
+    "links list main mobile outer page panel post posts primary reader right secondary section site slot stories text "
+    "top unit user widget wrap wrapper".split()
+)
+# Whole names that mark the article.
 ARTICLE_NAMES = set("article article-body article-content articlebody entry-content post-body post-content".split())
 # Words that make a name describe what an element holds and not what it is, as in "has-sidebar".
 DESCRIBING_WORDS = {"category", "has", "no", "tag", "with"}
@@ -44,31 +58,51 @@ _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class _Scope(NamedTuple):
-    """An open element. ``focus`` is 2 inside an article, 1 inside the page's main part and 0 elsewhere."""
+    """An open element. ``focus`` is 2 inside an article, 1 inside the page's main part and 0 elsewhere.
+
+    It is ``suspect`` under a name that only mentions furniture, and ``wrapped`` in an article inside furniture.
+    """
 
     tag: str = ""
-    furniture: bool = False
+    furniture: int = _CONTENT
     focus: int = 0
     prose: bool = False
     link: bool = False
-    hidden: bool = False
+    suspect: bool = False
+    wrapped: bool = False
+
+
+def _read_names(names: str, focus: int) -> tuple[int, bool]:
+    """The furniture that some names stand for, as "top-ad" does, and whether any mentions it, as "social-history"."""
+    telling = ASIDE_WORDS | LAYOUT_WORDS | (set() if focus else {"header"})
+    each_name = (set(re.findall("[a-z]+", name)) for name in names.split())
+    mentions = [words for words in each_name if words & telling and DESCRIBING_WORDS.isdisjoint(words)]
+    levels = (_ASIDE if words & ASIDE_WORDS else _LAYOUT for words in mentions if words <= telling | NEUTRAL_WORDS)
+    return max(levels, default=_CONTENT), bool(mentions)
 
 
 def _enter(outer: _Scope, tag: str, attribute_text: str) -> _Scope:
     attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text.lower())}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")) if attributes else ""
     roles = {tag, *names.split()}
-    focus = max(outer.focus, 2 if roles & ARTICLE_NAMES else int("main" in roles))
-    each_name = (re.findall("[a-z]+", name) for name in names.split() if tag not in ("html", "body", "main"))
-    words = {word for own in each_name if DESCRIBING_WORDS.isdisjoint(own) for word in own}
-    styled_away = "display:none" in attributes.get("style", "").replace(" ", "")
-    hidden = outer.hidden or tag == "template" or "hidden" in attributes or styled_away
-    page_header = not focus and (tag == "header" or "header" in words)
-    # Some sites wrap the whole page in a form, or name its layout after the sidebar. The main part is still content.
-    inherited = outer.furniture and "main" not in (tag, attributes.get("role"))
-    furniture = inherited or tag in FURNITURE_TAGS or hidden or page_header or bool(words & FURNITURE_WORDS)
-    prose = tag in PROSE_TAGS or outer.prose and focus == outer.focus
-    return _Scope(tag, furniture, focus, prose, outer.link or tag == "a" and "href" in attributes, hidden)
+    is_article, is_main = bool(roles & ARTICLE_NAMES), "main" in (tag, attributes.get("role"))
+    focus = max(outer.focus, 2 if is_article else int("main" in roles))
+    is_named = names.strip() and tag not in ("html", "body", "main")
+    own, mentioned = _read_names(names, focus) if is_named else (_CONTENT, False)
+    if tag == "template" or "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+        own = _HIDDEN
+    elif tag in FURNITURE_TAGS or tag == "header" and not focus:
+        own = max(own, _FORM if tag == "form" else _ASIDE)
+    is_freed = _CONTENT < outer.furniture <= (_ASIDE if is_main else _LAYOUT if is_article else _CONTENT)
+    return _Scope(
+        tag,
+        own if is_freed else max(own, outer.furniture),
+        focus,
+        prose=tag in PROSE_TAGS or outer.prose and focus == outer.focus,
+        link=outer.link or tag == "a" and "href" in attributes,
+        suspect=(outer.suspect or mentioned) and not is_article,
+        wrapped=(outer.wrapped or is_freed) and not is_main,
+    )
 
 
 def _blocks(html: str) -> Iterator[list[tuple[str, _Scope]]]:
@@ -102,20 +136,40 @@ def _blocks(html: str) -> Iterator[list[tuple[str, _Scope]]]:
 def text_lines(html: str) -> list[tuple[str, int]]:
     """Each block's text, decoded and with white space reduced, and whether it is FURNITURE, UNMARKED or PROSE.
 
-    Where a page marks an article or a main part, all else is furniture. Outside an article, so are lines of links.
+    Where a page marks an article or a main part, all else is furniture, unless a paragraph outside is longer than the
+    whole of it. Outside an article, lines of links are furniture too. A form counts as content only if it holds a
+    paragraph and the page nothing else.
     """
-    lines = []
-    for runs in _blocks(html):
-        visible = [scope for text, scope in runs if text.strip()]
-        content = [scope for scope in visible if not scope.furniture]
-        if visible:
-            line = "".join(text for text, scope in runs if not (content and scope.furniture))
-            lines.append((" ".join(line.split()), (content or visible)[0], all(scope.link for scope in content)))
-    focus = max((scope.focus for _, scope, _ in lines if not scope.furniture), default=0)
-
-    def standing(scope: _Scope, only_links: bool) -> int:
-        if scope.furniture or scope.focus < focus or only_links and focus < 2:
+    blocks = list(_blocks(html))
+    lines = _judged(blocks, _CONTENT)
+    if any(standing != FURNITURE for _, standing in lines):
+        return lines
+    in_form = _judged(blocks, _FORM)
+    return in_form if any(len(text) >= PARAGRAPH_CHARS for text, standing in in_form if standing != FURNITURE) else lines
+
+
+def _judged(blocks: list[list[tuple[str, _Scope]]], tolerated: int) -> list[tuple[str, int]]:
+    lines: list[tuple[str, _Scope | None]] = []
+    for runs in blocks:
+        content = [scope for text, scope in runs if scope.furniture <= tolerated and text.strip()]
+        words = "".join(text for text, scope in runs if not content or scope.furniture <= tolerated).split()
+        is_content = content and (content[0].focus == 2 or not all(scope.link for scope in content))
+        if words:
+            lines.append((" ".join(words), content[0] if is_content else None))
+
+    def size(focus: int, *wrapped: bool) -> int:
+        return sum(len(text) for text, scope in lines if scope and scope.focus == focus and scope.wrapped in wrapped)
+
+    if size(2, True) <= size(2, False):
+        lines = [(text, None if scope and scope.wrapped else scope) for text, scope in lines]
+    focus = max((scope.focus for _, scope in lines if scope), default=0)
+    longest_outside = max((len(text) for text, scope in lines if scope and scope.focus < focus), default=0)
+    if longest_outside >= max(PARAGRAPH_CHARS, size(focus, False, True)):
+        focus = 0
+
+    def standing(scope: _Scope | None) -> int:
+        if scope is None or scope.focus < focus:
             return FURNITURE
-        return PROSE if focus and scope.prose else UNMARKED
+        return PROSE if scope.focus == 2 and scope.prose and not scope.suspect else UNMARKED
 
-    return [(text, standing(scope, only_links)) for text, scope, only_links in lines]
+    return [(text, standing(scope)) for text, scope in lines]

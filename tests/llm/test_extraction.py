@@ -1,7 +1,11 @@
 """Main-text extraction. The pages, their broken markup and their comments are made up for the tests."""
 
+import random
+from os.path import commonprefix
+
 import pytest
 
+from fieldmetrics.llm import extraction
 from fieldmetrics.llm.extraction import extract_main_text
 from fieldmetrics.llm.markup import FURNITURE, text_lines
 from tests.llm.rows import table
@@ -90,3 +94,88 @@ def test_copies_nulls_lone_pages_and_long_pages(spark):
 def test_a_wrapper_around_the_whole_page_hides_the_main_part_only_if_it_is_invisible(wrapper, kept):
     page = f"<{wrapper}><p>Sign in</p><main><p>Story.</p><form>Search</form></main><p>Imprint</p>"
     assert [text for text, standing in text_lines(page) if standing != FURNITURE] == kept
+
+
+STORY = " ".join(["The rains came early this year."] * 5)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=content-sidebar-wrap><article><p>{STORY}</article><div class=sidebar>Links</div></div>",
+        f"<article class='post comments-open'><p>{STORY}<div class=comment-list>Nice post</div></article>",
+        f"<p>Welcome<form><article><p>{STORY}</article><p>Search</form>",
+        f"<form><nav>Home</nav><div>{STORY}</div></form>",
+        f"<article><section id=social-history><p>{STORY}</section><div class=social-links>Follow us</div></article>",
+        f"<article class=teaser><p>Read this next</article><div><p>{STORY}</div>",
+        f"<div class=sidebar><article>Read this next</article></div><article>{STORY}</article>",
+        f"<div class=sidebar-right><article>{STORY}</article></div><aside><article>{STORY} {STORY}</article></aside>",
+    ],
+)
+def test_names_and_wrappers_around_a_story_do_not_delete_it(page):
+    assert [text for text, standing in text_lines(page) if standing != FURNITURE] == [STORY]
+
+
+def test_a_small_article_does_not_displace_a_longer_story_and_a_bare_form_is_none():
+    assert (STORY, FURNITURE) not in text_lines(f"<article>Read this next</article><div>{STORY}</div>")
+    assert text_lines("<form><p>Your name</form>") == [("Your name", FURNITURE)]
+
+
+def test_shared_notices_go_from_the_main_part_and_from_under_a_suspect_name(spark):
+    in_main = "<main><p>Story {}<p>Subscribe to our letter.<p>Copyright Acme</main>"
+    suspect = "<article><p>Story {}</p><div class=subscribe-today><p>Subscribe to our letter.</div></article>"
+    pages = [(f"http://{host}/{n}", page.format(n)) for host, page in (("a", in_main), ("b", suspect)) for n in range(6)]
+    assert extracted(spark, pages) == [f"Story {n}" for n in range(6)] * 2
+
+
+def test_short_stories_lose_a_long_template_and_meet_a_fixed_number_of_neighbours(spark, monkeypatch):
+    def counted(*arguments, pair=extraction._with_neighbours):
+        paired = pair(*arguments)
+        alignments.update(values(paired.selectExpr("host", "size(neighbours) AS n").groupBy("host").sum()))
+        return paired
+
+    menu, alignments = [f"Entry number {n} of a very long menu" for n in range(80)], {}
+    monkeypatch.setattr(extraction, "_with_neighbours", counted)
+    hosts = {"short": (50, [], ""), "mixed": (100, ["Terms and conditions apply. " * 80], f" {STORY}")}
+    stories = [
+        (host, n, notices, f"Story {n}{more * (n % 2)}")
+        for host, (size, notices, more) in hosts.items()
+        for n in range(size)
+    ]
+    pages = [(f"http://{host}/{n:03}", unmarked(host, *menu, story, *notices)) for host, n, notices, story in stories]
+    assert extracted(spark, pages) == [story for *_, story in stories]
+    assert alignments == {"short": 4 * 50 - 6, "mixed": 4 * 100 - 6}
+
+
+def test_a_host_of_nothing_but_near_copies_keeps_its_story(spark):
+    pages = [(f"http://a.org/{n}", unmarked("a.org", STORY, str(n))) for n in range(4)]
+    assert all(STORY in text for text in extracted(spark, pages))
+
+
+def table_lcs(left: list, right: list) -> set:
+    """The lines of a longest common subsequence, by the textbook table."""
+    best = [[set()] * (len(right) + 1) for _ in range(len(left) + 1)]
+    for row, line in enumerate(left):
+        for column, other in enumerate(right):
+            longer = max(best[row][column + 1], best[row + 1][column], key=len)
+            best[row + 1][column + 1] = best[row][column] | {line} if line == other else longer
+    return best[-1][-1]
+
+
+def test_random_templates_equal_a_plain_pairing(spark):
+    draw, sites = random.Random(5), {}
+    for number in range(200):
+        host, section = draw.choice("aabc"), draw.choice(["news", "new", "shop"])
+        slots = (draw.choices([host, section, number, None], [6, 4, 2, 1])[0] for _ in range(draw.randrange(1, 14)))
+        lines = [f"Slot {slot} of {owner}" for slot, owner in enumerate(slots) if owner is not None]
+        sites.setdefault(host, {})[f"/{section}/{number}"] = [*lines, f"Story {number}"]
+    pages, expected = [], []
+    for host, site in sites.items():
+        paths = sorted(site)
+        for place, path in enumerate(paths):
+            near = [at for at in range(len(paths)) if 0 < abs(at - place) <= 2 and {*site[path]} & {*site[paths[at]]}]
+            near.sort(key=lambda at: (-len(commonprefix([path, paths[at]])), abs(at - place), at))
+            shared = [table_lcs(site[path], site[paths[at]]) for at in near[:2]] or [set()]
+            expected.append(" ".join(line for line in site[path] if line not in set.intersection(*shared)))
+            pages.append((f"http://{host}{path}", "<br>".join(site[path])))
+    assert extracted(spark, pages, block_rows=5) == expected
