@@ -1,34 +1,52 @@
 """Approximate nearest neighbours by inner product, through multi-index hashing of learned binary codes.
 
 Iterative quantisation (Gong and Lazebnik, CVPR 2011) learns a rotation whose signs give each vector a 64-bit code.
-The vectors are dealt into shards, and each shard indexes every substring of its codes. A query probes those tables
-outwards, which retrieves every code within the radius reached, and reranks what it finds on the original floats. It
-stops at the radius beyond which a vector that beats its current last neighbour is unlikely to lie.
+The vectors are dealt into shards by code, and each shard indexes every substring of its codes. A query probes those
+tables outwards, which retrieves every code within the radius reached, and reranks what it finds on the original floats.
+It stops at the radius beyond which a vector that beats its current last neighbour is unlikely to lie.
 
-Every block of queries meets every shard. How much of a shard a query can skip depends on the data: nearly all where
-neighbours are close, and little where vectors are spread evenly over the sphere.
+A query searches the shard of its own code first, and then only those that could hold something as good as the last
+neighbour found there. How much it can skip depends on the data: nearly all where vectors form clusters, and little
+where they are spread evenly over the sphere.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from fieldmetrics.functions import matrices
 from fieldmetrics.llm.batches import expand_ranges
+from fieldmetrics.llm.cells import Cells, ShardMap
 from fieldmetrics.llm.hamming import CODE_BITS, probe_steps, segment_bounds
 from fieldmetrics.llm.sampling import bounded_sample
+from fieldmetrics.operators.frames import union_all
+from fieldmetrics.session import materialise
 
 # Five substrings of about 13 bits leave one or two codes in each bucket of a full shard.
 SUBSTRINGS = 5
 SHARD_ROWS = 16_384
 QUANTISATION_PASSES = 30
-_FOUND = "query_id bigint, vec_id bigint, score double"
+# There are this many cells for each further shard, up to a number that keeps their centres small enough to send.
+CELLS_PER_SHARD, MAX_CELLS = 32, 1024
+_SEARCHED = pa.schema(
+    {
+        "id": pa.int64(),
+        "hits": pa.list_(pa.struct({"vec_id": pa.int64(), "score": pa.float64()})),
+        "vector": pa.list_(pa.float64()),
+        "code": pa.int64(),
+        "floor": pa.float64(),
+        "onward": pa.list_(pa.int64()),
+    }
+)
 
 
 def learn_rotation(sample: np.ndarray, seed: int) -> np.ndarray:
@@ -80,15 +98,16 @@ class _Shard:
 
     def __init__(self, rows: pa.Table, confidence: float):
         self.ids, self.vectors, codes = _unpack(rows.sort_by("id"))
-        self.index = CodeIndex(codes)
+        self.index, self.repeats = CodeIndex(codes), len(self.ids) - len(np.unique(self.ids))
         self.longest = np.linalg.norm(self.vectors, axis=1).max()
         self.deviations = NormalDist().inv_cdf(confidence)
 
-    def search(self, own_id: int | None, vector: np.ndarray, code: np.uint64, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best rows found."""
+    def search(self, own_id: int | None, vector: np.ndarray, code: np.uint64, k: int, floor: float) -> list[tuple]:
+        """The ids and scores of the ``k`` best distinct rows found that score at least ``floor``."""
+        wanted, k = k, k + self.repeats
         unseen, highest = self.ids != own_id, np.linalg.norm(vector) * self.longest
         best, scores = np.empty(0, dtype=np.int64), np.empty(0)
-        searched, radius = -1, CODE_BITS
+        searched, radius = -1, self._radius(floor / highest)
         while searched < radius:
             inner, searched = searched + 1, min(searched + SUBSTRINGS, radius)
             fetched = np.zeros_like(unseen)
@@ -103,7 +122,8 @@ class _Shard:
                 best, scores = best[scores >= last], scores[scores >= last]
                 radius = min(radius, self._radius(last / highest))
         order = np.lexsort((best, -scores))[:k]
-        return self.ids[best[order]], scores[order]
+        order = order[~(scores[order] < floor)]
+        return list(dict.fromkeys(zip(self.ids[best[order]].tolist(), scores[order].tolist())))[:wanted]
 
     def _radius(self, cosine: float) -> int:
         """How many bits a vector at this cosine is unlikely to exceed: each differs with probability angle / pi."""
@@ -129,38 +149,81 @@ def nearest_neighbours(
 
     ``score`` is the inner product of the original vectors in double precision, and ties go to the smaller id. A vector
     as good as the last neighbour is found with about the probability ``confidence``, and better ones more surely. The
-    rotation is learned from at most ``sample_rows`` vectors; all vectors are indexed.
+    rotation and the cells are learned from at most ``sample_rows`` vectors; all vectors are indexed.
 
-    Rows take no part if they lack an id, or their vector is null, zero, holds a null or non-finite value, or has
-    another length than most have. Repeated rows count once. Other columns are ignored, and an empty table on either
-    side gives no rows.
+    Rows take no part if they lack an id, or their vector is null, zero or holds a null or non-finite value. A query
+    meets all vectors of its own length. Repeated rows count once. Other columns are ignored, and an empty table on
+    either side gives no rows.
     """
-    spark = vectors.sparkSession
     vectors, queries = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
-    usual = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if usual is None:
-        return _best(spark.createDataFrame([], _FOUND), k)
-    vectors, queries = (rows.where(F.size("vector") == usual["length"]) for rows in (vectors, queries))
-    sample = bounded_sample(vectors, "id", sample_rows, usual["count"], seed).toArrow()
-    rotation = learn_rotation(_matrix(sample["vector"].combine_chunks()), seed)
-
-    shards = math.ceil(usual["count"] / shard_rows)
-    blocks = math.ceil(max(queries.count() / shard_rows, spark.sparkContext.defaultParallelism / shards))
-    indexed = _deal(_with_codes(vectors, rotation), "shard", shards, "block", blocks)
-    asking = _deal(_with_codes(queries, rotation), "block", blocks, "shard", shards)
-
-    def search(shard_table: pa.Table, query_table: pa.Table) -> pa.Table:
-        found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))]
-        if shard_table.num_rows and query_table.num_rows:
-            shard = _Shard(shard_table, confidence)
-            spare = len(shard.ids) - len(set(shard.ids.tolist()))
-            for query_id, vector, code in zip(*_unpack(query_table)):
-                ids, scores = shard.search(query_id if skip_own_id else None, vector, code, k + spare)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-    cells = indexed.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
-    return _best(cells.applyInArrow(search, _FOUND), k)
+    search, length = _Search(k, skip_own_id, confidence, sample_rows, shard_rows, seed), F.size("vector")
+    both = vectors.select(length.alias("length"), F.lit(False).alias("asks")).union(queries.select(length, F.lit(True)))
+    found = [vectors.sparkSession.createDataFrame(_SEARCHED.empty_table())]
+    for own, count, asking in both.groupBy("length").agg(F.count_if(~F.col("asks")), F.count_if("asks")).collect():
+        if count and asking:
+            found += search.run(vectors.where(length == own), count, queries.where(length == own), asking)
+    return _best(union_all(found).select(F.col("id").alias("query_id"), F.inline("hits")), k)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The search among vectors of one length."""
+
+    k: int
+    skip_own_id: bool
+    confidence: float
+    sample_rows: int
+    shard_rows: int
+    seed: int
+
+    def run(self, vectors: DataFrame, count: int, queries: DataFrame, asking: int) -> list[DataFrame]:
+        """The hits of the queries in their home shards and, if there are others, in those within their reach."""
+        drawn = bounded_sample(vectors, "id", self.sample_rows, count, self.seed).toArrow()
+        sample, shards = _matrix(drawn["vector"].combine_chunks()), math.ceil(count / self.shard_rows)
+        rotation = learn_rotation(sample, self.seed)
+        cells = Cells.around(sample, encode(sample, rotation), min(CELLS_PER_SHARD * (shards - 1), MAX_CELLS))
+        vectors, queries = _located(vectors, rotation, cells), _located(queries, rotation, cells)
+        sizes, radii = [count], [math.inf]
+        if shards > 1:
+            vectors, queries = materialise(vectors), materialise(queries)
+            _, sizes, radii = zip(*sorted(vectors.groupBy("cell").agg(F.count("*"), F.max("distance")).collect()))
+        layout = ShardMap(cells.centres, np.array(sizes), np.array(radii), shards)
+        indexed, at_home = _in_shards(vectors, layout), _in_shards(queries, layout).withColumn("floor", F.lit(-math.inf))
+        if shards == 1:
+            return [self._meet(indexed, at_home, np.array([asking]))]
+        first = materialise(self._meet(indexed, at_home, _visits(at_home, shards), layout))
+        onward = first.select("id", "vector", "code", "floor", F.explode("onward").alias("shard"))
+        return [first, self._meet(indexed, onward, _visits(onward, shards))]
+
+    def _meet(
+        self, indexed: DataFrame, asking: DataFrame, visits: np.ndarray, layout: ShardMap | None = None
+    ) -> DataFrame:
+        """Search each query's ``shard``. A shard with many ``visits`` is copied for each block of them.
+
+        Given the ``layout``, a query also gets the score to beat as its ``floor``, and the shards to go ``onward`` to.
+        """
+
+        def search(shard_table: pa.Table, query_table: pa.Table) -> pa.Table:
+            rows = []
+            if query_table.num_rows:
+                shard = _Shard(shard_table, self.confidence) if shard_table.num_rows else None
+                places = (query_table[name].to_numpy() for name in ("floor", "shard"))
+                for own, vector, code, floor, home in zip(*_unpack(query_table), *places):
+                    hits = shard.search(own if self.skip_own_id else None, vector, code, self.k, floor) if shard else []
+                    rows.append({"id": own, "hits": hits})
+                    if layout:
+                        floor = hits[-1][1] if len(hits) == self.k else floor
+                        onward = np.setdiff1d(layout.within_reach(vector, floor), home, assume_unique=True)
+                        rows[-1] |= {"vector": vector, "code": code.view(np.int64), "floor": floor, "onward": onward}
+            return pa.Table.from_pylist(rows, _SEARCHED)
+
+        per_core = visits.sum() / indexed.sparkSession.sparkContext.defaultParallelism
+        copies = np.ceil(visits / np.clip(per_core, 1, self.shard_rows)).astype(int)
+        blocks = matrices.vector(copies.tolist(), "bigint")[F.col("shard")]
+        copied = indexed.where(blocks > 0).withColumn("block", F.explode(F.sequence(blocks * 0, blocks - 1)))
+        dealt = asking.withColumn("block", F.pmod(F.xxhash64("id", "shard"), blocks))
+        cells = copied.groupBy("shard", "block").cogroup(dealt.groupBy("shard", "block"))
+        return cells.applyInArrow(search, from_arrow_schema(_SEARCHED))
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -177,21 +240,32 @@ def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), _matrix(rows["vector"].combine_chunks()), rows["code"].to_numpy().view(np.uint64)
 
 
-def _with_codes(rows: DataFrame, rotation: np.ndarray) -> DataFrame:
-    def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _located(rows: DataFrame, rotation: np.ndarray, cells: Cells) -> DataFrame:
+    """Add each vector's ``code``, its ``cell`` and its ``distance`` from that cell's centre."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("code", pa.array(encode(_matrix(batch["vector"]), rotation).view(np.int64)))
+            vectors = _matrix(batch["vector"])
+            codes = encode(vectors, rotation)
+            found = [*batch.columns, codes.view(np.int64), *cells.locate(vectors, codes)]
+            yield pa.record_batch(found, names=["id", "vector", "code", "cell", "distance"])
+
+    given = f"id bigint, vector {dict(rows.dtypes)['vector']}"
+    return rows.mapInArrow(locate, f"{given}, code bigint, cell bigint, distance double")
+
 
-    return rows.mapInArrow(add_codes, f"id bigint, vector {dict(rows.dtypes)['vector']}, code bigint")
+def _in_shards(rows: DataFrame, layout: ShardMap) -> DataFrame:
+    """Give each row its ``shard``. Its id picks its position in its cell, so that a crowd of copies is split too."""
+    start, size = (matrices.vector(own.tolist(), "bigint")[F.col("cell")] for own in (layout.starts, layout.sizes))
+    shard = F.call_function("div", start + F.pmod(F.xxhash64("id"), size), F.lit(layout.shard_size))
+    return rows.select("id", "vector", "code", shard.alias("shard"))
 
 
-def _deal(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Give each row one ``own`` group, by its id so that clusters are split too, and a copy for every ``other``."""
-    return rows.select(
-        "*",
-        F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
-    )
+def _visits(asking: DataFrame, shards: int) -> np.ndarray:
+    """The number of queries that go to each shard."""
+    counts, visits = asking.groupBy("shard").count().toArrow(), np.zeros(shards, np.int64)
+    visits[counts["shard"].to_numpy()] = counts["count"].to_numpy()
+    return visits
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

@@ -53,6 +53,27 @@ def test_recall_over_shards_with_uneven_lengths_and_a_hot_cluster(spark, dimensi
     assert recall(found, np.arange(len(vectors)), vectors, 10) >= 0.9
 
 
+def test_queries_among_clusters_visit_few_shards(spark, monkeypatch):
+    def counted(asking, shards, count=neighbours._visits):
+        visits.append(count(asking, shards))
+        return visits[-1]
+
+    random, visits = np.random.default_rng(3), []
+    vectors = random.normal(size=(60, 64))[random.integers(60, size=4_000)] + random.normal(size=(4_000, 64)) / 5
+    vectors = vectors.astype(np.float32).astype(float)
+    rows = table(spark, VECTORS, enumerate(vectors.tolist()))
+    monkeypatch.setattr(neighbours, "_visits", counted)
+    found = neighbours.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), k=10, shard_rows=200)
+    assert recall(found, np.arange(len(vectors)), vectors, 10) >= 0.9
+    assert len(visits[0]) == 20 and sum(map(sum, visits)) <= 0.15 * 20 * 200
+
+
+def test_each_length_of_vector_is_searched_on_its_own(spark):
+    rows = table(spark, VECTORS, enumerate([[1, 0], [2, 1], [1, 0, 0], [3, 1, 0], [2, 2, 2], [7]]))
+    found = neighbours.nearest_neighbours(rows, rows.where("vec_id IN (0, 2, 5)"))
+    assert sorted(values(found)) == [(0, 1, 1, 2), (2, 1, 3, 3), (2, 2, 4, 2)]
+
+
 def test_recall_on_the_sample_embeddings(spark, medium_folder):
     embeddings = queries.read_table(spark, medium_folder, "embeddings").toPandas()
     ids, vectors = embeddings.vec_id.to_numpy(), np.stack(embeddings.embedding).astype(float)
