@@ -11,7 +11,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DOUBLE_DIGITS = "decimal(37,18)"
 SMALL_AMOUNT = 1e10
 
 
@@ -87,69 +86,82 @@ def round_double(value: Column, places: int) -> Column:
 
 
 def round_root(value: Column, places: int) -> Column:
-    """Round a deviation or correlation to a decimal, halves away from zero."""
-    return F.round(_without_noise(value).cast("decimal(28,10)"), places)
+    """Round a deviation or correlation to a decimal, halves away from zero.
 
+    A square root has to pass through a double. Keeping 15 digits and 10 places puts a true tie back on the tie.
+    """
+    without_noise = F.round(F.format_string("%.14e", value).try_cast("double"), 10)
+    return F.round(without_noise.cast("decimal(28,10)"), places)
 
-def round_root_even(value: Column, places: int) -> Column:
-    """Round a deviation of any size to a double, halves to even."""
-    return F.bround(_without_noise(value), places)
 
+def ten_thousandths(name: str) -> str:
+    """SQL for a double as a whole number of ten-thousandths, if it is written with up to 4 places and 15 digits.
 
-def _without_noise(root: Column) -> Column:
-    """A square root has to pass through a double. Keeping 15 digits and 10 places puts a true tie back on the tie."""
-    return F.round(F.format_string("%.14e", root).try_cast("double"), 10)
+    Nearly all measurements are, and this spares them the slow way through text.
+    """
+    scaled = f"rint(`{name}` * 1e4)"
+    return f"if(abs(`{name}`) < 1e11 AND {scaled} / 1e4 = `{name}`, bigint({scaled}), NULL)"
 
 
-def written_difference(value: Column | str, other: Column | str) -> Column:
-    """One double minus another as they are written (0.1 is one tenth), rounded to a double only afterwards."""
-    digits = (_column(side).try_cast(DOUBLE_DIGITS) for side in (value, other))
-    return F.coalesce(F.try_subtract(*digits).cast("double"), _column(value) - _column(other))
+def scientific_form(name: str) -> str:
+    """SQL for a double as it is written, like ``1.500e+03``: the first of 15, 16 and 17 digits that gives it back."""
+    *short, full = (f"format_string('%.{places}e', `{name}`)" for places in (14, 15, 16))
+    return f"CASE {' '.join(f'WHEN double({text}) = `{name}` THEN {text}' for text in short)} ELSE {full} END"
 
 
-def written_total(value: Column | str) -> Column:
+def written_total(name: str) -> Column:
     """Aggregate: the sum of doubles as they are written, as a whole number with halves to even; 0 without values."""
-    return F.coalesce(_rounded_share(value, F.lit(1), 0), F.lit(0.0))
+    return F.expr(f"nvl({_rounded_share(name, '1', 0)}, 0D)")
 
 
-def written_mean(value: Column | str) -> Column:
+def written_mean(name: str) -> Column:
     """Aggregate: the mean of doubles as they are written. Equal means are equal doubles, so ties are real.
 
     Dividing 38-digit decimals keeps six places, so scaling by 10^12 first keeps eighteen.
     """
-    exact, rest = _written_sum(value)
-    return F.try_divide(exact * 10**12, F.count(value)).cast("double") / 1e12 + F.try_divide(rest, F.count(value))
+    mean = f"nvl(double({_HELD} * 1000000000000 / s.n) / 1e12, {_UNHELD} / s.n) + s.rest / s.n"
+    return F.expr(_of_written_sum(name, f"nullif(count(`{name}`), 0)", mean))
 
 
-def rounded_mean(value: Column | str, places: int) -> Column:
+def rounded_mean(name: str, places: int) -> Column:
     """Aggregate: the mean of doubles as they are written, halves rounded to even."""
-    return _rounded_share(value, F.greatest(F.count(value), F.lit(1)), places)
+    return F.expr(_rounded_share(name, f"nullif(count(`{name}`), 0)", places))
 
 
-def _written_sum(value: Column | str) -> tuple[Column, Column]:
-    """Aggregate: the sum of doubles' shortest decimal forms, as an exact decimal and a ``rest`` that is a double.
+# A written sum ``s`` as one decimal, or null from 10^18 on; and as a double, which has no fraction left at that size.
+_HELD = "(try_cast(s.whole AS decimal(18,0)) + s.small)"
+_UNHELD = "double(s.whole + cast(bround(s.small) AS decimal(19,0)))"
 
-    The rest takes what no decimal holds, huge values and digits beyond the 18th place, so those cost the other values
-    nothing. Millions have at most ten places, and are added up apart to leave room for a trillion rows.
-    """
-    value, size = _column(value), F.abs(value)
-    digits = value.try_cast("decimal(26,18)")
-    small = F.zeroifnull(F.sum(F.when(size < 1e6, digits)))
-    large = F.sum(F.when(size.between(1e6, 1e16), value.try_cast("decimal(28,10)")))
-    rest = F.sum(F.when(size > 1e16, value).when(size >= 0.1, 0.0).otherwise(value - digits.cast("double")))
-    held = large.try_cast("decimal(28,10)")
-    return small + F.zeroifnull(held), rest + F.zeroifnull(F.when(held.isNull(), large.cast("double")))
 
+def _of_written_sum(name: str, shares: str, result: str) -> str:
+    """Aggregate, as SQL: some ``result`` of ``s``, the sum of doubles' shortest decimal forms, and of ``s.n`` shares.
 
-def _rounded_share(value: Column | str, shares: Column, places: int) -> Column:
-    """Aggregate: the written sum over ``shares``, halves to even.
+    ``s.whole`` adds the whole parts of millions and more, and ``s.small`` all else to 18 places, both exactly.
+    ``s.rest`` is a double for the digits behind those. A value of 10^38 or more fits no decimal and is an error.
+    """
+    value, size = f"`{name}`", f"abs(`{name}`)"
+    short = f"{ten_thousandths(name)} * 0.0001"
+    digits = f"nvl(try_cast({short} AS decimal(34,18)), cast({value} AS decimal(34,18)))"
+    beyond = f"raise_error(concat('{name} is too large to add up exactly: ', {value}))"
+    huge = f"nvl(try_cast({scientific_form(name)} AS decimal(38,0)), {beyond})"
+    whole = f"CASE WHEN {size} >= 1e16 THEN {huge} WHEN {size} >= 1e6 THEN bigint({value}) END"
+    fraction = f"cast({value} AS decimal(34,18)) - cast(bigint({value}) AS decimal(16,0))"
+    small = f"CASE WHEN {size} < 1e6 THEN {digits} WHEN {size} < 1e16 THEN {fraction} END"
+    rest = f"if({size} >= 0.1, 0D, {value} - double(cast({value} AS decimal(19,18))))"
+    parts = f"nvl(sum({whole}), 0) AS whole, nvl(sum(cast({small} AS decimal(26,18))), 0) AS small"
+    return f"transform(array(struct({parts}, sum({rest}) AS rest, {shares} AS n)), s -> {result})[0]"
+
+
+def _rounded_share(name: str, shares: str, places: int) -> str:
+    """Aggregate, as SQL: the written sum over ``shares``, halves to even.
 
     The sum itself is compared with the halfway mark, so nothing rounds twice. On the mark, the rest's sign decides
     before evenness does.
     """
-    exact, rest = _written_sum(value)
-    unit = Decimal(1).scaleb(-places)
-    steps = F.floor(exact.cast("double") * 10**places / shares)
-    halfway = ((steps + Decimal("0.5")) * shares.cast("decimal(13,0)") * unit).cast("decimal(24,5)")
-    goes_up = 4 * F.signum(exact - halfway) + 2 * F.signum(rest) + steps.bitwiseAND(1) > 0
-    return (steps + goes_up.cast("int")) / 10**places + F.bround(rest / shares, places)
+    unit = f"{Decimal(1).scaleb(-places):f}BD"
+    steps = f"floor(double({_HELD}) * 1e{places} / s.n)"
+    halfway = f"cast(({steps} + 0.5) * cast(s.n AS decimal(13,0)) * {unit} AS decimal(24,5))"
+    goes_up = f"4 * signum({_HELD} - {halfway}) + 2 * signum(s.rest) + ({steps} & 1) > 0"
+    has_places = f"abs(double({_HELD})) * 1e{places} / s.n < {2**52}"
+    huge = f"nvl(double(bround({_HELD} / cast(s.n AS decimal(13,0)), {places})), {_UNHELD} / s.n)"
+    return _of_written_sum(name, shares, f"if({has_places}, ({steps} + int({goes_up})) / 1e{places}, {huge})")

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.arithmetic import (
-    round_double,
-    round_root_even,
-    rounded_mean,
-    written_difference,
-    written_mean,
-)
+from fieldmetrics.functions.arithmetic import round_double, written_mean
 from fieldmetrics.functions.measures import ALL_CROPS, RAINFALL_LABELS, band_label
 from fieldmetrics.functions.statistics import SIGNIFICANCE, pair_moments
 from fieldmetrics.operators import lines
 from fieldmetrics.operators.huber import huber_fit
+from fieldmetrics.operators.moments import Moments, exact_moments
 from fieldmetrics.operators.sampling import sample_per_group
-from fieldmetrics.session import broadcast_if_small
+from fieldmetrics.sources.tables import literal_table
 
 YIELD, FERTILIZER = "yield_mt", "fertilizer_kg_ha"
 MEASURES = (YIELD, FERTILIZER, "labour_mandays_ha", "rainfall_mm", "area_planted_ha")
@@ -69,31 +65,19 @@ def fertilizer_scatter_sample(panel: DataFrame, size: int = 200) -> DataFrame:
 def rainfall_response(panel: DataFrame) -> DataFrame:
     """Yield statistics for all six rainfall bands, empty ones too, marking the one with the highest mean.
 
-    Deviations are taken from exact differences to the band's mean, so large yields cost them no digits.
+    Means and deviations are exact for yields of any size, and come from one scan. The driest band wins a tie.
     """
-    yields = panel.select("band_order", YIELD).dropna()
-    centres = yields.groupBy("band_order").agg(F.avg(YIELD).alias("centre"))
-    bands = (
-        yields.join(broadcast_if_small(centres, len(RAINFALL_LABELS)), "band_order")
-        .groupBy("band_order")
-        .agg(
-            written_mean(YIELD).alias("mean"),
-            F.count("*").alias("n"),
-            rounded_mean(YIELD, 1).alias("mean_yield"),
-            round_root_even(F.stddev_samp(written_difference(YIELD, "centre")), 1).alias("std_yield"),
-        )
-    )
-    found = bands.selectExpr(
-        "map_from_entries(collect_list(struct(band_order, struct(n, mean_yield, std_yield)))) AS found",
-        "max_by(band_order, struct(mean, -band_order)) AS peak",
-    )
-    return found.selectExpr("*", f"explode(sequence(1, {len(RAINFALL_LABELS)})) AS band_order").select(
-        "band_order",
-        band_label(F.col("band_order")).alias("rainfall_bin"),
-        F.expr("nvl(found[band_order].n, 0) AS n"),
-        F.expr("found[band_order].mean_yield AS mean_yield"),
-        F.expr("found[band_order].std_yield AS std_yield"),
-        F.expr("band_order <=> peak AS is_peak"),
+    found, numbers = exact_moments(panel, "band_order", YIELD), range(1, len(RAINFALL_LABELS) + 1)
+    peak = max(sorted(found), key=lambda number: found[number].mean, default=None)
+    bands = [found.get(number, Moments()) for number in numbers]
+    return literal_table(
+        panel.sparkSession,
+        band_order=pa.array(numbers, pa.int32()),
+        rainfall_bin=list(RAINFALL_LABELS),
+        n=[band.n for band in bands],
+        mean_yield=pa.array([band.rounded_mean(1) for band in bands], pa.float64()),
+        std_yield=pa.array([band.rounded_deviation(1) for band in bands], pa.float64()),
+        is_peak=[number == peak for number in numbers],
     )
 
 

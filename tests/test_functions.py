@@ -1,6 +1,7 @@
 """Rounding, statuses, bands, dates and p-values."""
 
 import math
+import random
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions import arithmetic, dates, measures, statistics
@@ -59,6 +61,11 @@ def test_decimals_and_doubles_round_the_same_digits_differently(spark):
         ([1e20, 3.0, -1e20], 3.0, 1.0),
         ([9e19, 9e19, 0.5, -9e19, -9e19, 1.0], 2.0, 0.2),
         ([9e19, 9e19, 9e19], 2.7e20, 9e19),
+        ([2e16, -1e16, -1e16, 3.0], 3.0, 0.8),
+        ([2e23, -1e23, -1e23, 2.5], 2.0, 0.6),
+        ([1.1e37, -1e37, -1e36, 7e15, -6999999999999999.0], 1.0, 0.2),
+        ([1000000.1, -999999.6], 0.0, 0.2),
+        ([9e17, 9e17, 9e17], 2.7e18, 9e17),
         ([0.5, 1e-30], 1.0, 0.3),
         ([123456789.25, 123456789.25], 246913578.0, 123456789.2),
         ([None], 0.0, None),
@@ -70,6 +77,30 @@ def test_doubles_add_up_as_they_are_written(spark, numbers, total, mean):
     np.testing.assert_allclose(np.array(values(found), float), np.array([(total, mean)], float), rtol=1e-15)
 
 
+def test_sums_and_means_of_mixed_sizes_equal_exact_fractions(spark):
+    draw = random.Random(1)
+
+    def number() -> float:
+        return float(f"{draw.randrange(-(10 ** draw.randint(1, 15)), 10 ** draw.randint(1, 15))}e{draw.randint(-9, 18)}")
+
+    def cancelling() -> list[float]:
+        whole, power = draw.randrange(10**6), draw.randint(0, 28)
+        return [float(f"{3 * whole}e{power}"), *[float(f"{-whole}e{power}")] * 3, draw.randrange(1_000) / 20]
+
+    groups = [[number() for _ in range(draw.randint(0, 3))] + cancelling() for _ in range(2_000)]
+    rows = literal_table(spark, key=[key for key, own in enumerate(groups) for _ in own], x=sum(groups, []))
+    found = rows.groupBy("key").agg(arithmetic.written_total("x"), arithmetic.rounded_mean("x", 2)).collect()
+    for key, total, mean in found:
+        exact = sum(Fraction(repr(x)) for x in groups[key])
+        assert total == float(round(exact))
+        assert mean == pytest.approx(float(round(exact / len(groups[key]), 2)), rel=3e-16, abs=0)
+
+
+def test_a_value_that_no_decimal_holds_is_an_error(spark):
+    with pytest.raises(SparkRuntimeException, match="x is too large"):
+        literal_table(spark, x=[1e38, 1.0]).agg(arithmetic.written_total("x")).collect()
+
+
 def test_rainfall_bands_include_their_upper_edge(spark):
     rain = literal_table(spark, mm=[0.0, 60.0, 60.1, 350.0, 351.0, math.nan, None]).repartition(1)
     labels = rain.select(measures.band_label(measures.band_number(F.col("mm"))).alias("band"))

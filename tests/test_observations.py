@@ -1,12 +1,16 @@
 """Summaries of a few observations whose results were worked out by hand."""
 
 import math
+import random
 from datetime import date
+from fractions import Fraction
 
 import pytest
 
+from fieldmetrics.operators.moments import Moments, exact_moments
 from fieldmetrics.reports import observations, responses
-from tests.support import panel_of, values
+from fieldmetrics.sources.tables import literal_table
+from tests.support import monthly_series, panel_of, values
 
 
 def in_bands(spark, **yields_at):
@@ -38,6 +42,42 @@ def test_band_statistics_round_halves_to_even_and_keep_empty_bands(spark):
     ]
 
 
+def test_band_statistics_are_exact_beside_a_tie_and_at_any_size(spark):
+    panel = in_bands(
+        spark,
+        mm50=[0, 0.25000000002, 0.50000000004],
+        mm70=[-1e-300, 0.25, 0.5],
+        mm100=[3e300, -1e300, -2e300, 1],
+        mm150=[1e15, 1e15 + 0.5, 1e15 + 1],
+    )
+    found = values(responses.rainfall_response(panel), "mean_yield", "std_yield")
+    assert found[:4] == [(0.3, 0.3), (0.2, 0.3), (0.2, pytest.approx(2.160246899469287e300)), (1e15 + 0.5, 0.5)]
+
+
+def test_moments_of_random_doubles_equal_exact_fractions_and_take_one_scan(spark):
+    draw, seen = random.Random(2), spark.sparkContext.accumulator(0)
+    numbers = [round(draw.gauss(0, 10 ** draw.randint(-3, 14)), draw.randint(0, 20)) for _ in range(3_000)]
+    numbers += [float(f"{draw.randrange(-999, 999)}e{draw.randint(-300, 300)}") for _ in range(3_000)]
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = literal_table(spark, key=[0, 1, 2] * 2_000, x=numbers)
+    found = exact_moments(rows.mapInArrow(counted, rows.schema), "key", "x")
+    written = [[Fraction(repr(x)) for x in numbers[key::3]] for key in range(3)]
+    assert found == {key: Moments(len(own), sum(own), sum(x * x for x in own)) for key, own in enumerate(written)}
+    assert seen.value == len(numbers)
+
+
+def test_huge_yields_that_cancel_leave_the_others_exact(spark):
+    rows = [row | {"obs_date": date(2024, 1, 1)} for row in monthly_series("A", [2e16, -1e16, -1e16, 3])]
+    panel = panel_of(spark, [row | {"area_planted_ha": 1} for row in rows])
+    assert values(observations.dataset_profile(panel), "total_yield_mt", "total_yield_text") == [(3, "3")]
+    assert values(observations.quarterly_kpis(panel), "total_yield", "avg_yield_ha") == [(3, 0.75)]
+
+
 def test_the_driest_band_wins_a_tie_that_adding_doubles_would_break(spark):
     panel = in_bands(spark, mm50=[0.15], mm100=[0.1, 0.2])
     assert values(responses.rainfall_response(panel).where("is_peak"), "band_order") == [1]
