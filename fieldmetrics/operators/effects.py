@@ -20,9 +20,18 @@ def unit_effects(cells: DataFrame, unit: Sequence[str], season: Sequence[str], t
     unit's ``n``, ``total`` and ``adjusted`` level, the mean plus its effect, to within ``tolerance``.
 
     Given the season effects, those of the units have a closed form. The season effects are solved by conjugate
-    gradients on vectors that are tables, so both may be countless: only inner products leave the cluster.
+    gradients on vectors that are tables, so both may be countless: only inner products leave the cluster. The cells
+    are partitioned by unit once, so a pass moves only season vectors, unless those are too large to broadcast.
     """
-    cells = materialise(cells)
+    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_unit = materialise(cells).repartition(partitions, *unit).sortWithinPartitions(*unit).persist()
+    try:
+        return materialise(_fit(by_unit, unit, season, tolerance))
+    finally:
+        by_unit.unpersist()
+
+
+def _fit(cells: DataFrame, unit: Sequence[str], season: Sequence[str], tolerance: float) -> DataFrame:
     mean = cells.selectExpr("double(try_divide(sum(total), sum(n)))").first()[0]
     if mean is None:
         return cells.select(*unit, "n", "total", F.col("total").alias("adjusted"))

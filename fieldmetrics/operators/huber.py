@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.functions.statistics import ROUNDING_NOISE
 from fieldmetrics.operators.frames import union_all
+from fieldmetrics.operators.joins import join_lookup
 from fieldmetrics.operators.lines import linear_fit
-from fieldmetrics.session import broadcast_if_small, materialise
+from fieldmetrics.session import materialise, measured_bytes
 
 # The threshold in residual deviations that keeps 95% efficiency on normal errors.
 HUBER_K = 1.345
@@ -62,12 +63,12 @@ def _settle(points: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
         state = materialise(state)
         finished.append(state.where("settled"))
         unsettled = state.where("NOT settled")
-        remaining = unsettled.count()
-        if not remaining:
+        size = measured_bytes(unsettled)
+        if not size:
             return union_all(finished)
-        with_lines = points.join(broadcast_if_small(unsettled, remaining), keys)
+        with_lines = join_lookup(points, unsettled, keys, ["x", "y"], lookup_bytes=size)
         state = _next_lines(with_lines.groupBy(*constants, "damping").agg(*trials), constants)
-    raise ArithmeticError(f"{remaining} Huber fits did not settle in {MAX_PASSES} passes.")
+    raise ArithmeticError(f"{unsettled.count()} Huber fits did not settle in {MAX_PASSES} passes.")
 
 
 def _trial(line: str) -> Column:

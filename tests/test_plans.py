@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldmetrics import Warehouse, session
+from fieldmetrics.operators import effects
 from fieldmetrics.operators.constraints import check_rows
 from fieldmetrics.operators.joins import join_salted
 from fieldmetrics.operators.windows import with_history_in_blocks
@@ -85,6 +86,19 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     assert counts == (9_000, 8_501, 8_501)
 
 
+def test_the_passes_for_season_effects_leave_the_cells_where_they_are(spark, monkeypatch):
+    def watched(rows):
+        result = session.materialise(rows)
+        plans.append(plan_of(rows).partition("== Initial Plan ==")[0])
+        return result
+
+    plans = []
+    monkeypatch.setattr(effects, "materialise", watched)
+    cells = spark.range(60).selectExpr("id div 3 AS farm", "id % 4 AS month", "2 AS n", "double(id * id % 17) AS total")
+    assert effects.unit_effects(cells, ["farm"], ["month"]).count() == 20
+    assert len(plans) > 4 and not re.search(r"hashpartitioning\(farm#\w+, \d+\), ENSURE_REQUIREMENTS", "".join(plans))
+
+
 def test_dashboard_filters_reach_the_scan(spark, small_folder):
     source = Warehouse.from_folder(spark, small_folder)
     narrowed = source.narrowed([Slice(crop="Maize", farm=source.farms.first().farm_name)])
