@@ -11,10 +11,10 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldmetrics.functions.dates import quarter_days, utc_clock
-from fieldmetrics.plans import analysis, build, cleanup, loads, scorecard, tables, weekly
+from fieldmetrics.plans import analysis, build, cleanup, compaction, loads, scorecard, tables, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard
 from fieldmetrics.plans.outputs import count_rows, publish
-from fieldmetrics.plans.sql_access import SqlAccess
+from fieldmetrics.plans.sql_access import SqlAccess, publish_catalog, refresh_catalog
 from fieldmetrics.plans.update import update_warehouse
 from fieldmetrics.queries import QUARTER
 from fieldmetrics.queries import analysis as analysis_queries
@@ -56,6 +56,7 @@ ARGUMENTS = {
     "uploads": {"help": "a folder of CSV files"},
     "report": {"choices": sorted(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
     "statement": {"help": "SQL over the star schema, weekly_kpi_summary, vw_monthly_yield or vw_input_utilisation"},
+    "database": {"help": "the catalog database to publish in (default: named after the warehouse's folder)"},
     "inboxes": {"help": "a folder that holds farm_inbox, yield_inbox and input_inbox"},
     "crop": {"help": "show only the crops of this name"},
     "farm": {"help": "show only the farms of this name"},
@@ -92,11 +93,16 @@ def load_command(spark: SparkSession, table: str, inbox: str, warehouse: str) ->
 
 
 def update_command(spark: SparkSession, inboxes: str, warehouse: str, clock: datetime | None = None) -> DataFrame:
-    """Load all waiting submissions, refresh the weekly summary and remake the standard reports."""
+    """Load all waiting submissions, refresh the weekly summary and bring the standard reports up to date."""
     waiting = {name: read_table(spark, inboxes, INBOX_OF[name]) for name in ("dim_farm", "fact_yield", "fact_inputs")}
     return update_warehouse(Store(spark, warehouse), waiting, clock)
 
 
+def publish_command(spark: SparkSession, warehouse: str, database: str | None = None) -> DataFrame:
+    """Keep the star schema, the weekly summary and both views in the catalog, for other sessions to query by name."""
+    return spark.sql(f"SHOW TABLES IN `{publish_catalog(Store(spark, warehouse), database)}`").where("NOT isTemporary")
+
+
 def load_prices_command(spark: SparkSession, prices: str, warehouse: str) -> DataFrame:
     """Replace the warehouse's price list, which the revenue card needs."""
     return publish(Store(spark, warehouse), CROP_PRICES.name, spark.read.schema(CROP_PRICES.ddl).parquet(prices))
@@ -221,11 +227,10 @@ def match_streams_command(
 def compact_command(spark: SparkSession, warehouse: str) -> str:
     """Merge the small folders that loads and streams leave behind."""
     store = Store(spark, warehouse)
-    saved = (
-        jobs.RUNNING_TABLES[name].compact(store) if name in jobs.RUNNING_TABLES else tables.compact(store, name)
-        for name in store.snapshot().tables
-    )
-    return f"{sum(saved)} folders fewer"
+    stored = store.snapshot().tables
+    folded = sum(table.compact(store) for name, table in jobs.RUNNING_TABLES.items() if name in stored)
+    merged = compaction.compact(store, *(name for name in stored if name not in jobs.RUNNING_TABLES))
+    return f"{folded + merged} folders fewer"
 
 
 def folders_command(spark: SparkSession, output: str) -> str:
@@ -244,6 +249,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "build": build_command,
     "load": load_command,
     "update": update_command,
+    "publish": publish_command,
     "load-prices": load_prices_command,
     "refresh-weekly": refresh_weekly_command,
     "backfill-weekly": backfill_weekly_command,
@@ -263,6 +269,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "folders": folders_command,
     "unused-folders": unused_folders_command,
 }
+# The commands that change published tables through a job which does not itself tell the catalog.
+CHANGE_TABLES = {"init", "load", "refresh-weekly", "backfill-weekly", "remove-resent", "stream"}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -285,7 +293,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("fieldmetrics").setLevel(logging.INFO)
-    result = COMMANDS[arguments.pop("command")](SparkSession.getActiveSession() or build_session(), **arguments)
+    spark, command = SparkSession.getActiveSession() or build_session(), arguments.pop("command")
+    result = COMMANDS[command](spark, **arguments)
+    if command in CHANGE_TABLES:
+        refresh_catalog(Store(spark, arguments["warehouse"]))
     if isinstance(result, DataFrame):
         result.show(PREVIEW_ROWS, truncate=False)
     elif result is not None:

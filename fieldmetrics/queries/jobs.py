@@ -13,7 +13,7 @@ from fieldmetrics.operators.frames import as_doubles, union_all
 from fieldmetrics.plans import analysis, build, cleanup, loads, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard, widget_rows
 from fieldmetrics.plans.outputs import publish
-from fieldmetrics.plans.sql_access import SqlAccess
+from fieldmetrics.plans.sql_access import SqlAccess, publish_catalog
 from fieldmetrics.plans.tables import copy_tables
 from fieldmetrics.plans.update import update_warehouse
 from fieldmetrics.queries import CLOCK, QUARTER, REFRESH_CLOCKS, UPDATE_CLOCK
@@ -38,6 +38,29 @@ LEFT JOIN weekly_kpi_summary earlier
     AND earlier.farm_name = week.farm_name AND earlier.crop_name = week.crop_name
 """
 
+# What an analyst asks of the published warehouse. The stored views bring the layout's columns into their joins; a
+# question on the fact table itself names them and broadcasts its 14 days, which spares it the other folders.
+ANALYST_QUESTIONS = {
+    "month": """
+        SELECT farm_name, crop_name, count(*) AS n_rows, sum(yield_mt) AS total FROM vw_monthly_yield
+        WHERE report_month BETWEEN DATE '2025-03-01' AND DATE '2025-03-31' GROUP BY ALL""",
+    "crop": """
+        SELECT farm_name, crop_name, count(*) AS n_rows, sum(yield_mt) AS total FROM vw_monthly_yield
+        WHERE crop_name = 'Maize' GROUP BY ALL""",
+    "days": """
+        SELECT farm_name, crop_name, sum(reports) AS n_rows, sum(tonnes) AS total
+        FROM (
+            SELECT /*+ BROADCAST(dim_date) */ farm_id, crop_id, count(*) AS reports, sum(yield_mt) AS tonnes
+            FROM fact_yield JOIN dim_date ON fact_date = full_date AND quarter_folder = year * 10 + quarter
+            WHERE period_type = 'WEEKLY' AND period_folder = period_type
+              AND full_date BETWEEN DATE '2025-03-14' AND DATE '2025-03-27'
+            GROUP BY ALL
+        ) JOIN dim_crop USING (crop_id) JOIN dim_farm USING (farm_id) GROUP BY ALL""",
+    "inputs": """
+        SELECT farm_name, crop_name, count(*) AS n_rows, sum(total_cost_ngn) AS total FROM vw_input_utilisation
+        WHERE quarter_str = 'Q1 2025' GROUP BY ALL""",
+}
+
 
 def output_store(spark: SparkSession, output: str | None = None) -> Store:
     """The store at ``output``, or a new one in the shared scratch space."""
@@ -60,6 +83,22 @@ def warehouse_update(
     return as_doubles(update_warehouse(store, inboxes, clock, report_clock=CLOCK))
 
 
+def warehouse_catalog_publish(
+    spark: SparkSession, source: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the warehouse in the catalog, and answer the analyst's questions in a session that knows only its name.
+
+    The warehouse is built first if the output has none.
+    """
+    store = output_store(spark, output)
+    if FACT_YIELD.name not in store.snapshot():
+        build.build_warehouse(store, Warehouse.from_folder(spark, source), CLOCK, database)
+    analyst = spark.newSession()
+    analyst.sql(f"USE `{publish_catalog(store, database)}`")
+    asked = ANALYST_QUESTIONS.items()
+    return as_doubles(union_all(analyst.sql(text).select(F.lit(name).alias("question"), "*") for name, text in asked))
+
+
 def _load(spark: SparkSession, source: str, output: str | None, table: Table) -> Snapshot:
     """Load a table's inbox, first storing a copy of the source table if the output has none yet."""
     store, warehouse = output_store(spark, output), Warehouse.from_folder(spark, source)

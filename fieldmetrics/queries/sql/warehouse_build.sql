@@ -1,13 +1,5 @@
-WITH reports AS (
-    SELECT * FROM $known_reports
-    WHERE period_type IN ('DAILY', 'WEEKLY', 'MONTHLY')
-      AND abs(coalesce(per_ha, 0)) < 100000 AND abs(coalesce(attainment, 0)) < 10000
-), monthly AS (
+WITH reports AS $accepted_reports, bookings AS $accepted_bookings, monthly AS (
     SELECT * FROM reports WHERE period_type = 'MONTHLY'
-), bookings AS (
-    SELECT * FROM $known_bookings
-    WHERE abs(round(coalesce(actual_cost, 0), 2)) < 1000000000000
-      AND NOT coalesce(planned_c > 0 AND 100000 * abs(actual_c) >= 9999995 * planned_c::HUGEINT, false)
 )
 SELECT object_name, kind, row_count, coalesce(offered - row_count, 0) AS rejected_count
 FROM (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fieldmetrics.functions.arithmetic import percent, rounded_percent
 from fieldmetrics.functions.dates import utc_day
 from fieldmetrics.functions.measures import LOOK_BACK_DAYS
+from fieldmetrics.sources.layout import join_dimension
 from fieldmetrics.sources.warehouse import Warehouse
 
 # Sketches have two to the power of this many buckets, which gives a standard error of 0.8%.
@@ -50,7 +51,7 @@ def owed_reports(warehouse: Warehouse, scope: AuditScope) -> DataFrame:
     """Monthly reports for the audited crops that are dated the first of an audited month."""
     crops = warehouse.crops.where(F.col("crop_name").isin(*scope.crops))
     reports = warehouse.reports(first=scope.first_day, last=date(scope.last_year, 12, 1))
-    return reports.where("day = month_start").join(crops, "crop_id", "left_semi")
+    return join_dimension(reports.where("day = month_start"), crops, "crop_id", "left_semi")
 
 
 def months_seen(condition: str = "true") -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import key_of
 from fieldmetrics.operators.frames import union_all
-from fieldmetrics.sources.layout import select_facts
+from fieldmetrics.sources.layout import has_id, select_facts
 from fieldmetrics.sources.warehouse import Warehouse
 
 MAIN_MEASURE = {"fact_yield": "yield_mt", "fact_inputs": "actual_qty"}
@@ -32,7 +32,7 @@ class Lookup:
         facts = select_facts(warehouse.table(self.table), self.period_type, *map(key_of, self.days or ()))
         for key, ids in (("farm_id", self.farm_ids), ("crop_id", self.crop_ids)):
             if ids is not None:
-                facts = facts.where(F.col(key).isin(list(ids)))
+                facts = facts.where(has_id(facts, key, ids))
         return facts
 
 

@@ -1,27 +1,58 @@
-"""How facts lie on disk, which is what takes the place of indexes.
+"""How facts lie on disk, which is what takes the place of indexes on date, period type, crop and farm.
 
-Folders split the facts by period type and quarter, so date and period filters never open unrelated files. Inside
-a folder rows are sorted by farm, crop and day, so Parquet's statistics skip most of the rest. The folder columns
-are derived and few-valued: the real columns stay in the files untouched, even when they hold nonsense.
+Folders split the facts by period type, quarter and crop, so filters on those never open unrelated files. Inside a
+folder rows are sorted by month and then by farm, and are cut into small Parquet pages. Their statistics narrow a span of
+days to its months, and a farm to one page of each month. A Bloom filter rules out the files of crops that a farm does
+not grow.
+
+The layout's columns are derived, and the real ones stay in the files untouched, even when they hold nonsense. Readers
+repeat their filters and joins on the layout's columns, through the functions here. A filter on a dimension, such as a
+crop's name or a calendar day, then reaches the facts by Spark's dynamic partition pruning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldmetrics.session import estimated_bytes
 from fieldmetrics.sources.schemas import PERIOD_TYPES, Table
 
-PERIOD_FOLDER, QUARTER_FOLDER = "period_folder", "quarter_folder"
+PERIOD_FOLDER, QUARTER_FOLDER, CROP_FOLDER = "period_folder", "quarter_folder", "crop_folder"
+# The day that a fact's date key spells, or null. It lets a filter on a date reach Parquet's statistics.
+FACT_DATE = "fact_date"
 
 # A calendar must lie between these date keys. Others share the first or last folder.
 LOWEST_KEY, HIGHEST_KEY = 19000101, 20991231
+# A crop's folder is its id modulo this, so stray ids cannot multiply the folders.
+CROP_FOLDERS = 16
+# Rows of up to this size in all are written as one file per folder, the folders side by side.
+ONE_FILE_BYTES = 64 * 1024 * 1024
+
+PARQUET_OPTIONS = {
+    "parquet.page.row.count.limit": "2000",
+    "parquet.bloom.filter.enabled#farm_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#farm_id": "10",
+}
 
 
 def _period_folder(period_type: Column) -> Column:
     return F.when(period_type.isin(*PERIOD_TYPES), period_type).otherwise("OTHER")
 
 
+def _crop_folder(crop_id: Column) -> Column:
+    return F.zeroifnull(F.pmod(crop_id, F.lit(CROP_FOLDERS)).cast("int"))
+
+
+def _fact_date() -> Column:
+    spelled = "concat_ws('-', date_id div 10000, date_id div 100 % 100, date_id % 100)"
+    return F.expr(f"if(date_id BETWEEN {LOWEST_KEY} AND {HIGHEST_KEY}, try_cast({spelled} AS date), NULL)")
+
+
 def quarter_folder(date_id: Column) -> Column:
     """Year and quarter as one number. It never falls as the key rises, so key ranges map to folder ranges."""
     key = F.least(F.greatest(date_id, F.lit(LOWEST_KEY)), F.lit(HIGHEST_KEY))
@@ -29,6 +60,16 @@ def quarter_folder(date_id: Column) -> Column:
     return (key / 10_000).cast("int") * 10 + quarter
 
 
+def labelled_quarter_folder(label: Column) -> Column:
+    """The folder of a quarter that is written like ``Q1 2025``."""
+    return F.substring(label, 4, 4).cast("int") * 10 + F.substring(label, 2, 1).cast("int")
+
+
+def first_day_of(folder: int) -> date:
+    """The day on which a folder's quarter begins."""
+    return date(folder // 10, folder % 10 * 3 - 2, 1)
+
+
 def folder_periods() -> dict[str, Column]:
     """A stored fact's ``year`` and ``quarter_start`` from its folder alone, so that filters on them skip folders."""
     year = F.expr(f"int({QUARTER_FOLDER} div 10)")
@@ -37,19 +78,44 @@ def folder_periods() -> dict[str, Column]:
 
 def folder_columns(table: Table) -> tuple[str, ...]:
     """The columns that a table's folders are named after; dimensions have none."""
-    folders = {"period_type": PERIOD_FOLDER, "date_id": QUARTER_FOLDER}
-    return tuple(folder for column, folder in folders.items() if column in table.columns)
+    folders = {"period_type": PERIOD_FOLDER, "date_id": QUARTER_FOLDER, "crop_id": CROP_FOLDER}
+    return tuple(folder for column, folder in folders.items() if table.references and column in table.columns)
+
+
+def layout_columns(table: Table) -> tuple[str, ...]:
+    """The columns that :func:`lay_out` adds."""
+    return (FACT_DATE, *folder_columns(table)) if folder_columns(table) else ()
+
+
+def write_options(spark: SparkSession, table: Table) -> dict[str, str]:
+    """The Parquet settings for a table's files, less those that the session or the cluster has chosen itself."""
+    chosen = spark._jsparkSession.sessionState().newHadoopConf()
+    return {name: value for name, value in PARQUET_OPTIONS.items() if folder_columns(table) and not chosen.get(name)}
 
 
-def lay_out(rows: DataFrame, table: Table) -> DataFrame:
-    """Add the folder columns and sort for writing. The id ends the sort key, so a huge farm spans many tasks."""
-    folders = folder_columns(table)
-    if not folders:
+def lay_out(rows: DataFrame, table: Table, tasks: int | None = None) -> DataFrame:
+    """Add the layout's columns and sort for writing. Many rows are cut into ranges, ``tasks`` of them if given.
+
+    Farms rise in one month and fall in the next, so that a page which spans two months still holds few farms. The id
+    ends the sort key, so a huge farm spans many tasks.
+    """
+    if not folder_columns(table):
         return rows
-    if PERIOD_FOLDER in folders:
-        rows = rows.withColumn(PERIOD_FOLDER, _period_folder(F.col("period_type")))
-    rows = rows.withColumn(QUARTER_FOLDER, quarter_folder(F.col("date_id")))
-    return rows.orderBy(*folders, "farm_id", "crop_id", "date_id", table.id_column)
+    derived = {
+        FACT_DATE: _fact_date(),
+        PERIOD_FOLDER: _period_folder(F.col("period_type")),
+        QUARTER_FOLDER: quarter_folder(F.col("date_id")),
+        CROP_FOLDER: _crop_folder(F.col("crop_id")),
+    }
+    # If Spark can tell that a folder column is constant, it replaces this sort with its own, by folder alone.
+    always = F.hash(table.id_column) % 1 == 0
+    rows = rows.withColumns({name: F.when(always, derived[name]) for name in layout_columns(table)})
+    month, farm = F.expr("date_id div 100"), F.expr("if(date_id div 100 % 2 = 0, ~farm_id, farm_id)")
+    order = [*folder_columns(table), month, farm, "crop_id", "date_id", table.id_column]
+    if estimated_bytes(rows) <= ONE_FILE_BYTES:
+        writers = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(writers, *folder_columns(table)).sortWithinPartitions(*order)
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else rows.orderBy(*order)
 
 
 def select_facts(
@@ -72,3 +138,21 @@ def select_facts(
     for condition in conditions:
         facts = facts.where(condition)
     return facts
+
+
+def has_id(facts: DataFrame, key: str, ids: Sequence[int]) -> Column:
+    """Whether a fact's ``key`` is one of ``ids``. On stored facts a test of crops is repeated on their folders."""
+    condition = F.col(key).isin(list(ids))
+    if key == "crop_id" and CROP_FOLDER in facts.columns:
+        return condition & F.col(CROP_FOLDER).isin(sorted({crop % CROP_FOLDERS for crop in ids}))
+    return condition
+
+
+def join_dimension(facts: DataFrame, labels: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on a foreign key, and on those of the layout's columns that follow from it. A calendar has its ``day``."""
+    implied = {}
+    if key == "date_id" and FACT_DATE in facts.columns:
+        implied = {FACT_DATE: F.col("day"), QUARTER_FOLDER: quarter_folder(F.col(key))}
+    if key == "crop_id" and CROP_FOLDER in facts.columns:
+        implied = {CROP_FOLDER: _crop_folder(F.col(key))}
+    return facts.join(labels.withColumns(implied) if implied else labels, [key, *implied], how)

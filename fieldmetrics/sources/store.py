@@ -13,10 +13,10 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +50,9 @@ class Store:
         self.folder = Folder(spark, root)
         self.root = self.folder.path
 
-    def snapshot(self) -> Snapshot:
-        """The newest committed state. It stays readable and unchanged whatever is committed later."""
-        return Snapshot(self, self._newest_commit())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The state of one commit, or else of the newest. It stays unchanged whatever is committed later."""
+        return Snapshot(self, json.loads(self.folder.read(_commit_file(version))) if version else self._newest_commit())
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one table. Take a :meth:`snapshot` to read several that belong together."""
@@ -101,7 +101,7 @@ class Snapshot:
             name: StoredTable(entry["schema"], entry["partition_by"], entry["folders"])
             for name, entry in commit["tables"].items()
         }
-        self.progress: dict[str, int | str] = dict(commit["progress"])
+        self.progress: dict[str, Any] = dict(commit["progress"])
         self._commit = commit
 
     def __contains__(self, name: str) -> bool:
@@ -113,11 +113,13 @@ class Snapshot:
             raise LookupError(f"{self.store.root} holds no table {name!r}.")
         return [f"{self.store.root}/{name}/{folder}" for folder in self.tables[name].folders]
 
-    def scattered_folders(self, name: str) -> list[str]:
-        """The folders of those partitions that consist of more than one."""
-        folders, partitions = self.folders(name), [_partition(folder) for folder in self.tables[name].folders]
-        pieces = Counter(partitions)
-        return [folder for folder, partition in zip(folders, partitions) if pieces[partition] > 1]
+    def folders_by(self, name: str, *columns: str) -> dict[tuple[str, ...], list[str]]:
+        """A table's folders by the values of some of its partition columns, as the folders' names spell them."""
+        grouped: dict[tuple[str, ...], list[str]] = {}
+        for path, folder in zip(self.folders(name), self.tables[name].folders):
+            values = dict(level.split("=", 1) for level in folder.split("/"))
+            grouped.setdefault(tuple(values[column] for column in columns), []).append(path)
+        return grouped
 
     def read(self, name: str, only: Sequence[str] | None = None) -> DataFrame:
         """A table's rows, or those in some of its folders ``only``, with the schema that they were written with."""
@@ -148,17 +150,33 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that is being changed. It reads its own writes; nobody else sees them before the commit."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table."""
-        self.tables[name] = self._write(name, rows, partition_by)
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> None:
+        """Make ``rows`` the whole table. ``options`` go to the Parquet writer."""
+        folders = self._write(name, rows, partition_by, options)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), list(partition_by), folders)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> None:
         """Add ``rows``, creating the table if it is absent."""
-        self._add(name, rows, partition_by, keep_touched=True)
+        if name not in self:
+            self.replace(name, rows, partition_by, **options)
+            return
+        table = self.tables[name]
+        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table.schema)}
+        if dict(rows.dtypes) != stored or list(partition_by) != table.partition_by:
+            raise ValueError(f"{name} is stored as {stored} by {table.partition_by}, not as {dict(rows.dtypes)}.")
+        table.folders = table.folders + self._write(name, rows.select(*stored), partition_by, options)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that ``rows`` has and keep all others, creating the table if it is absent."""
-        self._add(name, rows, partition_by, keep_touched=False)
+        before = self.folders_by(name, *partition_by) if name in self else {}
+        self.append(name, rows, partition_by)
+        after = self.folders_by(name, *partition_by)
+        self.forget(name, [folder for values, own in before.items() if after[values] != own for folder in own])
+
+    def forget(self, name: str, folders: Sequence[str]) -> None:
+        """Take some of its folders out of a table. Their files stay."""
+        table, gone = self.tables[name], set(folders)
+        table.folders = [folder for folder, path in zip(table.folders, self.folders(name)) if path not in gone]
 
     def drop(self, name: str) -> None:
         """Forget a table, if there is one. Its files stay."""
@@ -172,30 +190,12 @@ class Transaction(Snapshot):
         """Whether there is anything to commit."""
         return self.contents() | {"version": self.version} != self._commit
 
-    def _add(self, name: str, rows: DataFrame, partition_by: Sequence[str], keep_touched: bool) -> None:
-        if name not in self:
-            self.tables[name] = self._write(name, rows, partition_by)
-            return
-        table = self.tables[name]
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table.schema)}
-        if dict(rows.dtypes) != stored or list(partition_by) != table.partition_by:
-            raise ValueError(f"{name} is stored as {stored} by {table.partition_by}, not as {dict(rows.dtypes)}.")
-        added = self._write(name, rows.select(*stored), partition_by).folders
-        replaced = set() if keep_touched else {_partition(folder) for folder in added}
-        table.folders = [folder for folder in table.folders if _partition(folder) not in replaced] + added
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> StoredTable:
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], options: dict[str, str]) -> list[str]:
         folder = f"{name}/{WRITE_ID}={self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.store.root}/{folder}")
+        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{self.store.root}/{folder}")
         written = self.store.folder.glob("/".join([folder, *(f"{column}=*" for column in partition_by)]))
-        folders = [path.removeprefix(f"{name}/") for path in written]
-        return StoredTable(rows.schema.jsonValue(), list(partition_by), folders)
+        return [path.removeprefix(f"{name}/") for path in written]
 
 
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
-
-
-def _partition(folder: str) -> str:
-    """A folder's name without the write that made it."""
-    return folder.partition("/")[2]

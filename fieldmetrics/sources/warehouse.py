@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from fieldmetrics.functions.dates import key_of
 from fieldmetrics.functions.measures import derived_columns
 from fieldmetrics.session import broadcast_if_small, is_auto_broadcast, lookup_table, materialise
-from fieldmetrics.sources.layout import QUARTER_FOLDER, folder_periods, select_facts
+from fieldmetrics.sources.layout import (
+    CROP_FOLDER,
+    QUARTER_FOLDER,
+    folder_periods,
+    has_id,
+    join_dimension,
+    select_facts,
+)
 from fieldmetrics.sources.schemas import FACT_INPUTS, FACT_YIELD, TABLES, Table
 from fieldmetrics.sources.store import Store
 from fieldmetrics.sources.tables import FIRST_DAY, LAST_DAY, date_dimension, read_table
@@ -79,18 +86,19 @@ class Warehouse:
         """
 
         @cache
-        def has_name(kind: str, name: str) -> Column:
+        def ids_of(kind: str, name: str) -> list[int]:
             named = self.table(f"dim_{kind}").where(F.col(f"{kind}_name") == name)
-            ids = [row[0] for row in named.select(f"{kind}_id").take(MAX_PUSHED_IDS + 1)]
-            return F.col(f"{kind}_id").isin(ids) if len(ids) <= MAX_PUSHED_IDS else F.lit(True)
+            return [row[0] for row in named.select(f"{kind}_id").take(MAX_PUSHED_IDS + 1)]
 
-        kept = (reduce(operator.and_, (has_name(*by) for by in one.filters().items()), F.lit(True)) for one in slices)
-        wanted = reduce(operator.or_, kept)
+        def keeps(one: Slice, facts: DataFrame) -> Column:
+            asked = {f"{kind}_id": ids_of(kind, name) for kind, name in one.filters().items()}
+            tests = (has_id(facts, key, ids) for key, ids in asked.items() if len(ids) <= MAX_PUSHED_IDS)
+            return reduce(operator.and_, tests, F.lit(True))
 
         def open_table(table: str) -> DataFrame:
             rows, kind = self.table(table), table.removeprefix("dim_")
             if table in (FACT_YIELD.name, FACT_INPUTS.name):
-                return rows.where(wanted)
+                return rows.where(reduce(operator.or_, (keeps(one, rows) for one in slices)))
             names = [one.filters().get(kind) for one in slices]
             return rows if None in names else rows.where(F.col(f"{kind}_name").isin(names))
 
@@ -144,13 +152,13 @@ class Warehouse:
 
     def _dated(self, table: Table, period_type: str | None, first: date | None, last: date | None) -> DataFrame:
         facts = select_facts(self.table(table.name), period_type, first and key_of(first), last and key_of(last))
-        dated = facts.join(self.calendar, "date_id")
+        dated = join_dimension(facts, self.calendar, "date_id")
         return dated.withColumns(folder_periods()) if QUARTER_FOLDER in facts.columns else dated
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Add the labels of each crop, input and farm id in ``rows``, dropping rows with an unknown one."""
         for key in _label_keys(rows):
-            rows = rows.join(self.dimension(key), key)
+            rows = join_dimension(rows, self.dimension(key), key)
         return rows
 
     def resolve_each(self, facts: DataFrame, id_column: str) -> DataFrame:
@@ -162,7 +170,7 @@ class Warehouse:
             return self.resolve(facts)
         salted = facts.withColumn("salt", F.pmod(F.xxhash64(id_column), F.lit(FARM_SALTS)).cast("int"))
         for key in _label_keys(facts.drop("farm_id")):
-            salted = salted.join(self.dimension(key), key)
+            salted = join_dimension(salted, self.dimension(key), key)
         copies = self.farms.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(FARM_SALTS - 1))))
         return salted.join(copies, ["farm_id", "salt"]).drop("salt")
 
@@ -208,7 +216,7 @@ class Warehouse:
         """
         aggregates = [measure.alias(name) for name, measure in measures.items()]
         if not is_auto_broadcast(self.farms):
-            keys = dict.fromkeys([*_label_keys(facts), *(column for column in by if column in facts.columns)])
+            keys = dict.fromkeys(key for key in (*_label_keys(facts), CROP_FOLDER, *by) if key in facts.columns)
             facts = facts.groupBy(*keys).agg(*aggregates)
             aggregates = [F.sum(name).alias(name) for name in measures]
         return self.resolve(facts).withColumns(tags or {}).groupBy(*by).agg(*aggregates)

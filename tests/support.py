@@ -82,17 +82,38 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(query: DataFrame, table: str) -> int:
+    """Run a query, and count the rows that Parquet handed to its scans of one table."""
+
+    def scanned(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            location = node.relation().location().rootPaths().mkString(" ")
+            return node.metrics().apply("numOutputRows").value() if f"/{table}" in location else 0
+        if kind == "AdaptiveSparkPlanExec":
+            return scanned(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scanned(node.plan())
+        return sum(scanned(node.children().apply(child)) for child in range(node.children().size()))
+
+    query.collect()
+    return scanned(query._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
-    before = {name: spark.conf.get(name) for name in changed}
+    before = {name: spark.conf.get(name, None) for name in changed}
     for name, value in changed.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def local_path(folder: str) -> Path:

@@ -23,6 +23,9 @@ def test_build_load_refresh_query_and_publish(run, small_folder, tmp_path):
     assert "loaded=0, rejected=0" in run("load", "fact_yield", inbox, warehouse)
     assert "updated=0" in run("refresh-weekly", warehouse, "--clock", "2025-03-13T06:00")
     assert "2026" in run("sql", warehouse, "SELECT max(year) FROM vw_monthly_yield")
+    assert "vw_input_utilisation" in run("publish", warehouse, "--database", "planning")
+    assert run("compact", warehouse) != run("compact", warehouse) == "0 folders fewer\n"
+    assert "2026" in run("sql", warehouse, "SELECT max(year) FROM planning.vw_monthly_yield")
     assert "price_ngn_mt" in run("load-prices", f"{small_folder}/crop_prices.parquet", warehouse)
     assert "revenue" in run("dashboard", warehouse, tmp_path / "dashboard", "Q4 2024", "--crop", "Maize")
     assert "trend_forecast_export" in run("exports", small_folder, tmp_path / "exports")

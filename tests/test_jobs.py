@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 
 from fieldmetrics import Warehouse
-from fieldmetrics.plans import analysis, build, cleanup, loads, scorecard, tables, weekly
+from fieldmetrics.plans import analysis, build, cleanup, compaction, loads, scorecard, tables, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard, widget_rows
 from fieldmetrics.plans.sql_access import SqlAccess
 from fieldmetrics.plans.update import update_warehouse
+from fieldmetrics.queries.jobs import WEEK_ON_WEEK_SQL
 from fieldmetrics.reports import observations, performance
 from fieldmetrics.sources.panel import RECORD_COLUMNS, check_schema, load_panel
 from fieldmetrics.sources.schemas import DIM_CROP, DIM_FARM, FACT_YIELD, FARM_PANEL, INBOX_OF, STAR_SCHEMA, YIELD_INBOX
@@ -104,7 +105,7 @@ def test_ids_are_never_issued_twice_and_compaction_keeps_every_row(spark, store)
     assert load(3) == [2, 50, 51]
 
     before = store.read("fact_yield").orderBy("yield_id").collect()
-    assert [tables.compact(store, name) for name in ("fact_yield", FACT_YIELD.receipts, "fact_yield")] == [1, 2, 0]
+    assert [compaction.compact(store, name) for name in ("fact_yield", FACT_YIELD.receipts, "fact_yield")] == [1, 2, 0]
     assert store.read("fact_yield").orderBy("yield_id").collect() == before
     assert load(3) == [2, 50, 51]
 
@@ -154,6 +155,19 @@ def test_a_routine_refresh_leaves_earlier_weeks_alone_and_sql_sees_it(spark, sto
     assert len(access.sql("SELECT * FROM weekly_kpi_summary").columns) == 9
 
 
+def test_week_on_week_changes_never_reach_across_a_skipped_week(spark, store):
+    tables.create_tables(store)
+    reports = weekly_reports((20241230, 1, 800), (20250112, 1, "950.25"), (20250120, 1, 10), (20250113, 2, 990))
+    weekly.backfill_weekly_kpis(store, warehouse_of(spark, fact_yield=reports))
+    answer = SqlAccess(store).sql(WEEK_ON_WEEK_SQL)
+    assert sorted(values(answer, "week_num", "farm_name", "previous_flag", "yield_change_mt")) == [
+        (1, "A", None, None),
+        (2, "A", "At Risk", 150.25),
+        (3, "B", None, None),
+        (4, "A", None, None),
+    ]
+
+
 def test_an_update_reaches_every_report_once_also_through_a_stop(spark, store):
     def inbox(table, *rows):
         return frame(spark, INBOX_OF[table], [row | {"received_at": NOON} for row in rows])

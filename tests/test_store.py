@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -18,12 +19,13 @@ from fieldmetrics.plans.tables import copy_tables, create_tables
 from fieldmetrics.reports import views
 from fieldmetrics.reports.lookups import Lookup
 from fieldmetrics.sources.csv_files import export_csv
+from fieldmetrics.sources.files import Folder
 from fieldmetrics.sources.schemas import DIMENSIONS, FACT_YIELD, FACTS
 from fieldmetrics.sources.store import ConcurrentWriteError
 from fieldmetrics.sources.tables import literal_table
 from fieldmetrics.streaming.jobs import RUNNING_TABLES
 from tests.odd_tables import NAMES
-from tests.support import local_path, monthly_series, panel_of, settings, spoil, stop_midway, values
+from tests.support import Stopped, local_path, monthly_series, panel_of, settings, spoil, stop_midway, values
 
 
 def csv_records(folder: Path) -> list[dict]:
@@ -117,8 +119,10 @@ def test_stored_facts_are_unchanged_and_lookups_open_only_their_folders(spark, s
 
     spoil(store, "fact_yield", sparing="period_folder=WEEKLY/quarter_folder=20251")
     lookup = Lookup("fact_yield", (date(2025, 1, 1), date(2025, 3, 31)), "WEEKLY")
-    found = values(lookup.rows(stored), "farm_id", "crop_id")
-    assert found and found == sorted(values(lookup.rows(source), "farm_id", "crop_id"))
+    grain = ("farm_id", "crop_id", "date_id div 100 AS month")
+    found = values(lookup.rows(stored).selectExpr(*grain))
+    assert found and sorted(found) == sorted(values(lookup.rows(source).selectExpr(*grain)))
+    assert len(list(groupby(found))) == len(set(found))
 
 
 @pytest.mark.parametrize(("condition", "needed"), [("year = 2025", "=2025"), ("quarter_str = 'Q3 2024'", "=20243")])
@@ -164,6 +168,24 @@ def test_a_fixed_folder_holds_only_the_last_export_also_after_a_stop(spark, tmp_
     assert export_csv(spark.range(0), tmp_path / "export").isEmpty() and not found()
 
 
+def test_an_export_that_stopped_between_two_of_its_files_is_mended_by_the_next(spark, tmp_path, monkeypatch):
+    def found():
+        return [int(record["id"]) for record in csv_records(tmp_path / "export")]
+
+    def dying(folder, name, new_name, replace=False, rename=Folder.rename):
+        if new_name.endswith("2.csv"):
+            raise Stopped
+        rename(folder, name, new_name, replace)
+
+    export_csv(spark.range(5, numPartitions=5), tmp_path / "export")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "rename", dying)
+        export_csv(spark.range(10, 14, numPartitions=4), tmp_path / "export")
+    assert found() == [10, 11, 2, 3, 4]
+    export_csv(spark.range(10, 14, numPartitions=4), tmp_path / "export")
+    assert found() == [10, 11, 12, 13]
+
+
 def test_refreshed_exports_gain_the_good_uploads(spark, store, tmp_path):
     # The second line is made up to be malformed.
     lines = ["2022-07-01,A,Maize,7,,,,,", "too,short"]
