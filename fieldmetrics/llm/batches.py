@@ -14,6 +14,10 @@ from pyspark.sql.types import DataType
 
 PIECE_BYTES = 1 << 20
 _WHITE_SPACE = re.compile(rb"\s")
+# Thai, Lao, Tibetan, Myanmar, Khmer, kana and ideographs.
+_UNSPACED = re.compile(
+    r"([\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])"
+)
 
 
 def utf8(column: str) -> Column:
@@ -42,6 +46,11 @@ def pieces(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
+def space_out(text: str) -> str:
+    """Put spaces around each character of the scripts that have none between words, so that it counts as a word."""
+    return " ".join(_UNSPACED.split(text))
+
+
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of several ranges, one range after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

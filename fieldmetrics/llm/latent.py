@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.llm.batches import pieces, run_starts
+from fieldmetrics.llm.batches import pieces, run_starts, space_out
 from fieldmetrics.llm.sampling import bounded_sample, uniform_draw
 from fieldmetrics.session import materialise
 
@@ -39,15 +39,20 @@ _OTHER_GAPS = {
     b"\xe2": re.compile(rb"\xe2[\x80\x81]."),
     b"\xe3": re.compile(rb"\xe3\x80."),
 }
+_WIDE_PUNCTUATION = re.compile(r"[\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+# The bytes with which wide punctuation and the characters of scripts without spaces begin.
+_WIDE_STARTS = b"\xe0\xe1\xe3\xe4\xe5\xe6\xe7\xe8\xe9\xef\xf0"
 
 
 def plain_pieces(text: bytes) -> Iterator[bytes]:
-    """A text in bounded pieces, with case folded and spaces in place of punctuation."""
+    """A text in bounded pieces, with case folded, spaces in place of punctuation and spaces between all words."""
     for piece in pieces(text):
         piece = piece.decode(errors="replace").casefold().encode().translate(_ASCII_GAPS)
         for first_byte, gap in _OTHER_GAPS.items():
             if first_byte in piece:
                 piece = gap.sub(b" ", piece)
+        if any(first_byte in piece for first_byte in _WIDE_STARTS):
+            piece = space_out(_WIDE_PUNCTUATION.sub(" ", piece.decode())).encode()
         yield piece
 
 
@@ -142,9 +147,9 @@ class CorpusTerms:
     frequencies: np.ndarray
     passages: int
 
-    def idf(self) -> np.ndarray:
-        """The smoothed inverse frequency of each term, and 0 for padding."""
-        return np.append(1 + np.log((1 + self.passages) / (1 + self.frequencies)), 0).astype(np.float32)
+    def idf(self, unseen: int = 1) -> np.ndarray:
+        """The inverse frequency of each term, smoothed by some ``unseen`` passages, and 0 for padding."""
+        return np.append(1 + np.log((unseen + self.passages) / (1 + self.frequencies)), 0).astype(np.float32)
 
 
 def count_terms(texts: DataFrame) -> CorpusTerms:

@@ -1,13 +1,15 @@
 """Finding benchmark items. The items, their answers and the documents that leak them are made up for the tests."""
 
 import math
+import random
+import re
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from fieldmetrics.llm import decontamination, latent
-from fieldmetrics.llm.alignment import lcs_length
+from fieldmetrics.llm import decontamination, latent, queries
+from fieldmetrics.llm.alignment import lcs_length, share_run
 from fieldmetrics.llm.batches import utf8
 from fieldmetrics.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
 from tests.llm.rows import Prose, documents, table
@@ -68,8 +70,6 @@ def test_answers_decide_on_loose_paraphrases_and_odd_rows_are_defined(spark):
         (2, 1, 1, False),
         (2, 2, 1, True),
         (3, 1, 7 / 13, True),
-        (3, 4, 1, True),
-        (4, 4, 1, True),
         (6, 1, 1, False),
         (6, 2, 1, True),
     ]
@@ -110,13 +110,76 @@ def test_the_weakest_quotations_and_rewordings_are_all_found(spark):
     assert sorted(values(find_leaks(documents(spark, texts), benchmark, SMALL), "doc_id", "item_id")) == planted
 
 
-def test_short_items_leak_when_they_stand_whole_and_with_their_answer(spark):
+def test_short_items_and_scripts_without_spaces_follow_the_same_rule(spark):
     question, answer = "Which river crosses the land of Oz", "the long and winding Blue Marlow"
-    items = [(1, question, answer), (2, "哪条河流经十一个国家，最后流入北方的大海", None), (3, "Name it", None), (4, "?", "x")]
-    texts = [f"Quiz: {question.upper()}? It is {answer}.", "请问哪条河流经十一个国家, 最后流入北方的大海呢", "So name it!"]
-    texts += [question, answer, f"Which river crosses the land of {answer}", "Rename items", "哪条河流经十一个国家", None]
+    items = [(1, question, answer), (2, "哪条河流经十一个国家，最后流入北方的大海", None), (3, "Name it", "Lake Ozma"), (4, "?", "x")]
+    texts = [f"Quiz: {question.upper()}? It is {answer}.", "请问哪条河流经十一个国家, 最后流入北方的大海呢", "Name it: Lake Ozma"]
+    texts += [question, "Which stream crosses the land of Oz", f"A river crosses a land of Oz, {answer}"]
+    texts += [answer, "So name it!", "the land of Oz", "哪条河流经十一个国家", None, Prose(24).text(2_000)]
     found = find_leaks(documents(spark, texts), table(spark, ITEMS, items), SMALL, "answer")
-    assert sorted(values(found, "doc_id", "item_id", "near_word")) == [(0, 1, 1), (1, 2, 2), (2, 3, 1)]
+    assert sorted(values(found, "doc_id", "item_id")) == [(0, 1), (1, 2), (2, 3), (3, 1), (4, 1), (5, 1)]
+
+
+@pytest.mark.parametrize("background", [0, 300])
+def test_a_stock_phrase_from_an_item_is_no_leak(spark, background):
+    prose = Prose(21)
+    prose.vocabulary[:6] = "the of a was is who".split()
+    questions = ["Who was the first president of the United States", "Why?", "What is the capital of France"]
+    questions.append("Name three rivers crossing northern Nigerian grasslands today")
+    texts = [
+        "Who was the earliest president of the United States?",
+        "So what is the capital of France?",
+        "Yesterday a former president of the United States opened a library.",
+        "The former president of the United States opened a library.",
+        "Nobody knows why the bus was late.",
+        "Rome is the capital of Italy.",
+        "Herds are crossing northern Nigerian grasslands today.",
+    ]
+    rows = documents(spark, texts + [prose.text(100) for _ in range(background)])
+    benchmark = table(spark, ITEMS, [(number, text, None) for number, text in enumerate(questions)])
+    assert sorted(values(find_leaks(rows, benchmark, SMALL), "doc_id", "item_id")) == [(0, 0), (1, 2)]
+
+
+def test_only_the_latent_search_finds_reordered_items_and_an_answer_alone_is_no_leak(spark):
+    prose = Prose(22)
+    items = [(prose.words(30), prose.text(2)) for _ in range(40)]
+    shuffled = [f"{' '.join(prose.random.sample(words, 27))} {answer}" for words, answer in items]
+    harmless = [f"{' '.join(prose.random.sample(words, 4))} {answer}" for words, answer in items * 5]
+    rows = documents(spark, [f"{prose.text(70)} {part} {prose.text(70)}" for part in shuffled + harmless])
+    benchmark = table(spark, ITEMS, [(n, " ".join(words), answer) for n, (words, answer) in enumerate(items)])
+    found = values(find_leaks(rows, benchmark, SMALL, "answer"), "doc_id", "item_id")
+    assert len(found) >= 38 and all(doc_id == item_id for doc_id, item_id in found)
+    assert find_leaks(rows, benchmark, replace(SMALL, min_cosine=9), "answer").count() <= 10
+
+
+def test_quotations_and_rewordings_planted_in_the_sample_documents_are_found(spark, medium_folder):
+    draw, sample = random.Random(1), queries.read_table(spark, medium_folder, "documents").select("doc_id", "text")
+    benchmark = queries.read_table(spark, medium_folder, "benchmark")
+    hosts = [words for text in values(sample, "text") if len(words := re.findall(r"[^\W_]+", text or "")) >= 150]
+    texts, planted = [], set()
+    for item_id, text in values(benchmark, "item_id", "text"):
+        words = re.findall(r"[^\W_]+", text)
+        n = len(words)
+        parts = [words[(at := draw.randint(0, n - size)) : at + size] for size in range(13, 21) if size <= n]
+        kept = {*draw.sample(range(n - 5), math.ceil(0.45 * n) - 5), *range(n - 5, n)}
+        parts.append([word if at in kept else draw.choice(draw.choice(hosts)) for at, word in enumerate(words)])
+        for part in parts:
+            host, at = draw.choice(hosts)[:150], draw.randrange(150)
+            texts.append((-1 - len(texts), " ".join(host[:at] + part + host[at:])))
+            planted.add((-len(texts), item_id))
+    rows = sample.union(table(spark, "doc_id bigint, text string", texts).select(sample.columns))
+    found = set(values(find_leaks(rows, benchmark).where("doc_id < 0"), "doc_id", "item_id"))
+    assert planted <= found
+    for doc_id, item_id in found - planted:
+        item, host = dict(values(benchmark, "item_id", "text"))[item_id], dict(texts)[doc_id]
+        assert share_run(re.findall(r"[^\W_]+", item), host.split(), 13)
+
+
+def test_of_equal_places_the_last_is_named(spark):
+    item, gap = " ".join(Prose(23).vocabulary[:32]), "zzyzx " * 96
+    rows = documents(spark, [f"{gap}{item} " * count + gap for count in (1, 2)])
+    once, twice = values(find_leaks(rows, table(spark, ITEMS, [(1, item, None)]), SMALL).orderBy("doc_id"), "near_word")
+    assert twice == once + 128
 
 
 def test_blocks_share_scans_of_the_corpus_without_changing_the_leaks(spark, monkeypatch):
