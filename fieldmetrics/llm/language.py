@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.llm.batches import expand_ranges, map_texts, pieces, run_starts, utf8
 from fieldmetrics.operators.windows import SALTS, first_rows
+from fieldmetrics.session import lookup_table, materialise
 
 UNDETERMINED = "und"
-# More labels than the world has languages mean that the wrong column was given. This also bounds the model's size.
-MAX_LANGUAGES = 8000
 TEXTS_AT_ONCE = 64
 _BITS, _CHARACTER, _SPACE = 21, (1 << 21) - 1, ord(" ")
 
@@ -84,12 +83,19 @@ class LanguageProfiles:
 
 
 def learn_profiles(
-    documents: DataFrame, size: int = 2000, label_column: str = "lang", text_column: str = "text"
+    documents: DataFrame,
+    size: int = 2000,
+    label_column: str = "lang",
+    text_column: str = "text",
+    max_languages: int = 8000,
 ) -> LanguageProfiles:
     """The ``size`` most frequent n-grams of each language, counted over all of its whole texts.
 
     Ties go to the shorter n-gram, then by code point. Repeated rows count each time. Rows without a label or without
     letters teach nothing, other columns are ignored, and no rows give no profiles.
+
+    ``max_languages`` bounds the size of the model, which every task holds. More labels are an error, as they usually
+    mean that the wrong column was given; none is ever left out.
     """
     labelled = documents.where(F.col(label_column).isNotNull())
     labelled = labelled.select(F.col(label_column).cast("string").alias("language"), utf8(text_column).alias("text"))
@@ -98,10 +104,10 @@ def learn_profiles(
     order, salt = [F.desc("count"), "gram"], F.pmod(F.xxhash64("gram"), F.lit(SALTS))
     leading = first_rows(counts.withColumn("salt", salt), ["language", "salt"], order, size, "rank")
     ranked = first_rows(leading, ["language"], order, size, "rank").select("language", "gram", "rank")
-    entries = ranked.limit(MAX_LANGUAGES * size + 1).toArrow().sort_by("gram")
+    entries = ranked.limit(max_languages * size + 1).toArrow().sort_by("gram")
     languages = sorted(entries["language"].unique().to_pylist())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values, so it cannot be a language.")
+    if len(languages) > max_languages:
+        raise ValueError(f"{label_column} has more than {max_languages} values. If all are languages, raise max_languages.")
     owners = pc.index_in(entries["language"], pa.array(languages, pa.string())).to_numpy()
     return LanguageProfiles(languages, entries["gram"].to_numpy(), owners, entries["rank"].to_numpy() - 1, size)
 
@@ -130,3 +136,28 @@ def identify_language(
     """
     found = map_texts(lambda text: profiles.identify(text, text_ngrams), "language string, score double", text_column)
     return documents.withColumns({"lang_pred": found["language"], "lang_score": found["score"]})
+
+
+def drop_unknown_languages(documents: DataFrame, share_of_mean: float = 0.66, min_score: float = 0.2) -> DataFrame:
+    """The ``documents`` (doc_id, text, lang), with all their columns, that resemble a language which ``lang`` names.
+
+    A text needs ``min_score``, and ``share_of_mean`` of the mean score of the texts that are labelled with its nearest
+    language. That bar is relative because a language of thousands of characters scores low throughout. The default
+    lies just above what gibberish in a language's own alphabet reaches; lower it to keep unusual prose at that price.
+
+    All labelled documents teach, so even a language of one document is known. If none is labelled, no language can be
+    ruled out. Null texts and those without a letter always go, repeated rows fare alike, and no rows give no rows.
+    """
+    profiles = learn_profiles(documents)
+    if not profiles.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    digest = F.xxhash64(documents["text"])
+    identified = identify_language(documents.select("doc_id", digest.alias("digest"), "lang", "text"), profiles)
+    scores = materialise(identified.drop("text"))
+    labelled = scores.where("lang_score > 0").groupBy(F.col("lang").cast("string").alias("lang_pred"))
+    bars = labelled.agg(F.round(share_of_mean * F.avg("lang_score"), 6).alias("bar"))
+    judged = scores.join(lookup_table(bars), "lang_pred", "left")
+    failed = judged.where(F.col("lang_score") < F.greatest("bar", F.lit(min_score)))
+    rejected = lookup_table(failed.selectExpr("doc_id AS rejected_id", "digest").distinct())
+    is_rejected = documents["doc_id"].eqNullSafe(rejected["rejected_id"]) & (digest == rejected["digest"])
+    return documents.join(rejected, is_rejected, "left_anti")

@@ -46,7 +46,10 @@ class Mixture:
         return planned.withColumns({**figures, "copies": self._copies(F.col(plan))}).drop(plan)
 
     def sample(self, documents: DataFrame) -> DataFrame:
-        """The mix: each document once for every copy, numbered from 1 as ``repetition``, with its other columns."""
+        """The mix: each document once for every copy, with its other columns.
+
+        The copies are numbered from 1 as ``repetition``, which replaces any column of that name.
+        """
         planned, plan = self._planned(documents)
         copies = self._copies(F.col(plan))
         return planned.where(copies > 0).withColumn("repetition", F.explode(F.sequence(F.lit(1), copies))).drop(plan)

@@ -59,6 +59,12 @@ def test_a_stage_passes_on_an_empty_table(spark, source, stage):
     assert stage(spark, table(spark, DOCUMENTS, []), source).isEmpty()
 
 
+def test_the_number_of_a_copy_replaces_a_column_of_its_name(spark, source):
+    rows = table(spark, DOCUMENTS, [(n, "two words", "aa", "a", None) for n in range(2)])
+    mix = corpus_pipeline.mix_sources(spark, rows.selectExpr("*", "'old' AS repetition"), source)
+    assert mix.columns == [*rows.columns, "repetition"] and sorted(values(mix, "repetition")) == [1, 1, 2]
+
+
 def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark, source):
     rows = table(spark, DOCUMENTS, [(n, text, None, "a", None) for n, text in enumerate(["word", "漢字", "12 !", None])])
     assert sorted(values(corpus_pipeline.drop_unknown_languages(spark, rows, source), "doc_id")) == [0, 1]
