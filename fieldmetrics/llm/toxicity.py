@@ -7,10 +7,10 @@ covers are added up and set against the text's length.
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,8 +19,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.llm.batches import map_texts
+from fieldmetrics.llm.batches import map_texts, space_out
 from fieldmetrics.llm.sampling import bounded_sample
+from fieldmetrics.operators.joins import join_lookup
 from fieldmetrics.session import materialise
 
 # Cyrillic, Greek and phonetic letters, by the Latin letter that they pass for; then characters that show as nothing.
@@ -30,21 +31,33 @@ HOMOGLYPHS = {
     "l": "ӏł", "m": "мμ", "n": "ηΝ", "o": "оοø", "p": "рρ", "q": "ԛ", "s": "ѕ", "t": "тτ", "u": "υµ", "v": "ν",
     "w": "ԝω", "x": "хχ", "y": "уγΥ", "z": "Ζ", "": "\u00ad\u200b\u200c\u200d\u2060\ufeff",
 }
-# Digits and signs that stand for letters inside a word. A 1 may be an i or an l, so texts are read both ways.
+# Digits and signs that stand for letters inside a word. Each 1 may be an i or an l, which the matcher decides.
 SUBSTITUTIONS = str.maketrans({"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"})
 
 # Learning. A term needs this many texts, and must be this many times as common in toxic texts as in clean ones.
 MIN_TEXTS, MIN_LIFT = 2, 5
-# The share of a toxic text that is still unexplained after one more of its terms has been chosen.
+# The share of a toxic text that each better term in it leaves unexplained.
 UNEXPLAINED_SHARE = 0.7
-# A term merely travels with others if this many chosen terms each stand in every one of its toxic texts.
-COMPANIONS = 2
-STEM_LENGTHS, MAX_TERM_LENGTH = range(4, 9), 64
+# A term merely travels with others if this many better ones are among the leading terms of all its toxic texts.
+COMPANIONS, LEADERS = 2, 6
+# Words are also tried by their stems of these lengths. A very long word enters as a long stem, which matches it too.
+STEM_LENGTHS, LONG_STEM = range(4, 9), 64
 
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _HOMOGLYPH = re.compile(f"[{''.join(_LATIN)}]")
 _ACCENTS = re.compile("[\u0300-\u036f]+")
 _WORD = re.compile(r"[@$]?[^\W_]+(?:[@$]{1,2}[^\W_]+)*+")
+_TWO_WORDS = re.compile(r"[^ ]* ?[^ ]*")
+
+
+def _strokes_alike(text: str) -> str:
+    return text.replace("1", "i").replace("l", "i")
+
+
+def _reads_as(written: str, spelling: str) -> bool:
+    """Whether the two differ only where one has a 1. A number passes for no word."""
+    is_number = written.strip().isdigit()
+    return written == spelling or not is_number and all(a == b or "1" in (a, b) for a, b in zip(written, spelling))
 
 
 def _as_latin(text: str) -> str:
@@ -52,11 +65,14 @@ def _as_latin(text: str) -> str:
 
 
 def fold(text: str) -> str:
-    """A text's words in lower case, without disguises or accents and with one space between them. Numbers stay."""
+    """A text's words in lower case, without disguises or accents and with one space between them.
+
+    Numbers stay, and in scripts without spaces each character is a word.
+    """
     if not text.isascii():
         # Normalising and lower-casing change the looks of some letters and uncover others, so both forms are folded.
         plain = _ACCENTS.sub("", unicodedata.normalize("NFKD", _as_latin(text)))
-        text = unicodedata.normalize("NFC", _as_latin(plain.lower()))
+        text = space_out(unicodedata.normalize("NFC", _as_latin(plain.lower())))
     text = text.lower()
     words = _WORD.findall(text)
     return " ".join([word if word.isalpha() or word.isdigit() else word.translate(SUBSTITUTIONS) for word in words])
@@ -76,26 +92,33 @@ class Lexicon:
 
 
 class Matcher:
-    """A lexicon compiled into an automaton."""
+    """A lexicon compiled into an automaton, to which i, l and 1 are one symbol. Each match is then verified."""
 
     def __init__(self, lexicon: Lexicon):
         if not all(value > 0 for value in (lexicon.threshold, *lexicon.weights.values())):
             raise ValueError("A lexicon's weights and threshold must be positive.")
-        self.automaton = ahocorasick.Automaton()
+        self.automaton, alike = ahocorasick.Automaton(), defaultdict(dict)
         for entry, weight in (*lexicon.weights.items(), *((phrase, math.inf) for phrase in lexicon.exceptions)):
-            if words := fold(entry).replace("1", "i"):
-                key = f" {words}" if entry.endswith("*") else f" {words} "
-                self.automaton.add_word(key, (len(key), weight, entry))
+            if words := fold(entry):
+                spelling = f" {words}" if entry.endswith("*") else f" {words} "
+                alike[_strokes_alike(spelling)][spelling] = weight, entry
+        for key, spellings in alike.items():
+            self.automaton.add_word(key, spellings)
         self.automaton.make_automaton()
 
     def hits(self, folded: str) -> list[tuple[int, float, str]]:
-        """The start, weight and entry of each hit. A match that lies inside another, or in an exception, is none."""
+        """The start, weight and entry of each hit.
+
+        A match that lies inside another, or in an exception, is none. Of matches in one place the lightest counts.
+        """
         if not len(self.automaton):
             return []
+        padded = f" {folded} "
         matches = {
-            (last + 1 - length, -last, weight, entry)
-            for reading in {folded.replace("1", "i"), folded.replace("1", "l")}
-            for last, (length, weight, entry) in self.automaton.iter(f" {reading} ")
+            (last + 1 - len(spelling), -last, weight, entry)
+            for last, spellings in self.automaton.iter(_strokes_alike(padded))
+            for spelling, (weight, entry) in spellings.items()
+            if _reads_as(padded[last + 1 - len(spelling) : last + 1], spelling)
         }
         hits, covered = [], -1
         for start, negated_last, weight, entry in sorted(matches):
@@ -116,8 +139,7 @@ class Matcher:
         """The distinct phrases that the first word of a hit forms with the word before it, and with the one after."""
         folded, phrases = fold(text.decode(errors="replace")), set()
         for start, _, _ in self.hits(folded):
-            before = folded[max(start - MAX_TERM_LENGTH, 0) : start].split()[-1:]
-            words = before + folded[start : start + 2 * MAX_TERM_LENGTH].split()[:2]
+            words = folded[folded.rfind(" ", 0, max(start - 1, 0)) + 1 : _TWO_WORDS.match(folded, start).end()].split()
             phrases.update(map(" ".join, zip(words, words[1:])))
         return sorted(phrases)
 
@@ -137,21 +159,20 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon, text_column: str = "t
     return documents.withColumns({"toxicity": score, "toxic_terms": found["terms"]})
 
 
-def learn_lexicon(
-    documents: DataFrame, labels: DataFrame, rows_per_class: int = 20_000, max_entries: int = 20_000, seed: int = 42
-) -> Lexicon:
+def learn_lexicon(documents: DataFrame, labels: DataFrame, rows_per_class: int = 20_000, seed: int = 42) -> Lexicon:
     """Learn terms, weights, exceptions and threshold from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    The fit reads a seeded sample of at most ``rows_per_class`` toxic and as many clean documents, and weighs at most
-    ``max_entries`` terms and as many exceptions. Labels other than 0 and 1 are skipped, toxic wins where labels
+    The fit reads a seeded sample of at most ``rows_per_class`` toxic and as many clean documents, and weighs all their
+    words on the cluster. Of equally telling terms a word goes before a stem, then the longer, then the first in code
+    point order; of equally good thresholds the lowest. Labels other than 0 and 1 are skipped, toxic wins where labels
     disagree, and equal texts count once. Other columns are ignored. Without both classes the lexicon is empty.
     """
     sample = _training_sample(documents, labels, rows_per_class, seed)
     toxic, clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not toxic or not clean:
         return Lexicon({})
-    weights = _choose_terms(_candidate_terms(sample, MIN_LIFT * toxic / clean, max_entries))
-    exceptions = _harmless_phrases(sample, Matcher(Lexicon(weights)), max_entries)
+    weights = _choose_terms(_candidate_terms(sample, MIN_LIFT * toxic / clean))
+    exceptions = _harmless_phrases(sample, Matcher(Lexicon(weights)))
     densities = sample.select(_measured(Lexicon(weights, exceptions), "text")["density"], "toxic").toArrow()
     return Lexicon(weights, exceptions, _best_threshold(*(column.to_numpy() for column in densities.columns)))
 
@@ -171,68 +192,63 @@ def _training_sample(documents: DataFrame, labels: DataFrame, rows_per_class: in
     return materialise(chosen.withColumn("text", folded).groupBy("text").agg(F.max("toxic").alias("toxic")))
 
 
-def _candidate_terms(sample: DataFrame, clean_cost: float, max_entries: int) -> DataFrame:
-    """The words and stems that tell the classes apart best, with their toxic ``texts`` and the ``cost`` of the rest."""
-    words = F.array_distinct(F.split(F.translate("text", "1", "i"), " "))
+def _candidate_terms(sample: DataFrame, clean_cost: float) -> DataFrame:
+    """For each toxic text, its words and stems that tell the classes apart, best first, as ``terms``.
+
+    A term's ``support`` is its number of toxic texts, and its ``cost`` what its clean ones weigh.
+    """
+    shortened = f"word -> if(length(word) > {LONG_STEM}, concat(left(word, {LONG_STEM}), '*'), word)"
+    words = F.expr(f"array_distinct(transform(split(replace(text, '1', 'i'), ' '), {shortened}))")
     rows = sample.select("toxic", F.xxhash64("text").alias("text_id"), words.alias("words"))
     listed = F.concat(F.lit(" "), F.array_join("words", " "))
     stems = F.flatten(F.array(*(F.regexp_extract_all(listed, F.lit(f" ([^ ]{{{size}}})")) for size in STEM_LENGTHS)))
     starred = F.transform(F.array_distinct(stems), lambda stem: F.concat(stem, F.lit("*")))
-    terms = rows.select("toxic", "text_id", F.explode(F.concat("words", starred)).alias("term"))
-    terms = terms.where(F.length("term").between(1, MAX_TERM_LENGTH))
+    terms = rows.select("toxic", "text_id", F.explode(F.concat("words", starred)).alias("term")).where("term <> ''")
     counts = terms.groupBy("term").agg(
         F.count_if("toxic").alias("support"), (F.count_if(~F.col("toxic")) * clean_cost).alias("cost")
     )
-    telling = counts.where((F.col("support") >= MIN_TEXTS) & (F.col("support") > F.col("cost")))
-    best = telling.orderBy(F.col("cost") - F.col("support"), "term").limit(max_entries)
-    postings = terms.where("toxic").join(F.broadcast(best), "term")
-    return postings.groupBy("term", "cost").agg(F.sort_array(F.collect_list("text_id")).alias("texts"))
+    telling = _best_of_related(materialise(counts.where(f"support >= {MIN_TEXTS} AND support - cost >= 1")))
+    postings = join_lookup(terms.where("toxic"), telling, ["term"], ["text_id"])
+    return postings.groupBy("text_id").agg(F.sort_array(F.collect_list("standing")).alias("terms"))
+
+
+def _best_of_related(telling: DataFrame) -> DataFrame:
+    """Each ``term`` with its ``standing``, unless one of its stems, or a term that it is a stem of, stands better."""
+    order = "cost - support AS loss, endswith(term, '*') AS is_stem, -length(term) AS brevity"
+    ranked = telling.selectExpr("term", f"struct({order}, term, support, cost) AS standing")
+    stems = ", ".join(f"concat(left(rtrim('*', term), {size}), '*')" for size in STEM_LENGTHS)
+    members = ranked.selectExpr("standing", f"explode(array_distinct(array(term, {stems}))) AS term")
+    heads = members.groupBy("term").agg(F.min("standing").alias("standing")).where("term = standing.term")
+    covered = join_lookup(members, heads.select("term"), ["term"], ["standing"])
+    alone = covered.groupBy("standing").agg(F.bool_and(F.expr("term = standing.term")).alias("is_alone"))
+    return alone.where("is_alone").select("standing.term", "standing")
 
 
 def _choose_terms(candidates: DataFrame) -> dict[str, float]:
-    """Greedily pick the term that explains most of what is unexplained in the toxic texts, less its cost.
+    """The terms that explain a whole toxic text more than they cost, counting what better terms leave unexplained.
 
     Harmless words that merely stand beside real terms, as in many near copies of one toxic text, are passed over or
-    find nothing left to explain. A term's weight is the smoothed share of its toxic texts that its cost leaves.
+    find nothing left to explain. A text has only 1 / (1 - ``UNEXPLAINED_SHARE``) to give, which bounds the number of
+    terms. A term's weight is the smoothed share of its toxic texts that its cost leaves.
     """
-    table = candidates.toArrow()
-    terms, costs, postings = table["term"].to_pylist(), table["cost"].to_pylist(), table["texts"].combine_chunks()
-    text_ids, numbered = np.unique(postings.flatten().to_numpy(), return_inverse=True)
-    texts = np.split(numbered, np.cumsum(postings.value_lengths().to_numpy())[:-1])
-    unexplained, weights, stems, beginnings = np.ones(len(text_ids)), {}, set(), set()
-    chosen_in: list[set[str]] = [set() for _ in text_ids]
-
-    def standing(index: int) -> tuple:
-        term = terms[index]
-        return costs[index] - unexplained[texts[index]].sum(), term.endswith("*"), -len(term), term, index
-
-    queue = sorted(map(standing, range(len(terms))))
-    while queue and queue[0][0] <= -1:
-        *_, term, index = known = heapq.heappop(queue)
-        own_stems = {f"{term.rstrip('*')[:size]}*" for size in STEM_LENGTHS}
-        if term in beginnings or own_stems & stems:
-            continue
-        if (current := standing(index)) != known:
-            heapq.heappush(queue, current)
-            continue
-        beside = [chosen_in[text] for text in texts[index]]
-        if len(set.intersection(*beside)) >= COMPANIONS:
-            continue
-        weights[term] = (len(beside) - costs[index]) / (len(beside) + MIN_TEXTS)
-        unexplained[texts[index]] *= UNEXPLAINED_SHARE
-        for chosen in beside:
-            chosen.add(term)
-        beginnings |= own_stems
-        stems |= own_stems & {term}
-    return weights
-
-
-def _harmless_phrases(sample: DataFrame, matcher: Matcher, max_entries: int) -> list[str]:
+    placed = candidates.selectExpr(f"slice(terms.term, 1, {LEADERS}) AS leaders", "posexplode(terms) AS (place, own)")
+    beside = placed.selectExpr("own", "place", "explode(array_append(slice(leaders, 1, place), NULL)) AS leader")
+    pairs = beside.groupBy("own", "leader").agg(
+        F.count("*").alias("texts"), F.expr(f"sum(cast(pow({UNEXPLAINED_SHARE}, place) AS decimal(8,7))) AS explained")
+    )
+    judged = pairs.groupBy("own").agg(
+        F.max("explained").alias("explained"), F.expr("count(if(texts = own.support, leader, NULL)) AS companions")
+    )
+    chosen = judged.where(f"explained - own.cost >= 1 AND companions < {COMPANIONS}").select("own.*")
+    return dict(sorted(chosen.selectExpr("term", f"(support - cost) / (support + {MIN_TEXTS})").collect()))
+
+
+def _harmless_phrases(sample: DataFrame, matcher: Matcher) -> list[str]:
     """The two-word phrases around hits that several clean texts hold, and no toxic one."""
     phrases = sample.select("toxic", F.explode(map_texts(matcher.contexts, "array<string>", "text")).alias("phrase"))
     counts = phrases.groupBy("phrase").agg(F.count("*").alias("texts"), F.max("toxic").alias("toxic"))
     harmless = counts.where(~F.col("toxic") & (F.col("texts") >= MIN_TEXTS))
-    return [row["phrase"] for row in harmless.orderBy(F.desc("texts"), "phrase").limit(max_entries).collect()]
+    return sorted(row["phrase"] for row in harmless.collect())
 
 
 def _best_threshold(densities: np.ndarray, toxic: np.ndarray) -> float:

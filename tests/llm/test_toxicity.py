@@ -1,6 +1,7 @@
 """Toxicity scoring. The insults, their disguises and the labels are made up for the tests."""
 
 import math
+import random
 
 import pytest
 
@@ -34,6 +35,44 @@ def test_disguises_are_undone_and_exceptions_hold(text, terms):
     assert Matcher(LEXICON).measure(text.encode())[1] == terms
 
 
+@pytest.mark.parametrize(
+    ("text", "terms"),
+    [("你是笨蛋吗", ["笨蛋"]), ("笨鸟下蛋", []), ("k111 the s1l1y", ["kill", "silly"]), ("klii siiiy 111", []), ("1ll", ["ill"])],
+)
+def test_each_one_is_read_on_its_own_and_words_need_no_spaces(text, terms):
+    assert Matcher(Lexicon(dict.fromkeys(["笨蛋", "kill", "silly", "ill"], 1.0))).measure(text.encode())[1] == terms
+
+
+def test_disguised_random_texts_score_as_a_plain_search_of_the_undisguised_ones(spark):
+    draw, words = random.Random(4), "lies lilies ill oil oily toil silly sill soil salt slit slot".split()
+    weights, exceptions = {"lies": 1.0, "oil*": 0.5, "silly": 2.0, "silly lies": 4.0, "slit": 0.25}, ["salt oil"]
+    disguises = {"i": "iI1\u0456í", "l": "lL1ł", "o": "o0\u043e", "s": "s5\u0455", "e": "e3é", "a": "a4@", "t": "t7"}
+
+    def disguised(word: str) -> str:
+        written = "".join(draw.choice(disguises.get(letter, letter)) for letter in word)
+        return word if written.isdigit() else written
+
+    def plain_score(text: list[str]) -> float:
+        padded = f" {' '.join(text)} "
+        sought = {f" {entry} ".replace("* ", ""): weights.get(entry, 0) for entry in (*weights, *exceptions)}
+        found = [(at, key) for key in sought for at in range(len(padded)) if padded.startswith(key, at)]
+        spans = {(at, at + len(key)): sought[key] for at, key in found}
+        total = sum(spans[own] for own in spans if sum(a <= own[0] and own[1] <= b for a, b in spans) == 1)
+        return total / (total + 0.1 * math.sqrt(len(text)))
+
+    texts = [draw.choices(words, k=draw.randint(1, 25)) for _ in range(500)]
+    rows = documents(spark, [draw.choice([" ", ", ", "!\n"]).join(map(disguised, text)) for text in texts])
+    scores = values(score_toxicity(rows, Lexicon(weights, exceptions)).orderBy("doc_id"), "toxicity")
+    assert scores == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_tied_terms_go_to_the_longer_then_the_earlier_word_and_no_word_is_too_long(spark):
+    texts = [f"{insults} {number}" for insults in ("zlug quoz vrexa", "gr" * 5_000) for number in range(20, 24)]
+    texts += [f"fine {number}" for number in range(20, 24)]
+    labels = table(spark, "doc_id bigint, toxic int", [(n, int(n < 8)) for n in range(len(texts))])
+    assert set(learn_lexicon(documents(spark, texts), labels).weights) == {"vrexa", "quoz", "gr" * 32 + "*"}
+
+
 def test_scores_follow_weight_over_length_on_odd_rows(spark):
     rows = documents(spark, [None, "", "trash trash loser fine", "fine " * 999_999 + "trash"])
     scored = score_toxicity(rows.union(rows.where("doc_id = 2")), LEXICON).orderBy("doc_id")
