@@ -109,9 +109,42 @@ def scientific_form(name: str) -> str:
     return f"CASE {' '.join(f'WHEN double({text}) = `{name}` THEN {text}' for text in short)} ELSE {full} END"
 
 
+def written_sum(name: str) -> str:
+    """Aggregate, as SQL: the sum of doubles' shortest decimal forms, as a struct with their number ``n``.
+
+    ``whole`` adds the whole parts of millions and more, and ``small`` all else to 18 places, both exactly. ``rest`` is
+    a double for the digits behind those. A value of 10^38 or more fits no decimal and is an error.
+    """
+    value, size, digits = f"`{name}`", f"abs(`{name}`)", f"cast(`{name}` AS decimal(34,18))"
+    beyond = f"raise_error(concat('{name} is too large to add up exactly: ', {value}))"
+    huge = f"nvl(try_cast({scientific_form(name)} AS decimal(38,0)), {beyond})"
+    whole = f"CASE WHEN {size} >= 1e16 THEN {huge} WHEN {size} >= 1e6 THEN bigint({value}) END"
+    all_of_it = f"nvl(try_cast({ten_thousandths(name)} * 0.0001 AS decimal(34,18)), {digits})"
+    fraction = f"{digits} - cast(bigint({value}) AS decimal(16,0))"
+    small = f"cast(CASE WHEN {size} < 1e6 THEN {all_of_it} WHEN {size} < 1e16 THEN {fraction} END AS decimal(26,18))"
+    rest = f"if({size} >= 0.1, 0D, {value} - double({digits}))"
+    sums = f"nvl(sum({whole}), 0) AS whole, nvl(sum({small}), 0) AS small, sum({rest}) AS rest"
+    return f"struct({sums}, count({value}) AS n)"
+
+
+def total_of(summed: str) -> str:
+    """SQL for a column of :func:`written_sum` as a whole number, halves to even; 0 without values."""
+    return f"if({summed}.n = 0, 0D, {_rounded_share(summed, '1', 0)})"
+
+
+def mean_of(summed: str, places: int) -> str:
+    """SQL for the mean of a column of :func:`written_sum`, halves to even; null without values."""
+    return f"if({summed}.n = 0, NULL, {_rounded_share(summed, f'{summed}.n', places)})"
+
+
 def written_total(name: str) -> Column:
-    """Aggregate: the sum of doubles as they are written, as a whole number with halves to even; 0 without values."""
-    return F.expr(f"nvl({_rounded_share(name, '1', 0)}, 0D)")
+    """Aggregate: :func:`total_of` some doubles as they are written."""
+    return _in_one_step(name, total_of("s"))
+
+
+def rounded_mean(name: str, places: int) -> Column:
+    """Aggregate: :func:`mean_of` some doubles as they are written."""
+    return _in_one_step(name, mean_of("s", places))
 
 
 def written_mean(name: str) -> Column:
@@ -119,49 +152,34 @@ def written_mean(name: str) -> Column:
 
     Dividing 38-digit decimals keeps six places, so scaling by 10^12 first keeps eighteen.
     """
-    mean = f"nvl(double({_HELD} * 1000000000000 / s.n) / 1e12, {_UNHELD} / s.n) + s.rest / s.n"
-    return F.expr(_of_written_sum(name, f"nullif(count(`{name}`), 0)", mean))
-
+    mean = f"nvl(double({_as_decimal('s')} * {10**12} / s.n) / 1e12, {_as_double('s')} / s.n) + s.rest / s.n"
+    return _in_one_step(name, f"if(s.n = 0, NULL, {mean})")
 
-def rounded_mean(name: str, places: int) -> Column:
-    """Aggregate: the mean of doubles as they are written, halves rounded to even."""
-    return F.expr(_rounded_share(name, f"nullif(count(`{name}`), 0)", places))
 
+def _in_one_step(name: str, result: str) -> Column:
+    """Aggregate: a ``result`` of the written sum ``s``. It is interpreted, so for many groups two steps are faster."""
+    return F.expr(f"transform(array({written_sum(name)}), s -> {result})[0]")
 
-# A written sum ``s`` as one decimal, or null from 10^18 on; and as a double, which has no fraction left at that size.
-_HELD = "(try_cast(s.whole AS decimal(18,0)) + s.small)"
-_UNHELD = "double(s.whole + cast(bround(s.small) AS decimal(19,0)))"
 
+def _as_decimal(summed: str) -> str:
+    """A written sum as one decimal, or null from 10^18 on."""
+    return f"(try_cast({summed}.whole AS decimal(18,0)) + {summed}.small)"
 
-def _of_written_sum(name: str, shares: str, result: str) -> str:
-    """Aggregate, as SQL: some ``result`` of ``s``, the sum of doubles' shortest decimal forms, and of ``s.n`` shares.
 
-    ``s.whole`` adds the whole parts of millions and more, and ``s.small`` all else to 18 places, both exactly.
-    ``s.rest`` is a double for the digits behind those. A value of 10^38 or more fits no decimal and is an error.
-    """
-    value, size = f"`{name}`", f"abs(`{name}`)"
-    short = f"{ten_thousandths(name)} * 0.0001"
-    digits = f"nvl(try_cast({short} AS decimal(34,18)), cast({value} AS decimal(34,18)))"
-    beyond = f"raise_error(concat('{name} is too large to add up exactly: ', {value}))"
-    huge = f"nvl(try_cast({scientific_form(name)} AS decimal(38,0)), {beyond})"
-    whole = f"CASE WHEN {size} >= 1e16 THEN {huge} WHEN {size} >= 1e6 THEN bigint({value}) END"
-    fraction = f"cast({value} AS decimal(34,18)) - cast(bigint({value}) AS decimal(16,0))"
-    small = f"CASE WHEN {size} < 1e6 THEN {digits} WHEN {size} < 1e16 THEN {fraction} END"
-    rest = f"if({size} >= 0.1, 0D, {value} - double(cast({value} AS decimal(19,18))))"
-    parts = f"nvl(sum({whole}), 0) AS whole, nvl(sum(cast({small} AS decimal(26,18))), 0) AS small"
-    return f"transform(array(struct({parts}, sum({rest}) AS rest, {shares} AS n)), s -> {result})[0]"
+def _as_double(summed: str) -> str:
+    """A written sum that is too large for that, and so for any fraction to show in a double."""
+    return f"double({summed}.whole + cast(bround({summed}.small) AS decimal(19,0)))"
 
 
-def _rounded_share(name: str, shares: str, places: int) -> str:
-    """Aggregate, as SQL: the written sum over ``shares``, halves to even.
+def _rounded_share(summed: str, shares: str, places: int) -> str:
+    """SQL for a written sum over ``shares``, halves to even.
 
-    The sum itself is compared with the halfway mark, so nothing rounds twice. On the mark, the rest's sign decides
-    before evenness does.
+    Doubles find the nearest halfway mark, and the sum itself is compared with that, so nothing rounds twice.
     """
-    unit = f"{Decimal(1).scaleb(-places):f}BD"
-    steps = f"floor(double({_HELD}) * 1e{places} / s.n)"
-    halfway = f"cast(({steps} + 0.5) * cast(s.n AS decimal(13,0)) * {unit} AS decimal(24,5))"
-    goes_up = f"4 * signum({_HELD} - {halfway}) + 2 * signum(s.rest) + ({steps} & 1) > 0"
-    has_places = f"abs(double({_HELD})) * 1e{places} / s.n < {2**52}"
-    huge = f"nvl(double(bround({_HELD} / cast(s.n AS decimal(13,0)), {places})), {_UNHELD} / s.n)"
-    return _of_written_sum(name, shares, f"if({has_places}, ({steps} + int({goes_up})) / 1e{places}, {huge})")
+    exact, count = _as_decimal(summed), f"cast({shares} AS decimal(13,0))"
+    scaled = f"double({exact}) * 1e{places} / {shares}"
+    steps = f"floor({scaled})"
+    halfway = f"cast(({steps} + 0.5) * {count} * {Decimal(1).scaleb(-places):f}BD AS decimal(24,5))"
+    goes_up = f"2 * signum(double({exact} - {halfway}) + {summed}.rest) + ({steps} & 1) > 0"
+    huge = f"nvl(double(bround({exact} / {count}, {places})), {_as_double(summed)} / {shares})"
+    return f"if(abs({scaled}) < 1e14, ({steps} + int({goes_up})) / 1e{places}, {huge})"

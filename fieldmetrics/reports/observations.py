@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.functions.arithmetic import ratio, rounded_mean, written_total
+from fieldmetrics.functions.arithmetic import mean_of, ratio, total_of, written_sum, written_total
 from fieldmetrics.functions.dates import month_label
 from fieldmetrics.operators.numbering import number_rows
 from fieldmetrics.reports.inputs import FERTILIZER_CODE, LABOUR_CODE, coded_bookings
@@ -48,16 +48,16 @@ def dataset_profile(panel: DataFrame) -> DataFrame:
 def quarterly_kpis(panel: DataFrame) -> DataFrame:
     """Total yield and mean productivity, attainment, fertilizer and rainfall per quarter, farm and crop."""
     keys = ["year", "quarter", "farm", "crop"]
-    return (
-        panel.dropna(subset=["obs_date", "farm", "crop"])
-        .groupBy(*keys)
-        .agg(
-            written_total("yield_mt").alias("total_yield"),
-            rounded_mean("yield_per_ha", 2).alias("avg_yield_ha"),
-            rounded_mean("attainment_pct", 1).alias("avg_attainment"),
-            F.avg("fertilizer_kg_ha").alias("avg_fertilizer"),
-            F.avg("rainfall_mm").alias("avg_rainfall"),
-        )
+    exact = (F.expr(written_sum(name)).alias(name) for name in ("yield_mt", "yield_per_ha", "attainment_pct"))
+    means = F.avg("fertilizer_kg_ha").alias("avg_fertilizer"), F.avg("rainfall_mm").alias("avg_rainfall")
+    sums = panel.dropna(subset=["obs_date", "farm", "crop"]).groupBy(*keys).agg(*exact, *means)
+    return sums.selectExpr(
+        *keys,
+        f"{total_of('yield_mt')} AS total_yield",
+        f"{mean_of('yield_per_ha', 2)} AS avg_yield_ha",
+        f"{mean_of('attainment_pct', 1)} AS avg_attainment",
+        "avg_fertilizer",
+        "avg_rainfall",
     )
 
 

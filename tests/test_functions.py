@@ -81,7 +81,8 @@ def test_sums_and_means_of_mixed_sizes_equal_exact_fractions(spark):
     draw = random.Random(1)
 
     def number() -> float:
-        return float(f"{draw.randrange(-(10 ** draw.randint(1, 15)), 10 ** draw.randint(1, 15))}e{draw.randint(-9, 18)}")
+        digits = draw.randrange(-(10 ** draw.randint(1, 15)), 10 ** draw.randint(1, 15))
+        return float(f"{digits}e{draw.randint(-9, 18)}")
 
     def cancelling() -> list[float]:
         whole, power = draw.randrange(10**6), draw.randint(0, 28)
