@@ -11,7 +11,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldmetrics.functions.dates import quarter_days, utc_clock
-from fieldmetrics.plans import analysis, build, cleanup, compaction, loads, scorecard, tables, weekly
+from fieldmetrics.plans import analysis, build, cleanup, compaction, loads, retention, scorecard, tables, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard
 from fieldmetrics.plans.outputs import count_rows, publish
 from fieldmetrics.plans.sql_access import SqlAccess, publish_catalog, refresh_catalog
@@ -69,6 +69,7 @@ ARGUMENTS = {
     "period": {"help": "the current quarter, for reports that have one (default: %(default)s)"},
     "clock": {"type": datetime.fromisoformat, "help": "the time to run as of, UTC unless stated (default: now)"},
     "since": {"type": datetime.fromisoformat, "help": "the time of the last run, UTC unless stated"},
+    "before": {"type": datetime.fromisoformat, "help": "when the oldest running job began, UTC unless stated"},
     "reset": {"action": "store_true", "help": "also empty the tables that exist"},
     "every": {"help": "keep running at this interval, such as '10 minutes' (default: stop once caught up)"},
     "file_format": {"choices": ["parquet", "csv"]},
@@ -244,6 +245,11 @@ def unused_folders_command(spark: SparkSession, output: str) -> str:
     return "\n".join(Store(spark, output).snapshot().unused_folders())
 
 
+def scratch_folders_command(spark: SparkSession, before: datetime) -> str:
+    """List the scratch tables that jobs left in the shared folder before some time, for a retention job."""
+    return "\n".join(retention.scratch_tables(spark, before))
+
+
 COMMANDS: dict[str, Callable[..., object]] = {
     "init": init_command,
     "build": build_command,
@@ -268,6 +274,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "compact": compact_command,
     "folders": folders_command,
     "unused-folders": unused_folders_command,
+    "scratch-folders": scratch_folders_command,
 }
 # The commands that change published tables through a job which does not itself tell the catalog.
 CHANGE_TABLES = {"init", "load", "refresh-weekly", "backfill-weekly", "remove-resent", "stream"}

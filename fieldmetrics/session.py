@@ -26,6 +26,8 @@ SETTINGS = {
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_ROWS = 500_000
 CONCURRENT_JOBS = 6
+# The pattern that the names of scratch folders match.
+SCRATCH_NAMES = "*_" + "[0-9a-f]" * 32
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,10 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern)) or ()
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def changed_at(self, name: str) -> datetime:
+        """When a file or folder was last changed."""
+        return datetime.fromtimestamp(self._files.getFileStatus(self._at(name)).getModificationTime() / 1000, UTC)
+
     def read(self, name: str) -> bytes:
         """The contents of a small file."""
         with closing(self._files.open(self._at(name))) as stream:

@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from fieldmetrics.cli import main
+from fieldmetrics.session import materialise_table
+from tests.support import local_path
 
 
 @pytest.fixture
@@ -45,6 +47,15 @@ def test_the_period_reaches_reports_that_have_one(run, small_folder):
     assert "2023-10-01" in shown and "2024-03-01" in shown and "2025-" not in shown
 
 
+def test_only_old_scratch_tables_are_listed_for_retention(spark, run):
+    (file,) = materialise_table(spark.range(1, numPartitions=1), "kept_a_while").inputFiles()
+    folder = local_path(file.replace("file://", "file:")).parent
+    (folder.parent / "someone_elses").mkdir(exist_ok=True)
+    listed = run("scratch-folders", "2999-01-01")
+    assert folder.name in listed and "someone_elses" not in listed and folder.is_dir()
+    assert not run("scratch-folders", "2000-01-01").strip()
+
+
 def test_an_unknown_report_is_refused(run):
     with pytest.raises(SystemExit):
         run("report", "no_such_report", "anywhere")
