@@ -47,8 +47,8 @@ def compact(store: Store, *names: str, file_bytes: int = FILE_BYTES) -> int:
 def compact_facts(store: Store, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Compact both facts, and show month by month that they still hold what they held.
 
-    Each ``table_name`` and ``month_key`` has its ``rows_before`` and ``rows_after`` as read back, its ``total`` yield or
-    quantity afterwards, and the whole table's number of ``files_before`` and ``files_after``.
+    Each ``table_name`` and ``month_key`` has its ``rows_before`` and ``rows_after`` as read back, its ``total`` yield
+    or quantity afterwards, and the whole table's number of ``files_before`` and ``files_after``.
     """
     before = store.snapshot()
     compact(store, *(table.name for table in FACTS), file_bytes=file_bytes)

@@ -1,9 +1,9 @@
 """How facts lie on disk, which is what takes the place of indexes on date, period type, crop and farm.
 
 Folders split the facts by period type, quarter and crop, so filters on those never open unrelated files. Inside a
-folder rows are sorted by month and then by farm, and are cut into small Parquet pages. Their statistics narrow a span of
-days to its months, and a farm to one page of each month. A Bloom filter rules out the files of crops that a farm does
-not grow.
+folder rows are sorted by month and then by farm, and are cut into small Parquet pages. Their statistics narrow a span
+of days to its months, and a farm to one page of each month. A Bloom filter rules out the files of crops that a farm
+does not grow.
 
 The layout's columns are derived, and the real ones stay in the files untouched, even when they hold nonsense. Readers
 repeat their filters and joins on the layout's columns, through the functions here. A filter on a dimension, such as a

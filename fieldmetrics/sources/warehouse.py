@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from fieldmetrics.functions.dates import key_of
 from fieldmetrics.functions.measures import derived_columns
-from fieldmetrics.session import broadcast_if_small, is_auto_broadcast, lookup_table, materialise
+from fieldmetrics.operators.joins import join_salted
+from fieldmetrics.session import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    estimated_bytes,
+    is_auto_broadcast,
+    lookup_table,
+    materialise,
+)
 from fieldmetrics.sources.layout import (
     CROP_FOLDER,
     QUARTER_FOLDER,
@@ -158,9 +166,16 @@ class Warehouse:
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Add the labels of each crop, input and farm id in ``rows``, dropping rows with an unknown one."""
         for key in _label_keys(rows):
-            rows = join_dimension(rows, self.dimension(key), key)
+            rows = self._labelled(rows, key)
         return rows
 
+    def _labelled(self, rows: DataFrame, key: str) -> DataFrame:
+        """A code list that is too long to broadcast is joined on a salt, as a few of its entries hold most rows."""
+        labels = self.dimension(key)
+        if key != "farm_id" and estimated_bytes(labels) > MAX_BROADCAST_BYTES:
+            return join_salted(rows, labels, [key], rows.columns)
+        return join_dimension(rows, labels, key)
+
     def resolve_each(self, facts: DataFrame, id_column: str) -> DataFrame:
         """:meth:`resolve` for facts that are not added up, without running a job.
 
@@ -170,7 +185,7 @@ class Warehouse:
             return self.resolve(facts)
         salted = facts.withColumn("salt", F.pmod(F.xxhash64(id_column), F.lit(FARM_SALTS)).cast("int"))
         for key in _label_keys(facts.drop("farm_id")):
-            salted = join_dimension(salted, self.dimension(key), key)
+            salted = self._labelled(salted, key)
         copies = self.farms.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(FARM_SALTS - 1))))
         return salted.join(copies, ["farm_id", "salt"]).drop("salt")
 

@@ -3,12 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldmetrics import Store, Warehouse
 from fieldmetrics.plans.sql_access import SqlAccess
 from fieldmetrics.plans.tables import copy_tables, create_tables
 from fieldmetrics.reports import views
 from fieldmetrics.reports.lookups import Lookup
+from fieldmetrics.sources import layout
 from fieldmetrics.sources.layout import write_options
 from fieldmetrics.sources.schemas import DIM_CROP, DIMENSIONS, FACT_YIELD, FACTS
 from fieldmetrics.sources.warehouse import Slice
@@ -88,6 +90,21 @@ def test_filters_pass_through_the_sums_of_the_input_view(half_year):
     assert rows_read(asked, "fact_inputs") == bookings
 
 
+def test_sql_finds_a_farm_by_its_code_in_a_few_pages(half_year):
+    asked = "SELECT * FROM fact_yield WHERE farm_id = (SELECT max(farm_id) FROM dim_farm WHERE farm_code = 'F62')"
+    assert 1 <= read_per_row(SqlAccess(half_year).sql(asked)) <= 2.5
+
+
+def test_a_large_load_spreads_one_farm_over_many_files_and_is_as_cheap_to_search(spark, store, half_year, monkeypatch):
+    monkeypatch.setattr(layout, "ONE_FILE_BYTES", 0)
+    facts = half_year.read("fact_yield").withColumn("farm_id", F.expr("if(crop_id = 1, 1, farm_id)"))
+    with settings(spark, {PAGE_ROWS: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        copy_tables(store, Warehouse(lambda _: facts.where("date_id < 20250401")), [FACT_YIELD])
+    stored = Warehouse(store.read)
+    assert len([file for file in stored.table("fact_yield").inputFiles() if "crop_folder=1" in file]) >= 3
+    assert 1 <= read_per_row(Lookup("fact_yield", farm_ids=[62]).rows(stored)) <= 2.5
+
+
 def test_dashboard_filters_open_only_their_crops(half_year):
     choices = [Slice(crop="Maize"), Slice(crop="Cassava", farm="Farm 3")]
     assert 1 <= read_per_row(Warehouse(half_year.read).narrowed(choices).reports()) <= 1.05

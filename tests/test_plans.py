@@ -77,6 +77,14 @@ def test_reports_that_keep_their_rows_split_a_large_farm(spark, small_folder, re
     assert max(task_shares(report(source.with_tables(fact_yield=session.materialise(one_farm))))) < 0.4
 
 
+def test_crops_that_are_too_many_to_broadcast_do_not_gather_the_main_crop(spark):
+    labels = (f"string(id) AS crop_{label}" for label in ("code", "name", "type"))
+    crops = spark.range(400_000).selectExpr("id AS crop_id", *labels, "1 AS target_yield_mt_ha")
+    labelled = Warehouse(lambda _: crops).resolve(spark.range(9_000).selectExpr("id", "id div 8000 AS crop_id"))
+    assert max(task_shares(labelled)) < 0.6
+    assert sorted(labelled.groupBy("crop_name").count().collect()) == [("0", 8_000), ("1", 1_000)]
+
+
 def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     rows = spark.range(9_000).selectExpr("id", "CASE WHEN id < 8000 THEN 0 WHEN id > 8000 THEN id END AS key")
     lookup = spark.range(8_501).selectExpr("nullif(id, 1) AS key", "id AS found")
