@@ -44,7 +44,11 @@ _DIFFERENCES = pa.schema(
 
 
 def extract_main_text(
-    pages: DataFrame, trust_markup: bool = True, copy_ratio: float = 20, block_rows: int = 64, id_column: str = "page_id"
+    pages: DataFrame,
+    trust_markup: bool = True,
+    copy_ratio: float = 20,
+    block_rows: int = 64,
+    id_column: str = "page_id",
 ) -> DataFrame:
     """For each row of ``pages`` (id, url, html), its id, url, ``blocks`` of main text, and ``text``: them joined.
 

@@ -107,7 +107,7 @@ def learn_profiles(
     entries = ranked.limit(max_languages * size + 1).toArrow().sort_by("gram")
     languages = sorted(entries["language"].unique().to_pylist())
     if len(languages) > max_languages:
-        raise ValueError(f"{label_column} has more than {max_languages} values. If all are languages, raise max_languages.")
+        raise ValueError(f"{label_column} has more than {max_languages} values; see max_languages.")
     owners = pc.index_in(entries["language"], pa.array(languages, pa.string())).to_numpy()
     return LanguageProfiles(languages, entries["gram"].to_numpy(), owners, entries["rank"].to_numpy() - 1, size)
 

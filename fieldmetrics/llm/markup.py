@@ -145,7 +145,8 @@ def text_lines(html: str) -> list[tuple[str, int]]:
     if any(standing != FURNITURE for _, standing in lines):
         return lines
     in_form = _judged(blocks, _FORM)
-    return in_form if any(len(text) >= PARAGRAPH_CHARS for text, standing in in_form if standing != FURNITURE) else lines
+    has_paragraph = any(len(text) >= PARAGRAPH_CHARS for text, standing in in_form if standing != FURNITURE)
+    return in_form if has_paragraph else lines
 
 
 def _judged(blocks: list[list[tuple[str, _Scope]]], tolerated: int) -> list[tuple[str, int]]:

@@ -188,7 +188,8 @@ class _Search:
             vectors, queries = materialise(vectors), materialise(queries)
             _, sizes, radii = zip(*sorted(vectors.groupBy("cell").agg(F.count("*"), F.max("distance")).collect()))
         layout = ShardMap(cells.centres, np.array(sizes), np.array(radii), shards)
-        indexed, at_home = _in_shards(vectors, layout), _in_shards(queries, layout).withColumn("floor", F.lit(-math.inf))
+        indexed = _in_shards(vectors, layout)
+        at_home = _in_shards(queries, layout).withColumn("floor", F.lit(-math.inf))
         if shards == 1:
             return [self._meet(indexed, at_home, np.array([asking]))]
         first = materialise(self._meet(indexed, at_home, _visits(at_home, shards), layout))

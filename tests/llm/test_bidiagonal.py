@@ -21,8 +21,8 @@ def assert_solved(matrix: np.ndarray) -> None:
     np.testing.assert_allclose(found / scale, expected / scale, atol=1e-13)
     assert len(vectors) == (expected > 1e-11 * expected[0]).sum()
     np.testing.assert_allclose(vectors @ vectors.T, np.eye(len(vectors)), atol=1e-13)
-    unit = matrix / scale
-    np.testing.assert_allclose(vectors @ unit.T @ unit, (found[: len(vectors), None] / scale) ** 2 * vectors, atol=1e-12)
+    unit, squares = matrix / scale, (found[: len(vectors), None] / scale) ** 2
+    np.testing.assert_allclose(vectors @ unit.T @ unit, squares * vectors, atol=1e-12)
 
 
 @pytest.mark.parametrize(

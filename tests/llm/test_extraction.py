@@ -124,7 +124,7 @@ def test_a_small_article_does_not_displace_a_longer_story_and_a_bare_form_is_non
 def test_shared_notices_go_from_the_main_part_and_from_under_a_suspect_name(spark):
     in_main = "<main><p>Story {}<p>Subscribe to our letter.<p>Copyright Acme</main>"
     suspect = "<article><p>Story {}</p><div class=subscribe-today><p>Subscribe to our letter.</div></article>"
-    pages = [(f"http://{host}/{n}", page.format(n)) for host, page in (("a", in_main), ("b", suspect)) for n in range(6)]
+    pages = [(f"http://{host}/{n}", page.format(n)) for host, page in enumerate([in_main, suspect]) for n in range(6)]
     assert extracted(spark, pages) == [f"Story {n}" for n in range(6)] * 2
 
 
