@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldmetrics.functions.dates import quarter_days, utc_clock
 from fieldmetrics.plans import analysis, build, cleanup, compaction, loads, retention, scorecard, tables, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard
+from fieldmetrics.plans.farm_copies import copy_by_farm, warehouse_of_farms
 from fieldmetrics.plans.outputs import count_rows, publish
 from fieldmetrics.plans.sql_access import SqlAccess, publish_catalog, refresh_catalog
 from fieldmetrics.plans.update import update_warehouse
@@ -51,6 +52,9 @@ ARGUMENTS = {
     "warehouse": {"help": "the warehouse's folder"},
     "output": {"help": "the folder to publish into"},
     "table": {"choices": list(INBOX_OF)},
+    "facts": {"choices": [FACT_YIELD.name, FACT_INPUTS.name]},
+    "farm_code": {"help": "the farm's code"},
+    "folders": {"type": int, "help": "how many folders the farms are dealt into (default: %(default)s)"},
     "inbox": {"help": "Parquet submissions for that table"},
     "prices": {"help": "a Parquet table of crop_id and price_ngn_mt"},
     "uploads": {"help": "a folder of CSV files"},
@@ -225,6 +229,27 @@ def match_streams_command(
     jobs.match_inputs_to_yields(Store(spark, output), *streams, every).awaitTermination()
 
 
+def copy_by_farm_command(spark: SparkSession, warehouse: str, folders: int = 32) -> None:
+    """Keep a second copy of the facts, sorted by farm, which makes farm-history read little."""
+    copy_by_farm(Store(spark, warehouse), folders)
+
+
+def farm_history_command(
+    spark: SparkSession,
+    facts: str,
+    farm_code: str,
+    warehouse: str,
+    output: str | None = None,
+    file_format: str = "parquet",
+) -> DataFrame | str:
+    """Preview one farm's reports or bookings by day, or publish all of them to --output."""
+    snapshot, table = Store(spark, warehouse).snapshot(), TABLES[facts]
+    farms = snapshot.read("dim_farm")
+    own = warehouse_of_farms(snapshot, [farm.farm_id for farm in farms.where(farms.farm_code == farm_code).take(1)])
+    rows = own.table(facts).select(*table.stored_columns).orderBy("date_id", table.id_column)
+    return _deliver("farm_history", rows, output, file_format)
+
+
 def compact_command(spark: SparkSession, warehouse: str) -> str:
     """Merge the small folders that loads and streams leave behind."""
     store = Store(spark, warehouse)
@@ -271,6 +296,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "stream": stream_command,
     "match-streams": match_streams_command,
     "live": live_command,
+    "copy-by-farm": copy_by_farm_command,
+    "farm-history": farm_history_command,
     "compact": compact_command,
     "folders": folders_command,
     "unused-folders": unused_folders_command,

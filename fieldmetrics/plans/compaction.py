@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.operators.frames import union_all
+from fieldmetrics.plans.farm_copies import COPY_OF, append_to_copy, copies_kept
 from fieldmetrics.plans.sql_access import refresh_catalog
 from fieldmetrics.plans.stored_reports import rows_unchanged
 from fieldmetrics.plans.tables import append_rows, replace_rows
@@ -30,6 +31,7 @@ log = logging.getLogger(__name__)
 
 # Merged files aim at this size, and files of less than a quarter of it count as small.
 FILE_BYTES = 128 * 1024 * 1024
+_COPIES = {COPY_OF[table.name]: table for table in FACTS}
 
 
 def compact(store: Store, *names: str, file_bytes: int = FILE_BYTES) -> int:
@@ -37,7 +39,7 @@ def compact(store: Store, *names: str, file_bytes: int = FILE_BYTES) -> int:
 
     No row changes, and compacting again does nothing. Facts that were stored in another layout are rewritten whole.
     """
-    with store.transaction() as changes, rows_unchanged(changes):
+    with store.transaction() as changes, rows_unchanged(changes), copies_kept(changes):
         before = sum(len(changes.folders(name)) for name in names)
         run_together(store.spark, [partial(_compact_table, changes, name, file_bytes) for name in names])
     refresh_catalog(store)
@@ -95,6 +97,8 @@ def _compact_table(changes: Transaction, name: str, file_bytes: int) -> None:
     rows = changes.read(name, merged)
     if facts:
         append_rows(changes, facts, rows, tasks=ceil(sum(sizes[folder][1] for folder in merged) / file_bytes))
+    elif name in _COPIES:
+        append_to_copy(changes, _COPIES[name], rows)
     else:
         changes.append(name, rows.hint("rebalance", *partition_by), partition_by)
     changes.forget(name, merged)

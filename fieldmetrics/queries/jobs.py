@@ -12,17 +12,27 @@ from fieldmetrics.functions.dates import quarter_days
 from fieldmetrics.operators.frames import as_doubles, union_all
 from fieldmetrics.plans import analysis, build, cleanup, loads, weekly
 from fieldmetrics.plans.dashboard import publish_dashboard, widget_rows
+from fieldmetrics.plans.farm_copies import copy_by_farm, warehouse_of_farms
 from fieldmetrics.plans.outputs import publish
 from fieldmetrics.plans.sql_access import SqlAccess, publish_catalog
-from fieldmetrics.plans.tables import copy_tables
+from fieldmetrics.plans.tables import copy_tables, create_tables
 from fieldmetrics.plans.update import update_warehouse
 from fieldmetrics.queries import CLOCK, QUARTER, REFRESH_CLOCKS, UPDATE_CLOCK
-from fieldmetrics.reports import cards, forecasts, observations
+from fieldmetrics.reports import cards, forecasts, inputs, observations
 from fieldmetrics.reports.lookups import Lookup, answer_lookups
 from fieldmetrics.session import scratch_folder
 from fieldmetrics.sources.csv_files import export_csv
 from fieldmetrics.sources.panel import load_panel
-from fieldmetrics.sources.schemas import DIM_FARM, FACT_INPUTS, FACT_YIELD, FACTS, INBOX_OF, PANEL_UPLOADS, Table
+from fieldmetrics.sources.schemas import (
+    DIM_FARM,
+    DIMENSIONS,
+    FACT_INPUTS,
+    FACT_YIELD,
+    FACTS,
+    INBOX_OF,
+    PANEL_UPLOADS,
+    Table,
+)
 from fieldmetrics.sources.store import Snapshot, Store
 from fieldmetrics.sources.tables import read_table
 from fieldmetrics.sources.warehouse import Warehouse
@@ -201,6 +211,20 @@ def fact_layout_lookup(
     return as_doubles(answer_lookups(Warehouse(store.snapshot().read), lookups))
 
 
+def farm_history_lookup(spark: SparkSession, source: str, output: str | None = None, farms: int = 5) -> DataFrame:
+    """Keep the facts by farm too, and from there give the quarterly cost per tonne of the ``farms`` largest by area.
+
+    The tables are stored first if the output has none. Farms of equal area go by their codes.
+    """
+    store = output_store(spark, output)
+    if FACT_YIELD.name not in store.snapshot():
+        create_tables(store)
+        copy_tables(store, Warehouse.from_folder(spark, source), [*DIMENSIONS, *FACTS])
+    copy_by_farm(store)
+    largest = store.read(DIM_FARM.name).orderBy(F.desc("area_ha"), "farm_code").take(farms)
+    return as_doubles(inputs.cost_per_tonne(warehouse_of_farms(store.snapshot(), [farm.farm_id for farm in largest])))
+
+
 def warehouse_to_panel(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Derive and store the monthly observation table from the warehouse facts."""
     rows = observations.observations_from_warehouse(Warehouse.from_folder(spark, source))
