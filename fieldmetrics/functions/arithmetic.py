@@ -174,12 +174,11 @@ def _as_double(summed: str) -> str:
 def _rounded_share(summed: str, shares: str, places: int) -> str:
     """SQL for a written sum over ``shares``, halves to even.
 
-    Doubles find the nearest halfway mark, and the sum itself is compared with that, so nothing rounds twice.
+    Halfway marks fall on whole numbers of the sum's next digit. So the sum is taken to the nearest such number, and
+    moved half a unit towards what that left out. Dividing so few digits as doubles neither makes nor breaks a tie.
     """
-    exact, count = _as_decimal(summed), f"cast({shares} AS decimal(13,0))"
-    scaled = f"double({exact}) * 1e{places} / {shares}"
-    steps = f"floor({scaled})"
-    halfway = f"cast(({steps} + 0.5) * {count} * {Decimal(1).scaleb(-places):f}BD AS decimal(24,5))"
-    goes_up = f"2 * signum(double({exact} - {halfway}) + {summed}.rest) + ({steps} & 1) > 0"
-    huge = f"nvl(double(bround({exact} / {count}, {places})), {_as_double(summed)} / {shares})"
-    return f"if(abs({scaled}) < 1e14, ({steps} + int({goes_up})) / 1e{places}, {huge})"
+    exact, scale = _as_decimal(summed), 10 ** (places + 1)
+    near = f"try_cast({exact} AS decimal(15,{places + 1}))"
+    units = f"rint(double({near}) * {scale}) + signum(double({exact} - {near}) + {summed}.rest) / 2"
+    wide = f"double(bround({exact} / cast({shares} AS decimal(13,0)), {places}))"
+    return f"coalesce(rint(({units}) / ({shares} * 10)) / {10**places} + 0D, {wide}, {_as_double(summed)} / {shares})"
