@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.statistics import (
@@ -15,47 +15,70 @@ from fieldmetrics.functions.statistics import (
     moment_noise,
     pair_moments,
     steady_mean,
+    varies,
 )
 from fieldmetrics.sources.tables import literal_table
 
-_PER_PAIR = "OVER (PARTITION BY pair)"
-
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n`` and Pearson's ``r`` for every ordered pair ``col_a``, ``col_b``, each over the rows that have both."""
-    pairs = list(combinations_with_replacement(sorted(columns), 2))
     values = rows.selectExpr(*(f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in dict.fromkeys(columns)))
-    found = _moments_by_pair(values, pairs)
-    cells = [(a, b, pairs.index((min(a, b), max(a, b)))) for a in columns for b in columns]
-    col_a, col_b, pair = zip(*cells)
-    matrix = literal_table(rows.sparkSession, col_a=col_a, col_b=col_b, pair=pair).join(found, "pair", "left")
-    return matrix.select("col_a", "col_b", F.zeroifnull("n").alias("n"), correlation("sxx", "syy", "sxy").alias("r"))
+    return correlations_of(values.groupBy(*missing_flags(values.columns)).agg(*pair_sums(columns)), columns)
+
+
+def missing_flags(columns: Sequence[str]) -> list[Column]:
+    """Grouping keys that keep apart the rows which lack different columns."""
+    return [F.isnull(f"`{name}`").alias(f"lacks_{number}") for number, name in enumerate(columns)]
 
 
-def _moments_by_pair(values: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``n``, ``sxx``, ``syy`` and ``sxy`` of each numbered ``pair`` of columns.
+def pair_sums(columns: Sequence[str]) -> list[Column]:
+    """Aggregates over rows of equal :func:`missing_flags`: ``n``, and the moments of all ``pairs`` of double columns.
 
-    Rows that lack the same columns are added up together, and each pair then merges the groups that have both of its
-    columns. Only those few sums are copied per pair, never the rows.
+    Each pair later merges the groups that have both of its columns. Only those few sums are copied, never the rows.
     """
-    moments = (f"{steady_mean(x)}, {steady_mean(y)}, {co_moment(x, x)}, {co_moment(y, y)}" for x, y in pairs)
-    cells = ", ".join(f"array({own}, {co_moment(*pair)})" for own, pair in zip(moments, pairs))
-    centres = (
-        f"if(min({mean}) {_PER_PAIR} < max({mean}) {_PER_PAIR},"
-        f" {mean} - sum(n * {mean}) {_PER_PAIR} / sum(n) {_PER_PAIR}, 0) AS d{mean}"
-        for mean in ("x", "y")
+    cells = (
+        f"array({steady_mean(x)}, {steady_mean(y)}, {co_moment(x, x)}, {co_moment(y, y)}, {co_moment(x, y)})"
+        for x, y in _pairs(columns)
     )
-    merged = (F.expr(f"sum(s{a}{b} + n * d{a} * d{b}) AS s{a}{b}") for a, b in ("xx", "yy", "xy"))
-    return (
-        values.groupBy(*(F.isnull(f"`{name}`") for name in values.columns))
-        .agg(F.count("*").alias("n"), F.expr(f"array({cells}) AS cells"))
-        .selectExpr("n", "posexplode(cells) AS (pair, cell)")
-        .selectExpr("pair", "n", "cell[0] AS x", "cell[1] AS y", "cell[2] AS sxx", "cell[3] AS syy", "cell[4] AS sxy")
-        .dropna(subset=["x", "y"])
-        .selectExpr("*", *centres)
-        .groupBy("pair")
-        .agg(F.sum("n").alias("n"), *merged)
+    return [F.count("*").alias("n"), F.expr(f"array({', '.join(cells)}) AS pairs")]
+
+
+def correlations_of(groups: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`correlation_matrix` from groups that carry their :func:`pair_sums`."""
+    found = merge_moments(_unpacked(groups.selectExpr("n", "posexplode(pairs) AS (pair, cell)")), ["pair"])
+    pairs = _pairs(columns)
+    col_a, col_b, pair = zip(*((a, b, pairs.index((min(a, b), max(a, b)))) for a in columns for b in columns))
+    matrix = literal_table(groups.sparkSession, col_a=col_a, col_b=col_b, pair=pair).join(found, "pair", "left")
+    return matrix.select("col_a", "col_b", F.zeroifnull("n").alias("n"), correlation("sxx", "syy", "sxy").alias("r"))
+
+
+def parts_of_pair(groups: DataFrame, columns: Sequence[str], x: str, y: str) -> DataFrame:
+    """Of groups that carry their :func:`pair_sums`, those with both ``x`` and ``y``, for :func:`merge_moments`."""
+    cell = F.col("pairs")[_pairs(columns).index((min(x, y), max(x, y)))]
+    return _unpacked(groups.withColumn("cell", cell), "xy" if x <= y else "yx")
+
+
+def merge_moments(parts: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Merge ``n``, ``mean_x``, ``mean_y``, ``sxx``, ``syy`` and ``sxy`` per key, beside any ``others`` aggregates."""
+    over = f"OVER (PARTITION BY {', '.join(keys)})"
+    shifts = (
+        f"if(min(mean_{a}) {over} < max(mean_{a}) {over},"
+        f" mean_{a} - sum(n * mean_{a}) {over} / sum(n) {over}, 0) AS d{a}"
+        for a in "xy"
     )
+    means = (f"if({varies(mean)}, sum(n * {mean}) / sum(n), min({mean})) AS {mean}" for mean in ("mean_x", "mean_y"))
+    sums = (f"sum(s{a}{b} + n * d{a} * d{b}) AS s{a}{b}" for a, b in ("xx", "yy", "xy"))
+    return parts.selectExpr("*", *shifts).groupBy(*keys).agg(*map(F.expr, ("sum(n) AS n", *means, *sums)), *others)
+
+
+def _pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
+    return list(combinations_with_replacement(sorted(columns), 2))
+
+
+def _unpacked(groups: DataFrame, sides: str = "xy") -> DataFrame:
+    names = (*(f"mean_{side}" for side in sides), *(f"s{side}{side}" for side in sides), "sxy")
+    parts = groups.withColumns({name: F.col("cell")[place] for place, name in enumerate(names)})
+    return parts.drop("cell", "pairs").dropna(subset=["mean_x", "mean_y"])
 
 
 def linear_fit(rows: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataFrame:

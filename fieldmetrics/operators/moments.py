@@ -11,13 +11,15 @@ from dataclasses import dataclass
 from fractions import Fraction
 from math import floor, isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.arithmetic import scientific_form, ten_thousandths
 
 # Numbers are squared in two halves of this size, so that each product fits a long.
 HALF = 10**9
+_HIGH, _LOW = f"(digits div {HALF})", f"(digits % {HALF})"
+_TERMS = {"digits": "digits", "highs": f"{_HIGH} * {_HIGH}", "mixed": f"{_HIGH} * {_LOW}", "lows": f"{_LOW} * {_LOW}"}
 
 
 @dataclass(frozen=True)
@@ -56,16 +58,29 @@ def _as_double(steps: int, places: int) -> float:
 
 def exact_moments(rows: DataFrame, key: str, name: str) -> dict[object, Moments]:
     """The moments of the finite column ``name`` for each value of ``key``, of which there must be few. Skips nulls."""
-    text = f"if(short IS NULL, split({scientific_form(name)}, '[.e]'), NULL) AS text"
-    written = rows.dropna(subset=[key, name]).selectExpr(key, name, f"{ten_thousandths(name)} AS short")
-    numbers = written.selectExpr(key, "short", text).selectExpr(
-        key,
-        "nvl(short, bigint(concat(text[0], text[1]))) AS digits",
-        "nvl(int(text[2]) - length(text[1]), -4) AS power",
-    )
-    high, low = f"(digits div {HALF})", f"(digits % {HALF})"
-    terms = "digits", f"{high} * {high}", f"{high} * {low}", f"{low} * {low}"
-    sums = numbers.groupBy(key, "power").agg(F.count("*"), *(F.expr(f"sum(cast({t} AS decimal(28)))") for t in terms))
+    return _assembled(with_digits(rows.dropna(subset=[key, name]), name).groupBy(key, "power").agg(*digit_sums()))
+
+
+def with_digits(rows: DataFrame, name: str) -> DataFrame:
+    """Add the ``digits`` and the ``power`` of ten that the finite column ``name`` is written with. Null has none."""
+    text = f"if(short IS NULL AND `{name}` IS NOT NULL, split({scientific_form(name)}, '[.e]'), NULL)"
+    written = rows.withColumn("short", F.expr(ten_thousandths(name))).withColumn("text", F.expr(text))
+    digits, power = "nvl(short, bigint(concat(text[0], text[1])))", "nvl(int(text[2]) - length(text[1]), -4)"
+    return written.withColumns({"digits": F.expr(digits), "power": F.expr(power)}).drop("short", "text")
+
+
+def digit_sums() -> list[Column]:
+    """Aggregates over rows :func:`with_digits` of one ``power``."""
+    sums = (F.expr(f"sum(cast({term} AS decimal(28))) AS {name}") for name, term in _TERMS.items())
+    return [F.count("digits").alias("n_written"), *sums]
+
+
+def merged_moments(groups: DataFrame, key: str) -> dict[object, Moments]:
+    """The moments for each of the few values of ``key``, null too, from finer groups with their :func:`digit_sums`."""
+    return _assembled(groups.where("n_written > 0").groupBy(key, "power").sum("n_written", *_TERMS))
+
+
+def _assembled(sums: DataFrame) -> dict[object, Moments]:
     found: dict[object, Moments] = {}
     for group, power, n, *exact in sums.collect():
         total, highs, mixed, lows = map(int, exact)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldmetrics.operators.numbering import number_rows
 from fieldmetrics.plans.outputs import count_rows, publish, write_reports
 from fieldmetrics.reports import forecasts, observations, responses, yield_model
+from fieldmetrics.reports.overview import Overview
 from fieldmetrics.session import materialise, materialise_table, run_together
 from fieldmetrics.sources.csv_files import export_csv
 from fieldmetrics.sources.panel import RECORD_COLUMNS, parse_uploads, prepare_panel
@@ -67,13 +68,13 @@ def refresh_exports(
     if uploads is not None:
         records = records.unionByName(load_uploads(store, uploads).where("status = 'ok'").select(*RECORD_COLUMNS))
     panel = prepare_panel(records)
-    return _write_exports(panel, forecasts.monthly_points(panel), kpi_path, forecast_path)
+    return _write_exports(panel, kpi_path, forecast_path)
 
 
-def _write_exports(panel: DataFrame, points: DataFrame, kpi_path: str, forecast_path: str) -> dict[str, DataFrame]:
+def _write_exports(panel: DataFrame, kpi_path: str, forecast_path: str) -> dict[str, DataFrame]:
     exports = [
         partial(export_csv, observations.monthly_kpis(panel), kpi_path),
-        partial(export_csv, forecasts.trend_forecast(points), forecast_path),
+        partial(export_csv, forecasts.trend_forecast(forecasts.monthly_points(panel)), forecast_path),
     ]
     return dict(zip((KPI_EXPORT, FORECAST_EXPORT), run_together(panel.sparkSession, exports)))
 
@@ -81,25 +82,37 @@ def _write_exports(panel: DataFrame, points: DataFrame, kpi_path: str, forecast_
 def run_statistics(store: Store, panel: DataFrame) -> DataFrame:
     """Publish every summary, test, model output and forecast of prepared observations in one commit, then the exports.
 
-    The panel is prepared once, and so are the series, the fertilizer lines, the model and its predictions. The exports
-    lie in folders of their names. Returns each output's ``row_count`` as read back.
+    The panel is prepared once and then read five times: for its own output, the quarters, the model, the five
+    summaries of the :class:`Overview`, and the dated totals. Those are partitioned by series once, for all series
+    reports and both exports, which lie in folders of their names. Returns each output's ``row_count`` as read back.
     """
     panel = materialise_table(panel, "panel")
+    dated = observations.dated_totals(panel).repartition(panel.rdd.getNumPartitions() or 1, *forecasts.KEYS).persist()
+    try:
+        return count_rows(_publish_statistics(store, panel, dated)).withColumnRenamed("name", "output_name")
+    finally:
+        dated.unpersist()
+
+
+def _publish_statistics(store: Store, panel: DataFrame, dated: DataFrame) -> dict[str, DataFrame]:
+    def summarised() -> tuple[Overview, DataFrame]:
+        summaries = Overview.of(panel)
+        return summaries, materialise(summaries.fertilizer_lines())
 
     def scored_model() -> tuple[yield_model.HoldoutFit, DataFrame]:
         fitted = yield_model.fit_with_holdout(panel)
         return fitted, materialise(fitted.predictions())
 
-    shared = [partial(materialise, step(panel)) for step in (forecasts.monthly_points, responses.fertilizer_lines)]
-    points, lines, (fit, predictions) = run_together(store.spark, [*shared, scored_model])
+    (overview, lines), (fit, predictions), _ = run_together(store.spark, [summarised, scored_model, dated.count])
+    points = forecasts.monthly_points(dated)
     outputs = {
         "panel_prepare": partial(observations.prepared_rows, panel),
-        "dataset_profile": partial(observations.dataset_profile, panel),
+        "dataset_profile": partial(overview.dataset_profile, dated),
         "quarterly_kpis": partial(observations.quarterly_kpis, panel),
-        "annual_crop_summary": partial(observations.annual_crop_summary, panel),
-        "correlation_matrix": partial(responses.correlation_matrix, panel),
+        "annual_crop_summary": overview.annual_crop_summary,
+        "correlation_matrix": overview.correlation_matrix,
         "fertilizer_yield_test": partial(responses.fertilizer_yield_test, lines),
-        "rainfall_response": partial(responses.rainfall_response, panel),
+        "rainfall_response": overview.rainfall_response,
         "fertilizer_trend_line": partial(responses.fertilizer_trend_line, lines),
         "yield_model_predictions": lambda: predictions,
         "yield_model_metrics": partial(yield_model.holdout_metrics, predictions),
@@ -110,5 +123,5 @@ def run_statistics(store: Store, panel: DataFrame) -> DataFrame:
     }
     with store.transaction() as changes:
         write_reports(changes, outputs)
-    exports = _write_exports(panel, points, f"{store.root}/{KPI_EXPORT}", f"{store.root}/{FORECAST_EXPORT}")
-    return count_rows({name: changes.read(name) for name in outputs} | exports).withColumnRenamed("name", "output_name")
+    exports = _write_exports(dated, f"{store.root}/{KPI_EXPORT}", f"{store.root}/{FORECAST_EXPORT}")
+    return {name: changes.read(name) for name in outputs} | exports

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.arithmetic import mean_of, ratio, total_of, written_sum, written_total
@@ -23,20 +23,30 @@ def prepared_rows(panel: DataFrame) -> DataFrame:
 
 def dataset_profile(panel: DataFrame) -> DataFrame:
     """One row that describes a load: records, span, farms, crops in order of appearance, yield and missing cells."""
-    first_seen = panel.dropna(subset="crop").groupBy("crop").agg(F.min("obs_id").alias("obs_id"))
-    crops = first_seen.selectExpr("array_join(sort_array(collect_list(struct(obs_id, crop))).crop, ', ')")
     totals = panel.agg(
         F.count("*").alias("n_records"),
-        month_label(F.min("obs_date")).alias("first_month"),
-        month_label(F.max("obs_date")).alias("last_month"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
         F.count_distinct("farm").alias("n_farms"),
         written_total("yield_mt").alias("total_yield_mt"),
-        F.expr(" + ".join(f"count_if({name} IS NULL)" for name in PROFILED_COLUMNS)).alias("missing_cells"),
+        missing_cells(),
     )
+    return profile_row(totals, panel)
+
+
+def missing_cells() -> Column:
+    """Aggregate: the nulls in all profiled columns."""
+    return F.expr(" + ".join(f"count_if({name} IS NULL)" for name in PROFILED_COLUMNS)).alias("missing_cells")
+
+
+def profile_row(totals: DataFrame, sightings: DataFrame) -> DataFrame:
+    """:func:`dataset_profile` from its one row of ``totals``, and ``sightings`` of each crop under an ``obs_id``."""
+    first_seen = sightings.dropna(subset="crop").groupBy("crop").agg(F.min("obs_id").alias("obs_id"))
+    crops = first_seen.selectExpr("array_join(sort_array(collect_list(struct(obs_id, crop))).crop, ', ')")
     return totals.select(
         "n_records",
-        "first_month",
-        "last_month",
+        month_label(F.col("first_date")).alias("first_month"),
+        month_label(F.col("last_date")).alias("last_month"),
         "n_farms",
         crops.scalar().alias("crops"),
         "total_yield_mt",
@@ -70,15 +80,21 @@ def annual_crop_summary(panel: DataFrame) -> DataFrame:
     )
 
 
+def dated_totals(panel: DataFrame) -> DataFrame:
+    """One observation per date, farm and crop, nulls too, with the total yield and the mean ratios and inputs.
+
+    Monthly KPIs and series come out the same from these as from the panel, and no farm has more of them per crop than
+    the calendar has days.
+    """
+    means = ("yield_per_ha", "attainment_pct", "fertilizer_kg_ha", "labour_mandays_ha", "rainfall_mm")
+    totals = F.sum("yield_mt").alias("yield_mt"), *(F.avg(name).alias(name) for name in means)
+    return panel.groupBy("obs_date", "farm", "crop").agg(*totals)
+
+
 def monthly_kpis(panel: DataFrame) -> DataFrame:
     """The table for BI tools: total yield and mean ratios and inputs per date, farm and crop, in that order."""
-    means = ("yield_per_ha", "attainment_pct", "fertilizer_kg_ha", "labour_mandays_ha", "rainfall_mm")
-    return (
-        panel.dropna(subset=["obs_date", "farm", "crop"])
-        .groupBy(F.col("obs_date").alias("date"), "farm", "crop")
-        .agg(F.zeroifnull(F.sum("yield_mt")).alias("yield_mt"), *(F.avg(name).alias(name) for name in means))
-        .orderBy("date", "farm", "crop")
-    )
+    totals = dated_totals(panel.dropna(subset=["obs_date", "farm", "crop"])).withColumnRenamed("obs_date", "date")
+    return totals.withColumn("yield_mt", F.zeroifnull("yield_mt")).orderBy("date", "farm", "crop")
 
 
 def observations_from_warehouse(warehouse: Warehouse) -> DataFrame:

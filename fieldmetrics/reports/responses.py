@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmetrics.functions.arithmetic import round_double, written_mean
@@ -21,7 +23,12 @@ MEASURES = (YIELD, FERTILIZER, "labour_mandays_ha", "rainfall_mm", "area_planted
 
 def correlation_matrix(panel: DataFrame) -> DataFrame:
     """Pairwise correlations, to three places, of yield, fertilizer, labour, rainfall and planted area."""
-    return lines.correlation_matrix(panel, MEASURES).withColumn("r", round_double(F.col("r"), 3))
+    return rounded_correlations(lines.correlation_matrix(panel, MEASURES))
+
+
+def rounded_correlations(matrix: DataFrame) -> DataFrame:
+    """A matrix with ``r`` as reports show it."""
+    return matrix.withColumn("r", round_double(F.col("r"), 3))
 
 
 def fertilizer_lines(panel: DataFrame) -> DataFrame:
@@ -67,11 +74,16 @@ def rainfall_response(panel: DataFrame) -> DataFrame:
 
     Means and deviations are exact for yields of any size, and come from one scan. The driest band wins a tie.
     """
-    found, numbers = exact_moments(panel, "band_order", YIELD), range(1, len(RAINFALL_LABELS) + 1)
-    peak = max(sorted(found), key=lambda number: found[number].mean, default=None)
+    return band_table(panel.sparkSession, exact_moments(panel, "band_order", YIELD))
+
+
+def band_table(spark: SparkSession, found: Mapping[object, Moments]) -> DataFrame:
+    """:func:`rainfall_response` from the moments of the yields in each band that has any."""
+    numbers = range(1, len(RAINFALL_LABELS) + 1)
+    peak = max((number for number in numbers if number in found), key=lambda number: found[number].mean, default=None)
     bands = [found.get(number, Moments()) for number in numbers]
     return literal_table(
-        panel.sparkSession,
+        spark,
         band_order=pa.array(numbers, pa.int32()),
         rainfall_bin=list(RAINFALL_LABELS),
         n=[band.n for band in bands],
