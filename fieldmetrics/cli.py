@@ -304,7 +304,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "scratch-folders": scratch_folders_command,
 }
 # The commands that change published tables through a job which does not itself tell the catalog.
-CHANGE_TABLES = {"init", "load", "refresh-weekly", "backfill-weekly", "remove-resent", "stream"}
+CHANGE_TABLES = {"init", "load", "refresh-weekly", "backfill-weekly", "remove-resent", "stream", "copy-by-farm"}
 
 
 def _parser() -> argparse.ArgumentParser:
