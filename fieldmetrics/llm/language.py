@@ -7,6 +7,7 @@ character, so there are no hash collisions.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.llm.batches import expand_ranges, map_texts, pieces, run_starts, utf8
@@ -23,6 +24,7 @@ from fieldmetrics.operators.windows import SALTS, first_rows
 from fieldmetrics.session import lookup_table, materialise
 
 UNDETERMINED = "und"
+PROFILE_SIZE, TEXT_NGRAMS, MAX_LANGUAGES = 2000, 300, 8000
 TEXTS_AT_ONCE = 64
 _BITS, _CHARACTER, _SPACE = 21, (1 << 21) - 1, ord(" ")
 
@@ -70,7 +72,11 @@ class LanguageProfiles:
 
     def identify(self, text: bytes, text_ngrams: int) -> tuple[str, float]:
         """The nearest language, and 1 - distance / greatest distance. An n-gram that a profile lacks costs ``size``."""
-        grams, counts = count_ngrams(text)
+        return self.nearest(count_ngrams(text), text_ngrams)
+
+    def nearest(self, counted: Counts, text_ngrams: int) -> tuple[str, float]:
+        """:meth:`identify` for a text whose n-grams are counted already."""
+        grams, counts = counted
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
         profile = grams[np.argsort(-counts, kind="stable")[: min(text_ngrams, self.size)]]
@@ -84,10 +90,10 @@ class LanguageProfiles:
 
 def learn_profiles(
     documents: DataFrame,
-    size: int = 2000,
+    size: int = PROFILE_SIZE,
     label_column: str = "lang",
     text_column: str = "text",
-    max_languages: int = 8000,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageProfiles:
     """The ``size`` most frequent n-grams of each language, counted over all of its whole texts.
 
@@ -97,9 +103,20 @@ def learn_profiles(
     ``max_languages`` bounds the size of the model, which every task holds. More labels are an error, as they usually
     mean that the wrong column was given; none is ever left out.
     """
-    labelled = documents.where(F.col(label_column).isNotNull())
-    labelled = labelled.select(F.col(label_column).cast("string").alias("language"), utf8(text_column).alias("text"))
-    counts = labelled.mapInArrow(_count_by_language, "language string, gram bigint, count bigint")
+    return _ranked(_counted(documents, label_column, text_column, F.lit(False)), size, max_languages)
+
+
+def _counted(documents: DataFrame, label_column: str, text_column: str, held_out: Column) -> DataFrame:
+    """Partial counts of each ``language`` and ``gram``, apart for the texts that are ``held_out``."""
+    labelled = documents.where(F.col(label_column).isNotNull()).select(
+        F.col(label_column).cast("string").alias("language"),
+        held_out.alias("held_out"),
+        utf8(text_column).alias("text"),
+    )
+    return labelled.mapInArrow(_count_by_language, "language string, held_out boolean, gram bigint, count bigint")
+
+
+def _ranked(counts: DataFrame, size: int, max_languages: int) -> LanguageProfiles:
     counts = counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
     order, salt = [F.desc("count"), "gram"], F.pmod(F.xxhash64("gram"), F.lit(SALTS))
     leading = first_rows(counts.withColumn("salt", salt), ["language", "salt"], order, size, "rank")
@@ -107,26 +124,27 @@ def learn_profiles(
     entries = ranked.limit(max_languages * size + 1).toArrow().sort_by("gram")
     languages = sorted(entries["language"].unique().to_pylist())
     if len(languages) > max_languages:
-        raise ValueError(f"{label_column} has more than {max_languages} values; see max_languages.")
+        raise ValueError(f"The labels name more than {max_languages} languages; see max_languages.")
     owners = pc.index_in(entries["language"], pa.array(languages, pa.string())).to_numpy()
     return LanguageProfiles(languages, entries["gram"].to_numpy(), owners, entries["rank"].to_numpy() - 1, size)
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        totals: dict[str, Counts] = defaultdict(lambda: count_ngrams(b""))
+        totals: dict[tuple[str, bool], Counts] = defaultdict(lambda: count_ngrams(b""))
         for start in range(0, len(batch), TEXTS_AT_ONCE):
             texts = defaultdict(list)
             for row in batch.slice(start, TEXTS_AT_ONCE).to_pylist():
-                texts[row["language"]].append(row["text"])
-            for language, own in texts.items():
-                totals[language] = _merge(totals[language], count_ngrams(b" ".join(own)))
-        for language, (grams, counts) in totals.items():
-            yield pa.record_batch({"language": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
+                texts[row["language"], row["held_out"]].append(row["text"])
+            for group, own in texts.items():
+                totals[group] = _merge(totals[group], count_ngrams(b" ".join(own)))
+        for group, (grams, counts) in totals.items():
+            columns = [*(pa.repeat(value, len(grams)) for value in group), grams, counts]
+            yield pa.record_batch(columns, names=["language", "held_out", "gram", "count"])
 
 
 def identify_language(
-    documents: DataFrame, profiles: LanguageProfiles, text_ngrams: int = 300, text_column: str = "text"
+    documents: DataFrame, profiles: LanguageProfiles, text_ngrams: int = TEXT_NGRAMS, text_column: str = "text"
 ) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score`` (0 to 1) to every row, replacing columns of those names; nothing shuffles.
 
@@ -138,24 +156,44 @@ def identify_language(
     return documents.withColumns({"lang_pred": found["language"], "lang_score": found["score"]})
 
 
-def drop_unknown_languages(documents: DataFrame, share_of_mean: float = 0.66, min_score: float = 0.2) -> DataFrame:
+def drop_unknown_languages(
+    documents: DataFrame,
+    share_of_mean: float = 0.66,
+    min_score: float = 0.2,
+    folds: int = 4,
+    max_languages: int = MAX_LANGUAGES,
+) -> DataFrame:
     """The ``documents`` (doc_id, text, lang), with all their columns, that resemble a language which ``lang`` names.
 
-    A text needs ``min_score``, and ``share_of_mean`` of the mean score of the texts that are labelled with its nearest
-    language. That bar is relative because a language of thousands of characters scores low throughout. The default
-    lies just above what gibberish in a language's own alphabet reaches; lower it to keep unusual prose at that price.
+    A text needs ``min_score``, and ``share_of_mean`` of the mean held-out score of its nearest language. That bar is
+    relative because a language of thousands of characters scores low throughout. The default lies just above what
+    gibberish in a language's own alphabet reaches; lower it to keep unusual prose at that price.
+
+    One in ``folds`` texts, chosen by a hash of the text so that copies stay together, is scored a second time under
+    profiles of the others alone. A small language's texts fit its profile far better than new ones do, so their own
+    scores would set the bar too high. A language without a held-out score has no bar but ``min_score``.
 
     All labelled documents teach, so even a language of one document is known. If none is labelled, no language can be
     ruled out. Null texts and those without a letter always go, repeated rows fare alike, and no rows give no rows.
     """
-    profiles = learn_profiles(documents)
+    counts = _counted(documents, "lang", "text", F.crc32(utf8("text")) % folds == 0)
+    counts = materialise(counts.groupBy("language", "held_out", "gram").agg(F.sum("count").alias("count")))
+    profiles = _ranked(counts, PROFILE_SIZE, max_languages)
     if not profiles.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
+    of_others = _ranked(counts.where("NOT held_out"), PROFILE_SIZE, max_languages)
+
+    def scored(text: bytes) -> tuple[str, float, float | None]:
+        counted, is_held_out = count_ngrams(text), zlib.crc32(text) % folds == 0
+        held_out_score = of_others.nearest(counted, TEXT_NGRAMS)[1] if is_held_out else None
+        return *profiles.nearest(counted, TEXT_NGRAMS), held_out_score
+
     digest = F.xxhash64(documents["text"])
-    identified = identify_language(documents.select("doc_id", digest.alias("digest"), "lang", "text"), profiles)
-    scores = materialise(identified.drop("text"))
-    labelled = scores.where("lang_score > 0").groupBy(F.col("lang").cast("string").alias("lang_pred"))
-    bars = labelled.agg(F.round(share_of_mean * F.avg("lang_score"), 6).alias("bar"))
+    found = map_texts(scored, "lang_pred string, lang_score double, held_out_score double", "text").alias("found")
+    identified = documents.select("doc_id", digest.alias("digest"), "lang", found)
+    scores = materialise(identified.select("doc_id", "digest", "lang", "found.*"))
+    held_out = scores.where("held_out_score > 0").groupBy(F.col("lang").cast("string").alias("lang_pred"))
+    bars = held_out.agg(F.round(share_of_mean * F.avg("held_out_score"), 6).alias("bar"))
     judged = scores.join(lookup_table(bars), "lang_pred", "left")
     failed = judged.where(F.col("lang_score") < F.greatest("bar", F.lit(min_score)))
     rejected = lookup_table(failed.selectExpr("doc_id AS rejected_id", "digest").distinct())

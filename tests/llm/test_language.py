@@ -61,3 +61,17 @@ def test_held_out_accuracy(spark, medium_folder):
     predicted = queries.document_languages(spark, medium_folder).where("held_out")
     pairs = values(predicted.join(queries.read_table(spark, medium_folder, "documents"), "doc_id"), "lang", "lang_pred")
     assert sum(known == found for known, found in pairs) >= 0.97 * len(pairs) > 0
+
+
+def test_new_texts_of_a_language_with_few_examples_are_held_to_its_held_out_scores(spark):
+    # A made-up language of many characters, whose eight labelled texts fit its profile far better than others do.
+    prose = Prose(5, "".join(map(chr, range(0x4E00, 0x4F00))))
+    texts = [(prose.text(30), "zz") for _ in range(8)] + [(prose.text(30), None) for _ in range(40)]
+    texts += [("Latin letters only", None), (None, "zz")]
+    rows = table(spark, "doc_id bigint, text string, lang string", [(n, *row) for n, row in enumerate(texts)])
+    assert sorted(values(language.drop_unknown_languages(rows), "doc_id")) == [*range(48)]
+
+
+def test_too_many_languages_are_an_error(spark):
+    with pytest.raises(ValueError, match="max_languages"):
+        language.learn_profiles(table(spark, LABELLED, [("aa", "one"), ("bb", "two")]), max_languages=1)
