@@ -53,15 +53,28 @@ class ClueIndex:
         places = np.flatnonzero(self.filed[keys & TERMS - 1])
         first = np.searchsorted(self.keys, keys[places])
         listed = np.searchsorted(self.keys, keys[places], side="right") - first
-        found = np.sort(expand_ranges(first, listed) * len(keys) + np.repeat(places, listed))
-        entry = found // len(keys)
+        entry, place = expand_ranges(first, listed), np.repeat(places, listed)
+        is_crowded = self._crowded(entry, place, len(keys))
+        found = np.sort((entry * len(keys) + place)[is_crowded[self.owners[entry]]])
+        entry, crowded = found // len(keys), np.flatnonzero(is_crowded)
         clue, place = self.owners[entry], found - entry * len(keys) - margin
 
         # Each hit counts for a range of passages, less those for which an earlier hit of its key counts already.
         bounds = place - self.after[clue], place + self.before[clue]
         begin, end = (np.clip(bound // STRIDE + 1, 0, passages) for bound in bounds)
         begin[1:] = np.maximum(begin[1:], end[:-1] * (entry[1:] == entry[:-1]))
-        cells = expand_ranges(clue * passages + begin, end - begin)
-        counts = np.zeros(len(self.hits) * passages, dtype=np.int32)
+        cells = expand_ranges(np.searchsorted(crowded, clue) * passages + begin, end - begin)
+        counts = np.zeros(len(crowded) * passages, dtype=np.int32)
         np.add.at(counts, cells, np.repeat(self.repeats[entry].astype(np.int32), end - begin))
-        return np.flatnonzero(counts.reshape(-1, passages) >= self.hits[:, None])
+        row, passage = np.divmod(np.flatnonzero(counts.reshape(-1, passages) >= self.hits[crowded, None]), passages)
+        return crowded[row] * passages + passage
+
+    def _crowded(self, entry: np.ndarray, place: np.ndarray, places: int) -> np.ndarray:
+        """Which clues have enough hits close together anywhere. Only those are counted passage by passage."""
+        spots = self.owners[entry] * 2 * places + place
+        order = np.argsort(spots)
+        spots, clue, so_far = spots[order], self.owners[entry[order]], np.append(0, self.repeats[entry[order]].cumsum())
+        nearby = so_far[np.searchsorted(spots, spots + self.before[clue] + self.after[clue])] - so_far[:-1]
+        is_crowded = np.zeros(len(self.hits), dtype=bool)
+        is_crowded[clue[nearby >= self.hits[clue]]] = True
+        return is_crowded

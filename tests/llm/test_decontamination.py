@@ -11,6 +11,7 @@ import pytest
 from fieldmetrics.llm import decontamination, latent, queries
 from fieldmetrics.llm.alignment import lcs_length, share_run
 from fieldmetrics.llm.batches import utf8
+from fieldmetrics.llm.clues import Clue, ClueIndex
 from fieldmetrics.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
 from tests.llm.rows import Prose, documents, table
 from tests.support import values
@@ -37,7 +38,7 @@ def test_the_randomised_svd_spans_what_the_exact_one_does(spark, monkeypatch):
     np.testing.assert_allclose(found @ found.T, exact @ exact.T, atol=0.01 * np.square(exact).sum(axis=1).max())
 
 
-@pytest.mark.parametrize("settings", [SMALL, replace(SMALL, block_bytes=8_000)], ids=["one block", "two blocks"])
+@pytest.mark.parametrize("settings", [SMALL, replace(SMALL, scan_bytes=8_000)], ids=["one block", "two blocks"])
 def test_recall_of_reworded_items_against_brute_force(spark, settings):
     prose = Prose(7)
     items = [prose.words(prose.random.choice([12, 20, 30, 45, 90])) for _ in range(60)]
@@ -182,15 +183,51 @@ def test_of_equal_places_the_last_is_named(spark):
     assert twice == once + 128
 
 
-def test_blocks_share_scans_of_the_corpus_without_changing_the_leaks(spark, monkeypatch):
-    prose, scans = Prose(16), []
+@pytest.fixture
+def work(monkeypatch):
+    """Lists each SVD, and each scan of the corpus for leaks."""
+    done, fit, scan = [], latent.fit_space, decontamination.materialise
+    monkeypatch.setattr(latent, "fit_space", lambda *given: done.append("svd") or fit(*given))
+    monkeypatch.setattr(decontamination, "materialise", lambda leaks: done.append("scan") or scan(leaks))
+    return done
+
+
+def test_blocks_share_one_svd_without_changing_the_leaks(spark, work):
+    prose = Prose(16)
     items = [prose.text(30) for _ in range(12)]
     rows = documents(spark, [f"{prose.text(40)} {item} {prose.text(40)}" for item in items])
     benchmark = table(spark, ITEMS, [(number, item, None) for number, item in enumerate(items)])
-    three_blocks = replace(SMALL, block_bytes=len("".join(items)) // 3 + 1, blocks_per_scan=2)
-    monkeypatch.setattr(decontamination, "materialise", lambda scan: scans.append(scan) or scan)
+    three_blocks = replace(SMALL, scan_bytes=len("".join(items)) // 3 + 1)
     found = values(find_leaks(rows, benchmark, three_blocks), "doc_id", "item_id")
-    assert sorted(found) == [(number, number) for number in range(12)] and len(scans) == 2
+    assert sorted(found) == [(number, number) for number in range(12)] and work == ["svd", "scan", "scan", "scan"]
+
+
+def test_a_benchmark_far_beyond_the_sample_takes_one_svd_and_one_scan_and_keeps_its_recall(spark, work):
+    prose = Prose(25)
+    items = [(prose.words(30), prose.text(2)) for _ in range(15_000)]
+    copied = [" ".join(words) for words, _ in items[:100]]
+    shuffled = [f"{' '.join(prose.random.sample(words, 27))} {answer}" for words, answer in items[100:200]]
+    harmless = [f"{' '.join(prose.random.sample(words, 4))} {answer}" for words, answer in items[200:400]]
+    rows = documents(spark, [f"{prose.text(70)} {part} {prose.text(70)}" for part in copied + shuffled + harmless])
+    benchmark = table(spark, ITEMS, [(n, " ".join(words), answer) for n, (words, answer) in enumerate(items)])
+    found = set(values(find_leaks(rows, benchmark, answer_column="answer"), "doc_id", "item_id"))
+    assert {(n, n) for n in range(100)} <= found <= {(n, n) for n in range(200)}
+    assert len(found) >= 195 and work == ["svd", "scan"]
+
+
+def test_the_clue_index_equals_counting_around_every_passage():
+    draw, margin, passages = np.random.default_rng(26), 80, 40
+    clues = [Clue(draw.integers(1, 400, 12), draw.integers(1, 7), *draw.integers(1, margin, 2)) for _ in range(500)]
+    words = draw.integers(1, 400, (passages + 1) * latent.STRIDE + 2 * margin)
+    starts = margin + latent.STRIDE * np.arange(passages)
+    expected = [
+        number * passages + passage
+        for number, clue in enumerate(clues)
+        for passage, start in enumerate(starts)
+        if np.isin(clue.keys, words[start - clue.before : start + clue.after]).sum() >= clue.hits
+    ]
+    assert ClueIndex(clues).fits(words, margin, passages).tolist() == expected != []
+    assert not len(ClueIndex(clues).fits(np.zeros_like(words), margin, passages))
 
 
 def test_empty_tables(spark):
