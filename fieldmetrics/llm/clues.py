@@ -14,6 +14,9 @@ import numpy as np
 from fieldmetrics.llm.batches import expand_ranges
 from fieldmetrics.llm.latent import STRIDE, TERMS
 
+# Up to this many clues, counting them all costs less than finding those that can fit. It changes no result.
+FEW_CLUES = 1024
+
 
 class Clue(NamedTuple):
     """Fits a passage if ``hits`` of the ``keys`` stand from ``before`` its first word to under ``after`` it."""
@@ -71,6 +74,8 @@ class ClueIndex:
 
     def _crowded(self, entry: np.ndarray, place: np.ndarray, places: int) -> np.ndarray:
         """Which clues have enough hits close together anywhere. Only those are counted passage by passage."""
+        if len(self.hits) <= FEW_CLUES:
+            return np.ones(len(self.hits), dtype=bool)
         spots = self.owners[entry] * 2 * places + place
         order = np.argsort(spots)
         spots, clue, so_far = spots[order], self.owners[entry[order]], np.append(0, self.repeats[entry[order]].cumsum())

@@ -215,7 +215,9 @@ def test_a_benchmark_far_beyond_the_sample_takes_one_svd_and_one_scan_and_keeps_
     assert len(found) >= 195 and work == ["svd", "scan"]
 
 
-def test_the_clue_index_equals_counting_around_every_passage():
+@pytest.mark.parametrize("few", [0, 500])
+def test_the_clue_index_equals_counting_around_every_passage(monkeypatch, few):
+    monkeypatch.setattr("fieldmetrics.llm.clues.FEW_CLUES", few)
     draw, margin, passages = np.random.default_rng(26), 80, 40
     clues = [Clue(draw.integers(1, 400, 12), draw.integers(1, 7), *draw.integers(1, margin, 2)) for _ in range(500)]
     words = draw.integers(1, 400, (passages + 1) * latent.STRIDE + 2 * margin)
