@@ -16,6 +16,8 @@ from fieldmetrics.llm.latent import STRIDE, TERMS
 
 # Up to this many clues, counting them all costs less than finding those that can fit. It changes no result.
 FEW_CLUES = 1024
+# A small index has this many slots, so that most keys of a text meet an empty one.
+FEWEST_SLOTS = 1 << 16
 
 
 class Clue(NamedTuple):
@@ -40,42 +42,60 @@ def run_keys(words: np.ndarray, length: int) -> np.ndarray:
 
 
 class ClueIndex:
-    """Clues, numbered from 0, filed under their keys."""
+    """Clues, numbered from 0, filed under their keys in a hash table whose slots are the keys' low bits."""
 
     def __init__(self, clues: Sequence[Clue]) -> None:
         own_keys, repeats = zip(*(np.unique(clue.keys, return_counts=True) for clue in clues))
         keys, owners = np.concatenate(own_keys), np.repeat(np.arange(len(clues)), list(map(len, own_keys)))
-        order = np.argsort(keys)
-        self.keys, self.owners, self.repeats = keys[order], owners[order], np.concatenate(repeats)[order]
-        self.hits, self.before, self.after = np.array([clue[1:] for clue in clues], dtype=np.int32).T
-        self.filed = np.zeros(TERMS, dtype=bool)
-        self.filed[keys & TERMS - 1] = True
-
-    def fits(self, keys: np.ndarray, margin: int, passages: int) -> np.ndarray:
-        """Each fit once, as clue * ``passages`` + passage. The first passage begins ``margin`` places into ``keys``."""
-        places = np.flatnonzero(self.filed[keys & TERMS - 1])
-        first = np.searchsorted(self.keys, keys[places])
-        listed = np.searchsorted(self.keys, keys[places], side="right") - first
-        entry, place = expand_ranges(first, listed), np.repeat(places, listed)
+        self.slot_mask = max(FEWEST_SLOTS, 1 << len(keys).bit_length()) - 1
+        order = np.argsort(keys & self.slot_mask)
+        self.keys, self.owners = keys[order], owners[order]
+        self.repeats = np.concatenate(repeats)[order].astype(np.int32)
+        self.hits, self.before, self.after = np.array([clue[1:] for clue in clues], dtype=np.int32).T.copy()
+        self.slot_starts = np.searchsorted(self.keys & self.slot_mask, np.arange(self.slot_mask + 2)).astype(np.int32)
+
+    def fits(self, keys: np.ndarray, margin: int, passages: int, among: np.ndarray | None = None) -> np.ndarray:
+        """Each fit once, as clue * ``passages`` + passage. The first passage begins ``margin`` places into ``keys``.
+
+        ``among`` lists the clues to try, if not all.
+        """
+        entry, place = self._hits(keys, among)
         is_crowded = self._crowded(entry, place, len(keys))
+        crowded = np.flatnonzero(is_crowded)
+        if not len(crowded):
+            return crowded
         found = np.sort((entry * len(keys) + place)[is_crowded[self.owners[entry]]])
-        entry, crowded = found // len(keys), np.flatnonzero(is_crowded)
-        clue, place = self.owners[entry], found - entry * len(keys) - margin
+        entry = found // len(keys)
+        clue, place = self.owners[entry], (found - entry * len(keys) - margin).astype(np.int32)
 
         # Each hit counts for a range of passages, less those for which an earlier hit of its key counts already.
         bounds = place - self.after[clue], place + self.before[clue]
         begin, end = (np.clip(bound // STRIDE + 1, 0, passages) for bound in bounds)
         begin[1:] = np.maximum(begin[1:], end[:-1] * (entry[1:] == entry[:-1]))
-        cells = expand_ranges(np.searchsorted(crowded, clue) * passages + begin, end - begin)
-        counts = np.zeros(len(crowded) * passages, dtype=np.int32)
-        np.add.at(counts, cells, np.repeat(self.repeats[entry].astype(np.int32), end - begin))
-        row, passage = np.divmod(np.flatnonzero(counts.reshape(-1, passages) >= self.hits[crowded, None]), passages)
+        row_start, repeats = ((np.cumsum(is_crowded) - 1) * passages)[clue], self.repeats[entry]
+        steps = np.zeros(len(crowded) * passages + 1, dtype=np.int32)
+        np.add.at(steps, row_start + begin, repeats)
+        np.subtract.at(steps, row_start + end, repeats)
+        counts = np.cumsum(steps, out=steps)[:-1].reshape(-1, passages)
+        row, passage = np.divmod(np.flatnonzero(counts >= self.hits[crowded, None]), passages)
         return crowded[row] * passages + passage
 
+    def _hits(self, keys: np.ndarray, among: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Each entry that is filed under one of the ``keys``, and that key's place."""
+        slots = keys & self.slot_mask
+        first = self.slot_starts[slots]
+        listed = self.slot_starts[slots + 1] - first
+        places = np.flatnonzero(listed > 0)
+        entry, place = expand_ranges(first[places], listed[places]), np.repeat(places, listed[places])
+        is_hit = self.keys[entry] == keys[place]
+        if among is not None:
+            is_hit &= (np.bincount(among, minlength=len(self.hits)) > 0)[self.owners[entry]]
+        return entry[is_hit], place[is_hit]
+
     def _crowded(self, entry: np.ndarray, place: np.ndarray, places: int) -> np.ndarray:
-        """Which clues have enough hits close together anywhere. Only those are counted passage by passage."""
+        """Which clues have enough hits, and if they are many, close together. Only those are counted by passage."""
         if len(self.hits) <= FEW_CLUES:
-            return np.ones(len(self.hits), dtype=bool)
+            return np.bincount(self.owners[entry], self.repeats[entry], len(self.hits)) >= self.hits
         spots = self.owners[entry] * 2 * places + place
         order = np.argsort(spots)
         spots, clue, so_far = spots[order], self.owners[entry[order]], np.append(0, self.repeats[entry[order]].cumsum())

@@ -13,15 +13,16 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.llm.batches import pieces, run_starts, space_out
 from fieldmetrics.llm.sampling import bounded_sample, uniform_draw
+from fieldmetrics.llm.word_hashing import hash_words
 from fieldmetrics.session import materialise
 
 TERMS = 1 << 18
@@ -29,6 +30,10 @@ PAD = TERMS
 STRIDE = 16
 # Sizes of the working arrays: passages per step in a task, passages per task of the SVD, and terms per summed slab.
 PASSAGES_AT_ONCE, PASSAGES_PER_TASK, SLAB_TERMS = 512, 4096, 1024
+# Texts are cut into words together until they reach one of these sizes.
+BYTES_AT_ONCE, TEXTS_AT_ONCE = 1 << 19, 4096
+# So few rows are projected in one step that their terms' vectors stay in the processor's cache.
+PROJECTED_AT_ONCE = 16
 # Columns beyond the rank that the iteration carries, and its number of passes.
 OVERSAMPLING, PASSES = 16, 3
 
@@ -58,8 +63,15 @@ def plain_pieces(text: bytes) -> Iterator[bytes]:
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word of a text, with case and punctuation ignored."""
-    hashes = (b"".join(map(xxhash.xxh3_64_digest, piece.split())) for piece in plain_pieces(text))
-    return np.frombuffer(b"".join(hashes), dtype="<i8")
+    return hash_texts([text])[0]
+
+
+def hash_texts(texts: Sequence[bytes]) -> list[np.ndarray]:
+    """The :func:`word_hashes` of each of some texts, taken in one step."""
+    plain = [b" ".join(plain_pieces(text)) for text in texts]
+    hashes, offsets = hash_words(b" ".join(plain))
+    bounds = np.searchsorted(offsets, np.cumsum([0, *(len(text) + 1 for text in plain)]))
+    return [hashes[first:end] for first, end in pairwise(bounds.tolist())]
 
 
 def term_rows(texts: Sequence[np.ndarray], width: int, spare_rows: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -113,16 +125,17 @@ class Passages:
 
 def cut_passages(texts: pa.Array) -> Iterator[Passages]:
     """All passages of a batch of texts, a bounded number at a time."""
-    waiting, words = [], 0
+    waiting, size = [], 0
     for row, text in enumerate(texts, start=1):
-        waiting.append(word_hashes(text.as_py()))
-        words += len(waiting[-1]) + STRIDE
-        if words >= 8 * PASSAGES_AT_ONCE * STRIDE or row == len(texts):
-            strides, firsts = term_rows(waiting, STRIDE, spare_rows=1)
+        waiting.append(text.as_py())
+        size += len(waiting[-1])
+        if size >= BYTES_AT_ONCE or len(waiting) == TEXTS_AT_ONCE or row == len(texts):
+            words = hash_texts(waiting)
+            strides, firsts = term_rows(words, STRIDE, spare_rows=1)
             for offset in range(0, len(strides) - 1, PASSAGES_AT_ONCE):
                 run = strides[offset : offset + PASSAGES_AT_ONCE + 1]
-                yield Passages(run, offset, waiting, firsts, row - len(waiting))
-            waiting, words = [], 0
+                yield Passages(run, offset, words, firsts, row - len(waiting))
+            waiting, size = [], 0
 
 
 def term_counts(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,10 +208,11 @@ class LatentSpace:
 
     def project(self, terms: np.ndarray) -> np.ndarray:
         """The latent vector of each padded row of terms."""
-        first, *others = self.slots[terms.T]
-        vectors = self.term_vectors[first]
-        for slots in others:
-            vectors += self.term_vectors[slots]
+        slots = self.slots[terms.T]
+        vectors = np.empty((len(terms), self.term_vectors.shape[1]), dtype=self.term_vectors.dtype)
+        for first in range(0, len(terms), PROJECTED_AT_ONCE):
+            rows = slice(first, first + PROJECTED_AT_ONCE)
+            np.add.reduce(self.term_vectors.take(slots[:, rows], axis=0), out=vectors[rows])
         return vectors
 
 

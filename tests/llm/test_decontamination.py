@@ -216,11 +216,13 @@ def test_a_benchmark_far_beyond_the_sample_takes_one_svd_and_one_scan_and_keeps_
 
 
 @pytest.mark.parametrize("few", [0, 500])
-def test_the_clue_index_equals_counting_around_every_passage(monkeypatch, few):
+@pytest.mark.parametrize("spread", [1, 1 << 14], ids=["own slots", "shared slots"])
+def test_the_clue_index_equals_counting_around_every_passage(monkeypatch, few, spread):
     monkeypatch.setattr("fieldmetrics.llm.clues.FEW_CLUES", few)
     draw, margin, passages = np.random.default_rng(26), 80, 40
     clues = [Clue(draw.integers(1, 400, 12), draw.integers(1, 7), *draw.integers(1, margin, 2)) for _ in range(500)]
-    words = draw.integers(1, 400, (passages + 1) * latent.STRIDE + 2 * margin)
+    clues = [clue._replace(keys=clue.keys * spread) for clue in clues]
+    words = draw.integers(1, 400, (passages + 1) * latent.STRIDE + 2 * margin) * spread
     starts = margin + latent.STRIDE * np.arange(passages)
     expected = [
         number * passages + passage
@@ -229,6 +231,8 @@ def test_the_clue_index_equals_counting_around_every_passage(monkeypatch, few):
         if np.isin(clue.keys, words[start - clue.before : start + clue.after]).sum() >= clue.hits
     ]
     assert ClueIndex(clues).fits(words, margin, passages).tolist() == expected != []
+    every_third = ClueIndex(clues).fits(words, margin, passages, among=np.arange(0, len(clues), 3))
+    assert every_third.tolist() == [fit for fit in expected if fit // passages % 3 == 0]
     assert not len(ClueIndex(clues).fits(np.zeros_like(words), margin, passages))
 
 
