@@ -49,8 +49,7 @@ class ClueIndex:
         keys, owners = np.concatenate(own_keys), np.repeat(np.arange(len(clues)), list(map(len, own_keys)))
         self.slot_mask = max(FEWEST_SLOTS, 1 << len(keys).bit_length()) - 1
         order = np.argsort(keys & self.slot_mask)
-        self.keys, self.owners = keys[order], owners[order]
-        self.repeats = np.concatenate(repeats)[order].astype(np.int32)
+        self.keys, self.owners, self.repeats = keys[order], owners[order], np.concatenate(repeats)[order]
         self.hits, self.before, self.after = np.array([clue[1:] for clue in clues], dtype=np.int32).T.copy()
         self.slot_starts = np.searchsorted(self.keys & self.slot_mask, np.arange(self.slot_mask + 2)).astype(np.int32)
 
@@ -72,8 +71,10 @@ class ClueIndex:
         bounds = place - self.after[clue], place + self.before[clue]
         begin, end = (np.clip(bound // STRIDE + 1, 0, passages) for bound in bounds)
         begin[1:] = np.maximum(begin[1:], end[:-1] * (entry[1:] == entry[:-1]))
-        row_start, repeats = ((np.cumsum(is_crowded) - 1) * passages)[clue], self.repeats[entry]
+        row_start = ((np.cumsum(is_crowded) - 1) * passages)[clue]
         steps = np.zeros(len(crowded) * passages + 1, dtype=np.int32)
+        # Cast here, in the task: with the type object of an unpickled array, ``at`` takes a far slower path.
+        repeats = self.repeats[entry].astype(steps.dtype)
         np.add.at(steps, row_start + begin, repeats)
         np.subtract.at(steps, row_start + end, repeats)
         counts = np.cumsum(steps, out=steps)[:-1].reshape(-1, passages)

@@ -29,7 +29,7 @@ TERMS = 1 << 18
 PAD = TERMS
 STRIDE = 16
 # Sizes of the working arrays: passages per step in a task, passages per task of the SVD, and terms per summed slab.
-PASSAGES_AT_ONCE, PASSAGES_PER_TASK, SLAB_TERMS = 512, 4096, 1024
+PASSAGES_AT_ONCE, PASSAGES_PER_TASK, SLAB_TERMS = 1024, 4096, 1024
 # Texts are cut into words together until they reach one of these sizes.
 BYTES_AT_ONCE, TEXTS_AT_ONCE = 1 << 19, 4096
 # So few rows are projected in one step that their terms' vectors stay in the processor's cache.

@@ -3,10 +3,13 @@
 import math
 import random
 import re
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from fieldmetrics.llm import decontamination, latent, queries
 from fieldmetrics.llm.alignment import lcs_length, share_run
@@ -236,6 +239,16 @@ def test_the_clue_index_equals_counting_around_every_passage(monkeypatch, few, s
     assert not len(ClueIndex(clues).fits(np.zeros_like(words), margin, passages))
 
 
+def test_every_task_loads_without_the_package(spark, monkeypatch):
+    text, tasks = Prose(27).text(30), []
+    rows = documents(spark, [text])
+    send = type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *given: tasks.append(given[1]) or send(*given))
+    find_leaks(rows, table(spark, ITEMS, [(1, text, None)]), SMALL)
+    load = "import pickle, sys; sys.modules['fieldmetrics'] = None; assert pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), check=True)
+
+
 def test_empty_tables(spark):
     text = Prose(9).text(20)
     rows = documents(spark, [text])
