@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def last_id(changes: Transaction, table: str, id_column: str) -> int:
     It is committed with the table, which is searched for a higher one only if something else has written to it since.
     """
     highest = changes.progress.get(f"{table}_last_id", 0)
-    if changes.last_write(table) > changes.progress.get(f"{table}_last_id_write", 0):
+    if not _knows_last_id(changes, table):
         highest = max(highest, changes.read(table).agg(F.max(id_column)).first()[0] or 0)
     return highest
 
@@ -48,6 +49,20 @@ def record_last_id(changes: Transaction, table: str, highest: int) -> None:
     changes.progress |= {f"{table}_last_id": highest, f"{table}_last_id_write": changes.version + 1}
 
 
+def _knows_last_id(changes: Transaction, table: str) -> bool:
+    return changes.last_write(table) <= changes.progress.get(f"{table}_last_id_write", 0)
+
+
+@contextmanager
+def last_ids_kept(changes: Transaction, tables: Sequence[str]) -> Iterator[None]:
+    """For a block that only moves rows into other folders: a highest id that was known needs no search afterwards."""
+    known = [table for table in tables if _knows_last_id(changes, table)]
+    yield
+    for table in known:
+        if not _knows_last_id(changes, table):
+            record_last_id(changes, table, changes.progress[f"{table}_last_id"])
+
+
 def assign_ids(
     changes: Transaction, table: str, id_column: str, rows: DataFrame, order: Sequence[str]
 ) -> tuple[DataFrame, int]:

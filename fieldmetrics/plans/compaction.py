@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmetrics.operators.frames import union_all
+from fieldmetrics.operators.numbering import last_ids_kept
 from fieldmetrics.plans.farm_copies import COPY_OF, append_to_copy, copies_kept
 from fieldmetrics.plans.sql_access import refresh_catalog
 from fieldmetrics.plans.stored_reports import rows_unchanged
@@ -39,7 +40,7 @@ def compact(store: Store, *names: str, file_bytes: int = FILE_BYTES) -> int:
 
     No row changes, and compacting again does nothing. Facts that were stored in another layout are rewritten whole.
     """
-    with store.transaction() as changes, rows_unchanged(changes), copies_kept(changes):
+    with store.transaction() as changes, rows_unchanged(changes), copies_kept(changes), last_ids_kept(changes, names):
         before = sum(len(changes.folders(name)) for name in names)
         run_together(store.spark, [partial(_compact_table, changes, name, file_bytes) for name in names])
     refresh_catalog(store)

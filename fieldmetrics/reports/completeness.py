@@ -59,30 +59,43 @@ def months_seen(condition: str = "true") -> Column:
     return F.expr(f"bit_or(if({condition}, shiftleft(1, calendar_month - 1), 0))")
 
 
-def _coverage(warehouse: Warehouse, scope: AuditScope) -> DataFrame:
+def _report_counts() -> dict[str, Column]:
+    negative = F.count_if(F.col("yield_mt") < 0)
+    return {"submitted": F.count("*"), "verified": F.count_if("is_verified"), "negative": negative}
+
+
+def yearly_coverage(warehouse: Warehouse) -> DataFrame:
+    """Per farm, crop and ``year`` the counts of reports dated the 1st, and their month bits. It serves any scope."""
+    counts = (count.alias(name) for name, count in _report_counts().items())
+    reports = warehouse.reports().where("day = month_start")
+    return reports.groupBy("farm_id", "crop_id", "year").agg(*counts, months_seen().alias("seen"))
+
+
+def _coverage(warehouse: Warehouse, scope: AuditScope, yearly: DataFrame | None = None) -> DataFrame:
     """Per owing pair its report counts and ``seen``, the month bits of each year; null if it never reported."""
     years = range(scope.first_year, scope.last_year + 1)
-    reported = (
-        owed_reports(warehouse, scope)
-        .groupBy("farm_id", "crop_id")
-        .agg(
-            F.count("*").alias("submitted"),
-            F.count_if("is_verified").alias("verified"),
-            F.count_if(F.col("yield_mt") < 0).alias("negative"),
-            F.array(*(months_seen(f"year = {year}") for year in years)).alias("seen"),
-        )
-    )
+    if yearly is None:
+        rows, counts = owed_reports(warehouse, scope), _report_counts()
+        seen = (months_seen(f"year = {year}") for year in years)
+    else:
+        rows, counts = yearly.where(F.col("year").isin(*years)), {name: F.sum(name) for name in _report_counts()}
+        seen = (F.expr(f"bit_or(if(year = {year}, seen, 0))") for year in years)
+    figures = (figure.alias(name) for name, figure in (counts | {"seen": F.array(*seen)}).items())
+    reported = rows.groupBy("farm_id", "crop_id").agg(*figures)
     return owing_pairs(warehouse, scope).join(reported, ["farm_id", "crop_id"], "left")
 
 
-def completeness_audit(warehouse: Warehouse, scope: AuditScope = AuditScope()) -> DataFrame:
+def completeness_audit(
+    warehouse: Warehouse, scope: AuditScope = AuditScope(), yearly: DataFrame | None = None
+) -> DataFrame:
     """Submitted, missing, verified and negative reports per farm and crop, the least complete first.
 
     The expected count is the submitted plus the missing, so a repeated report raises it too.
+    With the :func:`yearly_coverage` of the audited years as ``yearly``, no fact is read.
     """
     filled = " + ".join(f"bit_count(seen[{year}])" for year in range(scope.months // 12))
     totals = (
-        _coverage(warehouse, scope)
+        _coverage(warehouse, scope, yearly)
         .groupBy("farm_name", "crop_name")
         .agg(
             F.expr("sum(nvl(submitted, 0)) AS records_submitted"),
