@@ -1,9 +1,9 @@
 """Finding benchmark items in a corpus, also when they are reworded, by latent semantic retrieval.
 
-Passages of the documents are projected into one latent space and compared by cosine with the benchmark's passages.
-That finds paraphrases whatever their order of words. A quotation or a rewording in common words can have any cosine,
-however low, so an index of the items' words adds every passage that could be one of those. A paraphrase needs its
-answer, so a passage is only projected if the index finds an item's answer or enough of its words around it.
+Every passage of the documents is projected into one latent space and compared by cosine with every passage of the
+benchmark. That retrieves copies and paraphrases, whatever their order of words. A short quotation or a rewording in
+common words can have any cosine, however low, so an index of the items' words then adds the passages that could be one
+of those. The index has no say in what the cosine retrieves.
 
 Around each candidate, checks on the words decide: how much of the item is there in order, by longest common
 subsequence, whether its answer is, and whether those words are too rare to meet by chance. The same documents and items
@@ -43,7 +43,7 @@ from fieldmetrics.session import lookup_table, materialise
 
 # Longer items are cut into equal passages of at most this many words.
 ITEM_PASSAGE_WORDS = 4 * STRIDE
-# A run of passages is compared with this many items in one step.
+# A run of passages is compared with this many items, or passages of items, in one step.
 ITEMS_AT_ONCE = 512
 # As evidence a word weighs its IDF, within these bounds. Unseen passages keep a tiny corpus from making all common.
 LIGHTEST_WORD, HEAVIEST_WORD, UNSEEN_PASSAGES = 2, 6, 30
@@ -64,7 +64,8 @@ class LeakSettings:
     """What counts as a leak, and the sizes of the search.
 
     Latent cosines are with an item's passage, as a share of that of an exact copy. A passage is a candidate from
-    ``min_cosine`` on, or if enough of the item's words stand around it. For items of every length, it is a leak if
+    ``min_cosine`` on, once its exact TF-IDF cosine confirms that, or else if enough of the item's words stand around
+    it. For items of every length, it is a leak if
 
     - ``quoted_words`` of the item stand there side by side, as in an item that was cut short;
     - ``copy_overlap`` of its words stand there in order, or ``paraphrase_overlap`` do and its answer stands there too,
@@ -238,8 +239,8 @@ class _WordIndex:
         self.answers = ClueIndex([answered(item) for item in items])
         self.quotations = ClueIndex([Clue(run_keys(item.words, self.quoted_words), 1, *item.reach) for item in items])
 
-    def look_up(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs that could be leaks at any cosine, some of them twice, and the pairs that could have their answer.
+    def look_up(self, passages: Passages) -> np.ndarray:
+        """The pairs that could be leaks at any cosine, some of them twice.
 
         A pair is item * number of passages + passage.
         """
@@ -250,7 +251,7 @@ class _WordIndex:
             worded = self.paraphrases.fits(words, *layout, among=answered // count)
             reworded = np.intersect1d(answered, worded, assume_unique=True)
         quoted = self.quotations.fits(run_keys(words, self.quoted_words), *layout)
-        return np.concatenate([self.copies.fits(words, *layout), reworded, quoted]), answered
+        return np.concatenate([self.copies.fits(words, *layout), reworded, quoted])
 
 
 class _Search:
@@ -260,6 +261,7 @@ class _Search:
         self.space, self.items, self.settings = space, items, settings
         self.targets, self.n_targets = _targets(items)
         self.first_targets = np.cumsum(self.n_targets) - self.n_targets
+        self.owners = np.repeat(np.arange(len(items)), self.n_targets)
         self.target_norms = tfidf_norms(self.targets, space.idf)
         vectors = space.project(self.targets)
         lengths = np.maximum(np.linalg.norm(vectors, axis=1), np.finfo(np.float32).tiny)
@@ -269,35 +271,39 @@ class _Search:
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, _Item, float, bool]]:
         """Passage, item, latent cosine and whether the exact one is close. A passage's vector sums its strides'."""
-        filled, (indexed, answered) = passages.filled(), self.index.look_up(passages)
-        pairs = np.union1d(indexed, answered)
+        filled, terms = passages.filled(), passages.terms()
+        norms = np.where(filled, tfidf_norms(terms, self.space.idf), np.inf).astype(np.float32)
+        halves = self.space.project(passages.strides)
+        vectors = halves[:-1] + halves[1:]
+        vectors /= norms[:, None]
+        retrieved, close = map(np.concatenate, zip(*self._retrieve(vectors, terms, norms)))
+        pairs = np.unique(np.concatenate([retrieved, close, self.index.look_up(passages)]))
         pairs = pairs[filled[pairs % len(filled)]]
         if not len(pairs):
             return
-        items, own_passages = np.divmod(pairs, len(filled))
-        is_indexed, is_answered = (np.isin(pairs, some, kind="table") for some in (indexed, answered))
-        chosen, rows = np.unique(own_passages, return_inverse=True)
-        terms, strides = passages.terms()[chosen], np.union1d(chosen, chosen + 1)
-        norms = tfidf_norms(terms, self.space.idf).astype(np.float32)
-        halves, first = self.space.project(passages.strides[strides]), np.searchsorted(strides, chosen)
-        vectors = (halves[first] + halves[first + 1]) / norms[:, None]
+        (items, rows), is_close = np.divmod(pairs, len(filled)), np.isin(pairs, close)
         for block in np.split(np.arange(len(pairs)), run_starts(items)[ITEMS_AT_ONCE::ITEMS_AT_ONCE]):
-            pair, targets, cosines = self._cosines(vectors, rows[block], items[block])
-            near = np.flatnonzero((cosines > self.thresholds[targets]) & is_answered[block[pair]])
-            row = rows[block[pair[near]]]
-            exact = self._dot_products(terms[row], targets[near]) / norms[row] / self.target_norms[targets[near]]
-            is_close = np.bincount(pair[near[exact >= self.settings.reordered_cosine]], minlength=len(block)) > 0
-            figures = own_passages[block], items[block], np.maximum.reduceat(cosines, run_starts(pair)), is_close
-            kept = is_close | is_indexed[block]
-            for passage, item, cosine, close in zip(*(figure[kept].tolist() for figure in figures)):
-                yield passage, self.items[item], cosine, close
-
-    def _cosines(self, vectors: np.ndarray, rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For pairs of a row of ``vectors`` and an item: the pair's number, each of its targets and their cosine."""
+            figures = rows[block], items[block], self._cosines(vectors, rows[block], items[block]), is_close[block]
+            for passage, item, *nearness in zip(*(figure.tolist() for figure in figures)):
+                yield passage, self.items[item], *nearness
+
+    def _retrieve(self, vectors: np.ndarray, terms: np.ndarray, norms: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Compare all passages with all targets, some at a time: the pairs that are candidates, and the close ones."""
+        for first in range(0, len(self.targets), ITEMS_AT_ONCE):
+            block = slice(first, first + ITEMS_AT_ONCE)
+            near = np.flatnonzero(self.directions[block] @ vectors.T > self.thresholds[block, None])
+            targets, rows = np.divmod(near + first * len(vectors), len(vectors))
+            exact = self._dot_products(terms[rows], targets) / norms[rows] / self.target_norms[targets]
+            pairs = self.owners[targets] * len(vectors) + rows
+            yield pairs[exact >= self.settings.min_cosine], pairs[exact >= self.settings.reordered_cosine]
+
+    def _cosines(self, vectors: np.ndarray, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """For pairs of a row of ``vectors`` and an item, the cosine with the nearest of the item's targets."""
         targets = expand_ranges(self.first_targets[items], self.n_targets[items])
         pair = np.repeat(np.arange(len(items)), self.n_targets[items])
-        distinct, columns = np.unique(targets, return_inverse=True)
-        return pair, targets, (vectors @ self.directions[distinct].T)[rows[pair], columns]
+        (own_rows, row), (own_targets, column) = (np.unique(some, return_inverse=True) for some in (rows, targets))
+        cosines = (vectors[own_rows] @ self.directions[own_targets].T)[row[pair], column]
+        return np.maximum.reduceat(cosines, run_starts(pair))
 
     def _dot_products(self, terms: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of the TF-IDF vectors of each row of ``terms`` and of the numbered target beside it."""

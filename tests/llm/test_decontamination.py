@@ -156,6 +156,20 @@ def test_only_the_latent_search_finds_reordered_items_and_an_answer_alone_is_no_
     assert find_leaks(rows, benchmark, replace(SMALL, min_cosine=9), "answer").count() <= 10
 
 
+def test_the_latent_search_retrieves_copies_and_paraphrases_without_the_word_index(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "Clue", lambda keys, hits, *reach: Clue(keys[:0], hits, *reach))
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 7)
+    prose = Prose(28)
+    items = [(prose.words(count), prose.text(2)) for count in [20, 150] * 5 + [30] * 20]
+    parts = [words for words, _ in items[:10]]
+    parts += [[word if place % 5 else "zzyzx" for place, word in enumerate(words)] for words, _ in items[10:20]]
+    parts += [[*words[20:], *words[10:20], *words[:10], answer] for words, answer in items[20:]]
+    rows = documents(spark, [" ".join([*prose.words(70), *part, *prose.words(70)]) for part in parts + [[]] * 50])
+    benchmark = table(spark, ITEMS, [(n, " ".join(words), answer) for n, (words, answer) in enumerate(items)])
+    found = values(find_leaks(rows, benchmark, SMALL, "answer"), "doc_id", "item_id")
+    assert sorted(found) == [(number, number) for number in range(30)]
+
+
 def test_quotations_and_rewordings_planted_in_the_sample_documents_are_found(spark, medium_folder):
     draw, sample = random.Random(1), queries.read_table(spark, medium_folder, "documents").select("doc_id", "text")
     benchmark = queries.read_table(spark, medium_folder, "benchmark")
