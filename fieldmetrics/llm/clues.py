@@ -52,6 +52,7 @@ class ClueIndex:
         self.keys, self.owners, self.repeats = keys[order], owners[order], np.concatenate(repeats)[order]
         self.hits, self.before, self.after = np.array([clue[1:] for clue in clues], dtype=np.int32).T.copy()
         self.slot_starts = np.searchsorted(self.keys & self.slot_mask, np.arange(self.slot_mask + 2)).astype(np.int32)
+        self.is_used, self.most_repeats = np.diff(self.slot_starts) > 0, int(self.repeats.max(initial=0))
 
     def fits(self, keys: np.ndarray, margin: int, passages: int, among: np.ndarray | None = None) -> np.ndarray:
         """Each fit once, as clue * ``passages`` + passage. The first passage begins ``margin`` places into ``keys``.
@@ -59,11 +60,9 @@ class ClueIndex:
         ``among`` lists the clues to try, if not all.
         """
         entry, place = self._hits(keys, among)
-        is_crowded = self._crowded(entry, place, len(keys))
-        crowded = np.flatnonzero(is_crowded)
-        if not len(crowded):
-            return crowded
-        found = np.sort((entry * len(keys) + place)[is_crowded[self.owners[entry]]])
+        found = np.sort((entry * len(keys) + place)[self._crowded(entry, place, len(keys))[self.owners[entry]]])
+        if not len(found):
+            return found
         entry = found // len(keys)
         clue, place = self.owners[entry], (found - entry * len(keys) - margin).astype(np.int32)
 
@@ -71,26 +70,29 @@ class ClueIndex:
         bounds = place - self.after[clue], place + self.before[clue]
         begin, end = (np.clip(bound // STRIDE + 1, 0, passages) for bound in bounds)
         begin[1:] = np.maximum(begin[1:], end[:-1] * (entry[1:] == entry[:-1]))
-        row_start = ((np.cumsum(is_crowded) - 1) * passages)[clue]
-        steps = np.zeros(len(crowded) * passages + 1, dtype=np.int32)
-        # Cast here, in the task: with the type object of an unpickled array, ``at`` takes a far slower path.
-        repeats = self.repeats[entry].astype(steps.dtype)
-        np.add.at(steps, row_start + begin, repeats)
-        np.subtract.at(steps, row_start + end, repeats)
-        counts = np.cumsum(steps, out=steps)[:-1].reshape(-1, passages)
-        row, passage = np.divmod(np.flatnonzero(counts >= self.hits[crowded, None]), passages)
-        return crowded[row] * passages + passage
+
+        # A count changes only where a range begins or ends. Each change is sorted as one number with its position.
+        repeats, base = self.repeats[entry], 2 * self.most_repeats + 1
+        rises, falls = (clue * passages + begin) * base + repeats, (clue * passages + end) * base - repeats
+        changes = np.sort(np.concatenate([rises, falls])) + self.most_repeats
+        position = changes // base
+        counts, lengths = np.cumsum(changes - position * base - self.most_repeats)[:-1], np.diff(position)
+        enough = np.flatnonzero(counts >= self.hits.take(position[:-1] // passages, mode="clip"))
+        return expand_ranges(position[enough], lengths[enough])
 
     def _hits(self, keys: np.ndarray, among: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Each entry that is filed under one of the ``keys``, and that key's place."""
-        slots = keys & self.slot_mask
-        first = self.slot_starts[slots]
-        listed = self.slot_starts[slots + 1] - first
-        places = np.flatnonzero(listed > 0)
-        entry, place = expand_ranges(first[places], listed[places]), np.repeat(places, listed[places])
+        slots, is_used = keys & self.slot_mask, self.is_used
+        if among is not None:
+            is_tried, is_used = (np.bincount(among, minlength=len(self.hits)) > 0)[self.owners], np.zeros_like(is_used)
+            is_used[self.keys[is_tried] & self.slot_mask] = True
+        places = np.flatnonzero(is_used.take(slots))
+        first = self.slot_starts.take(slots[places])
+        listed = self.slot_starts.take(slots[places] + 1) - first
+        entry, place = expand_ranges(first, listed), np.repeat(places, listed)
         is_hit = self.keys[entry] == keys[place]
         if among is not None:
-            is_hit &= (np.bincount(among, minlength=len(self.hits)) > 0)[self.owners[entry]]
+            is_hit &= is_tried[entry]
         return entry[is_hit], place[is_hit]
 
     def _crowded(self, entry: np.ndarray, place: np.ndarray, places: int) -> np.ndarray:

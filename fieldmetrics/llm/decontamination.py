@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -28,6 +28,7 @@ from fieldmetrics.llm.alignment import lcs_length, lcs_positions, share_run
 from fieldmetrics.llm.batches import expand_ranges, run_starts, utf8
 from fieldmetrics.llm.clues import Clue, ClueIndex, rarest_words, run_keys
 from fieldmetrics.llm.latent import (
+    ITEM_PASSAGE_WORDS,
     PAD,
     STRIDE,
     TERMS,
@@ -35,16 +36,17 @@ from fieldmetrics.llm.latent import (
     Passages,
     cut_passages,
     hash_texts,
+    item_passages,
     term_rows,
     tfidf_norms,
 )
 from fieldmetrics.operators.frames import union_all
 from fieldmetrics.session import lookup_table, materialise
 
-# Longer items are cut into equal passages of at most this many words.
-ITEM_PASSAGE_WORDS = 4 * STRIDE
 # A run of passages is compared with this many items, or passages of items, in one step.
 ITEMS_AT_ONCE = 512
+# An answer's words stand side by side, so it is indexed under one key, for the run of up to this many that opens it.
+ANSWER_KEY_WORDS = 5
 # As evidence a word weighs its IDF, within these bounds. Unseen passages keep a tiny corpus from making all common.
 LIGHTEST_WORD, HEAVIEST_WORD, UNSEEN_PASSAGES = 2, 6, 30
 _LEAKS = pa.schema(
@@ -79,9 +81,9 @@ class LeakSettings:
     An item without an answer is taken as a text to complete. Its last ``closing_words`` stand in as the answer, and
     weigh only once.
 
-    Term weights come from all documents. The one SVD, of ``rank`` dimensions, sees at most ``sample_passages`` of the
-    corpus and ``sample_item_passages`` of the benchmark; every item is then projected and sought. One scan of the
-    corpus seeks about ``scan_bytes`` of benchmark text, for which a task needs some twenty times as much memory.
+    Term weights come from all documents, and the one SVD, of ``rank`` dimensions, from every passage of the documents
+    and of the benchmark. One scan of the corpus seeks about ``scan_bytes`` of benchmark text, for which a task needs
+    some twenty times as much memory.
     """
 
     min_cosine: float = 0.3
@@ -94,8 +96,6 @@ class LeakSettings:
     evidence: tuple[float, ...] = (14, 20, 26, 32)
     rank: int = 256
     common_terms: int = 4096
-    sample_passages: int = 20_000
-    sample_item_passages: int = 1024
     scan_bytes: int = 8 << 20
     seed: int = 42
 
@@ -110,9 +110,6 @@ class _Item:
     answer: np.ndarray
     answer_weight: float
 
-    def passages(self) -> list[np.ndarray]:
-        return np.array_split(self.words, math.ceil(len(self.words) / ITEM_PASSAGE_WORDS))
-
     @property
     def stretch(self) -> int:
         """How many words, from a passage's first, one check stands for."""
@@ -126,7 +123,8 @@ class _Item:
     @property
     def answer_reach(self) -> tuple[int, int]:
         """The same for its answer."""
-        return tuple(side + len(self.answer) + STRIDE for side in self.reach)
+        (before, after), beyond = self.reach, len(self.answer) + STRIDE
+        return before + beyond, after + beyond
 
 
 def find_leaks(
@@ -146,20 +144,12 @@ def find_leaks(
     result; items of equal text are all reported. Other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), utf8("text").alias("text"))
+    items = benchmark.select(utf8("text").alias("text")).distinct()
     corpus = latent.count_terms(texts)
-
-    def fitted(items: list[_Item]) -> LatentSpace:
-        """Blocks are dealt by a hash, so a sample of any one of them is a sample of the benchmark."""
-        targets, _ = _targets(items)
-        chosen = np.random.default_rng(settings.seed).permutation(len(targets))[: settings.sample_item_passages]
-        background = latent.sample_passages(texts, corpus, settings.sample_passages, settings.seed)
-        sample = targets[np.sort(chosen)]
-        return latent.fit_space(sample, background, corpus, settings.rank, settings.common_terms, settings.seed)
-
     found, space = [documents.sparkSession.createDataFrame(_LEAKS.empty_table())], None
     weights = np.clip(corpus.idf(UNSEEN_PASSAGES), LIGHTEST_WORD, HEAVIEST_WORD)
     for block in _item_blocks(benchmark, answer_column, weights, settings):
-        space = space or fitted(block)
+        space = space or latent.fit_space(items, texts, corpus, settings.rank, settings.common_terms, settings.seed)
         scan = partial(_scan, search=_Search(space, block, settings))
         found.append(materialise(texts.mapInArrow(scan, from_arrow_schema(_LEAKS))))
     best = F.max(F.struct(*_LEAKS.names[2:])).alias("best")
@@ -201,7 +191,7 @@ def _item_blocks(
 
 def _targets(items: list[_Item]) -> tuple[np.ndarray, np.ndarray]:
     """The terms of all passages of some items, and how many passages each item has."""
-    parts = [item.passages() for item in items]
+    parts = [item_passages(item.words) for item in items]
     terms, _ = term_rows([part for own in parts for part in own], ITEM_PASSAGE_WORDS)
     return terms, np.array([len(own) for own in parts])
 
@@ -229,14 +219,16 @@ class _WordIndex:
             needed = next((count for count in range(1, size) if count / size >= share), size)
             return Clue(*rarest_words(item.words, needed, idf), *item.reach)
 
-        def answered(item: _Item) -> Clue:
-            return Clue(*rarest_words(item.answer, len(item.answer), idf), *item.answer_reach)
+        def answered(length: int, item: _Item) -> Clue:
+            opening = item.answer[:ANSWER_KEY_WORDS]
+            return Clue(run_keys(opening, length) if len(opening) == length else opening[:0], 1, *item.answer_reach)
 
         self.quoted_words = settings.quoted_words
         self.margin = max(max(item.answer_reach) for item in items)
         self.copies = ClueIndex([holding(settings.copy_overlap, item) for item in items])
         self.paraphrases = ClueIndex([holding(settings.paraphrase_overlap, item) for item in items])
-        self.answers = ClueIndex([answered(item) for item in items])
+        lengths = {min(len(item.answer), ANSWER_KEY_WORDS) for item in items}
+        self.answers = {length: ClueIndex([answered(length, item) for item in items]) for length in lengths}
         self.quotations = ClueIndex([Clue(run_keys(item.words, self.quoted_words), 1, *item.reach) for item in items])
 
     def look_up(self, passages: Passages) -> np.ndarray:
@@ -246,7 +238,8 @@ class _WordIndex:
         """
         count = len(passages.strides) - 1
         words, layout = passages.words(self.margin), (self.margin, count)
-        answered = reworded = self.answers.fits(words, *layout)
+        by_length = [index.fits(run_keys(words, length), *layout) for length, index in self.answers.items()]
+        answered = reworded = np.concatenate(by_length)
         if len(answered):
             worded = self.paraphrases.fits(words, *layout, among=answered // count)
             reworded = np.intersect1d(answered, worded, assume_unique=True)
@@ -268,6 +261,9 @@ class _Search:
         self.directions = vectors / lengths[:, None]
         self.thresholds = settings.min_cosine * (lengths / self.target_norms).astype(np.float32)
         self.index = _WordIndex(items, space.idf, settings)
+        # With no more targets than dimensions, the product with their directions is taken once, on the terms' vectors.
+        if len(self.targets) <= vectors.shape[1]:
+            self.space, self.directions = replace(space, term_vectors=space.term_vectors @ self.directions.T), None
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, _Item, float, bool]]:
         """Passage, item, latent cosine and whether the exact one is close. A passage's vector sums its strides'."""
@@ -291,18 +287,23 @@ class _Search:
         """Compare all passages with all targets, some at a time: the pairs that are candidates, and the close ones."""
         for first in range(0, len(self.targets), ITEMS_AT_ONCE):
             block = slice(first, first + ITEMS_AT_ONCE)
-            near = np.flatnonzero(self.directions[block] @ vectors.T > self.thresholds[block, None])
-            targets, rows = np.divmod(near + first * len(vectors), len(vectors))
+            is_near = self._along(vectors, block) > self.thresholds[block]
+            rows, targets = np.divmod(np.flatnonzero(is_near), is_near.shape[1])
+            targets += first
             exact = self._dot_products(terms[rows], targets) / norms[rows] / self.target_norms[targets]
             pairs = self.owners[targets] * len(vectors) + rows
             yield pairs[exact >= self.settings.min_cosine], pairs[exact >= self.settings.reordered_cosine]
 
+    def _along(self, vectors: np.ndarray, targets: np.ndarray | slice) -> np.ndarray:
+        """The latent cosine of each row of ``vectors`` with each of some targets."""
+        return vectors[:, targets] if self.directions is None else vectors @ self.directions[targets].T
+
     def _cosines(self, vectors: np.ndarray, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
         """For pairs of a row of ``vectors`` and an item, the cosine with the nearest of the item's targets."""
         targets = expand_ranges(self.first_targets[items], self.n_targets[items])
         pair = np.repeat(np.arange(len(items)), self.n_targets[items])
         (own_rows, row), (own_targets, column) = (np.unique(some, return_inverse=True) for some in (rows, targets))
-        cosines = (vectors[own_rows] @ self.directions[own_targets].T)[row[pair], column]
+        cosines = self._along(vectors[own_rows], own_targets)[row[pair], column]
         return np.maximum.reduceat(cosines, run_starts(pair))
 
     def _dot_products(self, terms: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -2,34 +2,42 @@
 
 Texts are cut into strides of words, and each stride forms a passage with the next, so passages overlap by half. Words
 are hashed to a fixed number of terms, which bounds everything that is collected. The SVD is randomised subspace
-iteration (Halko, Martinsson and Tropp, SIAM Review 2011): tasks multiply their passages with a thin matrix, the
-products are added up on the cluster, and only the thin matrix is ever in one place.
+iteration (Halko, Martinsson and Tropp, SIAM Review 2011) on the matrix A of all passages of corpus and benchmark: tasks
+multiply their share of A'A with a thin matrix, the products are added up on the cluster, and only the thin matrix is
+ever in one place.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldmetrics.llm.batches import pieces, run_starts, space_out
-from fieldmetrics.llm.sampling import bounded_sample, uniform_draw
+from fieldmetrics.llm import slabs
+from fieldmetrics.llm.batches import pieces, space_out
 from fieldmetrics.llm.word_hashing import hash_words
 from fieldmetrics.session import materialise
 
 TERMS = 1 << 18
 PAD = TERMS
 STRIDE = 16
-# Sizes of the working arrays: passages per step in a task, passages per task of the SVD, and terms per summed slab.
-PASSAGES_AT_ONCE, PASSAGES_PER_TASK, SLAB_TERMS = 1024, 4096, 1024
+# Longer items are cut into equal passages of at most this many words.
+ITEM_PASSAGE_WORDS = 4 * STRIDE
+# Sizes of the working arrays: passages per step in a task, and per dense product.
+PASSAGES_AT_ONCE, MULTIPLIED_AT_ONCE = 1024, 32
+# A task of the SVD sends a matrix however little it read, so small partitions are joined: up to the first number of
+# passages, and up to the second where that leaves no core idle.
+PASSAGES_PER_TASK, PASSAGES_PER_BUSY_TASK = 4096, 1 << 20
+# Up to this many terms A'A is summed in one scan, and beyond it each pass reads the texts. The space is the same.
+GRAM_TERMS = 8192
 # Texts are cut into words together until they reach one of these sizes.
 BYTES_AT_ONCE, TEXTS_AT_ONCE = 1 << 19, 4096
 # So few rows are projected in one step that their terms' vectors stay in the processor's cache.
@@ -37,7 +45,7 @@ PROJECTED_AT_ONCE = 16
 # Columns beyond the rank that the iteration carries, and its number of passes.
 OVERSAMPLING, PASSES = 16, 3
 
-_ASCII_GAPS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
+_ASCII_GAPS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 # The UTF-8 forms of Latin-1 signs, general punctuation and CJK punctuation, by first byte.
 _OTHER_GAPS = {
     b"\xc2": re.compile(rb"\xc2."),
@@ -52,6 +60,9 @@ _WIDE_STARTS = b"\xe0\xe1\xe3\xe4\xe5\xe6\xe7\xe8\xe9\xef\xf0"
 def plain_pieces(text: bytes) -> Iterator[bytes]:
     """A text in bounded pieces, with case folded, spaces in place of punctuation and spaces between all words."""
     for piece in pieces(text):
+        if piece.isascii():
+            yield piece.translate(_ASCII_GAPS)
+            continue
         piece = piece.decode(errors="replace").casefold().encode().translate(_ASCII_GAPS)
         for first_byte, gap in _OTHER_GAPS.items():
             if first_byte in piece:
@@ -119,7 +130,7 @@ class Passages:
 
     def locate(self, passage: int) -> tuple[int, np.ndarray, int]:
         """The row number and words of a passage's text, and the word at which the passage begins."""
-        text = np.searchsorted(self.text_firsts, self.offset + passage, side="right") - 1
+        text = int(self.text_firsts.searchsorted(self.offset + passage, side="right")) - 1
         return self.first_text + text, self.texts[text], int(self.offset + passage - self.text_firsts[text]) * STRIDE
 
 
@@ -138,19 +149,29 @@ def cut_passages(texts: pa.Array) -> Iterator[Passages]:
             waiting, size = [], 0
 
 
-def term_counts(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Padded rows of terms as a sparse matrix: the row, term and count of each entry, padding included."""
-    ordered = np.sort(terms, axis=1)
-    begins = np.ones(terms.shape, dtype=bool)
-    np.not_equal(ordered[:, 1:], ordered[:, :-1], out=begins[:, 1:])
-    starts = np.flatnonzero(begins)
-    return starts // terms.shape[1], ordered.ravel()[starts], np.diff(starts, append=terms.size)
+def corpus_rows(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The terms of every passage of a batch of documents, a bounded number of rows at a time."""
+    return (run.terms()[run.filled()] for run in cut_passages(texts))
+
+
+def item_passages(words: np.ndarray) -> list[np.ndarray]:
+    """The words of each passage of a benchmark item."""
+    return np.array_split(words, math.ceil(len(words) / ITEM_PASSAGE_WORDS)) if len(words) else []
+
+
+def item_rows(texts: pa.Array) -> Iterator[np.ndarray]:
+    """:func:`corpus_rows` for a batch of benchmark items."""
+    parts = (part for text in texts for part in item_passages(word_hashes(text.as_py())))
+    while some := list(islice(parts, PASSAGES_AT_ONCE)):
+        yield term_rows(some, ITEM_PASSAGE_WORDS)[0]
 
 
 def tfidf_norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """The length of each row's TF-IDF vector."""
-    row, term, count = term_counts(terms)
-    return np.sqrt(np.add.reduceat(np.square(count * idf[term]), run_starts(row)))
+    """The length of each passage's TF-IDF vector. A passage holds a term at most twice, once for each stride."""
+    ordered = np.sort(terms, axis=1)
+    weights = idf.take(ordered)
+    repeated = weights[:, 1:] * (ordered[:, 1:] == ordered[:, :-1])
+    return np.sqrt(np.vecdot(weights, weights) + 2 * np.vecdot(repeated, repeated))
 
 
 @dataclass(frozen=True)
@@ -165,14 +186,14 @@ class CorpusTerms:
         return np.append(1 + np.log((unseen + self.passages) / (1 + self.frequencies)), 0).astype(np.float32)
 
 
-def count_terms(texts: DataFrame) -> CorpusTerms:
+def count_terms(texts: DataFrame, cut: Callable[[pa.Array], Iterator[np.ndarray]] = corpus_rows) -> CorpusTerms:
     """Count over every passage of the binary column ``text``. Each task sends one total per term."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, passages = np.zeros(TERMS + 1, dtype=np.int64), 0
         for batch in batches:
-            for run in cut_passages(batch["text"]):
-                terms = np.sort(run.terms()[run.filled()], axis=1)
+            for rows in cut(batch["text"]):
+                terms = np.sort(rows, axis=1)
                 np.add.at(totals, terms[np.diff(terms, axis=1, prepend=-1) > 0], 1)
                 passages += len(terms)
         totals[PAD] = passages
@@ -185,19 +206,6 @@ def count_terms(texts: DataFrame) -> CorpusTerms:
     return CorpusTerms(totals[:PAD], int(totals[PAD]))
 
 
-def sample_passages(texts: DataFrame, corpus: CorpusTerms, size: int, seed: int) -> DataFrame:
-    """At most ``size`` distinct passages (terms) of a seeded choice of ``texts`` (id, text)."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in cut_passages(batch["text"]):
-                yield pa.record_batch({"terms": _as_lists(run.terms()[run.filled()])})
-
-    chosen = texts.where(uniform_draw("id", seed) < 2 * size / max(corpus.passages, 1))
-    passages = chosen.select("text").mapInArrow(cut, "terms array<int>").distinct()
-    return materialise(bounded_sample(passages, "terms", size, 2 * size, seed))
-
-
 @dataclass(frozen=True)
 class LatentSpace:
     """Row ``slots[term]`` of ``term_vectors`` is what one occurrence of a term adds to a passage's latent vector."""
@@ -208,7 +216,7 @@ class LatentSpace:
 
     def project(self, terms: np.ndarray) -> np.ndarray:
         """The latent vector of each padded row of terms."""
-        slots = self.slots[terms.T]
+        slots = self.slots.take(terms.T)
         vectors = np.empty((len(terms), self.term_vectors.shape[1]), dtype=self.term_vectors.dtype)
         for first in range(0, len(terms), PROJECTED_AT_ONCE):
             rows = slice(first, first + PROJECTED_AT_ONCE)
@@ -217,63 +225,120 @@ class LatentSpace:
 
 
 def fit_space(
-    targets: np.ndarray, background: DataFrame, corpus: CorpusTerms, rank: int, common_terms: int, seed: int
+    items: DataFrame, texts: DataFrame, corpus: CorpusTerms, rank: int, common_terms: int, seed: int
 ) -> LatentSpace:
-    """The leading ``rank`` directions of the ``targets`` (rows of terms) and the ``background`` passages together.
+    """The leading ``rank`` directions of all passages of the benchmark's ``items`` and the corpus's ``texts`` together.
 
-    Both sets weigh the same in all. The space covers the targets' terms and the corpus's ``common_terms`` commonest.
+    Both have a binary column ``text``, and both weigh the same in all. The space covers all terms of the items and the
+    corpus's ``common_terms`` commonest.
     """
-    common = np.argsort(-corpus.frequencies, kind="stable")[:common_terms]
-    vocabulary = np.union1d(targets[targets != PAD], common[corpus.frequencies[common] > 0])
+    benchmark, by_frequency = count_terms(items, item_rows), np.argsort(-corpus.frequencies, kind="stable")
+    is_common = (np.arange(TERMS) < common_terms) & (corpus.frequencies[by_frequency] > 0)
+    vocabulary = by_frequency[is_common | (benchmark.frequencies[by_frequency] > 0)]
     idf, slots = corpus.idf(), np.full(TERMS + 1, len(vocabulary), dtype=np.int32)
     slots[vocabulary] = np.arange(len(vocabulary))
 
-    sampled = background.count()
-    rows = background.sparkSession.createDataFrame(pa.table({"terms": _as_lists(targets)}))
-    padded = F.concat("terms", F.array_repeat(F.lit(PAD), targets.shape[1] - F.size("terms")))
-    rows = rows.withColumn("weight", F.lit(1.0)).union(background.select(padded, F.lit(len(targets) / max(sampled, 1))))
-    rows = materialise(rows.repartition(math.ceil((len(targets) + sampled) / PASSAGES_PER_TASK)))
+    def over_passages(task: Callable) -> DataFrame:
+        def over(rows: DataFrame, cut: Callable, passages: int) -> DataFrame:
+            matrix = _PassageMatrix(cut, idf, slots, benchmark.passages / max(passages, 1))
+            return _in_tasks(rows.select("text"), passages).mapInArrow(partial(task, matrix), slabs.SCHEMA)
+
+        return over(texts, corpus_rows, corpus.passages).union(over(items, item_rows, benchmark.passages))
+
+    gram = None
+    if len(vocabulary) <= GRAM_TERMS:
+        gram = materialise(slabs.add_up(over_passages(_PassageMatrix.half_gram)))
+        gram = gram.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
 
     width = min(rank + OVERSAMPLING, len(vocabulary))
     product = np.random.default_rng(seed).standard_normal((len(vocabulary), width), dtype=np.float32)
     for _ in range(PASSES):
         basis = np.linalg.qr(product).Q
-        product = _gram_product(rows, idf, slots, basis)
+        if gram is None:
+            product = slabs.collect_sum(over_passages(partial(_PassageMatrix.gram_product, basis=basis)))
+        else:
+            product = slabs.collect_sum(gram.mapInArrow(partial(_symmetric_product, basis=basis), slabs.SCHEMA))
     directions = basis @ np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
     return LatentSpace(idf, slots, np.vstack([idf[vocabulary, None] * directions, np.zeros_like(directions[:1])]))
 
 
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
-
-
-def _as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
-
+def _in_tasks(texts: DataFrame, passages: int) -> DataFrame:
+    side_by_side = min(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(passages / PASSAGES_PER_TASK))
+    return texts.coalesce(max(side_by_side, math.ceil(passages / PASSAGES_PER_BUSY_TASK), 1))
 
-def _gram_product(rows: DataFrame, idf: np.ndarray, slots: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'A times ``basis``, where A holds the weighted unit TF-IDF vectors of ``rows``."""
 
-    def add_up(slabs: pa.Table) -> pa.Table:
-        return pa.table({"first": slabs["first"][:1], "cells": _as_lists(_as_matrix(slabs["cells"]).sum(axis=0)[None])})
-
-    schema = "first bigint, cells array<float>"
-    parts = rows.mapInArrow(partial(_partial_product, idf=idf, slots=slots, basis=basis), schema)
-    total = parts.groupBy("first").applyInArrow(add_up, schema).toArrow().sort_by("first")
-    return total["cells"].combine_chunks().flatten().to_numpy().reshape(basis.shape)
+@dataclass(frozen=True)
+class _PassageMatrix:
+    """The rows of A that a task cuts from its texts: unit TF-IDF vectors, each with the same ``weight`` in A'A."""
 
+    cut: Callable[[pa.Array], Iterator[np.ndarray]]
+    idf: np.ndarray
+    slots: np.ndarray
+    weight: float
 
-def _partial_product(
-    batches: Iterator[pa.RecordBatch], idf: np.ndarray, slots: np.ndarray, basis: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        terms = _as_matrix(pa.chunked_array([batch["terms"]]))
-        scale = np.sqrt(batch["weight"].to_numpy()) / tfidf_norms(terms, idf)
-        row, term, count = term_counts(terms)
-        covered = slots[term] < len(basis)
-        row, slot, value = row[covered], slots[term[covered]].astype(np.intp), (count * idf[term] * scale[row])[covered]
-        along = (np.bincount(row, value * column[slot], len(terms)) for column in np.ascontiguousarray(basis.T))
-        product = np.array([np.bincount(slot, value * lengths[row], len(basis)) for lengths in along], np.float32).T
-        for first in range(0, len(basis), SLAB_TERMS):
-            slab = product[first : first + SLAB_TERMS]
-            yield pa.record_batch({"first": [first], "cells": _as_lists(slab.reshape(1, -1))})
+    def _rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The slots of each passage's terms, and the weight over its squared length."""
+        for batch in batches:
+            for terms in filter(len, self.cut(batch["text"])):
+                yield self.slots.take(terms), self.weight / np.square(tfidf_norms(terms, self.idf))
+
+    def _slot_idf(self) -> np.ndarray:
+        """The IDF by slot. The last slot stands for padding and for terms outside the space, and has 0."""
+        idf = np.zeros(self.slots[PAD] + 1, dtype=np.float32)
+        covered = self.slots < self.slots[PAD]
+        idf[self.slots[covered]] = self.idf[covered]
+        return idf
+
+    def half_gram(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Slabs that add up to the lower triangle L for which L + L' is A'A. Each ends at its last diagonal cell.
+
+        A long task sends several sets, as a sum in single precision would at last stop growing.
+        """
+        rows, size, idf = self._rows(batches), int(self.slots[PAD]), self._slot_idf()
+        widths = np.minimum((np.arange(size) // slabs.HEIGHT + 1) * slabs.HEIGHT, size)
+        starts = np.append(0, np.cumsum(widths))
+        for step in rows:
+            cells = np.zeros(starts[-1], dtype=np.float32)
+            for slots, weights in chain([step], islice(rows, 4 * PASSAGES_PER_BUSY_TASK // PASSAGES_AT_ONCE)):
+                _add_pairs(cells, starts, slots, weights)
+            for first in range(0, size, slabs.HEIGHT):
+                end = widths[first]
+                slab = cells[starts[first] : starts[end]].reshape(-1, end)
+                yield slabs.pack(first, slab * idf[first:end, None] * idf[:end])
+
+    def gram_product(self, batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The slabs of A'A times ``basis``, without forming A'A."""
+        product, idf = np.zeros_like(basis), self._slot_idf()
+        for slots, weights in self._rows(batches):
+            for first in range(0, len(slots), MULTIPLIED_AT_ONCE):
+                some, scale = (values[first : first + MULTIPLIED_AT_ONCE] for values in (slots, weights))
+                row, place = np.nonzero(some < len(basis))
+                used, column = np.unique(some[row, place], return_inverse=True)
+                counts = np.bincount(row * len(used) + column, minlength=len(some) * len(used))
+                vectors = counts.reshape(len(some), len(used)).astype(np.float32) * idf[used]
+                product[used] += vectors.T @ (vectors @ basis[used] * scale[:, None])
+        return slabs.cut(product)
+
+
+def _add_pairs(cells: np.ndarray, starts: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> None:
+    """Add each row's weight to the cell of every two of its slots, and half of it to each slot's diagonal cell."""
+    lengths = np.count_nonzero(slots < len(starts) - 1, axis=1)
+    longest_first = np.argsort(-lengths)
+    columns = np.sort(slots[longest_first], axis=1).T.astype(np.intp, order="C")
+    # Cast here, in the task: with the type object of an unpickled array, ``at`` takes a far slower path.
+    weights = weights[longest_first].astype(cells.dtype)
+    for place in range(lengths.max()):
+        rows = np.count_nonzero(lengths > place)
+        amounts = np.tile(weights[:rows], place + 1)
+        amounts[-rows:] /= 2
+        np.add.at(cells, (starts[columns[place, :rows]] + columns[: place + 1, :rows]).ravel(), amounts)
+
+
+def _symmetric_product(batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The slabs of L + L' times ``basis``, for some slabs of a lower triangle L."""
+    product = np.zeros_like(basis)
+    for first, slab in slabs.unpack(batches):
+        end = first + len(slab)
+        product[first:end] += slab @ basis[:end]
+        product[:end] += slab.T @ basis[first:end]
+    return slabs.cut(product)

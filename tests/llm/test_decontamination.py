@@ -20,7 +20,7 @@ from tests.llm.rows import Prose, documents, table
 from tests.support import values
 
 ITEMS = "item_id bigint, text string, answer string"
-SMALL = LeakSettings(rank=48, common_terms=200, sample_passages=300)
+SMALL = LeakSettings(rank=48, common_terms=200)
 
 
 def test_the_randomised_svd_spans_what_the_exact_one_does(spark, monkeypatch):
@@ -34,13 +34,41 @@ def test_the_randomised_svd_spans_what_the_exact_one_does(spark, monkeypatch):
     counts = (targets[:, :, None] == vocabulary).sum(axis=1)
     assert corpus.passages == 40 and corpus.frequencies[vocabulary].tolist() == (counts > 0).sum(axis=0).tolist()
 
-    space = latent.fit_space(targets, latent.sample_passages(rows, corpus, 100, 1), corpus, 4, 100, seed=1)
+    space = latent.fit_space(rows, rows, corpus, 4, 100, seed=1)
     weighted = counts * corpus.idf()[vocabulary]
     exact = weighted @ np.linalg.svd(weighted / np.linalg.norm(weighted, axis=1, keepdims=True)).Vh[:4].T
     found = space.project(targets)
     np.testing.assert_allclose(found @ found.T, exact @ exact.T, atol=0.01 * np.square(exact).sum(axis=1).max())
 
 
+@pytest.mark.parametrize("gram_terms", [0, 8192], ids=["a scan per pass", "one scan"])
+def test_the_space_is_that_of_every_passage_of_corpus_and_benchmark(spark, monkeypatch, gram_terms):
+    spaces, fit = [], latent.fit_space
+    monkeypatch.setattr(latent, "fit_space", lambda *given: spaces.append(fit(*given)) or spaces[-1])
+    monkeypatch.setattr(latent, "GRAM_TERMS", gram_terms, raising=False)
+    monkeypatch.setattr(latent, "PASSAGES_PER_BUSY_TASK", 256, raising=False)
+    draw, vocabulary = random.Random(29), [f"word{number}" for number in range(170)]
+    texts = [" ".join(draw.choices(vocabulary[:150], k=160)) for _ in range(2_500)]
+    items = [" ".join(draw.sample(vocabulary[100:], 12)) for _ in range(1_500)]
+    benchmark = table(spark, ITEMS, [(number, item, None) for number, item in enumerate([*items, None, "?"])])
+    find_leaks(documents(spark, [*texts, None, ""]), benchmark, LeakSettings(rank=154, min_cosine=0.9))
+
+    def counts(words):
+        return np.bincount([column[word] for word in set(words)], minlength=len(column))
+
+    column = {word: number for number, word in enumerate(vocabulary)}
+    terms = latent.word_hashes(" ".join(column).encode()) % latent.TERMS
+    strides = np.array([[counts(text[at : at + 16]) for at in range(0, 176, 16)] for text in map(str.split, texts)])
+    passages = (strides[:, :-1] + strides[:, 1:]).reshape(-1, len(column))
+    idf, gram = 1 + np.log((1 + len(passages)) / (1 + np.count_nonzero(passages, axis=0))), 0
+    for rows in (passages * idf, np.array([counts(item.split()) for item in items]) * idf):
+        unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+        gram = gram + unit.T @ unit / len(unit)
+    directions = spaces[0].project(terms[:, None]) / idf[:, None]
+    leading = np.linalg.eigvalsh(gram)[::-1][:154]
+    np.testing.assert_allclose(directions.T @ gram @ directions, np.diag(leading), atol=1e-5)
+
+
 @pytest.mark.parametrize("settings", [SMALL, replace(SMALL, scan_bytes=8_000)], ids=["one block", "two blocks"])
 def test_recall_of_reworded_items_against_brute_force(spark, settings):
     prose = Prose(7)
